@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.arrays import ArrowColumn, list_rows, slices, to_matrix
 from pannier.operators.joins import total_bytes
-from pannier.session import checkpoint
+from pannier.session import arrow_schema, checkpoint
 from pannier.settings import BROADCAST_BYTES
 
 _SCORES_PER_CHUNK = 2**18
@@ -182,7 +182,7 @@ class Catalogue:
 
     def _scan_shards(self, rows: DataFrame, kernel: StreamKernel, schema: str) -> DataFrame:
         """A blocked matrix product: both sides are cut to the broadcast limit, and a task takes one of each."""
-        rows, k = checkpoint(rows), self.k
+        rows, k, types = checkpoint(rows), self.k, arrow_schema(schema)
         n_bytes = rows.agg(total_bytes(rows.schema)).first()[0]
         n_groups = max(1, math.ceil(n_bytes / BROADCAST_BYTES.of(rows.sparkSession)))
 
@@ -190,8 +190,8 @@ class Catalogue:
             return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
         def run(group: pa.Table, products: pa.Table) -> pa.Table:
-            parts = list(kernel(group.to_batches(), Shard(products, k))) if products.num_rows else []
-            return pa.Table.from_batches(map(pa.record_batch, parts)) if parts else pa.table({})
+            parts = kernel(group.to_batches(), Shard(products, k)) if products.num_rows else []
+            return pa.Table.from_batches((pa.record_batch(part).cast(types) for part in parts), types)
 
         group_number = F.pmod(F.xxhash64(*rows.columns), F.lit(n_groups)).cast("int")
         groups = rows.withColumn("_group", group_number).withColumn("_shard", each_of(self.n_shards))

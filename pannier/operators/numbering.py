@@ -29,6 +29,6 @@ def number_rows(rows: DataFrame, order: list[str], name: str, within: str | None
         shifts.append((number, *group, counted[tuple(group)] - first))
         counted[tuple(group)] += size
 
-    shifts = small_frame(rows.sparkSession, shifts, ranges.drop("_size").schema)
+    shifts = small_frame(rows.sparkSession, shifts, ranges.drop("_size").schema.toDDL())
     numbered = sorted_rows.join(F.broadcast(shifts), range_keys)
     return numbered.select(*rows.columns, (F.col("_local") + F.col("_shift")).alias(name))
