@@ -74,22 +74,22 @@ def _count_together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         slab.append(batch["products"])
         if sum(map(len, slab)) >= _SLAB_BASKETS:
-            yield from _gram_entries(pa.concat_arrays(slab))
+            yield from gram_entries(pa.concat_arrays(slab))
             slab = []
     if slab:
-        yield from _gram_entries(pa.concat_arrays(slab))
+        yield from gram_entries(pa.concat_arrays(slab))
 
 
-def _gram_entries(baskets: pa.Array) -> Iterator[pa.RecordBatch]:
+def gram_entries(baskets: pa.Array, cells: int = _MATRIX_CELLS) -> Iterator[pa.RecordBatch]:
     """The non-zero entries of X'X, where X has a column only for the products of these baskets."""
     encoded = pc.list_flatten(baskets).dictionary_encode()
     names = encoded.dictionary
-    if len(baskets) > 1 and len(names) * max(len(baskets), len(names)) > _MATRIX_CELLS:
-        yield from _gram_entries(baskets[: len(baskets) // 2])
-        yield from _gram_entries(baskets[len(baskets) // 2 :])
+    if len(baskets) > 1 and len(names) * max(len(baskets), len(names)) > cells:
+        yield from gram_entries(baskets[: len(baskets) // 2], cells)
+        yield from gram_entries(baskets[len(baskets) // 2 :], cells)
         return
     matrix = _incidence(baskets, encoded, np.float32)
-    for stripe in slices(len(names), max(1, _MATRIX_CELLS // max(len(names), 1))):
+    for stripe in slices(len(names), max(1, cells // max(len(names), 1))):
         counts = matrix[:, stripe].T @ matrix
         left, right = np.nonzero(counts)
         yield pa.record_batch(

@@ -79,6 +79,8 @@ BASKET_RANKING_METRICS = f"{_measured()} SELECT basket_key, n_relevant, {_RANKIN
 
 BASKET_AUC = f"{_measured()} SELECT basket_key, n_relevant, n_negative, auc FROM {of_run('per_basket')}"
 
+EXACT_AUC = f"{_measured()} SELECT run_id, n_baskets, value AS auc FROM means WHERE metric = 'AUC'"
+
 EVALUATE_POPULARITY = f"{_measured(_POPULARITY)} SELECT metric, value FROM means WHERE metric <> 'RMSE'"
 
 COMPARE_RUNS = f"""{_measured()}

@@ -1,15 +1,18 @@
 """Writing input tables, running DuckDB on them, and comparing results."""
 
+import io
+import itertools
 import math
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from pannier.session import arrow_schema, small_frame
@@ -36,6 +39,21 @@ def configured(spark: SparkSession, settings: Mapping[Limit | str, object]) -> I
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_call(owner: type, method: str, number: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped by an error that is raised in place of one call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def maybe_fail(*args, **kwargs):
+        if next(calls) == number:
+            raise RuntimeError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, method, maybe_fail)
+        yield
+
+
 def line(basket, owner, product, selected=True, created=datetime(2024, 1, 1), updated=datetime(2024, 1, 1)) -> tuple:
     return basket, owner, product, selected, created, updated
 
@@ -68,6 +86,12 @@ def query(data_dir: Path | str, sql: str, **results: DataFrame) -> list[tuple]:
     return connect(data_dir, **results).sql(sql).fetchall()
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows, in an order that depends on their values alone."""
     return _in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
