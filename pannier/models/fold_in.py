@@ -13,7 +13,7 @@ from pannier.functions.vectors import vector_mean
 from pannier.models.run import Run
 from pannier.operators.catalogue import Catalogue, Columns, Result, Shard, element_sums
 from pannier.operators.joins import HotKeys
-from pannier.operators.lines import PAIR
+from pannier.operators.lines import distinct_pairs
 from pannier.session import checkpoint, task_count
 
 PENALTY = 0.01
@@ -68,7 +68,7 @@ def fit_features(lines: DataFrame, run: Run, penalty: float = PENALTY) -> DataFr
 
 def _new_pairs(lines: DataFrame, run: Run, how: str) -> DataFrame:
     """The distinct pairs of the baskets without factors, joined to the trained products."""
-    pairs = lines.select(*PAIR).distinct().join(run.trained_baskets(), "basket_key", "left_anti")
+    pairs = distinct_pairs(lines).join(run.trained_baskets(), "basket_key", "left_anti")
     return HotKeys.of(lines, "product").join(pairs, run.trained_products(), ["product"], how)
 
 

@@ -39,24 +39,20 @@ def fit_implicit(training: TrainingSet, params: ImplicitParams = ImplicitParams(
         "product", starting_features(params.k, params.seed).alias("features"), F.lit(0.0).alias("bias")
     )
     catalogue = Catalogue.of(start)
-    blocks = training.in_blocks(training.baskets).sortWithinPartitions("block").persist()
-    try:
-        blocks.count()
-        for _ in range(params.iterations):
-            kernel = partial(_sum_moments, params=params, gram=_gram(catalogue))
-            sums = checkpoint(
-                training.visit(blocks, catalogue, kernel, "product string, moments array<double>")
-                .groupBy("product")
-                .agg(vector_sum("moments", params.k * (params.k + 1)).alias("moments"))
-            )
-            of_all = [row.moments for row in sums.where("product is null").collect()]
-            solve = partial(_solve_products, params=params, of_all_baskets=np.ravel(of_all))
-            catalogue = catalogue.revised(sums.where("product is not null").mapInArrow(solve, start.schema))
-
-        kernel = partial(_list_baskets, params=params, gram=_gram(catalogue))
-        baskets = checkpoint(training.visit(blocks, catalogue, kernel, "basket_key string, features array<double>"))
-    finally:
-        blocks.unpersist()
+    blocks = checkpoint(training.in_blocks(training.baskets))
+    for _ in range(params.iterations):
+        kernel = partial(_sum_moments, params=params, gram=_gram(catalogue))
+        sums = checkpoint(
+            training.visit(blocks, catalogue, kernel, "product string, moments array<double>")
+            .groupBy("product")
+            .agg(vector_sum("moments", params.k * (params.k + 1)).alias("moments"))
+        )
+        of_all = [row.moments for row in sums.where("product is null").collect()]
+        solve = partial(_solve_products, params=params, of_all_baskets=np.ravel(of_all))
+        catalogue = catalogue.revised(sums.where("product is not null").mapInArrow(solve, start.schema))
+
+    kernel = partial(_list_baskets, params=params, gram=_gram(catalogue))
+    baskets = training.visit(blocks, catalogue, kernel, "basket_key string, features array<double>")
     return Factors(baskets, catalogue.products)
 
 

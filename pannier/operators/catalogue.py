@@ -144,6 +144,11 @@ class Catalogue:
     def shard_number(self) -> Column:
         return F.pmod(F.xxhash64("product"), F.lit(self.n_shards)).cast("int")
 
+    def mean(self, column: str) -> float | None:
+        if self.is_sharded:
+            return self.products.agg(F.avg(column)).first()[0]
+        return pc.mean(self.whole.value[column]).as_py()
+
     def revised(self, products: DataFrame) -> "Catalogue":
         """The same products with new values, computed once. Their size is known, so it is not measured."""
         if self.is_sharded:

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds much of a table, and broadcasts of a measured size."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,55 +12,70 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from pannier.session import checkpoint, task_count
 from pannier.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SEED
 
-# Keys beyond the hottest few hundred each hold a small share of the rows, and are joined unsalted.
+# Keys beyond the hottest few hundred each hold a small share of the rows, and are treated like any other.
 MAX_HOT_KEYS = 500
-_SAMPLED_ROWS_PER_HOT_KEY = 50
+# A key dominates its task from this share of an average task's rows. It is then cut into far smaller parts.
+_HOT_SHARE = 1 / 4
+_PART_SHARE = 1 / 32
+_SAMPLED_ROWS_PER_HOT_KEY = 40
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """For each examined column, the hashes of its hot values and over how many tasks to spread each."""
+    """For each examined column, the hashes of its hot values and into how many parts to cut each."""
 
-    spreads: dict[str, dict[int, int]]
+    parts: dict[str, dict[int, int]]
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> "HotKeys":
-        """Find the hot values from a sample, which decides where rows are joined but never whether."""
+        """Find the hot values from a sample, which decides where rows are processed but never whether."""
         spark = rows.sparkSession
         limit = HOT_KEY_ROWS.of(spark)
         enough = min(limit, _SAMPLED_ROWS_PER_HOT_KEY)
-        hottest = (
+        # The constant in last place is shared by all rows, so its count is the size of the sample.
+        digests = ", ".join([*(f"xxhash64({column})" for column in columns), "0L"])
+        counts = (
             rows.select(*columns)
             .sample(enough / limit, SEED)
-            .select(F.posexplode(F.array(*map(F.xxhash64, columns))).alias("column", "digest"))
-            .groupBy("column", "digest")
+            .selectExpr(f"posexplode(array({digests})) as (place, digest)")
+            .groupBy("place", "digest")
             .count()
-            .where(F.col("count") > enough)
+            .where(f"count > {enough}")
             .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
+            .take(MAX_HOT_KEYS * len(columns))
         )
-        spreads: dict[str, dict[int, int]] = {column: {} for column in columns}
-        widest = 4 * task_count(spark)
-        for column, digest, count in hottest.collect():
-            spreads[columns[column]][digest] = min(4 * math.ceil(count / enough), widest)
-        return cls(spreads)
+        per_task = max((count for _, _, count in counts), default=0) / task_count(spark)
+        parts: dict[str, dict[int, int]] = {column: {} for column in columns}
+        for place, digest, count in counts:
+            if place < len(columns) and count > _HOT_SHARE * per_task:
+                parts[columns[place]][digest] = math.ceil(count / (_PART_SHARE * per_task))
+        return cls(parts)
 
     def join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join in which the first key may be hot in `rows`.
 
         The rows of a hot key are scattered by a salt, and its rows of `table` are copied to each salt.
         """
-        spreads = self.spreads[keys[0]]
-        if not spreads:
+        column = keys[0]
+        if not self.parts[column]:
             return rows.join(table, list(keys), how)
-        digests = ", ".join(f"{digest}L" for digest in spreads)
-        entries = ", ".join(f"{digest}L, {width}L" for digest, width in spreads.items())
-        width = F.expr(f"if(xxhash64({keys[0]}) in ({digests}), map({entries})[xxhash64({keys[0]})], 1L)")
+        entries = ", ".join(f"{digest}L, {n_parts}L" for digest, n_parts in self.parts[column].items())
+        n_parts = f"if({self._is_hot(column)}, map({entries})[xxhash64({column})], 1L)"
         # The partition number parts exact copies, and is the same when a lost task is run again.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), width)
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.expr(n_parts))
+        copies = table.selectExpr("*", f"explode(sequence(0L, {n_parts} - 1)) as _salt")
         return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
+    def gather(self, rows: DataFrame, column: str, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Bring the rows of each value of `column` together, after `shrink` has reduced those of hot values."""
+        if self.parts[column]:
+            is_hot = F.expr(self._is_hot(column))
+            rows = rows.where(~is_hot).unionByName(shrink(rows.where(is_hot)))
+        return rows.repartition(column)
+
+    def _is_hot(self, column: str) -> str:
+        return f"xxhash64({column}) in ({', '.join(f'{digest}L' for digest in self.parts[column])})"
+
 
 def total_bytes(schema: StructType) -> Column:
     """Aggregate: the size in memory of rows made of text, fixed-width values and arrays of these."""

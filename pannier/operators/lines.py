@@ -1,22 +1,17 @@
 """Cleaning of basket lines. A line puts a product on a basket, on behalf of an owner."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pannier.operators.joins import HotKeys
+
 KEYS = ["basket_key", "owner_key", "product"]
 PAIR = ["basket_key", "product"]
 LINE_COLUMNS = [*KEYS, "selected", "created_at", "updated_at"]
 
-# Of the lines of one pair the first in this ascending order is kept: a selected one, then the last
-# updated, then the last created, with nulls behind values, and finally that of the least owner.
-_PREFERENCE = (
-    "case selected when true then 0 when false then 1 else 2 end",
-    "updated_at is null",
-    "timestamp_ntz'1970-01-01' - updated_at",
-    "created_at is null",
-    "timestamp_ntz'1970-01-01' - created_at",
-    "owner_key",
-)
+# Of the lines of one pair, the one that is greatest in these columns is kept, a null counting as
+# least: a selected one, then the last updated, then the last created. Ties go to the least owner.
+_PREFERRED_BY = ("selected", "updated_at", "created_at")
 
 
 def has_keys() -> Column:
@@ -37,18 +32,31 @@ def keep_preferred(lines: DataFrame) -> DataFrame:
 
     Spark applies the limit of one row before the shuffle too, so a much repeated pair is no hot key.
     """
-    preference = Window.partitionBy(*PAIR).orderBy(*map(F.expr, _PREFERENCE))
-    return usable(lines).withColumn("_place", F.row_number().over(preference)).where("_place = 1").drop("_place")
+    order = ", ".join(f"{column} desc nulls last" for column in _PREFERRED_BY)
+    place = f"row_number() over (partition by basket_key, product order by {order}, owner_key) as _place"
+    return usable(lines).selectExpr("*", place).where("_place = 1").drop("_place")
+
+
+def keep_preferred_by_basket(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The lines of `keep_preferred`, partitioned by basket, so that work per basket needs no further shuffle.
+
+    Only the lines of hot baskets are deduplicated on the way there; the others are sorted just once.
+    """
+    hot = hot or HotKeys.of(lines, "basket_key")
+    return keep_preferred(hot.gather(usable(lines), "basket_key", keep_preferred))
 
 
 def keep_preferred_with(lines: DataFrame, **aggregates: Column) -> DataFrame:
     """The lines of `keep_preferred`, each with aggregates over all the lines that it stands for."""
+    flag, *times = _PREFERRED_BY
+    # A struct sorts ascending with nulls first, so the flag and the times are turned around.
+    turned = [f"{flag} is null, not {flag}", *(f"{time} is null, timestamp_ntz'1970-01-01' - {time}" for time in times)]
     rest = [column for column in LINE_COLUMNS if column not in PAIR]
-    preferred = F.min_by(F.struct(*rest), F.struct(*map(F.expr, _PREFERENCE)))
+    preferred = F.expr(f"min(struct({', '.join([*turned, *rest])})) as line")
     return (
         usable(lines)
         .groupBy(*PAIR)
-        .agg(preferred.alias("line"), *(value.alias(name) for name, value in aggregates.items()))
+        .agg(preferred, *(value.alias(name) for name, value in aggregates.items()))
         .select(*(f"line.{column}" if column in rest else column for column in LINE_COLUMNS), *aggregates)
     )
 
@@ -62,6 +70,11 @@ def basket_products(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("basket_key").agg(F.collect_set("product").alias("products"))
 
 
+def distinct_pairs(lines: DataFrame) -> DataFrame:
+    """Each `(basket_key, product)` once, partitioned by basket."""
+    return basket_products(lines).selectExpr("basket_key", "explode(products) as product")
+
+
 def fingerprint(columns: list[str]) -> Column:
     """Aggregate: a short text that changes with the rows but not with their order."""
     digest = F.xxhash64(*columns, *map(F.isnull, columns))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.text import fold_name
 from pannier.operators.joins import HotKeys, broadcast_if_small, union_all
-from pannier.operators.lines import LINE_COLUMNS, PAIR, has_keys, usable
+from pannier.operators.lines import LINE_COLUMNS, PAIR, distinct_pairs, has_keys, usable
 from pannier.session import checkpoint, small_frame
 
 # Sketches have 2**13 registers, for a standard error of about 1.1%.
@@ -15,63 +15,43 @@ _SKETCH_BITS = 13
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of defect counts for each named table of lines.
-
-    Pairs, baskets and owners are each counted from the level before, so only the first shuffle sees all lines.
-    """
+    """One row of defect counts for each named table of lines."""
     lines = union_all(table.select(F.lit(name).alias("source"), *LINE_COLUMNS) for name, table in tables.items())
-    distinct = checkpoint(lines.groupBy("source", *LINE_COLUMNS).agg(F.count("*").alias("copies")))
 
-    defects = {
-        "n_null_key": ~has_keys(),
-        "n_null_selected": F.isnull("selected"),
-        "n_null_time": F.isnull("created_at") | F.isnull("updated_at"),
-        "n_backwards": F.col("updated_at") < F.col("created_at"),
-    }
-    of_rows = distinct.groupBy("source").agg(
-        F.sum("copies").alias("n_rows"),
-        F.sum(F.col("copies") - 1).alias("n_repeats"),
-        *(F.sum(F.when(defect, F.col("copies"))).alias(name) for name, defect in defects.items()),
-    )
-    of_baskets = (
-        usable(distinct)
-        .groupBy("source", *PAIR)
-        .agg(
-            (F.max("selected") != F.min("selected")).alias("is_conflict"),
-            F.min("owner_key").alias("first_owner"),
-            F.max("owner_key").alias("last_owner"),
-        )
-        .groupBy("source", "basket_key")
-        .agg(
-            F.count_if("is_conflict").alias("n_conflicts"),
-            (F.min("first_owner") != F.max("last_owner")).alias("is_shared"),
-            (F.count("*") == 1).alias("is_single"),
-        )
-        .groupBy("source")
-        .agg(
-            F.sum("n_conflicts").alias("n_conflicts"),
-            F.count_if("is_shared").alias("n_shared_baskets"),
-            F.count_if("is_single").alias("n_single_baskets"),
-        )
-    )
-    of_owners = (
-        usable(distinct)
-        .groupBy("source", "owner_key")
-        .agg(F.sum("copies").alias("n_lines"))
-        .groupBy("source")
-        .agg(F.max("n_lines").alias("top_owner_lines"))
+    def per(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
+        return rows.groupBy("source", *keys).agg(*(F.expr(f"{sql} as {name}") for name, sql in aggregates.items()))
+
+    of_rows = per(
+        per(lines, LINE_COLUMNS, copies="count(*)").withColumn("has_keys", has_keys()),
+        [],
+        n_rows="sum(copies)",
+        n_repeats="sum(copies - 1)",
+        n_null_key="sum(copies) filter (where not has_keys)",
+        n_null_selected="sum(copies) filter (where selected is null)",
+        n_null_time="sum(copies) filter (where created_at is null or updated_at is null)",
+        n_backwards="sum(copies) filter (where updated_at < created_at)",
     )
-    parts = union_all([small_frame(lines.sparkSession, zip(tables), "source string"), of_rows, of_baskets, of_owners])
-    return parts.groupBy("source").agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in parts.columns[1:]))
+    pairs = per(usable(lines), PAIR, is_conflict="max(selected) != min(selected)")
+    baskets = per(pairs, ["basket_key"], n_conflicts="count_if(is_conflict)", n_products="count(*)")
+    shares = per(usable(lines), ["basket_key"], n_owners="count(distinct owner_key)")
+    owners = per(usable(lines), ["owner_key"], n_lines="count(*)")
+    of_baskets = per(baskets, [], n_conflicts="sum(n_conflicts)", n_single_baskets="count_if(n_products = 1)")
+    of_shares = per(shares, [], n_shared_baskets="count_if(n_owners > 1)")
+    of_owners = per(owners, [], top_owner_lines="max(n_lines)")
+
+    sources = small_frame(lines.sparkSession, zip(tables), "source string")
+    counts = [*of_rows.columns[1:], "n_conflicts", "n_shared_baskets", "n_single_baskets", "top_owner_lines"]
+    parts = union_all([sources, of_rows, of_baskets, of_shares, of_owners])
+    return per(parts, [], **{name: f"coalesce(max({name}), 0)" for name in counts})
 
 
 def spelling_groups(lines: DataFrame) -> DataFrame:
     """Each product name with its `folded` form, and the usual name and the baskets of all that fold alike."""
-    pairs = lines.select(*PAIR)
-    counted = pairs.groupBy("product").agg(F.count_distinct("basket_key").alias("n_baskets"))
+    pairs = distinct_pairs(lines)
+    counted = pairs.groupBy("product").agg(F.count("*").alias("n_baskets"))
     names = checkpoint(counted.withColumn("folded", fold_name(F.col("product"))))
     groups = (
-        HotKeys.of(pairs, "product")
+        HotKeys.of(lines, "product")
         .join(pairs, broadcast_if_small(names.select("product", "folded")), ["product"])
         .groupBy("folded")
         .agg(F.count_distinct("basket_key").alias("group_baskets"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.times import time_literal
 from pannier.operators.joins import HotKeys, union_all
-from pannier.operators.lines import KEYS, keep_preferred
+from pannier.operators.lines import KEYS, keep_preferred_by_basket
 from pannier.operators.splits import hold_out_one, part_sides, unite_sides
 from pannier.session import checkpoint
 from pannier.settings import SEED
@@ -68,14 +68,16 @@ class RatedSplit:
     def given(cls, train_lines: DataFrame, test_lines: DataFrame) -> "RatedSplit":
         """From the raw lines of two sides, each cleaned on its own."""
         hot = HotKeys.of(train_lines.unionByName(test_lines), *KEYS)
-        train = checkpoint(keep_preferred(train_lines).select(*KEYS))
-        return cls(train, keep_preferred(test_lines).select(*KEYS), checkpoint(rating_table(train)), hot)
+        train = checkpoint(keep_preferred_by_basket(train_lines, hot).select(*KEYS))
+        test = keep_preferred_by_basket(test_lines, hot).select(*KEYS)
+        return cls(train, test, checkpoint(rating_table(train)), hot)
 
     @classmethod
     def drawn(cls, lines: DataFrame, seed: int = SEED) -> "RatedSplit":
         """From raw lines, by holding out one product of every basket."""
-        train, test = part_sides(checkpoint(hold_out_one(keep_preferred(lines).select(*KEYS), seed)))
-        return cls(train, test, checkpoint(rating_table(train)), HotKeys.of(lines, *KEYS))
+        hot = HotKeys.of(lines, *KEYS)
+        train, test = part_sides(checkpoint(hold_out_one(keep_preferred_by_basket(lines, hot).select(*KEYS), seed)))
+        return cls(train, test, checkpoint(rating_table(train)), hot)
 
     def rated_test(self) -> DataFrame:
         return rate_held_out_lines(self.test, self.ratings, self.hot)

@@ -12,7 +12,7 @@ from pannier.operators.cooccurrence import top_companions
 from pannier.operators.encoding import BASKET, PRODUCT, build_dictionaries
 from pannier.operators.habits import usual_products
 from pannier.operators.joins import HotKeys
-from pannier.operators.lines import KEYS, basket_products, fingerprint, keep_preferred, usable
+from pannier.operators.lines import KEYS, basket_products, fingerprint, keep_preferred_by_basket, usable
 from pannier.operators.metrics import predicted_rating
 from pannier.operators.ratings import RatedSplit, rate_training_lines, rating_table
 from pannier.operators.scoring import rank_rows, top_products
@@ -81,5 +81,6 @@ def owner_habit_recommend(spark: SparkSession, data_dir: str, *, top_n: int = DE
     A shared basket counts as that of the owner with the most lines in it.
     """
     lines = read_table(spark, data_dir, "basket_lines")
-    kept = checkpoint(keep_preferred(lines).select(*KEYS))
-    return usual_products(kept, rating_table(kept), top_n, HotKeys.of(lines, "owner_key"))
+    hot = HotKeys.of(lines, "basket_key", "owner_key")
+    kept = checkpoint(keep_preferred_by_basket(lines, hot).select(*KEYS))
+    return usual_products(kept, rating_table(kept), top_n, hot)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.operators.encoding import BASKET, PRODUCT, build_dictionaries, encode
-from pannier.operators.lines import count_unusable, keep_preferred, usable
+from pannier.operators.lines import count_unusable, keep_preferred_by_basket, usable
 from pannier.operators.ratings import RatedSplit
 from pannier.operators.splits import hold_out_latest, hold_out_one, measure_sides, unite_sides, without_pairs
 from pannier.operators.triplets import draw_negatives, matrix_rows, shuffle
@@ -26,7 +26,7 @@ def leave_one_out_split(
 
     The sides are written as the two partitions of a table. The same seed gives the same split.
     """
-    split = hold_out_one(keep_preferred(read_table(spark, data_dir, "basket_lines")), seed)
+    split = hold_out_one(keep_preferred_by_basket(read_table(spark, data_dir, "basket_lines")), seed)
     return _save_sides(split, output_folder(spark, out_dir), "random_split", "is_test")
 
 
@@ -35,7 +35,7 @@ def leave_last_out_split(spark: SparkSession, data_dir: str, *, out_dir: str | N
 
     With a validation side, tuning need not look at the test side. The sides are written as partitions.
     """
-    split = hold_out_latest(keep_preferred(read_table(spark, data_dir, "basket_lines")))
+    split = hold_out_latest(keep_preferred_by_basket(read_table(spark, data_dir, "basket_lines")))
     sides = split.select("basket_key", "product", "owner_key", "created_at", "side")
     return _save_sides(sides, output_folder(spark, out_dir), "time_split", "side")
 

@@ -30,8 +30,8 @@ class Limit:
 # A table is broadcast only if it measures at most this many bytes; a larger one is shuffled.
 BROADCAST_BYTES = Limit("spark.pannier.broadcastBytes", 64 * 2**20)
 
-# A join key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Limit("spark.pannier.hotKeyRows", 200_000)
+# A key is spread over several tasks if it has more rows than this and would dominate its task.
+HOT_KEY_ROWS = Limit("spark.pannier.hotKeyRows", 40_000)
 
 # The number of (basket, product) pairs that a training task holds at a time.
 BLOCK_PAIRS = Limit("spark.pannier.blockPairs", 1_000_000)

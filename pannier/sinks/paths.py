@@ -44,8 +44,10 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create this file, which appears with all of its text or not at all."""
-        draft = self._hadoop_path.suffix(".draft")
+        """Create this file, which appears with all of its text or not at all. It must not exist yet."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} was written by another job in the meantime")
+        draft = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))

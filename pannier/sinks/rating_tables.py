@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.times import time_literal
 from pannier.operators.joins import having_keys, key_set, union_all
-from pannier.operators.lines import LINE_COLUMNS, keep_preferred
+from pannier.operators.lines import LINE_COLUMNS, keep_preferred, keep_preferred_by_basket
 from pannier.operators.ratings import RATING_COLUMNS, RATING_KEY, rating_table, ratings_at, revise_ratings
 from pannier.session import checkpoint
 from pannier.sinks.store import Fold, Store, latest_by
@@ -24,7 +24,7 @@ class RatingTable:
     def start(self, lines: DataFrame) -> None:
         """Fill the table from `lines`, unless that has been done."""
         if self._store.is_empty():
-            kept = checkpoint(keep_preferred(lines.select(*LINE_COLUMNS)))
+            kept = checkpoint(keep_preferred_by_basket(lines.select(*LINE_COLUMNS)))
             self._store.append({"lines": kept, "ratings": self._store.versioned(rating_table(kept))})
 
     def apply(self, lines: DataFrame) -> None:

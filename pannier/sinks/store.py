@@ -1,8 +1,8 @@
 """A folder of Parquet tables that changes by whole commits.
 
-A commit is a new subfolder with one or more tables and, written last, a manifest. Readers ignore a
-folder without a manifest, so a job can stop anywhere and leave the tables whole. Nothing is ever
-overwritten: a commit either adds rows or supersedes earlier commits, which stay readable.
+A commit is a new subfolder with one or more tables and, written last, a numbered manifest in
+`_commits`. Readers go by the manifests, so a job can stop anywhere and leave the tables whole. Nothing
+is ever overwritten: a commit either adds rows or supersedes earlier commits, which stay readable.
 """
 
 import json
@@ -18,7 +18,6 @@ from pannier.sinks.paths import SharedPath
 Fold = Callable[[DataFrame], DataFrame]
 
 MAX_LIVE_COMMITS = 24
-_MANIFEST = "_commit.json"
 
 
 @dataclass(frozen=True)
@@ -44,22 +43,22 @@ class Store:
         self.path = path
         self._folds = folds or {}
         self._root = SharedPath(spark, path)
-        self._seen: dict[str, Commit] = {}
+        self._known: tuple[Commit, ...] = ()
 
     def commits(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        for folder in self._root.names():
-            manifest = self._root / folder / _MANIFEST
-            if folder not in self._seen and manifest.exists():
-                self._seen[folder] = Commit(**json.loads(manifest.read_text()))
-        return [self._seen[folder] for folder in sorted(self._seen)]
+        commits = list(self._known)
+        while (manifest := self._manifest(len(commits))).exists():
+            commits.append(Commit(**json.loads(manifest.read_text())))
+        self._known = tuple(commits)
+        return commits
 
     def live_commits(self, as_of: int | None = None) -> list[Commit]:
         """The commits that make up the tables now, or just after the commit numbered `as_of`."""
         live: list[Commit] = []
         for commit in self.commits():
             if as_of is None or commit.number <= as_of:
-                live = [earlier for earlier in live if not commit.supersedes_from <= earlier.number < commit.number]
+                live = [earlier for earlier in live if earlier.number < commit.supersedes_from]
                 live.append(commit)
         return live
 
@@ -70,7 +69,7 @@ class Store:
         return any(commit.label == label for commit in self.commits())
 
     def next_number(self) -> int:
-        return max((commit.number + 1 for commit in self.commits()), default=0)
+        return len(self.commits())
 
     def versioned(self, rows: DataFrame) -> DataFrame:
         """Mark rows with the `version` of the coming commit, for a table that is folded by `latest_by`."""
@@ -120,6 +119,9 @@ class Store:
         }
         self._commit(tables, recent[0].number, None, recent[-1].info, None)
 
+    def _manifest(self, number: int) -> SharedPath:
+        return self._root / f"_commits/{number:010d}.json"
+
     def _commit(
         self,
         tables: Mapping[str, DataFrame],
@@ -143,7 +145,7 @@ class Store:
                 schemas={name: rows.schema.toDDL() for name, rows in tables.items()},
                 info=info or {},
             )
-            (folder / _MANIFEST).write_text(json.dumps(asdict(commit), indent=2))
+            self._manifest(number).write_text(json.dumps(asdict(commit), indent=2))
         return commit
 
 

@@ -14,11 +14,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pannier.session import task_count
 from pannier.settings import BATCH_BYTES, WHOLE_FILE_BYTES
 from pannier.sinks.paths import SharedPath
 from pannier.sources.export import records_of_files, records_of_text_lines
 from pannier.sources.tables import read_table
 
+_TASK_BYTES = 256 * 2**20
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _STAMPED_NAME = r"\A(\d{8}T\d{6})~((?:[\w.~-]|%[0-9A-F]{2})*+)\z"
 
@@ -47,8 +49,10 @@ def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_records(files: DataFrame) -> DataFrame:
     """The records of landed files. Those that are too large for one task are read in pieces."""
-    records = records_of_files(files.where(~F.col("is_large")))
-    large_paths = [row.path for row in files.where("is_large").select("path").collect()]
+    n_bytes, large_paths = files.agg(F.sum("length"), F.collect_list("path")).first()
+    # Spark gives a task only a few dozen files however small they are, which would make for tiny output files.
+    n_tasks = max(task_count(files.sparkSession), (n_bytes or 0) // _TASK_BYTES)
+    records = records_of_files(files.where("path is null").coalesce(n_tasks))
     if not large_paths:
         return records
     lines = files.sparkSession.read.text(large_paths, lineSep="\n").select(
@@ -83,14 +87,12 @@ def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
 
 
 def _with_text(listing: DataFrame) -> DataFrame:
-    """Fetch the text of small files only: the scan skips a file that fails a test on its length."""
+    """Small files with their `csv_text`, large ones with their `path`. The scan opens only the former."""
     is_large = F.col("length") > WHOLE_FILE_BYTES.of(listing.sparkSession)
     identity = _identity(F.col("_metadata.file_name"), F.col("modificationTime"))
     as_pattern = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")
-    small = listing.where(~is_large).select(
-        *identity, F.lit(False).alias("is_large"), F.col("content").cast("string").alias("csv_text")
-    )
-    large = listing.where(is_large).select(*identity, F.lit(True).alias("is_large"), as_pattern.alias("path"))
+    small = listing.where(~is_large).select(*identity, "length", F.col("content").cast("string").alias("csv_text"))
+    large = listing.where(is_large).select(*identity, "length", as_pattern.alias("path"))
     return small.unionByName(large, allowMissingColumns=True)
 
 

@@ -1,57 +1,68 @@
 """The JSON answers in the `prediction` column of the old prediction log.
 
 An answer is `{"product_name": {"41": "milk"}, "score": {"41": 4.2}}`, with entries named by product
-id. Older ones name their entries by a row number and add `"product_id": {"7": 41.0}`.
+id. Older ones name their entries by a row number and add `"product_id": {"7": 41.0}`. Answers are
+parsed as variants, which unlike a fixed schema tell the text "7" from the number 7.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pannier.functions.text import is_decimal_number
-
 _PRODUCTS_TYPE = "array<struct<product_id:bigint,product_name:string,score:double>>"
 
 
 def parse_answers(log: DataFrame) -> DataFrame:
     """Add `is_readable`, and `top`: the answer's products, best first, and empty if it is unreadable."""
-    # The JSON parser stops after the first value. Inside brackets, text that follows it is an error.
-    bracketed = F.try_parse_json(F.concat(F.lit("["), "prediction", F.lit(",0]")))
-    parsed = log.withColumn("_values", bracketed.cast("array<variant>"))
-    document = F.when(F.size("_values") == 2, F.get("_values", 0))
-    objects = {
-        f"_{name}": F.try_variant_get(document, f"$.{name}", "map<string,variant>")
-        for name in ("product_id", "product_name", "score")
-    }
-    parsed = parsed.withColumns({"is_readable": document.isNotNull(), **objects})
-
-    names = F.map_filter("_product_name", lambda _, value: F.schema_of_variant(value) == "STRING")
-    ranked = F.sort_array(F.transform(F.map_entries(names), _sortable_product))
-    top = F.coalesce(ranked["product"], F.array().cast(_PRODUCTS_TYPE))
-    return parsed.select(*log.columns, "is_readable", top.alias("top"))
+    # Spark evaluates an expression inside a lambda once per mention, so each step hands on its values.
+    entries = F.map_entries(_names())
+    for step in (_look_up, _read_numbers, _to_product, _to_sortable):
+        entries = F.transform(entries, step)
+    top = F.coalesce(F.sort_array(entries)["product"], F.array().cast(_PRODUCTS_TYPE))
+    return _with_objects(log).select(*log.columns, "is_readable", top.alias("top"))
 
 
 def logged_products(log: DataFrame) -> DataFrame:
     """Replace `prediction` by `logged`: the distinct product names of the answer."""
-    kept = [column for column in log.columns if column != "prediction"]
-    return parse_answers(log).select(*kept, F.array_distinct("top.product_name").alias("logged"))
-
-
-def _sortable_product(entry: Column) -> Column:
-    """An entry as a `product` struct, behind fields that sort by score descending, then id, nulls last."""
-    name = entry["key"]
-    score = _number(F.try_element_at("_score", name)).try_cast("double")
-    stated_id = _number(F.try_element_at("_product_id", name)).try_cast("string")
-    product_id = _whole_number(F.when(F.isnull("_product_id"), name).otherwise(stated_id))
-    product = F.struct(
-        product_id.alias("product_id"), entry["value"].cast("string").alias("product_name"), score.alias("score")
+    names = F.coalesce(F.array_distinct(F.map_values(_names()).cast("array<string>")), F.array())
+    return _with_objects(log).select(*log.drop("prediction").columns, names.alias("logged"))
+
+
+def _with_objects(log: DataFrame) -> DataFrame:
+    """Add `is_readable` and the three objects, as maps of variants."""
+    # The JSON parser stops after the first value. Inside brackets, text that follows it is an error.
+    values = "cast(try_parse_json('[' || prediction || ',0]') as array<variant>) as _values"
+    document = "if(array_size(_values) = 2, _values[0], null)"
+    objects = (
+        f"try_variant_get({document}, '$.{name}', 'map<string,variant>') as _{name}"
+        for name in ("product_id", "product_name", "score")
     )
-    return F.struct(score.isNull(), -score, product_id.isNull(), product.alias("product"))
+    return log.selectExpr("*", values).selectExpr("*", f"{document} is not null as is_readable", *objects)
+
+
+def _names() -> Column:
+    return F.expr("map_filter(_product_name, (entry, value) -> schema_of_variant(value) = 'STRING')")
+
+
+def _look_up(entry: Column) -> Column:
+    found = (F.try_element_at(f"_{name}", entry["key"]).alias(name) for name in ("product_id", "score"))
+    return F.struct(entry["key"].alias("key"), entry["value"].cast("string").alias("name"), *found)
+
+
+def _read_numbers(entry: Column) -> Column:
+    def number(value: Column, as_type: str) -> Column:
+        return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast(as_type))
+
+    exact = "decimal(38,18)"
+    code = F.when(F.isnull("_product_id"), entry["key"].try_cast(exact)).otherwise(number(entry["product_id"], exact))
+    return F.struct(code.alias("code"), entry["name"].alias("name"), number(entry["score"], "double").alias("score"))
 
 
-def _number(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value)
+def _to_product(entry: Column) -> Column:
+    whole = entry["code"].try_cast("bigint")
+    product_id = F.when(entry["code"] == whole, whole).alias("product_id")
+    return F.struct(product_id, entry["name"].alias("product_name"), entry["score"].alias("score"))
 
 
-def _whole_number(text: Column) -> Column:
-    number = F.when(is_decimal_number(text), text).try_cast("decimal(38,18)")
-    return F.when(number % 1 == 0, number).try_cast("bigint")
+def _to_sortable(product: Column) -> Column:
+    """Put fields in front that sort by score descending and then by id, with nulls last."""
+    return F.struct(product["score"].isNull(), -product["score"], product["product_id"].isNull(), product.alias("product"))

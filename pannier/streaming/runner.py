@@ -4,6 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from pannier.session import small_frame
+from pannier.sinks.paths import SharedPath
+
 
 def consume(
     stream: DataFrame, absorb: Callable[[DataFrame, int], None], out_dir: str, name: str, interval: str | None
@@ -12,11 +15,21 @@ def consume(
 
     Without `interval` this returns once it has caught up. With one, such as '1 minute', it looks
     for new input that often until it is stopped. After a stop, the last batch may be handed over again.
+    A new stream that finds no input hands over one empty batch, numbered -1, so that its tables exist.
     """
+    progress = SharedPath(stream.sparkSession, f"{out_dir}/streams/{name}")
+    has_begun = progress.exists()
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        nonlocal has_begun
+        has_begun = True
+        absorb(batch, number)
+
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = stream.writeStream.foreachBatch(absorb).option("checkpointLocation", f"{out_dir}/streams/{name}")
-    query = writer.trigger(**trigger).start()
+    query = stream.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=progress.path)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not has_begun:
+        absorb(small_frame(stream.sparkSession, [], stream.schema.toDDL()), -1)

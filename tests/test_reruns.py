@@ -87,7 +87,7 @@ def test_logging_runs_twice_logs_each_once(spark, awkward_dir, out_dir):
 def test_published_runs_exist_once_and_serve_like_their_source(spark, awkward_dir, out_dir):
     tuning.publish_runs(spark, awkward_dir, out_dir=out_dir)
     assert_matches_sql(tuning.publish_runs(spark, awkward_dir, out_dir=out_dir), awkward_dir, PUBLISH_RUNS)
-    assert len(list(Path(out_dir).glob("runs/*/*"))) == len(RunRegistry(spark, out_dir).run_ids()) == 3
+    assert len(list(Path(out_dir).glob("runs/*/*/basket_codes"))) == len(RunRegistry(spark, out_dir).run_ids()) == 3
     assert all(SERVED_RUN in file for file in RunRegistry(spark, out_dir).load(SERVED_RUN).baskets().inputFiles())
     assert_matches_sql(serving.recommend_baskets(spark, "unused", registry=out_dir), awkward_dir, RECOMMEND_BASKETS)
 

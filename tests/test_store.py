@@ -18,7 +18,7 @@ def test_a_failed_commit_changes_no_table_and_leaves_no_folder(spark, out_dir):
         store.append({"a": spark.range(5), "b": spark.range(1).where(F.raise_error("broken").isNull())}, label="second")
     assert rows_of(store.read("a")) == [(0,), (1,)]
     assert not store.has("second")
-    assert len(list(Path(out_dir).iterdir())) == 1
+    assert len(list(Path(out_dir).glob("0*"))) == 1
 
 
 def test_a_folder_without_a_manifest_is_ignored_and_left_alone(spark, out_dir):
@@ -32,6 +32,15 @@ def test_a_folder_without_a_manifest_is_ignored_and_left_alone(spark, out_dir):
     assert abandoned.exists()
 
 
+def test_of_two_writers_at_once_the_later_fails(spark, out_dir, monkeypatch):
+    slower = Store(spark, out_dir)
+    monkeypatch.setattr(slower, "next_number", lambda: 0)
+    Store(spark, out_dir).append({"a": spark.range(1)})
+    with pytest.raises(FileExistsError):
+        slower.append({"a": spark.range(5)})
+    assert rows_of(slower.read("a")) == [(0,)]
+
+
 def test_replacing_keeps_earlier_content_readable(spark, out_dir):
     first = save_table(spark.range(3), out_dir, "numbers")
     save_table(spark.range(1), out_dir, "numbers")

@@ -59,7 +59,7 @@ def test_warm_start_resumes_from_its_saved_progress(spark, awkward_dir, out_dir)
     with failing_call(BprTrainer, "advance", number=3):
         training.bpr_warm_start(spark, awkward_dir, out_dir=out_dir)
     assert RunRegistry(spark, out_dir).run_ids() == []
-    assert len(list(Path(out_dir).glob("progress/*/*/_commit.json"))) == 2
+    assert len(list(Path(out_dir).glob("progress/*/_commits/*.json"))) == 2
     resumed = training.bpr_warm_start(spark, awkward_dir, out_dir=out_dir)
     assert rows_of(resumed) == rows_of(training.bpr_warm_start(spark, awkward_dir))
 
