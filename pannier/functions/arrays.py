@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 _GRID = float(2**24)
+_STRETCH = 64
 
 
 def list_sizes(lists: ArrowColumn) -> np.ndarray:
@@ -66,6 +67,16 @@ def best_columns(scores: np.ndarray, wanted: np.ndarray | int) -> tuple[np.ndarr
 
     Ties go to the lower column, and a score of minus infinity is never chosen.
     """
+    most = max(int(np.max(wanted, initial=0)), 1)
+    if scores.shape[1] > 4 * most * _STRETCH:
+        # The best n scores of a wide row lie in the n stretches of it that have the highest maxima.
+        maxima = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], _STRETCH), axis=1)
+        stretches = np.sort(np.argsort(-maxima, axis=1, kind="stable")[:, :most])
+        kept = (stretches[:, :, None] * _STRETCH + np.arange(_STRETCH)).reshape(len(scores), most * _STRETCH)
+        narrowed = np.take_along_axis(scores, np.minimum(kept, scores.shape[1] - 1), axis=1)
+        rows, places = best_columns(np.where(kept < scores.shape[1], narrowed, -np.inf), wanted)
+        return rows, kept[rows, places]
+
     counts = np.clip(wanted, 0, np.count_nonzero(scores > -np.inf, axis=1))
     width = int(counts.max(initial=0))
     columns = np.zeros((len(scores), width), np.int64)

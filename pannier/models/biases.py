@@ -5,8 +5,6 @@ and that follows from the co-occurrence counts. So the baskets are read once, an
 works on one row per product.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame

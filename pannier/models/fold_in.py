@@ -111,7 +111,7 @@ def _search_across_tasks(baskets: DataFrame, catalogue: Catalogue, penalty: floa
 
 
 def _loss_sums(baskets: pa.RecordBatch, features: np.ndarray, shard: Shard) -> np.ndarray:
-    """Per basket, the loss, gradient and Hessian at `features`, summed over held products and this shard's lacking ones."""
+    """Each basket's loss, gradient and Hessian at `features`, summed over its contests with this shard."""
     k, others = shard.k, shard.factors.T
     rows, held = list_rows(baskets["products"]), list_values(baskets["factors"]).reshape(-1, k)
     held_scores = (features[rows] * held).sum(axis=1) + list_values(baskets["bias"])

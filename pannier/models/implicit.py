@@ -77,7 +77,8 @@ def _moments(vectors: np.ndarray) -> np.ndarray:
 
 
 def _sum_by(groups: np.ndarray, members: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column[members], n_groups) for column in np.ascontiguousarray(values.T)])
+    """For each group, the sum of its members' rows of `values`."""
+    return np.column_stack([np.bincount(groups, column[members], n_groups) for column in values.T.copy()])
 
 
 def _solve(of_partners: np.ndarray, of_all: np.ndarray, params: ImplicitParams) -> np.ndarray:

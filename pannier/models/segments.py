@@ -1,67 +1,120 @@
-"""Kinds of shopping trip: k-means clusters of the basket features."""
+"""Kinds of shopping trip: k-means clusters of the basket features.
 
-import math
+One start of k-means often ends in a poor local minimum, and restarts on all baskets are dear. So
+the baskets are first condensed into many small clusters, the restarts are tried on those, and the
+best outcome is refined on all baskets.
+"""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from pannier.functions.arrays import to_matrix
 from pannier.functions.vectors import squared_distance, vector_mean
 from pannier.session import checkpoint, small_frame
 from pannier.settings import SEED
 
-_PARTITION_ROWS = 1_000_000
-_MIN_PARTITIONS = 4
-# Iteration ends when no centre moves by more than this share of the spread of the features.
-_RELATIVE_TOLERANCE = 0.01
+_CLUSTERS_PER_SEGMENT = 10
+_RESTARTS = 100
+_PARTITION_ROWS = 500_000
+_MIN_PARTITIONS = 8
+# Refinement ends when no more than this share of the baskets has a nearer centre than its own.
+_MISPLACED_SHARE = 0.01
+_MAX_REFINEMENTS = 100
+_CENTRE_SCHEMA = "segment int, n_baskets bigint, centre array<double>"
 
 
 def segment_baskets(baskets: DataFrame, n_segments: int, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """`(basket_key, segment, squared_distance)` of every basket, and `(segment, n_baskets, centre)`."""
     baskets = checkpoint(baskets)
-    n_baskets, k = baskets.agg(F.count("*"), F.coalesce(F.max(F.size("features")), F.lit(0))).first()
-    labelled = _cluster(baskets, n_baskets, k, n_segments, seed) if n_baskets else baskets.withColumn("segment", F.lit(0))
+    segment, segments = F.lit(0), []
+    if n_baskets := baskets.count():
+        points, weights = _condense(baskets, n_baskets, _CLUSTERS_PER_SEGMENT * n_segments, seed)
+        segment, segments = _refine(baskets, n_baskets, _best_centres(points, weights, n_segments, seed))
 
-    while True:
+    centres = small_frame(baskets.sparkSession, segments, _CENTRE_SCHEMA)
+    placed = baskets.withColumn("segment", segment).join(F.broadcast(centres), "segment", "left")
+    distance = squared_distance("features", "centre").alias("squared_distance")
+    return placed.select("basket_key", "segment", distance), centres
+
+
+def _condense(baskets: DataFrame, n_baskets: int, n_clusters: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centres and sizes of up to `n_clusters` rough clusters."""
+    # Their first centres are drawn per partition, so the layout must follow from the data alone.
+    points = (
+        baskets.repartition(max(_MIN_PARTITIONS, n_baskets // _PARTITION_ROWS), "basket_key")
+        .sortWithinPartitions("basket_key")
+        .select(array_to_vector("features").alias("features"))
+    )
+    model = KMeans(k=n_clusters, seed=seed, maxIter=2).fit(points)
+    centres = np.array(model.clusterCenters())
+    return centres, np.array(model.summary.clusterSizes[: len(centres)], float)
+
+
+def _best_centres(points: np.ndarray, weights: np.ndarray, n_centres: int, seed: int) -> np.ndarray:
+    """The best of many runs of weighted k-means++ on a few points."""
+    random = np.random.default_rng(seed)
+
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * _squared_distances(points, centres).min(axis=1)
+
+    def attempt() -> np.ndarray:
+        centres = points[random.choice(len(points), 1, p=weights / weights.sum())]
+        while len(centres) < n_centres:
+            odds = costs(centres) if costs(centres).any() else weights
+            centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
+        for _ in range(10):
+            shares = weights * (_squared_distances(points, centres).argmin(axis=1) == np.arange(n_centres)[:, None])
+            sizes = shares.sum(axis=1, keepdims=True)
+            np.divide(shares @ points, sizes, out=centres, where=sizes > 0)
+        return centres
+
+    # Restarts that agree but for the last digits must not trade places from one run to the next.
+    return min((attempt() for _ in range(_RESTARTS)), key=lambda centres: np.float32(costs(centres).sum()))
+
+
+def _refine(baskets: DataFrame, n_baskets: int, centres: np.ndarray) -> tuple[Column, list[tuple]]:
+    """Lloyd's iteration. Returns a basket's segment, and the rows of `_CENTRE_SCHEMA` under that assignment."""
+    previous, previous_segments = F.lit(-1), []
+    for _ in range(_MAX_REFINEMENTS):
+        segment = _nearest(centres.copy())
         segments = (
-            labelled.groupBy("segment")
+            baskets.select("features", segment.alias("segment"), previous.alias("previous"))
+            .groupBy("segment")
             .agg(
                 F.count("*").alias("n_baskets"),
-                vector_mean("features", k).alias("centre"),
+                vector_mean("features", centres.shape[1]).alias("centre"),
                 F.nullif(F.max("features"), F.min("features")).alias("outermost"),
+                F.count_if(F.col("segment") != F.col("previous")).alias("n_moved"),
             )
             .collect()
         )
-        unused = sorted(set(range(n_segments)) - {row.segment for row in segments})
-        mixed = sorted(row for row in segments if row.outermost is not None)
-        if not unused or not mixed:
+        unused = sorted(set(range(len(centres))) - {row.segment for row in segments})
+        spare_vectors = [row.outermost for row in sorted(segments) if row.outermost is not None]
+        is_complete = len(previous_segments) == len(segments) and not (unused and spare_vectors)
+        has_settled = sum(row.n_moved for row in segments) <= _MISPLACED_SHARE * n_baskets
+        if is_complete and has_settled:
             break
-        # K-means can leave a cluster empty. Giving it a vector of a mixed one only lowers the cost.
-        moves = F.col("features") == F.lit(mixed[0].outermost)
-        labelled = labelled.withColumn("segment", F.when(moves, unused[0]).otherwise(F.col("segment")))
 
-    schema = "segment int, n_baskets bigint, centre array<double>"
-    centres = small_frame(baskets.sparkSession, (row[:3] for row in segments), schema)
-    distance = squared_distance("features", "centre").alias("squared_distance")
-    return labelled.join(F.broadcast(centres), "segment").select("basket_key", "segment", distance), centres
+        previous, previous_segments = segment, [row[:3] for row in segments]
+        for row in segments:
+            centres[row.segment] = row.centre
+        for index, vector in zip(unused, spare_vectors):
+            centres[index] = vector
+    return previous, previous_segments
 
 
-def _cluster(baskets: DataFrame, n_baskets: int, k: int, n_segments: int, seed: int) -> DataFrame:
-    variance = baskets.agg(sum(F.var_pop(F.col("features")[index]) for index in range(k))).first()[0]
-    # The first centres are drawn per partition, so the layout must follow from the data alone.
-    points = (
-        baskets.repartition(max(_MIN_PARTITIONS, n_baskets // _PARTITION_ROWS), "basket_key")
-        .sortWithinPartitions("basket_key")
-        .withColumn("point", array_to_vector("features"))
-    )
-    k_means = KMeans(
-        featuresCol="point",
-        predictionCol="segment",
-        k=n_segments,
-        seed=seed,
-        initSteps=3,
-        maxIter=100,
-        tol=_RELATIVE_TOLERANCE * math.sqrt(variance),
-    )
-    return k_means.fit(points).transform(baskets.withColumn("point", array_to_vector("features"))).drop("point")
+def _nearest(centres: np.ndarray) -> Column:
+    @F.arrow_udf(IntegerType())
+    def nearest(features: pa.Array) -> pa.Array:
+        return pa.array(_squared_distances(to_matrix(features, centres.shape[1]), centres).argmin(axis=1), pa.int32())
+
+    return nearest("features")
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])

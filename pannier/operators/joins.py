@@ -61,8 +61,10 @@ class HotKeys:
             return rows.join(table, list(keys), how)
         entries = ", ".join(f"{digest}L, {n_parts}L" for digest, n_parts in self.parts[column].items())
         n_parts = f"if({self._is_hot(column)}, map({entries})[xxhash64({column})], 1L)"
-        # The partition number parts exact copies, and is the same when a lost task is run again.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.expr(n_parts))
+        # A row must get the same salt when a lost task is run again. That holds for its keys and for its
+        # partition, which parts exact copies, but not for a collected list or a floating-point sum.
+        stable = [name for name, kind in rows.dtypes if kind in ("string", "bigint", "int")]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), F.expr(n_parts))
         copies = table.selectExpr("*", f"explode(sequence(0L, {n_parts} - 1)) as _salt")
         return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 

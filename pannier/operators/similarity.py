@@ -7,10 +7,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.functions.arrays import best_columns, slices, to_matrix
+from pannier.functions.arrays import best_columns, slices, to_lists, to_matrix
 from pannier.functions.draws import random_bits
 from pannier.functions.vectors import is_nonzero, unit_vector
 from pannier.operators.catalogue import Catalogue
@@ -21,9 +21,9 @@ from pannier.settings import SEED
 
 log = logging.getLogger(__name__)
 
-NEIGHBOURHOOD = 2048
+NEIGHBOURHOOD = 8192
 MAX_ORDERINGS = 64
-_FIRST_ORDERINGS = 6
+_FIRST_ORDERINGS = 2
 _PROBES = 200
 _SIGNATURE_BITS = 62
 
@@ -48,34 +48,38 @@ def nearest_baskets(
     crowd of equal vectors makes no large task, and each neighbourhood is searched exhaustively.
     Orderings are added until a sample of baskets, whose exact neighbours are known, reaches `recall`.
     """
-    points = checkpoint(baskets.where(is_nonzero("features")).select("basket_key", unit_vector("features").alias("features")))
+    directions = baskets.where(is_nonzero("features")).select("basket_key", unit_vector("features").alias("features"))
+    points = checkpoint(directions)
     n_points = points.count()
     n_parts = math.ceil(n_points / max(neighbourhood, 2 * top_n + 2))
     if n_parts <= 1:
-        return _best_neighbours(_search_parts(points.withColumn("part", F.lit(0)), top_n), top_n)
+        return _list_neighbours(_search_parts(points.withColumn("part", F.lit(0)), 1, top_n))
 
     probes = checkpoint(points.orderBy(random_bits(seed, "probe", "basket_key"), "basket_key").limit(_PROBES))
     bars = checkpoint(_exact_bars(points, probes, top_n))
     centre = np.mean([probe.features for probe in probes.collect()], axis=0)
 
-    found, orderings = None, range(_FIRST_ORDERINGS)
-    while True:
+    def search(orderings: range) -> DataFrame:
         sign = partial(_sign, orderings=orderings, centre=centre, seed=seed)
         signed = points.mapInArrow(sign, "basket_key string, features array<double>, ordering int, signature bigint")
-        part = F.expr(f"ordering * {n_parts}L + cast(place as decimal(19)) * {n_parts} div {n_points}")
-        parts = number_rows(signed, ["signature", "basket_key"], "place", within="ordering").withColumn("part", part)
-        candidates = _search_parts(parts, top_n)
-        found = checkpoint(_best_neighbours(candidates if found is None else candidates.union(found.drop("rank")), top_n))
-
-        is_exact = F.col("similarity") >= F.col("bar") - 1e-9
-        reached = found.join(F.broadcast(bars), "basket_key").agg(F.avg(is_exact.cast("int"))).first()[0]
-        log.info("%d orderings find %.1f%% of the exact neighbours", orderings.stop, 100 * reached)
-        if reached >= recall:
-            return found
-        if orderings.stop >= MAX_ORDERINGS:
-            log.warning("Recall stays at %.2f; larger neighbourhoods would raise it", reached)
-            return found
-        orderings = range(orderings.stop, min(2 * orderings.stop, MAX_ORDERINGS))
+        placed = number_rows(signed, ["signature", "basket_key"], "place", within="ordering")
+        part = F.expr(f"int(ordering * {n_parts} + cast(place as decimal(19)) * {n_parts} div {n_points})")
+        return _search_parts(placed.withColumn("part", part), n_parts * len(orderings), top_n)
+
+    def recall_of(found: DataFrame) -> float:
+        probed = _list_neighbours(found).join(F.broadcast(bars), "basket_key")
+        return probed.agg(F.expr("avg(int(similarity >= bar - 1e-9))")).first()[0]
+
+    n_orderings = _FIRST_ORDERINGS
+    found = checkpoint(_merge_neighbours(search(range(n_orderings)), top_n))
+    while (reached := recall_of(found)) < recall and n_orderings < MAX_ORDERINGS:
+        # Each ordering finds about the same share of the neighbours that are still missing.
+        needed = n_orderings * math.log(max(1 - recall, 1e-3)) / math.log(min(1 - reached, 0.99))
+        further = range(n_orderings, min(max(math.ceil(needed), n_orderings) + 1, MAX_ORDERINGS))
+        found, n_orderings = checkpoint(_merge_neighbours(found.union(search(further)), top_n)), further.stop
+    level = logging.INFO if reached >= recall else logging.WARNING
+    log.log(level, "%d orderings reach a recall of %.3f; the aim is %.3f", n_orderings, reached, recall)
+    return _list_neighbours(found)
 
 
 def _exact_bars(points: DataFrame, probes: DataFrame, top_n: int) -> DataFrame:
@@ -85,18 +89,22 @@ def _exact_bars(points: DataFrame, probes: DataFrame, top_n: int) -> DataFrame:
     return exact.groupBy(F.col("product_name").alias("basket_key")).agg(F.min("score").alias("bar"))
 
 
-def _search_parts(points: DataFrame, top_n: int) -> DataFrame:
-    def search(part: pa.Table) -> pa.Table:
-        return _search(part.sort_by("basket_key"), top_n)
+def _search_parts(points: DataFrame, n_parts: int, top_n: int) -> DataFrame:
+    """Each point's `nearest` others in its `part`. Their cosines are negated, so that the best sorts first."""
+    n_tasks = min(n_parts, 4 * task_count(points.sparkSession))
+    parts = points.select("part", "basket_key", "features").repartitionById(n_tasks, "part").groupBy("part")
+    schema = "basket_key string, nearest array<struct<negated:double,neighbor_key:string>>"
+    return parts.applyInArrow(lambda part: _search(part.sort_by("basket_key"), top_n), schema)
 
-    spread = points.select("part", "basket_key", "features").repartition(task_count(points.sparkSession), "part")
-    return spread.groupBy("part").applyInArrow(search, "basket_key string, neighbor_key string, similarity double")
 
+def _merge_neighbours(found: DataFrame, top_n: int) -> DataFrame:
+    distinct = F.array_distinct(F.flatten(F.collect_list("nearest")))
+    return found.groupBy("basket_key").agg(F.slice(F.sort_array(distinct), 1, top_n).alias("nearest"))
 
-def _best_neighbours(candidates: DataFrame, top_n: int) -> DataFrame:
-    rank = F.dense_rank().over(Window.partitionBy("basket_key").orderBy(F.desc("similarity"), "neighbor_key"))
-    ranked = candidates.select("basket_key", rank.alias("rank"), "neighbor_key", "similarity")
-    return ranked.where(F.col("rank") <= top_n).distinct()
+
+def _list_neighbours(found: DataFrame) -> DataFrame:
+    entries = found.select("basket_key", F.posexplode("nearest").alias("place", "entry"))
+    return entries.selectExpr("basket_key", "place + 1 as rank", "entry.neighbor_key", "-entry.negated as similarity")
 
 
 def _sign(
@@ -118,7 +126,7 @@ def _sign(
 def _search(part: pa.Table, top_n: int) -> pa.Table:
     vectors = to_matrix(part["features"], len(part["features"][0]))
     found = []
-    for stripe in slices(len(vectors), 128):
+    for stripe in slices(len(vectors), 32):
         cosines = vectors[stripe] @ vectors.T
         np.fill_diagonal(cosines[:, stripe], -np.inf)
         rows, columns = best_columns(cosines, top_n)
@@ -126,6 +134,7 @@ def _search(part: pa.Table, top_n: int) -> pa.Table:
     rows, columns = np.hstack(found)
 
     # Computed anew pair by pair, a cosine has the same bits in every neighbourhood that finds it.
-    similarity = np.clip((vectors[rows] * vectors[columns]).sum(axis=1), -1.0, 1.0)
-    keys = part["basket_key"]
-    return pa.table({"basket_key": keys.take(rows), "neighbor_key": keys.take(columns), "similarity": similarity})
+    cosines = np.clip((vectors[rows] * vectors[columns]).sum(axis=1), -1.0, 1.0)
+    keys = part["basket_key"].combine_chunks()
+    entries = pa.StructArray.from_arrays([-cosines, keys.take(columns)], ["negated", "neighbor_key"])
+    return pa.table({"basket_key": keys, "nearest": to_lists(entries, np.bincount(rows, minlength=len(keys)))})

@@ -91,8 +91,8 @@ def sampled_basket_auc(
         rows = catalogue.annotate(rows, _score_own, [Result("own_score", "array<double>", element_maxima)])
     kernel = partial(_sample_rivals, n_draws=max(1, n_draws // catalogue.n_shards))
     counted = catalogue.annotate(rows, kernel, _SAMPLED, ["held_out", "products", "features", "seed", "own_score"])
-    n_won = F.expr("n_beaten + size(array_remove(is_above_lowest, false)) * n_untrained")
-    return counted.select("basket_key", F.try_divide(n_won, F.size("is_above_lowest") * F.col("n_negative")).alias("auc"))
+    n_won = "n_beaten + size(array_remove(is_above_lowest, false)) * n_untrained"
+    return counted.selectExpr("basket_key", f"try_divide({n_won}, size(is_above_lowest) * n_negative) as auc")
 
 
 def pairwise_losses(baskets: DataFrame, catalogue: Catalogue) -> DataFrame:

@@ -17,7 +17,7 @@ from pannier.operators.metrics import predicted_rating
 from pannier.operators.ratings import RatedSplit, rate_training_lines, rating_table
 from pannier.operators.scoring import rank_rows, top_products
 from pannier.operators.standings import held_out_scores, holdout_baskets
-from pannier.session import checkpoint, output_folder
+from pannier.session import checkpoint, output_folder, side_by_side
 from pannier.settings import DEFAULT_TOP_N
 from pannier.sinks.registry import RunRegistry
 from pannier.sources.tables import read_sides, read_table
@@ -36,11 +36,13 @@ def fit_product_biases(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_rating_model(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Fit and save a model of the rating values, as a challenger on RMSE, and predict the held-out ratings."""
     train, test = read_sides(spark, data_dir)
-    split = RatedSplit.given(train, test)
+    dictionaries, split = side_by_side(
+        spark,
+        lambda: build_dictionaries(usable(train.unionByName(test)), [BASKET, PRODUCT]),
+        lambda: RatedSplit.given(train, test),
+    )
     factors = fit_ratings(rate_training_lines(split.train, split.ratings, split.hot), split.hot)
-
     run_id = derive_run_id("ratings", split.train.agg(fingerprint(KEYS)).first()[0])
-    dictionaries = build_dictionaries(usable(train.unionByName(test)), [BASKET, PRODUCT])
     run = RunRegistry(spark, output_folder(spark, out_dir)).publish(Run.of_factors(run_id, dictionaries, factors))
 
     scored = held_out_scores(holdout_baskets(split.rated_test()), run.trained_baskets(), run.catalogue)
@@ -58,8 +60,10 @@ def fit_implicit_challenger(
     """Fit and save a least-squares model for implicit feedback, and offer each basket products that it lacks."""
     lines = usable(read_table(spark, data_dir, "basket_lines"))
     training = TrainingSet.of(lines)
-    run_id, dictionaries = derive_run_id(training.fingerprint, params), build_dictionaries(lines, [BASKET, PRODUCT])
-    fitted = Run.of_factors(run_id, dictionaries, fit_implicit(training, params))
+    dictionaries, factors = side_by_side(
+        spark, lambda: build_dictionaries(lines, [BASKET, PRODUCT]), lambda: fit_implicit(training, params)
+    )
+    fitted = Run.of_factors(derive_run_id(training.fingerprint, params), dictionaries, factors)
     run = RunRegistry(spark, output_folder(spark, out_dir)).publish(fitted)
 
     baskets = training.baskets.join(run.trained_baskets(), "basket_key")

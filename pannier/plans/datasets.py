@@ -10,7 +10,7 @@ from pannier.operators.lines import count_unusable, keep_preferred_by_basket, us
 from pannier.operators.ratings import RatedSplit
 from pannier.operators.splits import hold_out_latest, hold_out_one, measure_sides, unite_sides, without_pairs
 from pannier.operators.triplets import draw_negatives, matrix_rows, shuffle
-from pannier.session import output_folder
+from pannier.session import output_folder, side_by_side
 from pannier.settings import SEED
 from pannier.sinks.registry import save_dictionaries
 from pannier.sinks.store import save_table
@@ -63,9 +63,13 @@ def build_training_set(
     """
     out_dir = output_folder(spark, out_dir)
     lines = read_table(spark, data_dir, "basket_lines")
-    log.info("Ignoring %d lines without a basket, owner or product", count_unusable(lines))
-    dictionaries = save_dictionaries(build_dictionaries(usable(lines)), out_dir, run_id)
-    split = RatedSplit.drawn(lines, seed)
+    n_ignored, dictionaries, split = side_by_side(
+        spark,
+        lambda: count_unusable(lines),
+        lambda: save_dictionaries(build_dictionaries(usable(lines)), out_dir, run_id),
+        lambda: RatedSplit.drawn(lines, seed),
+    )
+    log.info("Ignoring %d lines without a basket, owner or product", n_ignored)
     encoded = encode(split.rated(), dictionaries, split.hot)
     triplets = encoded.select("basket_id", "product_id", "user_id", "is_test", "rating")
     return _save_sides(triplets, out_dir, "triplets", "is_test")
@@ -74,8 +78,11 @@ def build_training_set(
 def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sparse basket-by-product rating matrices of both sides, with one set of codes for the two."""
     train, test = read_sides(spark, data_dir)
-    dictionaries = build_dictionaries(usable(train.unionByName(test)), [BASKET, PRODUCT])
-    split = RatedSplit.given(train, test)
+    dictionaries, split = side_by_side(
+        spark,
+        lambda: build_dictionaries(usable(train.unionByName(test)), [BASKET, PRODUCT]),
+        lambda: RatedSplit.given(train, test),
+    )
     return matrix_rows(split.rated(), dictionaries, split.hot)
 
 

@@ -16,7 +16,7 @@ from pannier.operators.encoding import (
 )
 from pannier.operators.joins import HotKeys
 from pannier.operators.lines import KEYS, count_unusable, usable
-from pannier.session import output_folder
+from pannier.session import output_folder, side_by_side
 from pannier.settings import PREVIOUS_RUN, SERVED_RUN
 from pannier.sinks.registry import save_dictionaries
 from pannier.sources.runs import load_run
@@ -41,10 +41,15 @@ def preprocess_lines(
 ) -> DataFrame:
     """Add `basket_id`, `user_id` and `product_id` to every usable line, and save the three dictionaries."""
     raw = read_table(spark, data_dir, "basket_lines")
-    log.info("Ignoring %d lines without a basket, owner or product", count_unusable(raw))
-    lines = usable(raw)
-    dictionaries = save_dictionaries(build_dictionaries(lines), output_folder(spark, out_dir), run_id)
-    return encode(lines, dictionaries, HotKeys.of(lines, *KEYS))
+    lines, out_dir = usable(raw), output_folder(spark, out_dir)
+    n_ignored, dictionaries, hot = side_by_side(
+        spark,
+        lambda: count_unusable(raw),
+        lambda: save_dictionaries(build_dictionaries(lines), out_dir, run_id),
+        lambda: HotKeys.of(lines, *KEYS),
+    )
+    log.info("Ignoring %d lines without a basket, owner or product", n_ignored)
+    return encode(lines, dictionaries, hot)
 
 
 def extend_dictionaries(

@@ -73,6 +73,11 @@ EVALUATE_MODEL = f"{_measured()} SELECT * FROM {of_run('means')}"
 
 PREDICT_PAIRS = f"{_measured()} SELECT basket_key, product, rating, score, prediction FROM {of_run('held_out')}"
 
+BASKET_RATING_ERROR = f"""
+    SELECT basket_key, count(*) AS n_rated, sqrt(avg((prediction - rating) ** 2)) AS rmse,
+           avg(prediction) - avg(rating) AS mean_error
+    FROM ({PREDICT_PAIRS}) GROUP BY basket_key"""
+
 HOLDOUT_RANKS = f"{_measured()} SELECT basket_key, product, score, rank FROM {of_run('held_out')}"
 
 BASKET_RANKING_METRICS = f"{_measured()} SELECT basket_key, n_relevant, {_RANKING_METRICS} FROM {of_run('per_basket')}"

@@ -58,7 +58,8 @@ def logged_uptake(spark: SparkSession, data_dir: str, *, within_hours: int = 24)
     `uptake` is the share of the offers not yet held that were added within `within_hours`.
     """
     log = read_table(spark, data_dir, "prediction_log")
-    offers = logged_products(log).select("basket_key", "logged_at", F.posexplode_outer("logged").alias("place", "product"))
+    offer = F.posexplode_outer("logged").alias("place", "product")
+    offers = logged_products(log).select("basket_key", "logged_at", offer)
     lines = usable(read_table(spark, data_dir, "basket_lines"))
     first_added = lines.groupBy(*PAIR).agg(F.min("created_at").alias("added_at"))
     delay = F.col("added_at") - F.col("logged_at")

@@ -1,6 +1,7 @@
 """Jobs that bring lines in: from CSV exports, and from the feed of later changes."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pannier.operators.lines import LINE_COLUMNS, PAIR, fingerprint, keep_prefer
 from pannier.session import checkpoint, output_folder
 from pannier.sinks.export_table import ExportTable
 from pannier.sinks.line_table import LineTable
-from pannier.sources.export import REJECT_REASONS, judge_records, records_of_files
+from pannier.sources.export import HEADER_NAMES, REJECT_REASONS, judge_records, records_of_files
 from pannier.sources.landing import landed_records, landing_folder, read_landing
 from pannier.sources.tables import read_table
 
@@ -20,7 +21,12 @@ log = logging.getLogger(__name__)
 
 
 def ingest_export(
-    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str | None = None,
+    header_names: Sequence[str] = HEADER_NAMES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Read a folder of CSV export files into a typed table of lines, and quarantine the bad records.
 
@@ -30,7 +36,7 @@ def ingest_export(
     """
     table = ExportTable(spark, output_folder(spark, out_dir))
     files = read_landing(spark, landing_folder(spark, data_dir, csv_dir, output_folder(spark, None)))
-    table.replace(judge_records(landed_records(files)))
+    table.replace(judge_records(landed_records(files), header_names))
     return table.lines().drop("arrival_day")
 
 
@@ -61,6 +67,14 @@ def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the archived CSV records that ingestion rejects, each as written and with the reason, to have them fixed."""
+    judged = judge_records(records_of_files(read_table(spark, data_dir, "export_files")))
+    # As a plain filter on `reason`, this would be pushed below the parsing and repeat it for every column.
+    rejected = F.when(F.isnotnull("reason"), F.array(F.struct("file_name", "reason", "record")))
+    return judged.select(F.inline(rejected))
+
+
 def dedup_prefer_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one whole line per basket and product, a selected one if there is any, and count its repeats."""
     return keep_preferred_with(read_table(spark, data_dir, "basket_lines"), n_lines=F.count("*"))

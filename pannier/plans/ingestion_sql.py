@@ -22,8 +22,8 @@ _RECORDS = f"""(
         ), '"') AS text
         FROM export_files
     ), cut AS (
-        SELECT file_name, arrived_at, list_transform(
-            list_filter(string_split(text, chr(57345)), lambda line: line <> ''),
+        SELECT *, list_filter(string_split(text, chr(57345)), lambda line: line <> '') AS texts, list_transform(
+            texts,
             lambda line: list_transform(
                 string_split(line, chr(57344)),
                 lambda field: nullif(CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
@@ -31,7 +31,9 @@ _RECORDS = f"""(
         ) AS lines
         FROM marked
     ), records AS (
-        SELECT file_name, arrived_at, lines[1] AS header, unnest(lines[2:]) AS fields FROM cut
+        SELECT file_name, arrived_at, lines[1] AS header, unnest(lines[2:]) AS fields,
+               replace(unnest(texts[2:]), chr(57344), ',') AS record
+        FROM cut
     ), bound AS (
         SELECT *, fields[list_position(header, 'basketId.objectId')] AS basket_key,
                fields[list_position(header, 'owner.objectId')] AS owner_key,
@@ -53,12 +55,11 @@ _RECORDS = f"""(
                 ELSE 'accepted' END AS outcome
     FROM bound)"""
 
+ACCEPTED = f"(SELECT * FROM {_RECORDS} WHERE outcome = 'accepted')"
 
-def accepted_records() -> str:
-    return f"(SELECT * FROM {_RECORDS} WHERE outcome = 'accepted')"
+INGEST_EXPORT = f"SELECT file_name, {LINE} FROM {ACCEPTED}"
 
-
-INGEST_EXPORT = f"SELECT file_name, {LINE} FROM {accepted_records()}"
+REJECTED_RECORDS = f"SELECT file_name, outcome AS reason, record FROM {_RECORDS} WHERE outcome <> 'accepted'"
 
 AUDIT_EXPORT_FILES = f"""
     WITH files AS (

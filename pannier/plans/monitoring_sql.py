@@ -5,7 +5,8 @@ from pannier.settings import PREVIOUS_RUN, SERVED_RUN
 
 
 def _top_ten(run_id: str) -> str:
-    return f"(SELECT basket_key, list(product ORDER BY rank) AS top FROM {ranking(run_id)} WHERE rank <= 10 GROUP BY ALL)"
+    return f"""(
+        SELECT basket_key, list(product ORDER BY rank) AS top FROM {ranking(run_id)} WHERE rank <= 10 GROUP BY ALL)"""
 
 
 CATALOGUE_EXPOSURE = f"""

@@ -8,6 +8,12 @@ BASKET_SHARE_RATING = f"""
     SELECT basket_key, product, owner_key, n_baskets, n_product, rating
     FROM {kept("basket_lines")} JOIN ({RATING_LOOKUP}) USING (owner_key, product)"""
 
+OWNER_ACTIVITY = f"""
+    SELECT owner_key, count(DISTINCT basket_key) AS n_baskets, count(DISTINCT product) AS n_products,
+           count(DISTINCT product) FILTER (n > 1) AS n_repeated
+    FROM (SELECT *, count(*) OVER (PARTITION BY owner_key, product) AS n FROM {kept("basket_lines")})
+    GROUP BY owner_key"""
+
 RATED_TRIPLETS = f"""
     SELECT false AS is_test, * FROM {rated(kept("basket_lines"))}
     UNION ALL SELECT true, * FROM {rated(kept("test_lines"))}"""
@@ -20,8 +26,9 @@ REFRESH_RATINGS = f"""
 
 BACKFILL_MONTHLY_RATINGS = f"""
     WITH dated AS (
-        SELECT *
-        FROM generate_series(TIMESTAMP '2023-02-15 11:18:00', TIMESTAMP '2024-06-15 11:18:00', INTERVAL 1 MONTH) t(cutoff)
+        SELECT * FROM generate_series(
+            TIMESTAMP '2023-02-15 11:18:00', TIMESTAMP '2024-06-15 11:18:00', INTERVAL 1 MONTH
+        ) t(cutoff)
         JOIN {kept("basket_lines")} ON created_at < cutoff
     )
     SELECT * FROM {ratings("dated", per="cutoff, owner_key")}"""

@@ -185,3 +185,21 @@ def answer_requests(
     predictions = PredictionLog(spark, output_folder(spark, out_dir))
     predictions.answer_new(read_table(spark, data_dir, "predict_requests"), recommender.answer)
     return predictions.flattened().select(*ANSWER_COLUMNS)
+
+
+def answer_documents(
+    spark: SparkSession, data_dir: str, *, run_id: str = SERVED_RUN, registry: str | None = None
+) -> DataFrame:
+    """Answer each request with the JSON document that a client receives, or null if it is refused.
+
+    The rows have the layout of `prediction_log`, so the jobs that read that table can take them.
+    """
+    recommender = Recommender(load_run(spark, data_dir, run_id, registry))
+    requests = checkpoint(distinct_requests(read_table(spark, data_dir, "predict_requests")))
+    return recommender.answer(requests).selectExpr(
+        "string(request_id) as log_key",
+        "requested_at as logged_at",
+        "basket_key",
+        "top_n",
+        "to_json(prediction) as prediction",
+    )

@@ -1,6 +1,7 @@
 """Jobs that train the pairwise ranking model and save it as a run under `<out_dir>/runs`."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,14 @@ from pannier.models.run import Run, derive_run_id
 from pannier.models.study import Study
 from pannier.operators.encoding import build_dictionaries, list_entries
 from pannier.operators.lines import LINE_COLUMNS, usable
-from pannier.operators.ratings import RatedSplit
 from pannier.operators.scoring import rank_rows, top_products
 from pannier.plans.ingestion import ingest_export
-from pannier.session import output_folder
+from pannier.session import output_folder, side_by_side
 from pannier.settings import DEFAULT_TOP_N, EXPERIMENT, SEED, SERVED_RUN
 from pannier.sinks.prediction_log import PredictionLog
 from pannier.sinks.registry import RunRegistry
 from pannier.sinks.store import Store
+from pannier.sources.export import HEADER_NAMES
 from pannier.sources.runs import load_run
 from pannier.sources.tables import read_all_lines, read_table
 
@@ -34,6 +35,7 @@ def train_recommender(
     data_dir: str,
     *,
     csv_dir: str | None = None,
+    header_names: Sequence[str] = HEADER_NAMES,
     n_trials: int = 1,
     experiment: str = EXPERIMENT,
     seed: int = SEED,
@@ -46,15 +48,14 @@ def train_recommender(
     per trial, with the size of the data, the parameters and the eight metrics.
     """
     out_dir = output_folder(spark, out_dir)
-    lines = ingest_export(spark, data_dir, csv_dir=csv_dir, out_dir=out_dir).select(*LINE_COLUMNS)
-    dictionaries = build_dictionaries(lines)
-    study = Study(RatedSplit.drawn(lines, seed), dictionaries, out_dir, experiment, "export")
+    lines = ingest_export(spark, data_dir, csv_dir=csv_dir, header_names=header_names, out_dir=out_dir)
+    study = Study.on_drawn_split(lines.select(*LINE_COLUMNS), seed, out_dir, experiment, "export")
     results = study.run(study.draw(range(n_trials), seed))
 
-    n_codes = dict(list_entries(dictionaries).groupBy("kind").count().collect())
+    n_codes = dict(list_entries(study.dictionaries).groupBy("kind").count().collect())
     sizes = {
         "n_lines": lines.count(),
-        **{f"n_{kind.name}s": n_codes.get(kind.name, 0) for kind in dictionaries},
+        **{f"n_{kind.name}s": n_codes.get(kind.name, 0) for kind in study.dictionaries},
         "n_train": study.training.n_pairs,
         "n_test": study.holdout.baskets.count(),
     }
@@ -108,8 +109,8 @@ def monthly_retrain(
     for the same time finds that run and adds none. Returns every basket's top products from it.
     """
     lines = usable(read_all_lines(spark, data_dir, arrived_before=scheduled_at))
-    split, name = RatedSplit.drawn(lines, params.seed), scheduled_at.isoformat()
-    study = Study(split, build_dictionaries(lines), output_folder(spark, out_dir), experiment, name)
+    out_dir = output_folder(spark, out_dir)
+    study = Study.on_drawn_split(lines, params.seed, out_dir, experiment, scheduled_at.isoformat())
     study.complete(0, params)
     run = study.registry.load(study.run_id(0, params))
     return rank_rows(top_products(run.baskets().drop("basket_id"), run.catalogue, top_n))
@@ -136,7 +137,8 @@ def _fit_and_publish(lines: DataFrame, params: BprParams, out_dir: str, start: R
     run_id = derive_run_id(training.fingerprint, params, start and start.run_id)
     if not registry.has(run_id):
         progress = start and Store(spark, f"{out_dir}/progress/{run_id}")
-        factors = BprTrainer(training, params, start=start and start.factors(), progress=progress).finish()
-        registry.publish(Run.of_factors(run_id, build_dictionaries(lines), factors))
+        trainer = BprTrainer(training, params, start=start and start.factors(), progress=progress)
+        dictionaries, factors = side_by_side(spark, lambda: build_dictionaries(lines), trainer.finish)
+        registry.publish(Run.of_factors(run_id, dictionaries, factors))
     log.info("The model is saved as run %s", run_id)
     return registry.load(run_id)

@@ -1,5 +1,6 @@
 """The Spark session and what jobs need from it: shared scratch space, threads and small frames."""
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -18,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
@@ -62,6 +64,11 @@ def in_parallel(spark: SparkSession, function: Callable, items: Iterable, width:
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, whose Spark jobs fill each other's gaps."""
+    return in_parallel(spark, operator.call, steps, len(steps))
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

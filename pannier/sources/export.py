@@ -7,7 +7,7 @@ so the records are cut and bound here, with built-in string functions.
 A *record* frame has `file_name`, `arrived_at`, the file's `header` and one `record`, still as text.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,15 +17,8 @@ from pannier.operators.joins import broadcast_if_small
 from pannier.operators.lines import LINE_COLUMNS, has_keys
 from pannier.session import checkpoint
 
-# For each column of a line, its name in the header of an export.
-HEADER_NAMES = {
-    "basket_key": "basketId.objectId",
-    "owner_key": "owner.objectId",
-    "product": "product",
-    "selected": "selected",
-    "created_at": "createdAt",
-    "updated_at": "updatedAt",
-}
+# What the header of an export calls the six columns of a line.
+HEADER_NAMES = ("basketId.objectId", "owner.objectId", "product", "selected", "createdAt", "updatedAt")
 
 REJECT_REASONS = ("missing_column", "field_count", "null_key", "bad_time")
 
@@ -42,7 +35,7 @@ def records_of_files(files: DataFrame) -> DataFrame:
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     return (
         files.select("file_name", "arrived_at", records.alias("records"))
-        .withColumn("header", _header(F.get("records", 0)))
+        .withColumn("header", _header("get(records, 0)"))
         .withColumn("record", F.explode(F.slice("records", 2, F.size("records"))))
         .drop("records")
     )
@@ -80,7 +73,7 @@ def records_of_text_lines(lines: DataFrame) -> DataFrame:
     records = checkpoint(records.where(F.col("record") != ""))
 
     headers = records.groupBy(*file).agg(
-        F.min("place").alias("header_place"), _header(F.min_by("record", "place")).alias("header")
+        F.min("place").alias("header_place"), _header("min_by(record, place)").alias("header")
     )
     return (
         records.join(broadcast_if_small(checkpoint(headers)), file)
@@ -89,17 +82,18 @@ def records_of_text_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_records(records: DataFrame, header_names: Mapping[str, str] = HEADER_NAMES) -> DataFrame:
+def judge_records(records: DataFrame, header_names: Sequence[str] = HEADER_NAMES) -> DataFrame:
     """Add the six typed columns of a line, and the `reason` for rejecting the record, if any."""
-    places = {column: F.array_position("header", name).cast("int") - 1 for column, name in header_names.items()}
-    bound = records.withColumn("fields", _fields(F.col("record"))).withColumns(
+    names = zip(LINE_COLUMNS, header_names, strict=True)
+    places = {column: F.array_position("header", name).cast("int") - 1 for column, name in names}
+    bound = records.withColumn("fields", F.expr(_fields("record"))).withColumns(
         {
             **{column: F.get("fields", place) for column, place in places.items()},
             "missing_column": F.least(*places.values()) < 0,
             "field_count": F.size("fields") != F.size("header"),
         }
     )
-    values = bound.withColumns({column: _value(F.col(column)) for column in LINE_COLUMNS})
+    values = bound.withColumns({column: F.expr(_value(column)) for column in LINE_COLUMNS})
     timed = values.withColumns(
         {"created": parse_time(F.col("created_at")), "updated": parse_time(F.col("updated_at"))}
     )
@@ -125,18 +119,19 @@ def judge_records(records: DataFrame, header_names: Mapping[str, str] = HEADER_N
     )
 
 
-def _fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def _fields(record: str) -> str:
+    """SQL for the fields of a record, still in their quotes."""
+    by_pattern = f"regexp_extract_all(',' || {record}, ',({_QUOTED}[^,]*+)', 1)"
+    return f"""if(contains({record}, '"'), {by_pattern}, split({record}, ','))"""
 
 
-def _value(field: Column) -> Column:
-    """The text that a field stands for; null if it is empty."""
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+def _value(field: str) -> str:
+    """SQL for the text that a field stands for; null if it is empty."""
+    return f"""
+        case when {field} in ('', '""') then null
+             when {field} like '"%"' then replace(substring({field}, 2, length({field}) - 2), '""', '"')
+             else {field} end"""
 
 
-def _header(record: Column) -> Column:
-    return F.transform(_fields(record), _value)
+def _header(record: str) -> Column:
+    return F.expr(f"transform({_fields(record)}, name -> {_value('name')})")

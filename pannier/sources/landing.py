@@ -20,7 +20,7 @@ from pannier.sinks.paths import SharedPath
 from pannier.sources.export import records_of_files, records_of_text_lines
 from pannier.sources.tables import read_table
 
-_TASK_BYTES = 256 * 2**20
+_TINY_FILE_BYTES = 2**20
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _STAMPED_NAME = r"\A(\d{8}T\d{6})~((?:[\w.~-]|%[0-9A-F]{2})*+)\z"
 
@@ -49,10 +49,12 @@ def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_records(files: DataFrame) -> DataFrame:
     """The records of landed files. Those that are too large for one task are read in pieces."""
-    n_bytes, large_paths = files.agg(F.sum("length"), F.collect_list("path")).first()
-    # Spark gives a task only a few dozen files however small they are, which would make for tiny output files.
-    n_tasks = max(task_count(files.sparkSession), (n_bytes or 0) // _TASK_BYTES)
-    records = records_of_files(files.where("path is null").coalesce(n_tasks))
+    mean_length, large_paths = files.agg(F.avg("length"), F.collect_list("path")).first()
+    small = files.where("path is null")
+    if (mean_length or 0) < _TINY_FILE_BYTES:
+        # Spark gives a task only a few dozen files however tiny they are, and each task would write a tiny file.
+        small = small.repartition(task_count(files.sparkSession), "file_name")
+    records = records_of_files(small)
     if not large_paths:
         return records
     lines = files.sparkSession.read.text(large_paths, lineSep="\n").select(

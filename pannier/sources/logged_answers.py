@@ -65,4 +65,5 @@ def _to_product(entry: Column) -> Column:
 
 def _to_sortable(product: Column) -> Column:
     """Put fields in front that sort by score descending and then by id, with nulls last."""
-    return F.struct(product["score"].isNull(), -product["score"], product["product_id"].isNull(), product.alias("product"))
+    score = product["score"]
+    return F.struct(score.isNull(), -score, product["product_id"].isNull(), product.alias("product"))

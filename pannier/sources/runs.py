@@ -37,10 +37,14 @@ def saved_run_ids(
 
 
 def for_each_run(
-    spark: SparkSession, data_dir: str, registry: str | None, report: Callable[[Run], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    registry: str | None,
+    report: Callable[[Run], DataFrame],
+    tables: Sequence[str] = ("product_factors",),
 ) -> DataFrame:
-    """The rows that `report` gives for each saved run, behind that run's `run_id`."""
-    run_ids = saved_run_ids(spark, data_dir, registry)
+    """The rows that `report` gives for each of the `saved_run_ids`, behind that run's `run_id`."""
+    run_ids = saved_run_ids(spark, data_dir, registry, tables)
     if not run_ids:
         raise UnknownRunError(f"There are no saved runs in {registry or data_dir}")
 

@@ -1,12 +1,14 @@
 """Streaming jobs that keep the lines, and the ratings made from them, up to date."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pannier.session import checkpoint, output_folder
 from pannier.sinks.export_table import ExportTable
 from pannier.sinks.line_table import LineTable
 from pannier.sinks.rating_tables import RatingTable
-from pannier.sources.export import judge_records
+from pannier.sources.export import HEADER_NAMES, judge_records
 from pannier.sources.landing import landed_records, landing_folder, watch_landing
 from pannier.sources.tables import read_table, stream_table
 from pannier.streaming.runner import consume
@@ -17,6 +19,7 @@ def stream_export_ingest(
     data_dir: str,
     *,
     csv_dir: str | None = None,
+    header_names: Sequence[str] = HEADER_NAMES,
     interval: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -29,7 +32,7 @@ def stream_export_ingest(
     table = ExportTable(spark, out_dir)
 
     def absorb(files: DataFrame, batch_id: int) -> None:
-        table.append(judge_records(landed_records(checkpoint(files))), label=f"batch {batch_id}")
+        table.append(judge_records(landed_records(checkpoint(files)), header_names), label=f"batch {batch_id}")
 
     files = watch_landing(spark, landing_folder(spark, data_dir, csv_dir, out_dir))
     consume(files, absorb, out_dir, "export", interval)
@@ -46,7 +49,8 @@ def stream_dedup_lines(
     """
     out_dir = output_folder(spark, out_dir)
     table = LineTable(spark, out_dir, track_arrival=True)
-    consume(stream_table(spark, data_dir, "line_feed"), lambda lines, _: table.upsert(lines), out_dir, "lines", interval)
+    feed = stream_table(spark, data_dir, "line_feed")
+    consume(feed, lambda lines, _: table.upsert(lines), out_dir, "lines", interval)
     return table.read()
 
 

@@ -1,10 +1,10 @@
 """What each streaming job's table holds once all input has arrived, in DuckDB SQL."""
 
-from pannier.plans.ingestion_sql import accepted_records
+from pannier.plans.ingestion_sql import ACCEPTED
 from pannier.plans.serving_sql import ANSWER_REQUESTS
 from pannier.plans.shared_sql import ALL_LINES, LINE, REQUESTS, answers, checked, kept, ratings, served, usable
 
-STREAM_EXPORT_INGEST = f"SELECT file_name, arrived_at::DATE AS arrival_day, {LINE} FROM {accepted_records()}"
+STREAM_EXPORT_INGEST = f"SELECT file_name, arrived_at::DATE AS arrival_day, {LINE} FROM {ACCEPTED}"
 
 STREAM_DEDUP_LINES = f"""
     WITH dated AS (

@@ -76,9 +76,9 @@ class UptakeTable:
         offers = rank_rows(self._recommender.rank(checkpoint(distinct_requests(near_requests))))
 
         additions = near_lines.selectExpr("basket_key", "product as product_name", "created_at as added_at")
-        followed = with_next_event(
-            offers.select(*_OFFER, "requested_at"), additions, ["basket_key", "product_name"], "requested_at", "added_at"
-        )
+        keys = ["basket_key", "product_name"]
+        candidates = checkpoint(having_keys(offers, additions.select(*keys).distinct()).select(*_OFFER, "requested_at"))
+        followed = with_next_event(candidates, additions, keys, "requested_at", "added_at")
         matches = followed.where(F.col("added_at") <= F.col("requested_at") + self._horizon).drop("requested_at")
         self._store.append({"requests": requests, "lines": lines, "matches": matches})
         self._store.compact_if_due()

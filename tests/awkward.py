@@ -24,7 +24,8 @@ OWNERS = ["guest", "guest", "guest", "", "ann", "Ann", "bo", "cy"]
 FEED_START = datetime(2024, 7, 1)
 SERVED_SINCE = FEED_START + timedelta(hours=2)
 
-HEADER = ",".join(HEADER_NAMES.values())
+HEADER = ",".join(HEADER_NAMES)
+QUOTED_HEADER = ",".join(f'"{name}"' for name in HEADER_NAMES)
 TIMES = [
     *("2023-02-28T10:15:00Z", "2023-02-28 10:15:00", "2024-02-29T23:59:59.999999-00:30", "2024-03-10T02:30:00.5"),
     *("2023-01-01T00:00:00.1+23:59", "1500-03-01T00:00:00Z", "2023-02-29T10:15:00Z", "2023-02-28T24:00:00Z"),
@@ -39,7 +40,7 @@ ODD_FILES = {
     "a/b:[c]*\u00e9.csv": f"\ufeff\n\r\n{HEADER}\r\n\r\nb1,ann,milk,TRUE,,\r\nb1,ann,milk,yes,,",
     "lacking.csv": "product,selected\nmilk,true\nmilk\n",
     "padded-header.csv": f" {HEADER}\nb1,ann,milk,true,,\n",
-    "quoted.csv": '"no,te\n",,"' + HEADER.replace(",", '","') + '"\nx,,"b1","ann","""",False,"",""\n,,b2,ann,"\n\n",,,\n',
+    "quoted.csv": f'"no,te\n",,{QUOTED_HEADER}\nx,,"b1","ann","""",False,"",""\n,,b2,ann,"\n\n",,,\n',
     "counts.csv": f'{HEADER}\nb1,ann,milk,true,\nb1,ann,milk,true,,,\n \n""\n,,,,,\nb1,"",milk,true,never,\n',
     "times.csv": HEADER + "".join(f"\nb1,ann,milk,true,{time},\nb1,ann,milk, true,,{time}" for time in TIMES),
 }
@@ -96,7 +97,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     lengths = [None, None, 0, -1, 1, 3, 10, 2**31 - 1, -(2**31)]
     asked = [None, "unheard of", "k" * 500, *BASKETS[:9] * 4, *BASKETS]
     requests = [
-        (chance.getrandbits(62), chance.choice(asked), chance.choice(lengths), chance.choice(recent)) for _ in range(200)
+        (chance.getrandbits(62), chance.choice(asked), chance.choice(lengths), chance.choice(recent))
+        for _ in range(200)
     ]
     answers = ODD_ANSWERS + [_answer(chance) for _ in range(60)]
     return {
@@ -133,7 +135,7 @@ def _export_files(chance: random.Random, times: list) -> list[tuple]:
     files = dict(ODD_FILES)
     for number, line_end in enumerate(["\n", "\r\n", "\n"]):
         order, text = chance.sample(range(6), 6), io.StringIO()
-        records = [list(HEADER_NAMES.values()), *_lines(chance, 50, BASKETS[:15], PRODUCTS, times)]
+        records = [HEADER_NAMES, *_lines(chance, 50, BASKETS[:15], PRODUCTS, times)]
         csv.writer(text, lineterminator=line_end).writerows([record[index] for index in order] for record in records)
         files[f"lines {{{number}}}%.csv"] = "\ufeff" * (number % 2) + text.getvalue()
     files["copy.csv"] = files["another copy.csv"] = files["times.csv"]

@@ -1,5 +1,6 @@
 """Writing input tables, running DuckDB on them, and comparing results."""
 
+import importlib.util
 import io
 import itertools
 import math
@@ -15,9 +16,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from pannier.cli import find_jobs
 from pannier.session import arrow_schema, small_frame
 from pannier.settings import BLOCK_PAIRS, BROADCAST_BYTES, HOT_KEY_ROWS, WHOLE_FILE_BYTES, Limit
 from pannier.sources.tables import LINE_SCHEMA, SCHEMAS
+from pannier.streaming import results_sql
+
+JOBS = find_jobs()
 
 # Limits so low that a few dozen rows take the paths meant for huge catalogues, hot keys and huge files.
 TIGHT_LIMITS = {BROADCAST_BYTES: 900, HOT_KEY_ROWS: 10, BLOCK_PAIRS: 60, WHOLE_FILE_BYTES: 300}
@@ -70,6 +75,13 @@ def add_rows(data_dir: Path | str, table: str, rows: Iterable[Sequence]) -> None
     pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def sql_of(name: str) -> str | None:
+    """The constant that bears a job's name in the SQL module beside it."""
+    beside = f"{JOBS[name].__module__}_sql"
+    module = importlib.import_module(beside) if importlib.util.find_spec(beside) else results_sql
+    return getattr(module, name.upper(), None)
+
+
 def connect(data_dir: Path | str, **results: DataFrame):
     """DuckDB with a view for each input table, and for each given result."""
     connection = duckdb.connect()

@@ -54,7 +54,7 @@ def test_training_set_is_rated_from_its_own_training_side(spark, tables, request
     assert_same_rows(decoded.select("basket_key", "product", "rating"), query(data_dir, expected, split=decoded))
     assert_one_even_draw_per_basket(data_dir, triplets, "basket_id", "product_id")
 
-    [(n_ignored,)] = query(data_dir, "SELECT count(*) FROM basket_lines WHERE basket_key || owner_key || product IS NULL")
+    n_ignored = len(query(data_dir, "FROM basket_lines WHERE basket_key || owner_key || product IS NULL"))
     assert f"Ignoring {n_ignored} lines" in caplog.text
     assert f"Wrote {len(baskets_of(data_dir))} rows with is_test=True" in caplog.text
 

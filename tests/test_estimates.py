@@ -13,7 +13,7 @@ from pannier.settings import BROADCAST_BYTES, SERVED_RUN
 from pannier.sinks.store import load_table
 from pannier.sources.runs import load_run
 from tests.brute_force import Model
-from tests.helpers import TIGHT_LIMITS, configured, query, rows_of
+from tests.helpers import TIGHT_LIMITS, assert_same_rows, configured, query
 
 SETTINGS = [
     pytest.param("medium_dir", {}, id="typical"),
@@ -77,7 +77,8 @@ def recall_of(neighbours, vectors: dict[str, np.ndarray]) -> float:
         assert len(set(rows.neighbor_key) - {key}) == count
         order = list(zip(-rows.similarity, rows.neighbor_key))
         assert order == sorted(order)
-        np.testing.assert_allclose(rows.similarity, [units[key] @ units[other] for other in rows.neighbor_key], atol=1e-12)
+        cosines = [units[key] @ units[other] for other in rows.neighbor_key]
+        np.testing.assert_allclose(rows.similarity, cosines, atol=1e-12)
         hits.extend(rows.similarity >= np.sort(matrix @ units[key])[-count - 1] - 1e-9)
     return np.mean(hits)
 
@@ -88,6 +89,11 @@ def test_similar_baskets_are_mostly_the_nearest(spark, tables, least, request):
     assert recall_of(exploration.similar_baskets(spark, data_dir), served_vectors(spark, data_dir)) >= least
 
 
+def test_neighbour_search_in_many_neighbourhoods(spark, medium_dir):
+    vectors = served_vectors(spark, medium_dir)
+    assert recall_of(nearest_baskets(vector_frame(spark, vectors), 5, neighbourhood=200), vectors) >= 0.85
+
+
 def test_neighbour_search_widens_until_it_is_good_enough_despite_a_crowd_of_copies(spark):
     points = np.random.default_rng(0).normal(size=(1500, 12))
     points[:500] = points[0]
@@ -116,7 +122,16 @@ def test_segments_are_a_settled_and_repeatable_clustering(spark, tables, request
     assert np.mean(distances <= to_centres.min(axis=1) + 1e-9) >= 0.95
     saved = sorted(load_table(spark, out_dir, "segment_centres").collect())
     np.testing.assert_allclose([row.centre for row in saved], centres, atol=1e-9)
-    assert [row[:2] for row in rows_of(exploration.basket_segments(spark, data_dir))] == [row[:2] for row in rows_of(result)]
+    assert_same_rows(exploration.basket_segments(spark, data_dir), result)
+
+
+def test_planted_segments_of_very_different_sizes_are_all_found(spark):
+    chance = np.random.default_rng(0)
+    planted = np.repeat(np.arange(10), 2 ** np.arange(1, 11))
+    points = 10 * np.eye(10)[planted] + 0.1 * chance.normal(size=(len(planted), 10))
+    segments, _ = segment_baskets(vector_frame(spark, {str(number): point for number, point in enumerate(points)}), 10)
+    matches = {(planted[int(row.basket_key)], row.segment) for row in segments.collect()}
+    assert len(matches) == len({segment for _, segment in matches}) == 10
 
 
 @pytest.mark.parametrize("n_vectors", [1, 4, 10])

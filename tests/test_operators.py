@@ -25,20 +25,22 @@ from pannier.sources.export import HEADER_NAMES, judge_records, records_of_files
 from pannier.sources.landing import landed_records, read_landing
 from tests.helpers import assert_same_rows, configured, plan_of
 
+TIED_SCORES = st.sampled_from([-np.inf, -1.0, -0.0, 0.0, 2.0])
 NO_AUTOMATIC_HELP = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
 
 def export_text(products: list[str], line_end: str) -> str:
     text = io.StringIO()
     writer = csv.writer(text, lineterminator=line_end)
-    writer.writerows([HEADER_NAMES.values(), *(("b1", "ann", product, "", "", "") for product in products)])
+    writer.writerows([HEADER_NAMES, *(("b1", "ann", product, "", "", "") for product in products)])
     return text.getvalue()
 
 
 @given(
-    arrays(float, (4, 30), elements=st.sampled_from([-np.inf, -1.0, -0.0, 0.0, 2.0])),
+    arrays(float, st.sampled_from([(4, 30), (4, 1500), (4, 11_000)]), elements=TIED_SCORES),
     arrays(int, 4, elements=st.integers(-1, 40)),
 )
+@settings(deadline=None)
 def test_best_columns_are_the_head_of_a_stable_sort(scores, wanted):
     expected = [
         (row, column)
@@ -60,7 +62,7 @@ def test_co_occurrence_is_whole_however_small_its_matrices(baskets, cells):
             assert counts[ord(left), ord(right)] == sum({left, right} <= basket for basket in baskets)
 
 
-@given(st.lists(st.text(' ,"\r\n\\aé﻿\U0001f9fa', min_size=1), min_size=30), st.sampled_from(["\n", "\r\n"]))
+@given(st.lists(st.text(' ,"\r\n\\aé\ufeff\U0001f9fa', min_size=1), min_size=30), st.sampled_from(["\n", "\r\n"]))
 @settings(max_examples=8, deadline=None)
 def test_any_product_name_survives_csv(spark, products, line_end):
     file = ("lines.csv", datetime(2024, 1, 1), export_text(products, line_end))
@@ -73,7 +75,7 @@ def test_any_product_name_survives_csv(spark, products, line_end):
 def test_a_file_read_in_pieces_or_whole_keeps_fields_that_span_them(spark, tmp_path, whole_file_bytes):
     products = [f'{number} "a",\r\n\n' * (number % 7) + "é" for number in range(400)] + ['"\n' * 20_000]
     arrived_at, path = datetime(2024, 11, 3, 4), tmp_path / "a+b 100%.csv"
-    path.write_bytes(("﻿\r\n" + export_text(products, "\r\n")).encode())
+    path.write_bytes(("\ufeff\r\n" + export_text(products, "\r\n")).encode())
     utime(path, (0, arrived_at.replace(tzinfo=UTC).timestamp()))
     with configured(spark, {WHOLE_FILE_BYTES: whole_file_bytes, "spark.sql.files.maxPartitionBytes": 4000}):
         judged = judge_records(landed_records(read_landing(spark, str(tmp_path))))

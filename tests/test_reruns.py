@@ -26,19 +26,27 @@ from pannier.sinks.store import Store, load_table
 from pannier.sources.export import REJECT_REASONS
 from pannier.sources.tables import read_all_lines
 from pannier.streaming.results_sql import STREAM_OWNER_RATINGS
-from tests.helpers import add_rows, assert_matches_sql, assert_same_rows, failing_call, line, query, rows_of
+from tests.helpers import add_rows, assert_matches_sql, assert_same_rows, failing_call, line, rows_of
 
 
 def test_ingesting_twice_stores_each_record_once_as_a_line_or_in_quarantine(spark, awkward_dir, out_dir):
     ingestion.ingest_export(spark, awkward_dir, out_dir=out_dir)
     lines = ingestion.ingest_export(spark, awkward_dir, out_dir=out_dir)
-    audit, quarantine = ingestion.audit_export_files(spark, awkward_dir).collect(), ExportTable(spark, out_dir).quarantine()
+    audit = ingestion.audit_export_files(spark, awkward_dir).collect()
+    quarantine = ExportTable(spark, out_dir).quarantine()
     assert lines.count() == sum(file.n_accepted for file in audit)
     rejected = Counter({(file.file_name, reason): file[f"n_{reason}"] for file in audit for reason in REJECT_REASONS})
     assert Counter(quarantine.select("file_name", "reason").collect()) == rejected
     assert ("lacking.csv", "missing_column", "milk,true") in quarantine.drop("arrival_day").collect()
 
 
+def test_an_export_with_other_header_names_can_be_read(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("item,list,user,done,made,changed\nmilk,b1,ann,False,,\n")
+    names = ("list", "user", "item", "done", "made", "changed")
+    lines = ingestion.ingest_export(spark, "unused", csv_dir=str(tmp_path), header_names=names)
+    assert lines.collect() == [("train.csv", "b1", "ann", "milk", False, None, None)]
+
+
 def test_a_stopped_merge_resumes_and_a_repeated_one_writes_nothing(spark, awkward_dir, out_dir):
     with failing_call(SharedPath, "write_text", number=3):
         ingestion.merge_line_feed(spark, awkward_dir, out_dir=out_dir)
@@ -111,6 +119,13 @@ def test_each_request_is_logged_once_with_its_nested_prediction(spark, awkward_d
         assert record.prediction == (maps if record.status == "ok" else None)
 
 
+def test_answer_documents_read_back_as_the_answers(spark, awkward_dir, tmp_path):
+    add_rows(tmp_path, "prediction_log", serving.answer_documents(spark, awkward_dir).collect())
+    read_back = history.flatten_prediction_log(spark, str(tmp_path)).drop("logged_at")
+    columns = "request_id::TEXT AS log_key, rank, basket_key, product_id, product_name, score"
+    assert_matches_sql(read_back, awkward_dir, f"SELECT {columns} FROM ({ANSWER_REQUESTS}) WHERE rank > 0")
+
+
 def test_refused_requests_are_set_aside_and_fail_a_strict_job(spark, awkward_dir, out_dir):
     checked = serving.encode_requests(spark, awkward_dir, out_dir=out_dir)
     assert_same_rows(load_table(spark, out_dir, "refused_requests"), checked.where(F.col("status") != "ok"))

@@ -1,23 +1,8 @@
 """Every job whose result SQL can state, against that SQL."""
 
-import importlib
-import importlib.util
-
 import pytest
 
-from pannier.cli import find_jobs
-from pannier.streaming import results_sql
-from tests.helpers import TIGHT_LIMITS, assert_matches_sql, configured
-
-JOBS = find_jobs()
-
-
-def sql_of(name: str) -> str | None:
-    """The constant that bears the job's name in the SQL module beside it."""
-    beside = f"{JOBS[name].__module__}_sql"
-    module = importlib.import_module(beside) if importlib.util.find_spec(beside) else results_sql
-    return getattr(module, name.upper(), None)
-
+from tests.helpers import JOBS, TIGHT_LIMITS, assert_matches_sql, configured, sql_of
 
 STATED = [name for name in JOBS if sql_of(name)]
 
