@@ -94,7 +94,8 @@ def _search_parts(points: DataFrame, n_parts: int, top_n: int) -> DataFrame:
     n_tasks = min(n_parts, 4 * task_count(points.sparkSession))
     parts = points.select("part", "basket_key", "features").repartitionById(n_tasks, "part").groupBy("part")
     schema = "basket_key string, nearest array<struct<negated:double,neighbor_key:string>>"
-    return parts.applyInArrow(lambda part: _search(part.sort_by("basket_key"), top_n), schema)
+    found = parts.applyInArrow(lambda part: _search(part.sort_by("basket_key"), top_n), schema)
+    return found.withColumn("nearest", F.sort_array("nearest"))
 
 
 def _merge_neighbours(found: DataFrame, top_n: int) -> DataFrame:

@@ -1,8 +1,10 @@
 """Every job whose result SQL can state, against that SQL."""
 
+import re
+
 import pytest
 
-from tests.helpers import JOBS, TIGHT_LIMITS, assert_matches_sql, configured, sql_of
+from tests.helpers import JOBS, TIGHT_LIMITS, assert_matches_sql, configured, plan_of, sql_of
 
 STATED = [name for name in JOBS if sql_of(name)]
 
@@ -18,13 +20,14 @@ SIZE_DEPENDENT = [
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_typical_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), small_dir, sql_of(name))
+    result = JOBS[name](spark, small_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, small_dir, sql_of(name))
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_tables(spark, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, sql_of(name))
+    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_of(name))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
