@@ -19,11 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pannier.functions.arrays import ArrowColumn, list_rows, slices, to_matrix
+from pannier.functions.arrays import ArrowColumn, list_rows, list_sizes, slices, to_matrix
 from pannier.operators.joins import total_bytes
 from pannier.session import arrow_schema, checkpoint
 from pannier.settings import BROADCAST_BYTES
 
+_SHORT_CATALOGUE = 2000
 _SCORES_PER_CHUNK = 2**18
 _MIN_CHUNK_ROWS = 16
 
@@ -130,12 +131,19 @@ class Catalogue:
     @classmethod
     def of(cls, products: DataFrame) -> "Catalogue":
         """Measure stored or checkpointed `products`, and broadcast them if they are within the limit."""
-        spark = products.sparkSession
-        width = F.max(F.array_size("features")) if "features" in products.columns else F.lit(0)
+        spark, has_features = products.sparkSession, "features" in products.columns
+        limit, broadcast = BROADCAST_BYTES.of(spark), spark.sparkContext.broadcast
+
+        # Most catalogues are so short that fetching their first rows settles the matter.
+        head = products.limit(_SHORT_CATALOGUE).toArrow()
+        if head.num_rows < _SHORT_CATALOGUE and head.nbytes <= limit:
+            k = int(list_sizes(head["features"]).max(initial=0)) if has_features else 0
+            return cls(products, head.num_rows, k, 1, broadcast(head))
+
+        width = F.max(F.array_size("features")) if has_features else F.lit(0)
         size, k, n_bytes = products.agg(F.count("*"), width, total_bytes(products.schema)).first()
-        n_shards = max(1, math.ceil(n_bytes / BROADCAST_BYTES.of(spark)))
-        whole = spark.sparkContext.broadcast(products.toArrow()) if n_shards == 1 else None
-        return cls(products, size, k or 0, n_shards, whole)
+        n_shards = math.ceil(n_bytes / limit)
+        return cls(products, size, k or 0, n_shards, broadcast(products.toArrow()) if n_shards == 1 else None)
 
     @property
     def is_sharded(self) -> bool:

@@ -83,7 +83,7 @@ def basket_metrics(pairs: DataFrame, rating_range: RatingRange = (None, None), b
 
 
 def repeatable_mean(column: str) -> Column:
-    """Aggregate: the mean of values from 0 to 1, added as decimals so that their order cannot matter."""
+    """Aggregate: a mean to 18 places, added up as decimals so that the order of the rows cannot matter."""
     return F.try_divide(F.sum(F.col(column).cast("decimal(28,18)")).cast("double"), F.count(column))
 
 

@@ -44,11 +44,15 @@ def measure_sides(split: DataFrame) -> DataFrame:
 
     One aggregation notes which sides each distinct thing occurs in; the rest is counting flags.
     """
+    groupings = [PAIR, ["basket_key"], ["owner_key"], ["product"]]
     things = (
         split.withColumn("is_usable", has_keys())
-        .groupingSets([["is_usable", *keys] for keys in (PAIR, *zip(KEYS))], "is_usable", *KEYS)
-        .agg(F.count_if(~F.col("is_test")).alias("train"), F.count_if("is_test").alias("test"),
-             *((F.grouping(key) == 0).alias(f"by_{key}") for key in KEYS))
+        .groupingSets([["is_usable", *keys] for keys in groupings], "is_usable", *KEYS)
+        .agg(
+            F.count_if(~F.col("is_test")).alias("train"),
+            F.count_if("is_test").alias("test"),
+            *((F.grouping(key) == 0).alias(f"by_{key}") for key in KEYS),
+        )
     )
     tallies = {
         "n_pairs": "by_basket_key and by_product",

@@ -23,8 +23,8 @@ _POPULARITY = f"""(
     GROUP BY product)"""
 
 
-def _measured(products: str = PRODUCTS) -> str:
-    """A WITH clause that defines `held_out`, `per_basket` and `means` for each run of `products`."""
+def _measured(products: str = PRODUCTS, runs: str = "SELECT DISTINCT run_id FROM product_factors") -> str:
+    """A WITH clause that defines `held_out`, `per_basket` and `means` for `runs` with these `products`."""
     return f"""
     WITH test AS {rated(kept("test_lines"))},
     known AS ({pairs("basket_lines")} UNION {pairs("test_lines")}),
@@ -64,7 +64,7 @@ def _measured(products: str = PRODUCTS) -> str:
         FROM (SELECT run_id, unnest([rmse, {_RANKING_METRICS}, auc]) AS value,
                      unnest(['RMSE', 'Precision1', 'Precision3', 'Precision5', 'Precision10',
                              'Recall10', 'NDCG10', 'AUC']) AS metric
-              FROM (SELECT DISTINCT run_id FROM {products}) LEFT JOIN per_basket USING (run_id))
+              FROM ({runs}) LEFT JOIN per_basket USING (run_id))
         GROUP BY ALL
     )"""
 
@@ -86,7 +86,8 @@ BASKET_AUC = f"{_measured()} SELECT basket_key, n_relevant, n_negative, auc FROM
 
 EXACT_AUC = f"{_measured()} SELECT run_id, n_baskets, value AS auc FROM means WHERE metric = 'AUC'"
 
-EVALUATE_POPULARITY = f"{_measured(_POPULARITY)} SELECT metric, value FROM means WHERE metric <> 'RMSE'"
+EVALUATE_POPULARITY = f"""{_measured(_POPULARITY, "SELECT 'popularity' AS run_id")}
+    SELECT metric, value FROM means WHERE metric <> 'RMSE'"""
 
 COMPARE_RUNS = f"""{_measured()}
     SELECT a.run_id, metric, a.value, CASE WHEN a.value IS NOT NULL THEN

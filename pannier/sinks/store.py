@@ -131,21 +131,21 @@ class Store:
         partition_by: str | None,
     ) -> Commit:
         number = self.next_number()
-        with self._root.new_folder(f"{number:010d}") as folder:
 
-            def write(name: str) -> None:
-                tables[name].write.parquet((folder / name).path, partitionBy=partition_by)
+        def write(name: str) -> None:
+            tables[name].write.parquet((folder / name).path, partitionBy=partition_by)
 
+        with self._root.new_folder(f"{number:010d}") as folder:
             in_parallel(self.spark, write, tables, width=len(tables))
-            commit = Commit(
-                number=number,
-                folder=folder.path.rpartition("/")[2],
-                supersedes_from=number if supersedes_from is None else supersedes_from,
-                label=label,
-                schemas={name: rows.schema.toDDL() for name, rows in tables.items()},
-                info=info or {},
-            )
-            self._manifest(number).write_text(json.dumps(asdict(commit), indent=2))
+        commit = Commit(
+            number=number,
+            folder=folder.path.rpartition("/")[2],
+            supersedes_from=number if supersedes_from is None else supersedes_from,
+            label=label,
+            schemas={name: rows.schema.toDDL() for name, rows in tables.items()},
+            info=info or {},
+        )
+        self._manifest(number).write_text(json.dumps(asdict(commit), indent=2))
         return commit
 
 

@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 from pannier.session import build_session
 from tests.awkward import write_awkward_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -42,3 +45,21 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def together(request) -> Callable[[Callable[[str], None]], None]:
+    """Run a test's check for all selected values of its parameter `name` at once, and report this one's outcome.
+
+    Jobs on tiny tables mostly wait for Spark to plan and schedule, so several take little longer than one.
+    """
+
+    def run(check: Callable[[str], None]) -> None:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for item in request.session.items:
+                    if item.function is request.function:
+                        item.stash[_OUTCOME] = pool.submit(check, item.callspec.params["name"])
+        request.node.stash[_OUTCOME].result()
+
+    return run

@@ -1,12 +1,11 @@
 """Writing input tables, running DuckDB on them, and comparing results."""
 
 import importlib.util
-import io
 import itertools
 import math
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -99,9 +98,7 @@ def query(data_dir: Path | str, sql: str, **results: DataFrame) -> list[tuple]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

@@ -44,7 +44,7 @@ def test_biases_reach_the_minimum(spark, tables, request):
 
 
 def test_biases_reach_the_minimum_beyond_the_broadcast_limit(spark, awkward_dir):
-    with configured(spark, {BROADCAST_BYTES: 1000}):
+    with configured(spark, {BROADCAST_BYTES: 700}):
         assert_best_strengths(spark, awkward_dir)
 
 

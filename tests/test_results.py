@@ -1,6 +1,7 @@
 """Every job whose result SQL can state, against that SQL."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -18,19 +19,23 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_typical_tables(spark, small_dir, name):
-    result = JOBS[name](spark, small_dir)
+def check_job(spark, data_dir: str, name: str) -> None:
+    result = JOBS[name](spark, data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, small_dir, sql_of(name))
+    assert_matches_sql(result, data_dir, sql_of(name))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_typical_tables(spark, small_dir, name, together):
+    together(partial(check_job, spark, small_dir))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_of(name))
+def test_on_awkward_tables(spark, awkward_dir, name, together):
+    together(partial(check_job, spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_beyond_the_size_limits(spark, awkward_dir, name):
+def test_beyond_the_size_limits(spark, awkward_dir, name, together):
     with configured(spark, TIGHT_LIMITS):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_of(name))
+        together(partial(check_job, spark, awkward_dir))
