@@ -44,6 +44,19 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+class NameIndex:
+    """The positions of distinct names, for repeated lookups at a cost that does not grow with their number."""
+
+    def __init__(self, names: pa.Array):
+        self._positions = {name: position for position, name in enumerate(names.to_pylist())}
+
+    def find(self, names: ArrowColumn) -> np.ndarray:
+        """The position of each name, or -1 if it has none."""
+        distinct = pc.unique(names)
+        positions = np.array([self._positions.get(name, -1) for name in distinct.to_numpy(False)], np.int64)
+        return positions[pc.index_in(names, value_set=distinct).to_numpy()]
+
+
 def slices(length: int, step: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, length, step))
 

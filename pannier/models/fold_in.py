@@ -12,9 +12,9 @@ from pannier.functions.arrays import from_matrix, list_rows, list_values, sigmoi
 from pannier.functions.vectors import vector_mean
 from pannier.models.run import Run
 from pannier.operators.catalogue import Catalogue, Columns, Result, Shard, element_sums
-from pannier.operators.joins import HotKeys
+from pannier.operators.joins import HotKeys, over_all_tasks
 from pannier.operators.lines import distinct_pairs
-from pannier.session import checkpoint, task_count
+from pannier.session import checkpoint
 
 PENALTY = 0.01
 
@@ -46,13 +46,13 @@ def fit_features(lines: DataFrame, run: Run, penalty: float = PENALTY) -> DataFr
     held = F.sort_array(F.collect_list(F.struct("product", "features", "bias")))
     baskets = (
         _new_pairs(lines, run, "inner")
-        .repartition(task_count(lines.sparkSession), "basket_key")
         .groupBy("basket_key")
         .agg(F.count("*").alias("n_products"), held.alias("held"))
         .where(F.col("n_products") < catalogue.size)
         .selectExpr(
             "basket_key", "n_products", "held.product as products", "flatten(held.features) as factors", "held.bias"
         )
+        .transform(over_all_tasks)
         .withColumn("search", F.lit([np.inf, np.inf, *[0.0] * (2 * k)]))
     )
     if catalogue.is_sharded:

@@ -19,8 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pannier.functions.arrays import ArrowColumn, list_rows, list_sizes, slices, to_matrix
-from pannier.operators.joins import total_bytes
+from pannier.functions.arrays import ArrowColumn, NameIndex, list_rows, list_sizes, slices, to_matrix
+from pannier.operators.joins import key_columns, over_all_tasks, total_bytes
 from pannier.session import arrow_schema, checkpoint
 from pannier.settings import BROADCAST_BYTES
 
@@ -43,6 +43,10 @@ class Shard:
     def names(self) -> pa.Array:
         return self.table["product"].combine_chunks()
 
+    @cached_property
+    def _index(self) -> NameIndex:
+        return NameIndex(self.names)
+
     @cached_property
     def ids(self) -> np.ndarray:
         """The product codes; all zero if the catalogue has none and names alone break ties."""
@@ -71,8 +75,7 @@ class Shard:
 
     def locate(self, name_lists: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         """For every name in the lists, its list's row and its column here, or -1 if it has none."""
-        columns = pc.index_in(pc.list_flatten(name_lists), value_set=self.names).fill_null(-1)
-        return list_rows(name_lists), columns.to_numpy().astype(np.int64)
+        return list_rows(name_lists), self._index.find(pc.list_flatten(name_lists))
 
     def marks(self, name_lists: ArrowColumn) -> np.ndarray:
         """A matrix that is true where a row's list names the column's product."""
@@ -134,11 +137,12 @@ class Catalogue:
         spark, has_features = products.sparkSession, "features" in products.columns
         limit, broadcast = BROADCAST_BYTES.of(spark), spark.sparkContext.broadcast
 
-        # Most catalogues are so short that fetching their first rows settles the matter.
-        head = products.limit(_SHORT_CATALOGUE).toArrow()
-        if head.num_rows < _SHORT_CATALOGUE and head.nbytes <= limit:
-            k = int(list_sizes(head["features"]).max(initial=0)) if has_features else 0
-            return cls(products, head.num_rows, k, 1, broadcast(head))
+        if has_features:
+            # A row of factors is small, and most catalogues are so short that their first rows are all of them.
+            head = products.limit(_SHORT_CATALOGUE).toArrow()
+            if head.num_rows < _SHORT_CATALOGUE and head.nbytes <= limit:
+                k = int(list_sizes(head["features"]).max(initial=0))
+                return cls(products, head.num_rows, k, 1, broadcast(head))
 
         width = F.max(F.array_size("features")) if has_features else F.lit(0)
         size, k, n_bytes = products.agg(F.count("*"), width, total_bytes(products.schema)).first()
@@ -166,9 +170,11 @@ class Catalogue:
         return replace(self, products=local, whole=spark.sparkContext.broadcast(table))
 
     def scan(self, rows: DataFrame, kernel: StreamKernel, schema: str) -> DataFrame:
-        """Whatever `kernel` yields when each of the distinct `rows` has met each shard once."""
+        """Whatever `kernel` yields when each row has met each shard once."""
         if self.is_sharded:
             return self._scan_shards(rows, kernel, schema)
+        if self.size >= _SHORT_CATALOGUE:
+            rows = over_all_tasks(rows)
         whole, k = self.whole, self.k
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +212,7 @@ class Catalogue:
             parts = kernel(group.to_batches(), Shard(products, k)) if products.num_rows else []
             return pa.Table.from_batches((pa.record_batch(part).cast(types) for part in parts), types)
 
-        group_number = F.pmod(F.xxhash64(*rows.columns), F.lit(n_groups)).cast("int")
+        group_number = F.pmod(F.xxhash64(*key_columns(rows)), F.lit(n_groups)).cast("int")
         groups = rows.withColumn("_group", group_number).withColumn("_shard", each_of(self.n_shards))
         shards = self.products.withColumn("_shard", self.shard_number()).withColumn("_group", each_of(n_groups))
         tiles = groups.groupBy("_group", "_shard").cogroup(shards.groupBy("_group", "_shard"))

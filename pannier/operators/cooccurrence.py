@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pannier.functions.arrays import list_rows, list_values, slices
+from pannier.functions.arrays import NameIndex, list_rows, list_values, slices
 from pannier.operators.catalogue import Catalogue, Shard
 from pannier.operators.scoring import rank_rows, top_products
 from pannier.session import checkpoint
@@ -59,7 +59,7 @@ def top_companions(baskets: DataFrame, top_n: int) -> DataFrame:
     """For each basket, the products it lacks that share most baskets with those it holds."""
     baskets = checkpoint(baskets)
     catalogue = Catalogue.of(checkpoint(product_company(baskets)))
-    ranked = rank_rows(top_products(baskets, catalogue, top_n, exclude="products", scorer=_companion_scores))
+    ranked = rank_rows(top_products(baskets, catalogue, top_n, exclude="products", scorer=_CompanionScorer()))
     return ranked.selectExpr("basket_key", "rank", "product_name as product", "bigint(score) as score")
 
 
@@ -101,12 +101,30 @@ def gram_entries(baskets: pa.Array, cells: int = _MATRIX_CELLS) -> Iterator[pa.R
         )
 
 
-def _companion_scores(chunk: pa.RecordBatch, shard: Shard) -> np.ndarray:
-    held = pc.list_flatten(chunk["products"]).dictionary_encode()
-    partners = pc.index_in(pc.list_flatten(shard.table["partners"]), value_set=held.dictionary)
-
-    # Counts for partners that no basket of the chunk holds land in a spare last row.
-    counts = np.zeros((len(held.dictionary) + 1, shard.size))
-    counts[partners.fill_null(-1).to_numpy(), list_rows(shard.table["partners"])] = list_values(shard.table["n_both"])
-    scores = _incidence(chunk["products"], held, np.float64) @ counts[:-1]
-    return np.where(scores > 0, scores, -np.inf)
+class _CompanionScorer:
+    """Scores a shard's products by adding up their counts with each product that a basket holds."""
+
+    _shard: Shard | None = None
+
+    def __call__(self, chunk: pa.RecordBatch, shard: Shard) -> np.ndarray:
+        if shard is not self._shard:
+            self._sort_by_partner(shard)
+        held = pc.list_flatten(chunk["products"]).dictionary_encode()
+        incidence, partners = _incidence(chunk["products"], held, np.float64), self._partners.find(held.dictionary)
+
+        scores = np.zeros((chunk.num_rows, shard.size))
+        for stripe in slices(len(partners), shard.chunk_rows):
+            counts = np.zeros((len(partners[stripe]), shard.size))
+            for row, partner in zip(counts, partners[stripe]):
+                if partner >= 0:
+                    row[self._columns[partner]] = self._counts[partner]
+            scores += incidence[:, stripe] @ counts
+        return np.where(scores > 0, scores, -np.inf)
+
+    def _sort_by_partner(self, shard: Shard) -> None:
+        partners = pc.list_flatten(shard.table["partners"]).combine_chunks().dictionary_encode()
+        order = np.argsort(partners.indices)
+        ends = np.cumsum(np.bincount(partners.indices))
+        self._columns = np.split(list_rows(shard.table["partners"])[order], ends)
+        self._counts = np.split(list_values(shard.table["n_both"])[order], ends)
+        self._shard, self._partners = shard, NameIndex(partners.dictionary)

@@ -61,10 +61,8 @@ class HotKeys:
             return rows.join(table, list(keys), how)
         entries = ", ".join(f"{digest}L, {n_parts}L" for digest, n_parts in self.parts[column].items())
         n_parts = f"if({self._is_hot(column)}, map({entries})[xxhash64({column})], 1L)"
-        # A row must get the same salt when a lost task is run again. That holds for its keys and for its
-        # partition, which parts exact copies, but not for a collected list or a floating-point sum.
-        stable = [name for name, kind in rows.dtypes if kind in ("string", "bigint", "int")]
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), F.expr(n_parts))
+        # The partition number parts exact copies, and is the same when a lost task is run again.
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *key_columns(rows)), F.expr(n_parts))
         copies = table.selectExpr("*", f"explode(sequence(0L, {n_parts} - 1)) as _salt")
         return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -79,6 +77,16 @@ class HotKeys:
         return f"xxhash64({column}) in ({', '.join(f'{digest}L' for digest in self.parts[column])})"
 
 
+def key_columns(rows: DataFrame) -> list[str]:
+    """The columns that are safe to shuffle by. A collected list or a sum of floats may change on a retry."""
+    return [name for name, kind in rows.dtypes if kind in ("string", "bigint", "int")]
+
+
+def over_all_tasks(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows to all tasks. Spark sizes tasks by bytes, which understate the work of a heavy kernel."""
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*key_columns(rows)))
+
+
 def total_bytes(schema: StructType) -> Column:
     """Aggregate: the size in memory of rows made of text, fixed-width values and arrays of these."""
     sizes = []

@@ -119,9 +119,8 @@ def _sign(
             planes = np.random.default_rng([seed, ordering]).normal(size=(len(centre), _SIGNATURE_BITS))
             # Read as a Gray code, consecutive numbers differ in one hyperplane only.
             digits = np.logical_xor.accumulate(offsets @ planes > 0, axis=1)
-            yield batch.append_column("ordering", pa.array(np.full(len(offsets), ordering, np.int32))).append_column(
-                "signature", pa.array(digits @ place_values)
-            )
+            numbered = batch.append_column("ordering", pa.array(np.full(len(offsets), ordering, np.int32)))
+            yield numbered.append_column("signature", pa.array(digits @ place_values))
 
 
 def _search(part: pa.Table, top_n: int) -> pa.Table:

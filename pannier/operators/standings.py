@@ -5,19 +5,15 @@ basket's lowest score, or 0 if no product has any. A *negative* is a coded produ
 has on neither side.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.functions.arrays import list_rows, list_sizes, list_values, slices, softplus, to_lists, to_matrix
-from pannier.functions.draws import random_bits
+from pannier.functions.arrays import list_rows, list_sizes, list_values, slices, softplus, to_lists
 from pannier.operators.catalogue import Catalogue, Columns, Result, Shard, element_maxima, element_sums
-from pannier.session import task_count
-from pannier.settings import SEED
+from pannier.operators.joins import over_all_tasks
 
 _LOOKED_UP = [
     Result("lowest", "double", F.min),
@@ -30,12 +26,6 @@ _COUNTED = [
     Result("n_beaten", "array<bigint>", element_sums),
     Result("n_negative", "bigint", F.sum),
 ]
-_SAMPLED = [
-    Result("n_beaten", "double", F.sum),
-    Result("is_above_lowest", "array<boolean>", element_maxima),
-    Result("n_untrained", "bigint", F.sum),
-    Result("n_negative", "bigint", F.sum),
-]
 
 
 def holdout_baskets(test: DataFrame, train_baskets: DataFrame | None = None) -> DataFrame:
@@ -56,7 +46,7 @@ def holdout_baskets(test: DataFrame, train_baskets: DataFrame | None = None) ->
 
 def held_out_scores(holdout: DataFrame, baskets: DataFrame, catalogue: Catalogue) -> DataFrame:
     """`(basket_key, product, rating, score)` for every held-out pair."""
-    scored = catalogue.annotate(_with_features(holdout, baskets), _look_up, _LOOKED_UP, ["features", "products"])
+    scored = catalogue.annotate(with_features(holdout, baskets), _look_up, _LOOKED_UP, ["features", "products"])
     pairs = scored.select("basket_key", "lowest", F.inline(F.arrays_zip("held_out", "rating", "own_score")))
     score = "greatest(own_score, if(lowest = double('inf'), 0, lowest)) as score"
     return pairs.selectExpr("basket_key", "held_out as product", "rating", score)
@@ -67,7 +57,7 @@ def standings(holdout: DataFrame, baskets: DataFrame, catalogue: Catalogue) -> D
 
     The rank is null for a product that has no code.
     """
-    rows = _with_features(holdout, baskets)
+    rows = with_features(holdout, baskets)
     if catalogue.is_sharded:
         rows = catalogue.annotate(rows, _look_up, _LOOKED_UP)
     used_up = ["features", "products", *(result.name for result in _LOOKED_UP)]
@@ -78,23 +68,6 @@ def standings(holdout: DataFrame, baskets: DataFrame, catalogue: Catalogue) -> D
     )
 
 
-def sampled_basket_auc(
-    holdout: DataFrame, baskets: DataFrame, catalogue: Catalogue, n_draws: int, seed: int = SEED
-) -> DataFrame:
-    """An unbiased estimate of each basket's `auc` from `n_draws` of its negatives; null if it has none.
-
-    Untrained negatives need no drawing: they tie at the bottom, so a product beats all of them or none.
-    """
-    rows = _with_features(holdout.drop("rating"), baskets)
-    rows = rows.withColumn("seed", random_bits(seed, "negatives", "basket_key"))
-    if catalogue.is_sharded:
-        rows = catalogue.annotate(rows, _score_own, [Result("own_score", "array<double>", element_maxima)])
-    kernel = partial(_sample_rivals, n_draws=max(1, n_draws // catalogue.n_shards))
-    counted = catalogue.annotate(rows, kernel, _SAMPLED, ["held_out", "products", "features", "seed", "own_score"])
-    n_won = "n_beaten + size(array_remove(is_above_lowest, false)) * n_untrained"
-    return counted.selectExpr("basket_key", f"try_divide({n_won}, size(is_above_lowest) * n_negative) as auc")
-
-
 def pairwise_losses(baskets: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The exact ranking loss of each basket, over all combinations of a held and a lacking trained product."""
     results = [
@@ -103,8 +76,7 @@ def pairwise_losses(baskets: DataFrame, catalogue: Catalogue) -> DataFrame:
         Result("total_loss", "double", F.sum),
         Result("n_misordered", "bigint", F.sum),
     ]
-    rows = baskets.selectExpr("basket_key", "features", "products as held_out")
-    rows = rows.repartition(task_count(rows.sparkSession), "basket_key")
+    rows = over_all_tasks(baskets.selectExpr("basket_key", "features", "products as held_out"))
     if catalogue.is_sharded:
         rows = catalogue.annotate(rows, _look_up, _LOOKED_UP)
     used_up = ["features", "held_out", *(result.name for result in _LOOKED_UP)]
@@ -115,10 +87,15 @@ def pairwise_losses(baskets: DataFrame, catalogue: Catalogue) -> DataFrame:
     )
 
 
-def _with_features(holdout: DataFrame, baskets: DataFrame) -> DataFrame:
+def with_features(holdout: DataFrame, baskets: DataFrame) -> DataFrame:
     return holdout.join(baskets.select("basket_key", "features"), "basket_key", "left")
 
 
+def negatives(chunk: pa.RecordBatch, shard: Shard) -> np.ndarray:
+    """A matrix that is true where the column's product is a negative of the row's basket."""
+    return ~(shard.marks(chunk["products"]) | shard.marks(chunk["held_out"]))
+
+
 def _look_up(chunk: pa.RecordBatch, shard: Shard, scores: np.ndarray | None = None) -> Columns:
     """Each basket's lowest score, and the scores and codes of those held-out products that are in this shard."""
     scores = shard.scores(chunk["features"]) if scores is None else scores
@@ -144,7 +121,7 @@ def _count_rivals(chunk: pa.RecordBatch, shard: Shard) -> Columns:
     own_score = np.maximum(list_values(found["own_score"]), lowest[rows])
     codes = pc.list_flatten(found["own_id"])
     own_id = codes.fill_null(0).to_numpy()
-    is_negative = ~(shard.marks(chunk["products"]) | shard.marks(chunk["held_out"]))
+    is_negative = negatives(chunk, shard)
 
     n_ahead, n_beaten = np.zeros((2, len(rows)), np.int64)
     for part in slices(len(rows), shard.chunk_rows):
@@ -172,62 +149,12 @@ def _sum_losses(chunk: pa.RecordBatch, shard: Shard) -> Columns:
 
     total_loss, n_misordered = np.zeros(chunk.num_rows), np.zeros(chunk.num_rows, np.int64)
     for part in slices(len(rows), shard.chunk_rows):
-        excess, counts = scores[rows[part]] - own_score[part, None], is_lacking[rows[part]]
-        np.add.at(total_loss, rows[part], (softplus(excess) * counts).sum(axis=1))
-        np.add.at(n_misordered, rows[part], np.count_nonzero((excess >= 0) & counts, axis=1))
+        excess, is_rival = scores[rows[part]] - own_score[part, None], is_lacking[rows[part]]
+        np.add.at(total_loss, rows[part], (softplus(excess) * is_rival).sum(axis=1))
+        np.add.at(n_misordered, rows[part], np.count_nonzero((excess >= 0) & is_rival, axis=1))
     return {
         "n_products": np.count_nonzero(is_held, axis=1),
         "n_lacking": np.count_nonzero(is_lacking, axis=1),
         "total_loss": total_loss,
         "n_misordered": n_misordered,
     }
-
-
-def _chosen_scores(features: np.ndarray, columns: np.ndarray, shard: Shard) -> np.ndarray:
-    """Each row's scores for its own few `columns`, at a cost that does not grow with the catalogue."""
-    scores = np.zeros(columns.shape)
-    for feature, factor in zip(features.T, shard.factors):
-        scores += feature[:, None] * factor[columns]
-    return scores + shard.bias[columns]
-
-
-def _score_own(chunk: pa.RecordBatch, shard: Shard) -> Columns:
-    rows, columns = shard.locate(chunk["held_out"])
-    scores = _chosen_scores(to_matrix(chunk["features"], shard.k)[rows], columns[:, None], shard).ravel()
-    scores[(columns < 0) | ~shard.is_trained[columns]] = -np.inf
-    return {"own_score": to_lists(scores, list_sizes(chunk["held_out"]))}
-
-
-def _sample_rivals(chunk: pa.RecordBatch, shard: Shard, n_draws: int) -> Columns:
-    features, rows = to_matrix(chunk["features"], shard.k), list_rows(chunk["held_out"])
-    own = list_values((chunk if "own_score" in chunk.schema.names else _score_own(chunk, shard))["own_score"])
-    is_negative = ~(shard.marks(chunk["products"]) | shard.marks(chunk["held_out"]))
-    is_drawable = is_negative & shard.is_trained
-    n_drawable = np.count_nonzero(is_drawable, axis=1)
-
-    # One draw from each of `n_draws` equal stretches of the basket's negatives.
-    stretch = (np.arange(n_draws) + _fractions(chunk["seed"].to_numpy(), n_draws)) / n_draws
-    picks = (np.cumsum(n_drawable) - n_drawable)[:, None] + (stretch * n_drawable[:, None]).astype(np.int64)
-    drawn = np.append(np.flatnonzero(is_drawable), 0)[picks] % shard.size
-    share_beaten = (_chosen_scores(features, drawn, shard)[rows] < own[:, None]).mean(axis=1)
-    n_beaten = share_beaten * n_drawable[rows]
-
-    # Only a product that beat none of its draws may be the lowest of all, so only it meets all products.
-    is_above_lowest = n_beaten > 0
-    trained = np.flatnonzero(shard.is_trained)[None, :]
-    for pair in np.flatnonzero(~is_above_lowest & (own > -np.inf)):
-        is_above_lowest[pair] = (_chosen_scores(features[rows[[pair]]], trained, shard) < own[pair]).any()
-
-    n_negative = np.count_nonzero(is_negative, axis=1)
-    return {
-        "n_beaten": np.bincount(rows, n_beaten, chunk.num_rows),
-        "is_above_lowest": to_lists(is_above_lowest, list_sizes(chunk["held_out"])),
-        "n_untrained": n_negative - n_drawable,
-        "n_negative": n_negative,
-    }
-
-
-def _fractions(seeds: np.ndarray, count: int) -> np.ndarray:
-    """`count` uniform fractions for each 64-bit seed, by multiply-shift hashing."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=count, dtype=np.uint64) | np.uint64(1)
-    return (seeds.view(np.uint64)[:, None] * multipliers >> np.uint64(32)) / 2.0**32

@@ -13,7 +13,7 @@ from pannier.operators.lines import LINE_COLUMNS, PAIR, fingerprint, keep_prefer
 from pannier.session import checkpoint, output_folder
 from pannier.sinks.export_table import ExportTable
 from pannier.sinks.line_table import LineTable
-from pannier.sources.export import HEADER_NAMES, REJECT_REASONS, judge_records, records_of_files
+from pannier.sources.export import HEADER_NAMES, REJECT_REASONS, records_of_files, validate_records
 from pannier.sources.landing import landed_records, landing_folder, read_landing
 from pannier.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def ingest_export(
     """
     table = ExportTable(spark, output_folder(spark, out_dir))
     files = read_landing(spark, landing_folder(spark, data_dir, csv_dir, output_folder(spark, None)))
-    table.replace(judge_records(landed_records(files), header_names))
+    table.replace(validate_records(landed_records(files), header_names))
     return table.lines().drop("arrival_day")
 
 
@@ -48,7 +48,7 @@ def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = read_table(spark, data_dir, "export_files")
     counts = (
-        judge_records(records_of_files(files))
+        validate_records(records_of_files(files))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("n_records"),
@@ -69,10 +69,10 @@ def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the archived CSV records that ingestion rejects, each as written and with the reason, to have them fixed."""
-    judged = judge_records(records_of_files(read_table(spark, data_dir, "export_files")))
+    validated = validate_records(records_of_files(read_table(spark, data_dir, "export_files")))
     # As a plain filter on `reason`, this would be pushed below the parsing and repeat it for every column.
     rejected = F.when(F.isnotnull("reason"), F.array(F.struct("file_name", "reason", "record")))
-    return judged.select(F.inline(rejected))
+    return validated.select(F.inline(rejected))
 
 
 def dedup_prefer_selected(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,14 @@ class ExportTable:
     def __init__(self, spark: SparkSession, out_dir: str):
         self._store = Store(spark, f"{out_dir}/export")
 
-    def replace(self, judged: DataFrame) -> None:
-        """Make the records of a whole export, as `judge_records` returns them, the only content."""
-        self._store.replace(_sort_out(judged))
+    def replace(self, validated: DataFrame) -> None:
+        """Make the records of a whole export, as `validate_records` returns them, the only content."""
+        self._store.replace(_sort_out(validated))
 
-    def append(self, judged: DataFrame, label: str) -> None:
+    def append(self, validated: DataFrame, label: str) -> None:
         """Add the records of further files, unless a batch with this label has been added."""
         if not self._store.has(label):
-            self._store.append(_sort_out(judged), label=label)
+            self._store.append(_sort_out(validated), label=label)
             self._store.compact_if_due()
 
     def lines(self) -> DataFrame:
@@ -31,9 +31,9 @@ class ExportTable:
         return self._store.read("quarantine")
 
 
-def _sort_out(judged: DataFrame) -> dict[str, DataFrame]:
+def _sort_out(validated: DataFrame) -> dict[str, DataFrame]:
     is_rejected = F.isnotnull("reason")
-    parsed = checkpoint(judged.withColumn("record", F.when(is_rejected, F.col("record"))))
+    parsed = checkpoint(validated.withColumn("record", F.when(is_rejected, F.col("record"))))
     origin = ["file_name", F.to_date("arrived_at").alias("arrival_day")]
     return {
         "lines": parsed.where(~is_rejected).select(*origin, *LINE_COLUMNS),

@@ -82,7 +82,7 @@ def records_of_text_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_records(records: DataFrame, header_names: Sequence[str] = HEADER_NAMES) -> DataFrame:
+def validate_records(records: DataFrame, header_names: Sequence[str] = HEADER_NAMES) -> DataFrame:
     """Add the six typed columns of a line, and the `reason` for rejecting the record, if any."""
     names = zip(LINE_COLUMNS, header_names, strict=True)
     places = {column: F.array_position("header", name).cast("int") - 1 for column, name in names}

@@ -8,7 +8,7 @@ from pannier.session import checkpoint, output_folder
 from pannier.sinks.export_table import ExportTable
 from pannier.sinks.line_table import LineTable
 from pannier.sinks.rating_tables import RatingTable
-from pannier.sources.export import HEADER_NAMES, judge_records
+from pannier.sources.export import HEADER_NAMES, validate_records
 from pannier.sources.landing import landed_records, landing_folder, watch_landing
 from pannier.sources.tables import read_table, stream_table
 from pannier.streaming.runner import consume
@@ -25,14 +25,14 @@ def stream_export_ingest(
 ) -> DataFrame:
     """Watch a folder for CSV export files, and append each file's lines and rejected records exactly once.
 
-    Records are judged as by `ingest_export`. Without `csv_dir`, the files archived in `export_files`
+    Records are validated as by `ingest_export`. Without `csv_dir`, the files archived in `export_files`
     are landed and read. Returns the table of accepted lines, with each file's `arrival_day`.
     """
     out_dir = output_folder(spark, out_dir)
     table = ExportTable(spark, out_dir)
 
     def absorb(files: DataFrame, batch_id: int) -> None:
-        table.append(judge_records(landed_records(checkpoint(files)), header_names), label=f"batch {batch_id}")
+        table.append(validate_records(landed_records(checkpoint(files)), header_names), label=f"batch {batch_id}")
 
     files = watch_landing(spark, landing_folder(spark, data_dir, csv_dir, out_dir))
     consume(files, absorb, out_dir, "export", interval)

@@ -16,6 +16,7 @@ def spark() -> Iterator[SparkSession]:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and summer time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -18,10 +18,11 @@ from pannier.operators import cooccurrence
 from pannier.operators.catalogue import Catalogue
 from pannier.operators.joins import HotKeys, broadcast_if_small
 from pannier.operators.numbering import number_rows
+from pannier.operators.scoring import top_products
 from pannier.operators.timeline import with_latest_event, with_next_event
 from pannier.session import small_frame
 from pannier.settings import BROADCAST_BYTES, HOT_KEY_ROWS, WHOLE_FILE_BYTES
-from pannier.sources.export import HEADER_NAMES, judge_records, records_of_files
+from pannier.sources.export import HEADER_NAMES, records_of_files, validate_records
 from pannier.sources.landing import landed_records, read_landing
 from tests.helpers import assert_same_rows, configured, plan_of
 
@@ -67,8 +68,8 @@ def test_co_occurrence_is_whole_however_small_its_matrices(baskets, cells):
 def test_any_product_name_survives_csv(spark, products, line_end):
     file = ("lines.csv", datetime(2024, 1, 1), export_text(products, line_end))
     files = small_frame(spark, [file], "file_name string, arrived_at timestamp_ntz, csv_text string")
-    judged = judge_records(records_of_files(files))
-    assert judged.select("product", "reason").collect() == [(product, None) for product in products]
+    validated = validate_records(records_of_files(files))
+    assert validated.select("product", "reason").collect() == [(product, None) for product in products]
 
 
 @pytest.mark.parametrize("whole_file_bytes", [1, 10**7])
@@ -78,9 +79,9 @@ def test_a_file_read_in_pieces_or_whole_keeps_fields_that_span_them(spark, tmp_p
     path.write_bytes(("\ufeff\r\n" + export_text(products, "\r\n")).encode())
     utime(path, (0, arrived_at.replace(tzinfo=UTC).timestamp()))
     with configured(spark, {WHOLE_FILE_BYTES: whole_file_bytes, "spark.sql.files.maxPartitionBytes": 4000}):
-        judged = judge_records(landed_records(read_landing(spark, str(tmp_path))))
+        validated = validate_records(landed_records(read_landing(spark, str(tmp_path))))
         expected = [(path.name, arrived_at, product, None) for product in products]
-        assert_same_rows(judged.select("file_name", "arrived_at", "product", "reason"), expected)
+        assert_same_rows(validated.select("file_name", "arrived_at", "product", "reason"), expected)
 
 
 def test_numbers_are_consecutive_across_partitions(spark):
@@ -126,3 +127,15 @@ def test_as_of_lookups_reach_across_empty_slots(spark):
         with_next_event(probes, events, ["key"], "at", "event"),
         [(key, now, min((time for time in times if key == "a" and time > now), default=None)) for key, now in asked],
     )
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**7, 10**5])
+def test_a_long_catalogue_gives_the_exact_top_lists(spark, broadcast_bytes):
+    chance = np.random.default_rng(0)
+    baskets, products = chance.integers(-3, 4, (40, 3)) / 2, chance.integers(-3, 4, (3000, 3)) / 2
+    rows = small_frame(spark, enumerate(baskets), "basket_id bigint, features array<double>")
+    listed = ((code, f"p{code}", features, 0.0) for code, features in enumerate(products))
+    table = small_frame(spark, listed, "product_id bigint, product string, features array<double>, bias double")
+    with configured(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        found = top_products(rows, Catalogue.of(table), 5).select("basket_id", "top.product_id")
+    assert_same_rows(found, enumerate(np.argsort(-baskets @ products.T, kind="stable")[:, :5].tolist()))
