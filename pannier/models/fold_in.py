@@ -12,7 +12,7 @@ from pannier.functions.arrays import from_matrix, list_rows, list_values, sigmoi
 from pannier.functions.vectors import vector_mean
 from pannier.models.run import Run
 from pannier.operators.catalogue import Catalogue, Columns, Result, Shard, element_sums
-from pannier.operators.joins import HotKeys, over_all_tasks
+from pannier.operators.joins import join_products, over_all_tasks
 from pannier.operators.lines import distinct_pairs
 from pannier.session import checkpoint
 
@@ -69,7 +69,7 @@ def fit_features(lines: DataFrame, run: Run, penalty: float = PENALTY) -> DataFr
 def _new_pairs(lines: DataFrame, run: Run, how: str) -> DataFrame:
     """The distinct pairs of the baskets without factors, joined to the trained products."""
     pairs = distinct_pairs(lines).join(run.trained_baskets(), "basket_key", "left_anti")
-    return HotKeys.of(lines, "product").join(pairs, run.trained_products(), ["product"], how)
+    return join_products(pairs, run.trained_products(), how)
 
 
 def _search_in_task(batches: Iterable[pa.RecordBatch], shard: Shard, penalty: float) -> Iterator[Columns]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pannier.models.run import Factors
-from pannier.operators.joins import HotKeys, broadcast_if_small
+from pannier.operators.joins import join_products
 from pannier.operators.metrics import repeatable_mean
 from pannier.session import checkpoint
 
@@ -16,7 +16,7 @@ from pannier.session import checkpoint
 SHRINKAGE = 1.0
 
 
-def fit_ratings(triplets: DataFrame, hot: HotKeys, sweeps: int = 2, shrinkage: float = SHRINKAGE) -> Factors:
+def fit_ratings(triplets: DataFrame, sweeps: int = 2, shrinkage: float = SHRINKAGE) -> Factors:
     """Fit `(basket_key, product, rating)`. The result has rank 1, and its score is the predicted rating."""
     logs = checkpoint(triplets.select("basket_key", "product", F.log("rating").alias("level")))
     residuals = F.sum((F.col("level") - F.col("typical")).cast("decimal(28,18)"))
@@ -24,18 +24,15 @@ def fit_ratings(triplets: DataFrame, hot: HotKeys, sweeps: int = 2, shrinkage: f
     def typical_levels(rows: DataFrame) -> DataFrame:
         return checkpoint(rows.groupBy("product").agg(repeatable_mean("level").alias("typical")))
 
-    def with_typical(products: DataFrame) -> DataFrame:
-        return hot.join(logs, broadcast_if_small(products), ["product"])
-
     products = typical_levels(logs)
     basket = Window.partitionBy("basket_key")
     for _ in range(sweeps - 1):
         offset = residuals.over(basket).cast("double") / (F.count("*").over(basket) + shrinkage)
-        products = typical_levels(with_typical(products).withColumn("level", F.col("level") - offset))
+        products = typical_levels(join_products(logs, products).withColumn("level", F.col("level") - offset))
 
     # typical * scale is written as typical + (scale - 1) * typical, so a cold basket has scale 1.
     extra_scale = F.expm1(residuals.cast("double") / (F.count("*") + shrinkage))
     return Factors(
-        with_typical(products).groupBy("basket_key").agg(F.array(extra_scale).alias("features")),
+        join_products(logs, products).groupBy("basket_key").agg(F.array(extra_scale).alias("features")),
         products.select("product", F.array(F.exp("typical")).alias("features"), F.exp("typical").alias("bias")),
     )

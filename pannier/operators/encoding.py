@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.operators.joins import HotKeys, broadcast_if_small, union_all
+from pannier.operators.joins import HotKeys, join_products, union_all
 from pannier.operators.numbering import number_rows
 
 
@@ -79,7 +79,10 @@ def encode(rows: DataFrame, dictionaries: Dictionaries, hot: HotKeys) -> DataFra
     encoded = rows
     for kind, codes in dictionaries.items():
         codes = codes.select(kind.value, kind.code)
-        encoded = hot.join(encoded, broadcast_if_small(codes) if kind == PRODUCT else codes, [kind.value], "left")
+        if kind == PRODUCT:
+            encoded = join_products(encoded, codes, "left")
+        else:
+            encoded = hot.join(encoded, codes, [kind.value], "left")
     return encoded.select(*rows.columns, *(kind.code for kind in dictionaries))
 
 

@@ -14,9 +14,9 @@ from pannier.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SEED
 
 # Keys beyond the hottest few hundred each hold a small share of the rows, and are treated like any other.
 MAX_HOT_KEYS = 500
-# A key dominates its task from this share of an average task's rows. It is then cut into far smaller parts.
+# A key dominates its task from this share of an average task's rows. The hotter, the more parts it is cut into.
 _HOT_SHARE = 1 / 4
-_PART_SHARE = 1 / 32
+_MIN_PARTS = 8
 _SAMPLED_ROWS_PER_HOT_KEY = 40
 
 
@@ -45,10 +45,11 @@ class HotKeys:
             .take(MAX_HOT_KEYS * len(columns))
         )
         per_task = max((count for _, _, count in counts), default=0) / task_count(spark)
+        threshold = max(enough, _HOT_SHARE * per_task)
         parts: dict[str, dict[int, int]] = {column: {} for column in columns}
         for place, digest, count in counts:
-            if place < len(columns) and count > _HOT_SHARE * per_task:
-                parts[columns[place]][digest] = math.ceil(count / (_PART_SHARE * per_task))
+            if place < len(columns) and count > threshold:
+                parts[columns[place]][digest] = math.ceil(_MIN_PARTS * count / threshold)
         return cls(parts)
 
     def join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -100,10 +101,20 @@ def total_bytes(schema: StructType) -> Column:
     return F.expr(f"coalesce(sum({' + '.join([f'{16 * len(schema)}L', *sizes])}), 0)")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored or checkpointed table measures within the broadcast limit."""
+    return table.agg(total_bytes(table.schema)).first()[0] <= BROADCAST_BYTES.of(table.sparkSession)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored or checkpointed table, and mark it for broadcast if it is within the limit."""
-    size = table.agg(total_bytes(table.schema)).first()[0]
-    return F.broadcast(table) if size <= BROADCAST_BYTES.of(table.sparkSession) else table
+    return F.broadcast(table) if is_small(table) else table
+
+
+def join_products(rows: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table with one row per `product`: by broadcast if it is small, else with popular products salted."""
+    if is_small(products):
+        return rows.join(F.broadcast(products), "product", how)
+    return HotKeys.of(rows, "product").join(rows, products, ["product"], how)
 
 
 def key_set(rows: DataFrame, *columns: Column | str) -> DataFrame:

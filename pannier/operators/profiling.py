@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pannier.functions.text import fold_name
-from pannier.operators.joins import HotKeys, broadcast_if_small, union_all
+from pannier.operators.joins import join_products, union_all
 from pannier.operators.lines import LINE_COLUMNS, PAIR, distinct_pairs, has_keys, usable
 from pannier.session import checkpoint, small_frame
 
@@ -51,8 +51,7 @@ def spelling_groups(lines: DataFrame) -> DataFrame:
     counted = pairs.groupBy("product").agg(F.count("*").alias("n_baskets"))
     names = checkpoint(counted.withColumn("folded", fold_name(F.col("product"))))
     groups = (
-        HotKeys.of(lines, "product")
-        .join(pairs, broadcast_if_small(names.select("product", "folded")), ["product"])
+        join_products(pairs, names.select("product", "folded"))
         .groupBy("folded")
         .agg(F.count_distinct("basket_key").alias("group_baskets"))
     )

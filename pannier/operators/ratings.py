@@ -67,7 +67,7 @@ class RatedSplit:
     @classmethod
     def given(cls, train_lines: DataFrame, test_lines: DataFrame) -> "RatedSplit":
         """From the raw lines of two sides, each cleaned on its own."""
-        hot = HotKeys.of(train_lines.unionByName(test_lines), *KEYS)
+        hot = HotKeys.of(train_lines.unionByName(test_lines), "basket_key", "owner_key")
         train = checkpoint(keep_preferred_by_basket(train_lines, hot).select(*KEYS))
         test = keep_preferred_by_basket(test_lines, hot).select(*KEYS)
         return cls(train, test, checkpoint(rating_table(train)), hot)
@@ -75,7 +75,7 @@ class RatedSplit:
     @classmethod
     def drawn(cls, lines: DataFrame, seed: int = SEED) -> "RatedSplit":
         """From raw lines, by holding out one product of every basket."""
-        hot = HotKeys.of(lines, *KEYS)
+        hot = HotKeys.of(lines, "basket_key", "owner_key")
         train, test = part_sides(checkpoint(hold_out_one(keep_preferred_by_basket(lines, hot).select(*KEYS), seed)))
         return cls(train, test, checkpoint(rating_table(train)), hot)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pannier.operators.catalogue import Catalogue
-from pannier.operators.joins import HotKeys, having_keys
+from pannier.operators.joins import HotKeys
 from pannier.operators.lines import PAIR
 from pannier.operators.scoring import TOP_TYPE, rank_rows, top_products
 from pannier.operators.timeline import with_latest_event
@@ -77,14 +77,16 @@ def flatten_records(records: DataFrame) -> DataFrame:
     return rank_rows(records.withColumn("top", top).drop("prediction"), keep_empty=True)
 
 
-def contents_at_request(requests: DataFrame, lines: DataFrame, hot: HotKeys) -> DataFrame:
-    """What each request's basket held when it was made, and when the last of those lines was added.
+def contents_at_request(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each checkpointed request's basket held when it was made, and when the last of those lines was added.
 
     Requests are never joined to lines. The contents come from one list per basket of when each
     product first appeared, and the last addition from an as-of lookup.
     """
-    asked_about = having_keys(lines.where("created_at is not null"), requests.select("basket_key").distinct())
-    additions = checkpoint(asked_about.select(*PAIR, "created_at").distinct())
+    dated = lines.select(*PAIR, "created_at").where("created_at is not null")
+    hot_lines, hot_requests = (HotKeys.of(rows, "basket_key") for rows in (dated, requests))
+    asked_about = requests.select("basket_key").distinct()
+    additions = checkpoint(hot_lines.join(dated, asked_about, ["basket_key"], "left_semi").distinct())
     histories = (
         additions.groupBy(*PAIR)
         .agg(F.min("created_at").alias("since"))
@@ -94,7 +96,7 @@ def contents_at_request(requests: DataFrame, lines: DataFrame, hot: HotKeys) ->
     timed = with_latest_event(requests, additions, ["basket_key"], "requested_at", "created_at")
     held = F.filter("history", lambda entry: entry["since"] <= F.col("requested_at"))["product"]
     return (
-        hot.join(timed, histories, ["basket_key"], "left")
+        hot_requests.join(timed, histories, ["basket_key"], "left")
         .withColumn("products", F.coalesce(held, F.array().cast("array<string>")))
         .selectExpr(
             "request_id",

@@ -41,7 +41,7 @@ def fit_rating_model(spark: SparkSession, data_dir: str, *, out_dir: str | None
         lambda: build_dictionaries(usable(train.unionByName(test)), [BASKET, PRODUCT]),
         lambda: RatedSplit.given(train, test),
     )
-    factors = fit_ratings(rate_training_lines(split.train, split.ratings, split.hot), split.hot)
+    factors = fit_ratings(rate_training_lines(split.train, split.ratings, split.hot))
     run_id = derive_run_id("ratings", split.train.agg(fingerprint(KEYS)).first()[0])
     run = RunRegistry(spark, output_folder(spark, out_dir)).publish(Run.of_factors(run_id, dictionaries, factors))
 

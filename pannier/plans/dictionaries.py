@@ -15,7 +15,7 @@ from pannier.operators.encoding import (
     new_entries,
 )
 from pannier.operators.joins import HotKeys
-from pannier.operators.lines import KEYS, count_unusable, usable
+from pannier.operators.lines import count_unusable, usable
 from pannier.session import output_folder, side_by_side
 from pannier.settings import PREVIOUS_RUN, SERVED_RUN
 from pannier.sinks.registry import save_dictionaries
@@ -46,7 +46,7 @@ def preprocess_lines(
         spark,
         lambda: count_unusable(raw),
         lambda: save_dictionaries(build_dictionaries(lines), out_dir, run_id),
-        lambda: HotKeys.of(lines, *KEYS),
+        lambda: HotKeys.of(lines, "basket_key", "owner_key"),
     )
     log.info("Ignoring %d lines without a basket, owner or product", n_ignored)
     return encode(lines, dictionaries, hot)

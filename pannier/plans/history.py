@@ -81,4 +81,4 @@ def request_basket_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up what each request's basket held at the moment of the request, from the export and the feed."""
     requests = read_table(spark, data_dir, "predict_requests")
     lines = usable(read_all_lines(spark, data_dir))
-    return contents_at_request(checkpoint(distinct_requests(requests)), lines, HotKeys.of(requests, "basket_key"))
+    return contents_at_request(checkpoint(distinct_requests(requests)), lines)

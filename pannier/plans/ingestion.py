@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pannier.functions.times import time_literal
 from pannier.operators.joins import HotKeys
 from pannier.operators.lines import LINE_COLUMNS, PAIR, fingerprint, keep_preferred_with
-from pannier.session import checkpoint, output_folder
+from pannier.session import checkpoint, output_folder, shared_folder
 from pannier.sinks.export_table import ExportTable
 from pannier.sinks.line_table import LineTable
+from pannier.sinks.paths import SharedPath
 from pannier.sources.export import HEADER_NAMES, REJECT_REASONS, records_of_files, validate_records
 from pannier.sources.landing import landed_records, landing_folder, read_landing
 from pannier.sources.tables import read_table
@@ -35,8 +36,9 @@ def ingest_export(
     Without `csv_dir`, the files archived in `export_files` are read. A rerun replaces the table.
     """
     table = ExportTable(spark, output_folder(spark, out_dir))
-    files = read_landing(spark, landing_folder(spark, data_dir, csv_dir, output_folder(spark, None)))
-    table.replace(validate_records(landed_records(files), header_names))
+    with SharedPath(spark, shared_folder(spark)).new_folder("restored", keep=False) as scratch:
+        files = read_landing(spark, landing_folder(spark, data_dir, csv_dir, scratch.path))
+        table.replace(validate_records(landed_records(files), header_names))
     return table.lines().drop("arrival_day")
 
 

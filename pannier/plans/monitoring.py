@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pannier.models.run import Run
 from pannier.operators.catalogue import Catalogue
 from pannier.operators.encoding import BASKET, PRODUCT
-from pannier.operators.joins import HotKeys, having_keys
+from pannier.operators.joins import HotKeys, having_keys, join_products
 from pannier.operators.lines import PAIR, basket_products, usable
 from pannier.operators.scoring import rank_rows, score_quantiles, top_products
 from pannier.session import checkpoint
@@ -84,15 +84,13 @@ def cold_start_report(spark: SparkSession, data_dir: str, *, registry: str | Non
     A growing share of unknown baskets shows that retraining is due.
     """
     feed = usable(read_table(spark, data_dir, "line_feed"))
-    hot = HotKeys.of(feed, *PAIR)
+    hot = HotKeys.of(feed, "basket_key")
     arrivals = checkpoint(feed.groupBy(F.to_date("arrived_at").alias("day"), *PAIR).agg(F.count("*").alias("n_lines")))
     state = F.when(F.isnull("is_cold"), "unknown").when(F.col("is_cold"), "cold").otherwise("trained")
 
     def count(run: Run) -> DataFrame:
-        lines = arrivals
-        for kind in (BASKET, PRODUCT):
-            lines = hot.join(lines, run.states(kind).drop(kind.code), [kind.value], "left")
-            lines = lines.withColumn(f"{kind.name}_state", state).drop("is_cold")
+        lines = hot.join(arrivals, run.states(BASKET), ["basket_key"], "left").withColumn("basket_state", state)
+        lines = join_products(lines.drop("is_cold"), run.states(PRODUCT), "left").withColumn("product_state", state)
         return lines.groupBy("day", "basket_state", "product_state").agg(
             F.sum("n_lines").alias("n_lines"), F.count_distinct("basket_key").alias("n_baskets")
         )

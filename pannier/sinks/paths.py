@@ -57,15 +57,17 @@ class SharedPath:
             raise OSError(f"Could not create {self.path}")
 
     @contextmanager
-    def new_folder(self, prefix: str) -> Iterator["SharedPath"]:
-        """Make a subfolder under a name that nothing else has, and take it back if the block fails."""
+    def new_folder(self, prefix: str, *, keep: bool = True) -> Iterator["SharedPath"]:
+        """Make a subfolder under a name that nothing else has. It stays only with `keep`, if the block succeeds."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder.make_folder()
+        is_kept = False
         try:
             yield folder
-        except BaseException:
-            folder._file_system.delete(folder._hadoop_path, True)
-            raise
+            is_kept = keep
+        finally:
+            if not is_kept:
+                folder._file_system.delete(folder._hadoop_path, True)
 
     @cached_property
     def _hadoop_path(self):

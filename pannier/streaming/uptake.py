@@ -75,9 +75,10 @@ class UptakeTable:
         near_requests = self._in_cells("requests", requests, key_set(near_lines, "basket_key", "slot"))
         offers = rank_rows(self._recommender.rank(checkpoint(distinct_requests(near_requests))))
 
-        additions = near_lines.selectExpr("basket_key", "product as product_name", "created_at as added_at")
         keys = ["basket_key", "product_name"]
-        candidates = checkpoint(having_keys(offers, additions.select(*keys).distinct()).select(*_OFFER, "requested_at"))
+        additions = near_lines.withColumnsRenamed({"product": "product_name", "created_at": "added_at"})
+        nearly_taken = having_keys(offers, additions.select(*keys, "slot").distinct())
+        candidates = checkpoint(nearly_taken.select(*_OFFER, "requested_at"))
         followed = with_next_event(candidates, additions, keys, "requested_at", "added_at")
         matches = followed.where(F.col("added_at") <= F.col("requested_at") + self._horizon).drop("requested_at")
         self._store.append({"requests": requests, "lines": lines, "matches": matches})

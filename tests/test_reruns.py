@@ -45,6 +45,7 @@ def test_an_export_with_other_header_names_can_be_read(spark, tmp_path):
     names = ("list", "user", "item", "done", "made", "changed")
     lines = ingestion.ingest_export(spark, "unused", csv_dir=str(tmp_path), header_names=names)
     assert lines.collect() == [("train.csv", "b1", "ann", "milk", False, None, None)]
+    assert (tmp_path / "train.csv").exists()
 
 
 def test_a_stopped_merge_resumes_and_a_repeated_one_writes_nothing(spark, awkward_dir, out_dir):
