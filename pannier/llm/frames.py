@@ -65,6 +65,19 @@ def map_rows(
     return rows.mapInArrow(apply, schema)
 
 
+def in_tables(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches joined into tables of about `n_rows`, none of them empty."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += len(batch)
+        if n_waiting >= n_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column], how: str = "left") -> DataFrame:
     """Add the other columns of `results`, whose key columns are matched with expressions on `rows`, null with null."""
     name = _spare_name(rows)
@@ -93,6 +106,10 @@ def with_group_totals(
     return rows.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"])
 
 
+def having(condition: Column | str) -> Callable[[DataFrame], DataFrame]:
+    return lambda groups: groups.where(condition)
+
+
 def _spare_name(rows: DataFrame) -> str:
     taken = {column.lower() for column in rows.columns}
     return next(name for number in itertools.count() if (name := f"_added{number}") not in taken)

@@ -1,18 +1,24 @@
 """Each corpus operator applied to its table with production settings, reporting one row per item."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.llm.chats import prefix_trees, read_conversations
+from pannier.llm.embeddings import group_similar_vectors
 from pannier.llm.frames import read_corpus_table, utf8
 from pannier.llm.language import fit_languages, identify_languages
 from pannier.llm.line_dedup import dedup_lines
+from pannier.llm.minhash import NearDuplicates
 from pannier.llm.mixing import cycled_weights, mix_sources
 from pannier.llm.pieces import Vocabulary, decode_texts, encode_texts
+from pannier.llm.pii import find_personal_data, fit_span_classifier
+from pannier.llm.pii_labelers import BASE_KINDS
 from pannier.llm.quality import apply_cascade, order_rules
+from pannier.llm.urls import ALLOW, BLOCK, judge_urls, listed_rules, mine_rules, path_of
 
 # Dealt in turn to the sources, in order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
@@ -55,6 +61,21 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_corpus_table(spark, data_dir, "documents"), cycled_weights(SOURCE_WEIGHTS)).taken_words()
 
 
+def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document: counts and a digest of the base spans, and a list of all spans."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_personal_data(docs, fit_span_classifier(docs)).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(spans, s -> s.is_base and s.kind = '{k}'))) as n_{k}") for k in BASE_KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span["is_base"])), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def screen_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the quality rules, and report the counts behind the two basic ones."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -63,6 +84,31 @@ def screen_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_cascade(docs, order_rules(docs), report=counts).select("doc_id", *counts, base_failed, "kept")
 
 
+def group_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are nearly the same, and keep the first of each group."""
+    grouped = group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), within="label")
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def filter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: by the listed rules, or else by rules mined from labelled pages.
+
+    A page takes the label of the document whose number ends its path, and is bad if that is poor or toxic.
+    """
+    pages, labels = (read_corpus_table(spark, data_dir, name) for name in ("pages", "labels"))
+    shown = F.regexp_extract(path_of(F.col("url")), r"/([0-9]++)[^0-9]*+$", 1).try_cast("bigint")
+    labelled = pages.select("url", shown.alias("doc_id")).join(
+        labels.selectExpr("doc_id", "quality = 0 or toxic = 1 as is_bad"), "doc_id"
+    )
+    judged = judge_urls(pages, listed_rules(spark, URL_RULES), mine_rules(labelled))
+    return judged.selectExpr("page_id", "host", "path", "rule", "verdict", "array_join(mined_rule, ' ') as mined_rule")
+
+
+def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that are copies or near copies of each other, and keep the first of each group."""
+    return NearDuplicates.among(read_corpus_table(spark, data_dir, "documents")).report()
+
+
 def label_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from four fifths of the documents, and predict that of every document."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
