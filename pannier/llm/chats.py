@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.llm.frames import map_rows
+from pannier.functions.rows import map_rows
 from pannier.llm.pieces import Encoder, Vocabulary
 
 Turn = tuple[str, str]
@@ -31,7 +31,7 @@ TREE_SCHEMA = (
     "nodes array<struct<start:int, end:int, n_conversations:int, ancestors:array<struct<start:int, end:int>>>>, "
     "conversations array<struct<conv_id:bigint, node:int>>"
 )
-CONVERSATION_SCHEMA = "conv_id bigint, formatted string, turns array<struct<role:string, text:string>>, loss_text string"
+CONVERSATION_SCHEMA = "conv_id bigint, formatted string, turns array<struct<role:string,text:string>>, loss_text string"
 
 _ANY_MARKER = "|".join(map(re.escape, MARKERS))
 _NEEDS_ESCAPE = re.compile(rf"\\|(?={_ANY_MARKER}).")
@@ -99,9 +99,8 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for ids, loss_mask, nodes, conversations in rows:
             for conversation in conversations:
                 node = nodes[conversation["node"]]
-                places = [place for span in (*node["ancestors"], node) for place in range(span["start"], span["end"])]
-                formatted = spell(ids[place] for place in places)
-                loss_text = unescape(spell(ids[place] for place in places if loss_mask[place]))
+                places = np.concatenate([np.arange(span["start"], span["end"]) for span in (*node["ancestors"], node)])
+                formatted, loss_text = spell(ids[places]), unescape(spell(ids[places[loss_mask[places]]]))
                 yield conversation["conv_id"], formatted, parse_turns(formatted), loss_text
 
     needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")

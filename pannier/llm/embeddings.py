@@ -63,9 +63,9 @@ class ProductCode:
         margin = _MARGIN_DEVIATIONS * spread * 2 * math.sqrt(1 - self.threshold)
         return min(usual, best_score - margin - 1e-9)
 
-    def decode(self, vector: list[float]) -> np.ndarray:
+    def decode(self, vector: np.ndarray) -> np.ndarray:
         """The sorted numbers of all filters that a vector passes. Beginnings that cannot reach the cap are cut."""
-        scores = self.words(len(vector)) @ _unit(np.array(vector))
+        scores = self.words(len(vector)) @ _unit(np.asarray(vector, float))
         best = scores.max(axis=1)
         slack = best.sum() - self.cap_height(len(vector), best.sum())
         filters, losses = np.zeros(1, np.int64), np.zeros(1)

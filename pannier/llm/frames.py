@@ -11,15 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pannier.functions.rows import limit_batches, values_of
 from pannier.session import arrow_schema, checkpoint, task_count
 
 # A word is a run of anything but ASCII white space, which is also where `bytes.split` cuts.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 2**20
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -30,19 +28,13 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Keep the batches sent to Python small however long the texts are, unless the session has its own limit."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def with_results(rows: DataFrame, function: Callable[..., tuple], schema: str, *arguments: Column | str) -> DataFrame:
     """Add the columns of `schema`, which `function` computes from the `arguments` of each row."""
     limit_batches(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), pa.struct(fields))
+        return pa.array(list(map(function, *map(values_of, columns))), pa.struct(fields))
 
     # Marked so that the optimizer does not repeat the call for each field or filter that uses it.
     result = F.arrow_udf(apply, schema).asNondeterministic()(*arguments)
@@ -50,21 +42,6 @@ def with_results(rows: DataFrame, function: Callable[..., tuple], schema: str, *
     return _unpack(rows.withColumn(name, result), name, fields.names)
 
 
-def map_rows(
-    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, batch_rows: int = 4096
-) -> DataFrame:
-    """Stream each partition's rows through a generator, whose rows return `batch_rows` at a time."""
-    limit_batches(rows.sparkSession)
-    fields = arrow_schema(schema)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for made in itertools.batched(function(given), batch_rows):
-            yield pa.RecordBatch.from_struct_array(pa.array(made, pa.struct(fields)))
-
-    return rows.mapInArrow(apply, schema)
-
-
 def in_tables(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """Consecutive batches joined into tables of about `n_rows`, none of them empty."""
     waiting, n_waiting = [], 0

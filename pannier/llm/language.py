@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pannier.functions.arrays import from_matrix, to_matrix
 from pannier.functions.draws import random_fraction
-from pannier.llm.frames import map_rows, with_results
+from pannier.functions.rows import map_rows
+from pannier.llm.frames import with_results
 from pannier.settings import BROADCAST_BYTES, SEED
 
 UNDETERMINED = "und"

@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pannier.llm.frames import attach, map_rows, salted_checkpoint, utf8, with_group_totals, with_results
+from pannier.functions.rows import map_rows
+from pannier.llm.frames import attach, having, salted_checkpoint, utf8, with_group_totals, with_results
 from pannier.operators.joins import is_small
 from pannier.session import checkpoint, task_count
 
@@ -69,7 +70,7 @@ def dedup_lines(
         ["digest"],
         F.count("*").alias("n_documents"),
         (F.max if keep_last else F.min)("id").alias("keeper"),
-        then=lambda groups: groups.where(F.col("n_documents") >= min_documents),
+        then=having(F.col("n_documents") >= min_documents),
     )
     drops = (
         confirmed.where(~F.col("id").eqNullSafe(F.col("keeper")))
@@ -150,8 +151,8 @@ def _packets(hashes: Iterator[int], n_shards: int) -> Iterator[tuple]:
             yield int(shards[own[0]]), distinct[own].tobytes(), distinct[own[counts[own] > 1]].tobytes()
 
 
-def _without_lines(text: str | None, line_numbers: list[int] | None) -> tuple:
-    if not line_numbers:
+def _without_lines(text: str | None, line_numbers: np.ndarray | None) -> tuple:
+    if line_numbers is None:
         return text, (text or "").count("\n") + 1, 0
-    lines, dropped = text.split("\n"), set(line_numbers)
+    lines, dropped = text.split("\n"), set(line_numbers.tolist())
     return "\n".join(line for number, line in enumerate(lines) if number not in dropped), len(lines), len(dropped)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.arrays import sigmoid, to_matrix
-from pannier.llm.frames import map_rows, with_results
+from pannier.functions.rows import map_rows
+from pannier.llm.frames import with_results
 from pannier.llm.pii_labelers import KINDS, LABELERS, Candidate, Span, base_spans, proposed_spans
 from pannier.session import checkpoint
 from pannier.settings import SEED
