@@ -10,12 +10,14 @@ import os
 import re
 from array import array
 from collections import deque
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -26,7 +28,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 _NO_PIECE = -1
 _BYTE_PENALTY = 10.0
-_CACHE_ENTRIES = 2**18
+_CACHE_ENTRIES = 600_000
+_LONGEST_CACHED_WORD = 32
 # No piece reaches from one of these stretches into the next, so each is encoded on its own.
 _WORDS = re.compile(r" *+[^ \n]+| +|\n")
 
@@ -64,15 +67,16 @@ class Vocabulary:
         added = list(pieces)
         return Vocabulary([*self.pieces, *added], [*self.scores, *[0.0] * len(added)], self.byte_ids, self.is_bpe)
 
-    def spell(self, ids: Iterable[int | None]) -> str:
+    def spell(self, ids: np.ndarray) -> str:
         """The text of ids. A null or unknown id and bytes that are not UTF-8 give U+FFFD."""
-        spelling = self._spellings.get
-        return b"".join([spelling(i, b"\xef\xbf\xbd") for i in ids]).decode(errors="replace")
+        known = np.where((ids >= 0) & (ids < len(self.pieces)), ids, len(self.pieces)).astype(np.int32)
+        parts = pa.ListArray.from_arrays([0, len(ids)], self._spellings.take(known))
+        return pc.binary_join(parts, b"")[0].as_py().decode(errors="replace")
 
     @cached_property
-    def _spellings(self) -> dict[int, bytes]:
-        spellings = {i: piece.encode() for i, piece in enumerate(self.pieces)}
-        return spellings | {i: bytes([byte]) for byte, i in enumerate(self.byte_ids)}
+    def _spellings(self) -> pa.Array:
+        of_bytes = {i: bytes([byte]) for byte, i in enumerate(self.byte_ids)}
+        return pa.array([of_bytes.get(i, piece.encode()) for i, piece in enumerate([*self.pieces, "\ufffd"])])
 
 
 class PieceAutomaton:
@@ -114,6 +118,21 @@ class PieceAutomaton:
         return self.goto[state].get(character, 0)
 
 
+class _Cache(dict):
+    """The results of a function for short arguments. When it is full, it starts anew."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, argument: str | int | tuple) -> object:
+        result = self._function(argument)
+        if len(self) >= _CACHE_ENTRIES:
+            self.clear()
+        if not (isinstance(argument, str) and len(argument) > _LONGEST_CACHED_WORD):
+            self[argument] = result
+        return result
+
+
 class Encoder:
     """Turns text into piece ids. Only the vocabulary travels: each task builds the automaton and bounded caches."""
 
@@ -125,30 +144,31 @@ class Encoder:
         self._merge_scores = {piece: vocabulary.scores[i] for piece, i in ids.items()}
         self._path_scores = [0.0] * len(self._lengths) if vocabulary.is_bpe else vocabulary.scores
         self._byte_score = min(self._path_scores) - _BYTE_PENALTY
-        self._may_follow = lru_cache(_CACHE_ENTRIES)(self._is_step)
-        self._encode_word = lru_cache(_CACHE_ENTRIES)(self._best_path)
+        self._paths, self._steps, self._merges = map(_Cache, (self._best_path, self._is_step, self._list_merges))
 
     def __reduce__(self) -> tuple:
         return Encoder, (self.vocabulary,)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of exactly this text, with no space put before it."""
-        paths = [self._encode_word(word) if len(word) < 64 else self._best_path(word) for word in _WORDS.findall(text)]
-        return np.frombuffer(b"".join(paths), np.int32)
+        return np.frombuffer(b"".join(map(self._paths.__getitem__, _WORDS.findall(text))), np.int32)
 
     def _best_path(self, word: str) -> bytes:
         """The packed ids of a word's best segmentation. A character that no piece covers is spelt in bytes."""
-        step, longest, output_link = self._automaton.step, self._automaton.longest, self._automaton.output_link
-        lengths, scores, may_follow = self._lengths, self._path_scores, self._may_follow
+        automaton, lengths, scores, is_step = self._automaton, self._lengths, self._path_scores, self._steps
+        goto, longest, output_link = automaton.goto, automaton.longest, automaton.output_link
         best, last, state = [0.0], [_NO_PIECE], 0
         for character in word:
-            state = step(state, character)
+            state = goto[state].get(character) or automaton.step(state, character)
             score, choice = best[-1] + self._byte_score, _NO_PIECE
             piece = longest[state]
             while piece != _NO_PIECE:
                 start = -lengths[piece]
-                if best[start] + scores[piece] > score and may_follow(last[start], piece):
+                if best[start] + scores[piece] > score and is_step[last[start], piece]:
                     score, choice = best[start] + scores[piece], piece
+                    # No score is above zero, so a path that has lost nothing cannot be bettered.
+                    if score == 0:
+                        break
                 piece = output_link[piece]
             best.append(score)
             last.append(choice)
@@ -164,18 +184,31 @@ class Encoder:
         path.reverse()
         return path.tobytes()
 
-    def _is_step(self, before: int, piece: int) -> bool:
-        """Whether a piece may follow another: under BPE, only if merging their characters gives those two."""
+    def _is_step(self, pieces: tuple[int, int]) -> bool:
+        """Whether a piece may follow another: under BPE, only if merging their characters gives just those two."""
         if not self.vocabulary.is_bpe:
             return True
-        wanted = [self.vocabulary.pieces[i] for i in (before, piece) if i != _NO_PIECE]
-        symbols = list("".join(wanted))
-        while scores := [self._merge_scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]:
-            place = scores.index(max(scores))
-            if scores[place] == -math.inf:
-                break
+        before, piece = pieces
+        left, right, i, j = self._merges[before], self._merges[piece], 0, 0
+        while True:
+            (left_score, _, last), (right_score, first, _) = left[i], right[j]
+            across = self._merge_scores.get(last + first, -math.inf) if last else -math.inf
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -math.inf:
+                return first == self.vocabulary.pieces[piece]
+            i, j = (i + 1, j) if left_score >= right_score else (i, j + 1)
+
+    def _list_merges(self, piece: int) -> list[tuple[float, str, str]]:
+        """How a piece's characters merge on their own: each merge's score, with the first and last symbol before it."""
+        symbols, merges = [""] if piece == _NO_PIECE else list(self.vocabulary.pieces[piece]), []
+        while True:
+            scores = [self._merge_scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+            merges.append((max(scores, default=-math.inf), symbols[0], symbols[-1]))
+            if merges[-1][0] == -math.inf:
+                return merges
+            place = scores.index(merges[-1][0])
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols == wanted
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "token_ids") -> DataFrame:
@@ -195,7 +228,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", in
 def decode_texts(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", into: str = "text") -> DataFrame:
     """Add the text of each row's piece ids: null for null, nothing for a control id, U+FFFD for a broken one."""
 
-    def decode(value: list[int | None] | None) -> tuple:
+    def decode(value: np.ndarray | None) -> tuple:
         return (None if value is None else vocabulary.spell(value).removeprefix(" "),)
 
     return with_results(rows, decode, f"`{into}` string", ids)
