@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
 _LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _ISO_TIME = rf"\A({_LOCAL_TIME})(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 
@@ -16,6 +17,15 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def micros_of_time(time: Column) -> Column:
+    """The microseconds since 1970."""
+    return F.call_function("div", time - time_literal(_EPOCH), F.lit(timedelta(microseconds=1)))
+
+
+def time_of_micros(micros: Column) -> Column:
+    return time_literal(_EPOCH) + micros * F.lit(timedelta(microseconds=1))
+
+
 def parse_time(text: Column) -> Column:
     """ISO 8601 text, with or without an offset, as a UTC time; null if it is no real time."""
     local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")

@@ -43,7 +43,7 @@ def fit_implicit(training: TrainingSet, params: ImplicitParams = ImplicitParams(
     for _ in range(params.iterations):
         kernel = partial(_sum_moments, params=params, gram=_gram(catalogue))
         sums = checkpoint(
-            training.visit(blocks, catalogue, kernel, "product string, moments array<double>")
+            training.visit(blocks, catalogue, kernel, "product string, moments array<double>", held_only=True)
             .groupBy("product")
             .agg(vector_sum("moments", params.k * (params.k + 1)).alias("moments"))
         )
@@ -52,7 +52,7 @@ def fit_implicit(training: TrainingSet, params: ImplicitParams = ImplicitParams(
         catalogue = catalogue.revised(sums.where("product is not null").mapInArrow(solve, start.schema))
 
     kernel = partial(_list_baskets, params=params, gram=_gram(catalogue))
-    baskets = training.visit(blocks, catalogue, kernel, "basket_key string, features array<double>")
+    baskets = training.visit(blocks, catalogue, kernel, "basket_key string, features array<double>", held_only=True)
     return Factors(baskets, catalogue.products)
 
 

@@ -5,29 +5,29 @@ from pyspark.sql import functions as F
 
 from pannier.models.run import Run
 from pannier.operators.encoding import BASKET
-from pannier.operators.joins import HotKeys, having_keys, key_set
+from pannier.operators.joins import HotKeys, key_set
 from pannier.operators.requests import UnknownBasketError, check_requests, log_records, rank_requests
 from pannier.operators.scoring import rank_rows, top_products
-from pannier.session import checkpoint, small_frame
+from pannier.session import small_frame
 from pannier.settings import DEFAULT_TOP_N
+from pannier.sinks.keyed import KeyedFiles
 
 
 class Recommender:
     """Answers requests from one run.
 
-    With `for_stream`, the run is read and joined once, here. Each batch then picks its few baskets
-    out of that copy, which is scanned but never shuffled again.
+    With `for_stream`, the run is read and joined once, here. Each batch then reads just its
+    own baskets from that copy.
     """
 
     def __init__(self, run: Run, *, for_stream: bool = False):
         self.run = run
-        self._for_stream = for_stream
         self._catalogue = run.catalogue
-        self._baskets = checkpoint(run.baskets()) if for_stream else run.baskets()
+        self._copy = KeyedFiles.copy_of(run.baskets(), "basket_key") if for_stream else None
 
     def check(self, requests: DataFrame) -> DataFrame:
         """Add `status` and the basket's code and features to stored or checkpointed requests."""
-        baskets = having_keys(self._baskets, key_set(requests, "basket_key")) if self._for_stream else self._baskets
+        baskets = self._copy.having(key_set(requests, "basket_key")) if self._copy else self.run.baskets()
         return check_requests(requests, baskets, HotKeys.of(requests, "basket_key"))
 
     def rank(self, requests: DataFrame) -> DataFrame:
@@ -47,5 +47,5 @@ class Recommender:
             raise UnknownBasketError(f"Run '{self.run.run_id}' does not know the basket {basket_key!r}")
         trained = self.run.basket_factors.where(F.col("basket_id") == code.basket_id).first()
         basket = [(basket_key, trained.features if trained else None)]
-        rows = small_frame(self._baskets.sparkSession, basket, "basket_key string, features array<double>")
+        rows = small_frame(self.run.basket_factors.sparkSession, basket, "basket_key string, features array<double>")
         return rank_rows(top_products(rows, self._catalogue, top_n))

@@ -1,6 +1,6 @@
 """Dictionaries, which give baskets, owners and products integer codes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -47,8 +47,17 @@ def build_dictionaries(lines: DataFrame, kinds: Sequence[Kind] = ALL_KINDS) -> D
     }
 
 
-def new_entries(dictionaries: Dictionaries, lines: DataFrame) -> Dictionaries:
-    """Codes for the values of `lines` that have none, following on from each kind's greatest code."""
+def first_free_code(codes: DataFrame, kind: Kind) -> int:
+    return codes.agg(F.coalesce(F.max(kind.code) + 1, F.lit(0))).first()[0]
+
+
+def new_entries(
+    dictionaries: Dictionaries, lines: DataFrame, free_codes: Mapping[Kind, int] | None = None
+) -> Dictionaries:
+    """Codes for the values of `lines` that have none, following on from each kind's greatest code.
+
+    Given the first `free_codes`, the dictionaries need to hold only the entries that `lines` may use.
+    """
     uncoded = union_all(
         lines.select(kind.value)
         .distinct()
@@ -59,7 +68,7 @@ def new_entries(dictionaries: Dictionaries, lines: DataFrame) -> Dictionaries:
     entries = number_rows(uncoded, ["value"], "id", within="kind")
     added = {}
     for kind, codes in dictionaries.items():
-        first_free = codes.agg(F.coalesce(F.max(kind.code) + 1, F.lit(0))).first()[0]
+        first_free = free_codes[kind] if free_codes else first_free_code(codes, kind)
         added[kind] = entries.where(F.col("kind") == kind.name).select(
             F.col("value").alias(kind.value), (F.col("id") + first_free).alias(kind.code)
         )
@@ -86,14 +95,6 @@ def encode(rows: DataFrame, dictionaries: Dictionaries, hot: HotKeys) -> DataFra
     return encoded.select(*rows.columns, *(kind.code for kind in dictionaries))
 
 
-def decode(rows: DataFrame, dictionaries: Dictionaries, hot: HotKeys) -> DataFrame:
-    """Add the text column of each dictionary; null for a code that it does not have."""
-    decoded = rows
-    for kind, codes in dictionaries.items():
-        decoded = hot.join(decoded, codes.select(kind.value, kind.code), [kind.code], "left")
-    return decoded.select(*rows.columns, *(kind.value for kind in dictionaries))
-
-
 def compare_dictionaries(old: Dictionaries, new: Dictionaries) -> DataFrame:
     """Match values by their text, and say whether each was added, dropped, moved or stayed the same."""
     change = (

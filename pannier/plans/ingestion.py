@@ -15,7 +15,7 @@ from pannier.sinks.export_table import ExportTable
 from pannier.sinks.line_table import LineTable
 from pannier.sinks.paths import SharedPath
 from pannier.sources.export import HEADER_NAMES, REJECT_REASONS, records_of_files, validate_records
-from pannier.sources.landing import landed_records, landing_folder, read_landing
+from pannier.sources.landing import Landing
 from pannier.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -34,11 +34,13 @@ def ingest_export(
     Columns are bound by each file's own header. A record is rejected, with its file and the reason,
     if that header lacks a column, its field count differs, a key is empty or a time is unreadable.
     Without `csv_dir`, the files archived in `export_files` are read. A rerun replaces the table.
+    A file in `csv_dir` whose name starts with `_` or `.` is not read, but warned of and listed in the quarantine.
     """
     table = ExportTable(spark, output_folder(spark, out_dir))
     with SharedPath(spark, shared_folder(spark)).new_folder("restored", keep=False) as scratch:
-        files = read_landing(spark, landing_folder(spark, data_dir, csv_dir, scratch.path))
-        table.replace(validate_records(landed_records(files), header_names))
+        landing = Landing.of(spark, data_dir, csv_dir, scratch.path)
+        table.replace(validate_records(landing.records(landing.read()), header_names))
+        table.report_hidden(landing.hidden_files())
     return table.lines().drop("arrival_day")
 
 

@@ -36,8 +36,5 @@ HOT_KEY_ROWS = Limit("spark.pannier.hotKeyRows", 40_000)
 # The number of (basket, product) pairs that a training task holds at a time.
 BLOCK_PAIRS = Limit("spark.pannier.blockPairs", 1_000_000)
 
-# A CSV file up to this size is parsed by one task; a larger one is split across tasks.
-WHOLE_FILE_BYTES = Limit("spark.pannier.wholeFileBytes", 32 * 2**20)
-
 # The input that a stream takes on in one micro-batch.
 BATCH_BYTES = Limit("spark.pannier.batchBytes", 64 * 2**30)

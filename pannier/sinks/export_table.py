@@ -1,41 +1,60 @@
 """Where ingested export records go: a typed table of lines, and a quarantine for the rest."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.operators.lines import LINE_COLUMNS
-from pannier.session import checkpoint
+from pannier.session import small_frame
 from pannier.sinks.store import Store
 
+log = logging.getLogger(__name__)
+
+HIDDEN_FILE = "hidden_file"
+
+_ORIGIN = ["file_name", "arrival_day"]
+
 
 class ExportTable:
-    """Accepted and rejected records under `<out_dir>/export`. Both change in the same commit."""
+    """Records under `<out_dir>/export`, written in one pass with the accepted and the rejected in separate files."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._store = Store(spark, f"{out_dir}/export")
+        self._store = Store(spark, f"{out_dir}/export", writers={"records": _write_apart})
+        self._reported: set[str] = set()
 
     def replace(self, validated: DataFrame) -> None:
         """Make the records of a whole export, as `validate_records` returns them, the only content."""
-        self._store.replace(_sort_out(validated))
+        self._store.replace(_as_stored(validated))
 
     def append(self, validated: DataFrame, label: str) -> None:
         """Add the records of further files, unless a batch with this label has been added."""
         if not self._store.has(label):
-            self._store.append(_sort_out(validated), label=label)
+            self._store.append(_as_stored(validated), label=label)
             self._store.compact_if_due()
 
+    def report_hidden(self, file_names: list[str]) -> None:
+        """Warn of files that were not read because of their names, and list each in the quarantine once."""
+        if names := sorted(set(file_names) - self._reported):
+            log.warning("Files whose names start with '_' or '.' are not read; rename them: %s", ", ".join(names))
+            listed = small_frame(self._store.spark, zip(names), "file_name string")
+            rows = listed.withColumn("reason", F.lit(HIDDEN_FILE))
+            records = self._store.read("records")
+            unlisted = rows.subtract(records.where(F.col("reason") == HIDDEN_FILE).select(*rows.columns))
+            self._store.append({"records": records.limit(0).unionByName(unlisted, allowMissingColumns=True)})
+            self._reported.update(names)
+
     def lines(self) -> DataFrame:
-        return self._store.read("lines")
+        return self._store.read("records").where("reason is null").select(*_ORIGIN, *LINE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._store.read("quarantine")
+        return self._store.read("records").where("reason is not null").select(*_ORIGIN, "reason", "record")
+
+
+def _as_stored(validated: DataFrame) -> dict[str, DataFrame]:
+    kept = ["file_name", "to_date(arrived_at) as arrival_day", *LINE_COLUMNS, "reason"]
+    return {"records": validated.selectExpr(*kept, "if(reason is null, null, record) as record")}
 
 
-def _sort_out(validated: DataFrame) -> dict[str, DataFrame]:
-    is_rejected = F.isnotnull("reason")
-    parsed = checkpoint(validated.withColumn("record", F.when(is_rejected, F.col("record"))))
-    origin = ["file_name", F.to_date("arrived_at").alias("arrival_day")]
-    return {
-        "lines": parsed.where(~is_rejected).select(*origin, *LINE_COLUMNS),
-        "quarantine": parsed.where(is_rejected).select(*origin, "reason", "record"),
-    }
+def _write_apart(records: DataFrame, path: str) -> None:
+    records.withColumn("is_rejected", F.isnotnull("reason")).write.parquet(path, partitionBy="is_rejected")

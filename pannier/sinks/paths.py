@@ -26,6 +26,11 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def names_matching(self, pattern: str) -> list[str]:
+        """The names in this folder that fit a glob pattern."""
+        found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return sorted(status.getPath().getName() for status in found)
+
     def size(self) -> int:
         """The bytes of all files at or below this path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -57,9 +62,9 @@ class SharedPath:
             raise OSError(f"Could not create {self.path}")
 
     @contextmanager
-    def new_folder(self, prefix: str, *, keep: bool = True) -> Iterator["SharedPath"]:
+    def new_folder(self, prefix: str, *, keep: bool = True) -> Iterator["OwnFolder"]:
         """Make a subfolder under a name that nothing else has. It stays only with `keep`, if the block succeeds."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        folder = OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid.uuid4().hex}")
         folder.make_folder()
         is_kept = False
         try:
@@ -67,7 +72,7 @@ class SharedPath:
             is_kept = keep
         finally:
             if not is_kept:
-                folder._file_system.delete(folder._hadoop_path, True)
+                folder.remove()
 
     @cached_property
     def _hadoop_path(self):
@@ -76,3 +81,10 @@ class SharedPath:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(SharedPath):
+    """A folder that `new_folder` made in this run. No other kind of path is ever removed."""
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.functions.times import time_literal
-from pannier.operators.joins import having_keys, key_set, union_all
+from pannier.operators.joins import key_set, union_all
 from pannier.operators.lines import LINE_COLUMNS, keep_preferred, keep_preferred_by_basket
 from pannier.operators.ratings import RATING_COLUMNS, RATING_KEY, rating_table, ratings_at, revise_ratings
 from pannier.session import checkpoint
-from pannier.sinks.store import Fold, Store, latest_by
+from pannier.sinks.keyed import keyed_by
+from pannier.sinks.store import Store, latest_by
 
 
 class RatingTable:
@@ -19,7 +20,8 @@ class RatingTable:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         folds = {"lines": keep_preferred, "ratings": latest_by(*RATING_KEY)}
-        self._store = Store(spark, f"{out_dir}/live_ratings", folds)
+        writers = {"lines": keyed_by("basket_key"), "ratings": keyed_by("owner_key")}
+        self._store = Store(spark, f"{out_dir}/live_ratings", folds, writers)
 
     def start(self, lines: DataFrame) -> None:
         """Fill the table from `lines`, unless that has been done."""
@@ -30,14 +32,14 @@ class RatingTable:
     def apply(self, lines: DataFrame) -> None:
         """Insert, update and delete ratings so that the table equals a rebuild that includes `lines`.
 
-        Only the baskets of `lines` and the ratings of their owners are shuffled. Lines that
+        Only the baskets of `lines` and the ratings of their owners are read. Lines that
         improve on no stored line change nothing, so a batch can be applied again.
         """
         baskets = key_set(lines, "basket_key")
-        before = checkpoint(self._store.read("lines", only=lambda stored: having_keys(stored, baskets)))
+        before = checkpoint(self._store.read("lines", keys=baskets))
         after = checkpoint(keep_preferred(before.unionByName(lines.select(*LINE_COLUMNS))))
         owners = key_set(before.unionByName(after), "owner_key")
-        revised = revise_ratings(self._ratings(only=lambda stored: having_keys(stored, owners)), before, after)
+        revised = revise_ratings(self._ratings(owners=owners), before, after)
         self._store.append({"lines": after.subtract(before), "ratings": self._store.versioned(revised)})
         self._store.compact_if_due()
 
@@ -48,8 +50,8 @@ class RatingTable:
         """The ratings as `start` stored them."""
         return self._ratings(as_of=0)
 
-    def _ratings(self, as_of: int | None = None, only: Fold | None = None) -> DataFrame:
-        return self._store.read("ratings", as_of=as_of, only=only).where("n_product > 0").select(*RATING_COLUMNS)
+    def _ratings(self, as_of: int | None = None, owners: DataFrame | None = None) -> DataFrame:
+        return self._store.read("ratings", as_of=as_of, keys=owners).where("n_product > 0").select(*RATING_COLUMNS)
 
 
 class RatingHistory:
@@ -66,7 +68,7 @@ class RatingHistory:
 
     def read(self) -> DataFrame:
         snapshots, covered = [], set()
-        for commit in reversed(self._store.commits()):
+        for commit in reversed(self._store.live_commits()):
             if current := set(commit.info["cutoffs"]) - covered:
                 is_current = F.col("cutoff").isin([time_literal(datetime.fromisoformat(text)) for text in current])
                 snapshots.append(self._store.read_commits("ratings", [commit]).where(is_current))

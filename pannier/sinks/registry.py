@@ -30,12 +30,15 @@ class RunRegistry:
     def has(self, run_id: str) -> bool:
         return not _run_store(self.spark, self.path, run_id).is_empty()
 
-    def publish(self, run: Run) -> Run:
-        """Save the run unless its id is taken, and return the run of that id as loaded back."""
+    def publish(self, run: Run, facts: dict | None = None) -> Run:
+        """Save the run and `facts` about its fit unless its id is taken, and return that id's run as loaded back."""
         if not self.has(run.run_id):
-            _run_store(self.spark, self.path, run.run_id).replace(run.tables())
+            _run_store(self.spark, self.path, run.run_id).replace(run.tables(), info=facts)
         return self.load(run.run_id)
 
+    def facts(self, run_id: str) -> dict:
+        return _run_store(self.spark, self.path, run_id).newest().info
+
     def load(self, run_id: str) -> Run:
         store = _run_store(self.spark, self.path, run_id)
         commits = store.live_commits()

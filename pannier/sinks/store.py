@@ -1,31 +1,37 @@
 """A folder of Parquet tables that changes by whole commits.
 
 A commit is a new subfolder with one or more tables and, written last, a numbered manifest in
-`_commits`. Readers go by the manifests, so a job can stop anywhere and leave the tables whole. Nothing
-is ever overwritten: a commit either adds rows or supersedes earlier commits, which stay readable.
+`_commits`. Readers go by the newest manifest, which names the commits that are live, so a job can stop
+anywhere and leave the tables whole. Nothing is ever overwritten: a commit adds rows or supersedes others.
 """
 
+import bisect
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pannier.session import in_parallel
-from pannier.sinks.paths import SharedPath
+from pannier.sinks.keyed import KeyedFiles, Writer
+from pannier.sinks.paths import OwnFolder, SharedPath
 
 Fold = Callable[[DataFrame], DataFrame]
 
 MAX_LIVE_COMMITS = 24
+REMEMBERED_LABELS = 400
 
 
 @dataclass(frozen=True)
 class Commit:
+    """`builds_on` numbers the earlier commits that stay live, and `labels` ends with this commit's, if it has one."""
+
     number: int
     folder: str
-    supersedes_from: int
-    label: str | None
+    builds_on: list[int]
+    labels: list[str]
     schemas: dict[str, str]
     info: dict
 
@@ -36,40 +42,42 @@ class Store:
     `folds` makes a table updatable by key. An upsert appends the new rows of its keys, so it costs
     no more than its own size, and reading applies the table's fold to reduce each key to one row.
     A fold must give the same result however its input was grouped into commits.
+    `writers` gives a table a layout of its own, which compaction keeps.
     """
 
-    def __init__(self, spark: SparkSession, path: str, folds: Mapping[str, Fold] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        folds: Mapping[str, Fold] | None = None,
+        writers: Mapping[str, Writer] | None = None,
+    ):
         self.spark = spark
         self.path = path
-        self._folds = folds or {}
+        self._folds, self._writers = folds or {}, writers or {}
         self._root = SharedPath(spark, path)
-        self._known: tuple[Commit, ...] = ()
+        self._n_known = 0
+        self._own_folders: dict[int, OwnFolder] = {}
+        self.commit_numbered = lru_cache(4 * MAX_LIVE_COMMITS)(self._read_manifest)
 
-    def commits(self) -> list[Commit]:
-        """All finished commits, oldest first."""
-        commits = list(self._known)
-        while (manifest := self._manifest(len(commits))).exists():
-            commits.append(Commit(**json.loads(manifest.read_text())))
-        self._known = tuple(commits)
-        return commits
+    def next_number(self) -> int:
+        return self._n_commits()
 
     def live_commits(self, as_of: int | None = None) -> list[Commit]:
-        """The commits that make up the tables now, or just after the commit numbered `as_of`."""
-        live: list[Commit] = []
-        for commit in self.commits():
-            if as_of is None or commit.number <= as_of:
-                live = [earlier for earlier in live if earlier.number < commit.supersedes_from]
-                live.append(commit)
-        return live
+        """The commits that make up the tables now, or just after the commit numbered `as_of`, oldest first."""
+        newest = self._n_commits() - 1
+        number = newest if as_of is None else min(as_of, newest)
+        return [] if number < 0 else list(map(self.commit_numbered, [*self.commit_numbered(number).builds_on, number]))
+
+    def newest(self) -> Commit:
+        return self.commit_numbered(self._n_commits() - 1)
 
     def is_empty(self) -> bool:
-        return not self.commits()
+        return self._n_commits() == 0
 
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
-
-    def next_number(self) -> int:
-        return len(self.commits())
+        """Whether this is among the last `REMEMBERED_LABELS` labels."""
+        return not self.is_empty() and label in self.newest().labels
 
     def versioned(self, rows: DataFrame) -> DataFrame:
         """Mark rows with the `version` of the coming commit, for a table that is folded by `latest_by`."""
@@ -84,32 +92,39 @@ class Store:
         partition_by: str | None = None,
     ) -> Commit:
         """Add rows to several tables at once. `label` lets a rerun see that this was done."""
-        return self._commit(tables, None, label, info, partition_by)
+        return self._commit(tables, self.live_commits(), label, info, partition_by)
 
     def replace(
         self, tables: Mapping[str, DataFrame], *, info: dict | None = None, partition_by: str | None = None
     ) -> Commit:
         """Make `tables` the whole content of the store."""
-        return self._commit(tables, 0, None, info, partition_by)
+        return self._commit(tables, [], None, info, partition_by)
 
-    def read(self, name: str, *, as_of: int | None = None, only: Fold | None = None) -> DataFrame:
-        """A table. `only` picks keys before the fold, so that the others are never shuffled."""
+    def read(self, name: str, *, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """A table, or of one that is written by `keyed_by` just the rows of a `key_set`."""
         commits = [commit for commit in self.live_commits(as_of) if name in commit.schemas]
         if not commits:
             raise LookupError(f"No table '{name}' has been committed to {self.path}")
-        return self.read_commits(name, commits, only)
-
-    def read_commits(self, name: str, commits: list[Commit], only: Fold | None = None) -> DataFrame:
-        folders = [f"{self.path}/{commit.folder}/{name}" for commit in commits]
-        rows = self.spark.read.schema(commits[-1].schemas[name]).parquet(*folders)
-        rows = only(rows) if only else rows
+        return self.read_commits(name, commits, keys)
+
+    def read_commits(self, name: str, commits: list[Commit], keys: DataFrame | None = None) -> DataFrame:
+        folders, schema = [f"{self.path}/{commit.folder}/{name}" for commit in commits], commits[-1].schemas[name]
+        if keys is None:
+            rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=name in self._writers)
+        else:
+            rows = KeyedFiles.at(self.spark, folders, schema).having(keys)
         return self._folds[name](rows) if name in self._folds and len(commits) > 1 else rows
 
-    def compact_if_due(self) -> None:
-        """Once commits have piled up, fold the recent ones into one, sparing a much larger old one."""
+    def compact_if_due(self, *, keep_history: bool = False) -> None:
+        """Once commits have piled up, fold the recent ones into one, sparing a much larger old one.
+
+        Without `keep_history`, what the compaction before this one superseded is first expired.
+        """
         live = self.live_commits()
         if len(live) <= MAX_LIVE_COMMITS:
             return
+        if not keep_history:
+            self.expire()
         sizes = [(self._root / commit.folder).size() for commit in live]
         first = next((i for i in range(len(live) - 2) if sizes[i] <= 2 * sum(sizes[i + 1 :])), len(live) - 2)
         recent = live[first:]
@@ -117,35 +132,57 @@ class Store:
             name: self.read_commits(name, [commit for commit in recent if name in commit.schemas])
             for name in {name for commit in recent for name in commit.schemas}
         }
-        self._commit(tables, recent[0].number, None, recent[-1].info, None)
+        self._commit(tables, live[:first], None, recent[-1].info, None)
+
+    def expire(self) -> None:
+        """Remove the superseded folders that this object wrote. The first commit and those of other runs stay."""
+        for number in self._own_folders.keys() - {0, *(commit.number for commit in self.live_commits())}:
+            self._own_folders.pop(number).remove()
+
+    def _n_commits(self) -> int:
+        """How many commits there are, found by doubling and halving instead of by listing them."""
+        known, step = self._n_known, 1
+        while self._manifest(known + step - 1).exists():
+            known, step = known + step, 2 * step
+        known += bisect.bisect_left(range(known, known + step - 1), True, key=lambda n: not self._manifest(n).exists())
+        self._n_known = known
+        return known
 
     def _manifest(self, number: int) -> SharedPath:
         return self._root / f"_commits/{number:010d}.json"
 
+    def _read_manifest(self, number: int) -> Commit:
+        return Commit(**json.loads(self._manifest(number).read_text()))
+
     def _commit(
         self,
         tables: Mapping[str, DataFrame],
-        supersedes_from: int | None,
+        builds_on: list[Commit],
         label: str | None,
         info: dict | None,
         partition_by: str | None,
     ) -> Commit:
         number = self.next_number()
+        labels = [*(self.commit_numbered(number - 1).labels if number else []), *([label] if label else [])]
+
+        def write_plainly(rows: DataFrame, path: str) -> None:
+            rows.write.parquet(path, partitionBy=partition_by)
 
         def write(name: str) -> None:
-            tables[name].write.parquet((folder / name).path, partitionBy=partition_by)
+            self._writers.get(name, write_plainly)(tables[name], (folder / name).path)
 
         with self._root.new_folder(f"{number:010d}") as folder:
             in_parallel(self.spark, write, tables, width=len(tables))
         commit = Commit(
             number=number,
             folder=folder.path.rpartition("/")[2],
-            supersedes_from=number if supersedes_from is None else supersedes_from,
-            label=label,
+            builds_on=[earlier.number for earlier in builds_on],
+            labels=labels[-REMEMBERED_LABELS:],
             schemas={name: rows.schema.toDDL() for name, rows in tables.items()},
             info=info or {},
         )
         self._manifest(number).write_text(json.dumps(asdict(commit), indent=2))
+        self._own_folders[number] = folder
         return commit
 
 

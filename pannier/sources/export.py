@@ -2,84 +2,45 @@
 
 Spark's CSV reader binds the columns of all files by position and cannot tell a short record from one
 with empty fields. Exports order their columns freely and bad records must be reported with a reason,
-so the records are cut and bound here, with built-in string functions.
+so files are read as text and their records are bound here, with built-in string functions.
 
 A *record* frame has `file_name`, `arrived_at`, the file's `header` and one `record`, still as text.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pannier.functions.times import parse_time
-from pannier.operators.joins import broadcast_if_small
+from pannier.functions.times import micros_of_time, parse_time, time_of_micros
 from pannier.operators.lines import LINE_COLUMNS, has_keys
-from pannier.session import checkpoint
+from pannier.sources.csv_records import REST_OF_QUOTED, cut_whole_files
 
 # What the header of an export calls the six columns of a line.
 HEADER_NAMES = ("basketId.objectId", "owner.objectId", "product", "selected", "createdAt", "updatedAt")
 
 REJECT_REASONS = ("missing_column", "field_count", "null_key", "bad_time")
 
-# All quantifiers are possessive, so matching takes linear time and no stack however long a field is.
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
-_FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_QUOTED = rf'(?:"{REST_OF_QUOTED})?+'
 _BYTE_ORDER_MARK = "\\A\ufeff"
 
 
 def records_of_files(files: DataFrame) -> DataFrame:
     """Cut whole files `(file_name, arrived_at, csv_text)` into records, without a shuffle."""
-    text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
-    return (
-        files.select("file_name", "arrived_at", records.alias("records"))
-        .withColumn("header", _header("get(records, 0)"))
-        .withColumn("record", F.explode(F.slice("records", 2, F.size("records"))))
-        .drop("records")
+    lines = files.select(
+        F.col("file_name").alias("file"),
+        micros_of_time(F.col("arrived_at")).alias("stamp"),
+        F.lit(0).alias("piece"),
+        F.explode(F.split(F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""), "\n")).alias("text"),
     )
+    origin = {"file_name": F.col("file"), "arrived_at": time_of_micros(F.col("stamp"))}
+    return one_per_record(cut_whole_files(lines).withColumns(origin))
 
 
-def records_of_text_lines(lines: DataFrame) -> DataFrame:
-    """Assemble records from the text lines of files that were read in pieces, by many tasks.
-
-    `lines` has `file_name`, `arrived_at`, the `piece` of the file, the line's `position` in the piece
-    and its `text`. A line with an odd number of quotes opens or closes a field that spans lines, so
-    counting such lines from the start of the file tells which lines belong together.
-    """
-    file = ["file_name", "arrived_at"]
-    lines = checkpoint(lines.withColumn("flip", F.regexp_count("text", F.lit('"')) % 2))
-    pieces = lines.groupBy(*file, "piece").agg(F.sum("flip").alias("flips"))
-    earlier = F.sum("flips").over(Window.partitionBy(*file).orderBy("piece")) - F.col("flips")
-    in_piece = F.sum("flip").over(Window.partitionBy(*file, "piece").orderBy("position"))
-    lines = lines.join(pieces.select(*file, "piece", earlier.alias("earlier")), [*file, "piece"]).select(
-        *file,
-        "text",
-        "flip",
-        F.struct("piece", "position").alias("place"),
-        (F.col("earlier") + in_piece).alias("flips"),
-    )
-
-    stands_alone = (F.col("flip") == 0) & (F.col("flips") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
-    rejoined = (
-        lines.where(~stands_alone)
-        .groupBy(*file, F.expr("(flips + 1) div 2"))
-        .agg(F.min("place").alias("place"), F.array_join(in_order["text"], "\n").alias("text"))
-    )
-    columns = [*file, "place", F.regexp_replace("text", r"\r\z", "").alias("record")]
-    records = lines.where(stands_alone).select(*columns).union(rejoined.select(*columns))
-    records = checkpoint(records.where(F.col("record") != ""))
-
-    headers = records.groupBy(*file).agg(
-        F.min("place").alias("header_place"), _header("min_by(record, place)").alias("header")
-    )
-    return (
-        records.join(broadcast_if_small(checkpoint(headers)), file)
-        .where(F.col("place") != F.col("header_place"))
-        .select(*file, "header", "record")
-    )
+def one_per_record(cut: DataFrame) -> DataFrame:
+    """A record frame from rows that have a file's `header` as text and some of its `records`."""
+    bound = cut.select("file_name", "arrived_at", _header("header").alias("header"), "records")
+    return bound.withColumn("record", F.explode("records")).drop("records")
 
 
 def validate_records(records: DataFrame, header_names: Sequence[str] = HEADER_NAMES) -> DataFrame:

@@ -1,111 +1,92 @@
 """The landing folder, where CSV export files arrive.
 
-A file normally arrives when it is last modified. Files that are restored from an archive would all
-seem to arrive at once, so they carry their first arrival in a stamp: `20230112T021753~lines.csv`.
+A file normally has its own name and arrives when it is last modified. A file that is restored from an archive may
+have a name that no file system takes, so it lands under a digest, by which its name and arrival are looked up.
 """
 
+import hashlib
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.session import task_count
-from pannier.settings import BATCH_BYTES, WHOLE_FILE_BYTES
+from pannier.functions.times import time_of_micros
+from pannier.operators.joins import broadcast_if_small
+from pannier.settings import BATCH_BYTES
 from pannier.sinks.paths import SharedPath
-from pannier.sources.export import records_of_files, records_of_text_lines
+from pannier.sources.csv_records import cut_split_files
+from pannier.sources.export import one_per_record
 from pannier.sources.tables import read_table
 
-_TINY_FILE_BYTES = 2**20
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_STAMPED_NAME = r"\A(\d{8}T\d{6})~((?:[\w.~-]|%[0-9A-F]{2})*+)\z"
-
-
-def landing_folder(spark: SparkSession, data_dir: str, csv_dir: str | None, out_dir: str) -> str:
-    """`csv_dir` if it is given, or else a folder under `out_dir` with the files archived in `export_files`."""
-    if csv_dir is not None:
-        return csv_dir
-    folder = f"{out_dir}/landing"
-    restore_archive(read_table(spark, data_dir, "export_files"), folder)
-    return folder
-
-
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of the folder, as input for `landed_records`."""
-    return _with_text(spark.read.format("binaryFile").load(folder))
-
-
-def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of the folder as a stream, whose batches are input for `landed_records`."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    # By default a stream passes over a file that is dated a week before the newest one it has seen.
-    reader = reader.options(maxBytesPerTrigger=BATCH_BYTES.of(spark), maxFileAge="36500d")
-    return _with_text(reader.load(folder))
-
-
-def landed_records(files: DataFrame) -> DataFrame:
-    """The records of landed files. Those that are too large for one task are read in pieces."""
-    mean_length, large_paths = files.agg(F.avg("length"), F.collect_list("path")).first()
-    small = files.where("path is null")
-    if (mean_length or 0) < _TINY_FILE_BYTES:
-        # Spark gives a task only a few dozen files however tiny they are, and each task would write a tiny file.
-        small = small.repartition(task_count(files.sparkSession), "file_name")
-    records = records_of_files(small)
-    if not large_paths:
-        return records
-    lines = files.sparkSession.read.text(large_paths, lineSep="\n").select(
-        *_identity(F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")),
+
+@dataclass(frozen=True)
+class Landing:
+    """A folder of CSV files, and for restored ones the table of their `file_name` and `arrived_at`."""
+
+    folder: SharedPath
+    origins: DataFrame | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, csv_dir: str | None, out_dir: str) -> "Landing":
+        """`csv_dir` if it is given, or else a folder under `out_dir` with the files archived in `export_files`."""
+        if csv_dir is not None:
+            return cls(SharedPath(spark, csv_dir))
+        folder, archive = SharedPath(spark, f"{out_dir}/landing"), read_table(spark, data_dir, "export_files")
+        folder.make_folder()
+        # Hadoop and Arrow name the S3 scheme differently.
+        restore = partial(_restore, uri=folder.uri().replace("s3a://", "s3://", 1))
+        archive.mapInArrow(restore, "file_name string").count()
+        landed_as = F.concat(F.sha2("file_name", 256), F.lit(".csv")).alias("name")
+        return cls(folder, broadcast_if_small(archive.select(landed_as, "file_name", "arrived_at")))
+
+    def read(self) -> DataFrame:
+        """The text lines of the files, as input for `records`."""
+        return _with_origin(self.folder.spark.read.text(self.folder.path, lineSep="\n"))
+
+    def watch(self) -> DataFrame:
+        """The text lines of the files as a stream, whose batches hold whole files and are input for `records`."""
+        spark = self.folder.spark
+        # By default a stream passes over a file that is dated a week before the newest one it has seen.
+        reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES.of(spark), maxFileAge="36500d")
+        return _with_origin(reader.text(self.folder.path, lineSep="\n"))
+
+    def records(self, lines: DataFrame) -> DataFrame:
+        """The records of landed files, cut where their lines were read."""
+        name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
+        cut = cut_split_files(lines)
+        if self.origins is None:
+            return one_per_record(cut.withColumns({"file_name": name, "arrived_at": time_of_micros(F.col("stamp"))}))
+        return one_per_record(cut.withColumn("name", name).join(self.origins, "name"))
+
+    def hidden_files(self) -> list[str]:
+        """The CSV files that Spark does not read, because it takes their names to mark unfinished work."""
+        return self.folder.names_matching("[_.]*.[cC][sS][vV]")
+
+
+def _with_origin(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.unix_micros("_metadata.file_modification_time").alias("stamp"),
         F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
+        F.expr("_metadata.file_block_length < _metadata.file_size").alias("is_split"),
+        F.make_valid_utf8("value").alias("text"),
     )
-    return records.unionByName(records_of_text_lines(lines))
-
-
-def restore_archive(archive: DataFrame, folder: str) -> None:
-    """Write archived files `(file_name, arrived_at, csv_text)` to a landing folder, unless they are there."""
-    target = SharedPath(archive.sparkSession, folder)
-    target.make_folder()
-    # Hadoop and Arrow name the S3 scheme differently.
-    write = partial(_write_files, uri=target.uri().replace("s3a://", "s3://", 1))
-    archive.mapInArrow(write, "file_name string").count()
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _restore(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    """Write archived files to the folder, each under a hidden name first, unless they are there."""
     file_system, folder = FileSystem.from_uri(uri)
     for batch in batches:
-        for file in batch.to_pylist():
-            path = f"{folder}/{file['arrived_at']:%Y%m%dT%H%M%S}~{quote(file['file_name'], safe='')}"
+        for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
+            path = f"{folder}/{hashlib.sha256(name.encode()).hexdigest()}.csv"
             if not file_system.get_file_info(path).is_file:
                 hidden = f"{folder}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(hidden) as stream:
-                    stream.write(file["csv_text"].encode())
+                    stream.write(text.as_py().encode())
                 file_system.move(hidden, path)
         yield batch.select(["file_name"])
-
-
-def _with_text(listing: DataFrame) -> DataFrame:
-    """Small files with their `csv_text`, large ones with their `path`. The scan opens only the former."""
-    is_large = F.col("length") > WHOLE_FILE_BYTES.of(listing.sparkSession)
-    identity = _identity(F.col("_metadata.file_name"), F.col("modificationTime"))
-    as_pattern = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")
-    small = listing.where(~is_large).select(*identity, "length", F.col("content").cast("string").alias("csv_text"))
-    large = listing.where(is_large).select(*identity, "length", as_pattern.alias("path"))
-    return small.unionByName(large, allowMissingColumns=True)
-
-
-def _identity(name_in_uri: Column, modified: Column) -> list[Column]:
-    """The `file_name` and `arrived_at` of a landed file."""
-    name = F.url_decode(F.replace(name_in_uri, F.lit("+"), F.lit("%2B")))
-    is_stamped = name.rlike(_STAMPED_NAME)
-    stamp = F.to_timestamp_ntz(F.regexp_extract(name, _STAMPED_NAME, 1), F.lit("yyyyMMdd'T'HHmmss"))
-    modified_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), modified.cast("timestamp_ntz"))
-    original_name = F.url_decode(F.regexp_extract(name, _STAMPED_NAME, 2))
-    return [
-        F.when(is_stamped, original_name).otherwise(name).alias("file_name"),
-        F.when(is_stamped, stamp).otherwise(modified_utc).alias("arrived_at"),
-    ]

@@ -5,19 +5,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.models.run import Run
+from pannier.models.run import RUN_TABLES, Run
 from pannier.operators.joins import union_all
 from pannier.session import in_parallel
+from pannier.sinks.model_versions import ModelVersions
 from pannier.sinks.registry import RunRegistry, UnknownRunError
 from pannier.sources.tables import read_table
 
-RUN_TABLES = ("product_factors", "product_codes", "basket_factors", "basket_codes")
-
 
 def load_run(spark: SparkSession, data_dir: str, run_id: str, registry: str | None = None) -> Run:
-    """The model and dictionaries of a run. `registry` is the `out_dir` of the job that trained it, if any."""
+    """The model and dictionaries of a run. `registry` is the `out_dir` of the job that trained it, if any.
+
+    A version that `stream_model_updates` published there has the id of its run, a dot and its number.
+    """
     if registry is not None:
-        return RunRegistry(spark, registry).load(run_id)
+        versions = ModelVersions(spark, registry)
+        version = versions.number_of(run_id)
+        return RunRegistry(spark, registry).load(run_id) if version is None else versions.load(version)
     tables = {
         name: read_table(spark, data_dir, name).where(F.col("run_id") == run_id).drop("run_id") for name in RUN_TABLES
     }

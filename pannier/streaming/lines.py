@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pannier.session import checkpoint, output_folder
+from pannier.session import output_folder
 from pannier.sinks.export_table import ExportTable
 from pannier.sinks.line_table import LineTable
 from pannier.sinks.rating_tables import RatingTable
 from pannier.sources.export import HEADER_NAMES, validate_records
-from pannier.sources.landing import landed_records, landing_folder, watch_landing
+from pannier.sources.landing import Landing
 from pannier.sources.tables import read_table, stream_table
 from pannier.streaming.runner import consume
 
@@ -29,13 +29,14 @@ def stream_export_ingest(
     are landed and read. Returns the table of accepted lines, with each file's `arrival_day`.
     """
     out_dir = output_folder(spark, out_dir)
-    table = ExportTable(spark, out_dir)
+    table, landing = ExportTable(spark, out_dir), Landing.of(spark, data_dir, csv_dir, out_dir)
 
-    def absorb(files: DataFrame, batch_id: int) -> None:
-        table.append(validate_records(landed_records(checkpoint(files)), header_names), label=f"batch {batch_id}")
+    def absorb(lines: DataFrame, batch_id: int) -> None:
+        table.append(validate_records(landing.records(lines), header_names), label=f"batch {batch_id}")
+        table.report_hidden(landing.hidden_files())
 
-    files = watch_landing(spark, landing_folder(spark, data_dir, csv_dir, out_dir))
-    consume(files, absorb, out_dir, "export", interval)
+    consume(landing.watch(), absorb, out_dir, "export", interval)
+    table.report_hidden(landing.hidden_files())
     return table.lines()
 
 

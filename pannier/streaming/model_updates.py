@@ -1,19 +1,17 @@
 """The streaming job that keeps training a run on arriving lines."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pannier.models.blocks import TrainingSet
 from pannier.models.bpr import BprParams, BprTrainer
 from pannier.models.run import Run
 from pannier.operators.encoding import BASKET, PRODUCT, new_entries
-from pannier.operators.joins import having_keys, key_set
+from pannier.operators.joins import key_set
 from pannier.operators.lines import PAIR, usable
 from pannier.session import checkpoint, output_folder
 from pannier.settings import SEED, SERVED_RUN
-from pannier.sinks.store import Store, latest_by
-from pannier.sources.runs import RUN_TABLES, load_run
+from pannier.sinks.model_versions import ModelVersions
+from pannier.sources.runs import load_run
 from pannier.sources.tables import stream_table
 from pannier.streaming.runner import consume
 
@@ -30,80 +28,37 @@ def stream_model_updates(
 ) -> DataFrame:
     """Train a run further on each batch of the feed, and publish a new version of it every time.
 
-    New baskets and products get codes after the existing ones, so no code ever moves. Returns the
-    latest version as `(version, kind, name, features, bias)`.
+    New baskets and products get codes after the existing ones, so no code ever moves. Any job can serve
+    version n, given `out_dir` as its `registry` and '<run_id>.<n>' as its run. Returns the latest version
+    as `(version, kind, name, features, bias)`.
     """
     out_dir = output_folder(spark, out_dir)
     versions = ModelVersions(spark, out_dir)
     versions.start(load_run(spark, data_dir, run_id, registry))
 
     def absorb(lines: DataFrame, batch_id: int) -> None:
-        versions.train(usable(lines), passes, label=f"batch {batch_id}")
+        if not versions.has(label := f"batch {batch_id}"):
+            versions.publish(train_further(versions, usable(lines), passes), label)
 
     consume(stream_table(spark, data_dir, "line_feed"), absorb, out_dir, "model_updates", interval)
     latest = versions.latest()
     return versions.load(latest).factors().listed().selectExpr(f"{latest} as version", "*")
 
 
-class ModelVersions:
-    """The versions of a run under `<out_dir>/model_versions`. Version 0 is the run itself.
-
-    A later version stores only the codes and factors that changed, and is one commit.
-    """
-
-    def __init__(self, spark: SparkSession, out_dir: str):
-        folds = {
-            "basket_factors": latest_by("basket_id"),
-            "product_factors": latest_by("product_id"),
-            "pairs": lambda pairs: pairs.distinct(),
-        }
-        self._store = Store(spark, f"{out_dir}/model_versions", folds)
-
-    def start(self, run: Run) -> None:
-        """Store `run` as version 0, unless that has been done."""
-        if self._store.is_empty():
-            self._store.append(self._versioned(run), info={"run_id": run.run_id, "k": run.catalogue.k})
-        elif self._origin["run_id"] != run.run_id:
-            raise ValueError(f"{self._store.path} holds versions of run '{self._origin['run_id']}', not '{run.run_id}'")
-
-    def latest(self) -> int:
-        return self._store.next_number() - 1
-
-    def load(self, version: int) -> Run:
-        tables = {name: self._store.read(name, as_of=version).drop("version") for name in RUN_TABLES}
-        return Run.of_tables(f"{self._origin['run_id']}.{version}", tables)
-
-    def train(self, lines: DataFrame, passes: int, label: str) -> None:
-        """Publish a version trained on the baskets of `lines`, with all the products that they have had so far."""
-        if self._store.has(label):
-            return
-        arriving = checkpoint(lines.select(*PAIR).distinct())
-        touched = partial(having_keys, keys=key_set(arriving, "basket_key"))
-        version = self._store.next_number()
-        pairs = arriving if version == 1 else arriving.unionByName(self._store.read("pairs", only=touched))
-
-        current = self.load(version - 1)
-        added = new_entries(current.dictionaries, arriving)
-        dictionaries = {
-            BASKET: checkpoint(touched(current.codes(BASKET)).unionByName(added[BASKET])),
-            PRODUCT: current.codes(PRODUCT).unionByName(added[PRODUCT]),
-        }
-        touched_ids = partial(having_keys, keys=key_set(dictionaries[BASKET], "basket_id"))
-        basket_factors = self._store.read("basket_factors", only=touched_ids)
-        start = Run(current.run_id, dictionaries, basket_factors, current.product_factors).factors()
-
-        params = BprParams(k=self._origin["k"], max_iter=passes, seed=SEED + version)
-        trainer = BprTrainer(TrainingSet.of(pairs), params, start=start)
-        trainer.advance(passes)
-        trained = self._versioned(Run.of_factors(current.run_id, dictionaries, trainer.factors()))
-        new_codes = {kind.table: codes for kind, codes in added.items()}
-        self._store.append({**trained, **new_codes, "pairs": arriving}, label=label)
-        self._store.compact_if_due()
+def train_further(versions: ModelVersions, lines: DataFrame, passes: int) -> dict[str, DataFrame]:
+    """What changes when the baskets of `lines`, with all that the feed has put in them, meet the whole catalogue."""
+    arriving = checkpoint(lines.select(*PAIR).distinct())
+    touched, current = key_set(arriving, "basket_key"), versions.load(versions.latest())
 
-    @property
-    def _origin(self) -> dict:
-        return self._store.commits()[0].info
+    known = {BASKET: checkpoint(versions.look_up(BASKET.table, touched)), PRODUCT: current.codes(PRODUCT)}
+    added = new_entries(known, arriving, versions.free_codes())
+    dictionaries = {kind: known[kind].unionByName(added[kind]) for kind in known}
+    basket_factors = versions.look_up("basket_factors", key_set(known[BASKET], "basket_id"))
+    start = Run(current.run_id, dictionaries, basket_factors, checkpoint(current.product_factors)).factors()
 
-    def _versioned(self, run: Run) -> dict[str, DataFrame]:
-        tables = run.tables()
-        return tables | {name: self._store.versioned(tables[name]) for name in ("basket_factors", "product_factors")}
+    training = TrainingSet.of(arriving.unionByName(versions.look_up("pairs", touched))).against(start.products)
+    params = BprParams(k=versions.k, max_iter=passes, seed=SEED + versions.latest() + 1)
+    trainer = BprTrainer(training, params, start=start)
+    trainer.advance(passes)
+    trained = Run.of_factors(current.run_id, dictionaries, trainer.factors())
+    return {**trained.tables(), **{kind.table: codes for kind, codes in added.items()}, "pairs": arriving}

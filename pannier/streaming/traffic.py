@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from pannier.functions.times import slot_start
 from pannier.operators.encoding import BASKET
-from pannier.operators.joins import HotKeys, having_keys, key_set
+from pannier.operators.joins import HotKeys, key_set
 from pannier.operators.requests import INVALID_TOP_N, OK, UNKNOWN_BASKET, check_requests
 from pannier.operators.timeline import merge_sessions, request_sessions
-from pannier.session import checkpoint, output_folder
+from pannier.session import output_folder
 from pannier.settings import SERVED_RUN
+from pannier.sinks.keyed import KeyedFiles
 from pannier.sinks.prediction_log import unseen_requests
 from pannier.sinks.store import Fold, Store
 from pannier.sources.runs import load_run
@@ -42,10 +43,10 @@ def stream_request_health(
 
     A rising `unknown_share` shows that retraining is due.
     """
-    baskets = checkpoint(load_run(spark, data_dir, run_id, registry).states(BASKET))
+    baskets = KeyedFiles.copy_of(load_run(spark, data_dir, run_id, registry).states(BASKET), "basket_key")
 
     def count(requests: DataFrame) -> DataFrame:
-        asked_about = having_keys(baskets, key_set(requests, "basket_key"))
+        asked_about = baskets.having(key_set(requests, "basket_key"))
         return (
             check_requests(requests, asked_about, HotKeys.of(requests, "basket_key"))
             .groupBy(slot_start(F.col("requested_at"), timedelta(hours=1)).alias("hour_start"))

@@ -14,6 +14,7 @@ from pannier.operators.scoring import rank_rows
 from pannier.operators.timeline import with_next_event
 from pannier.session import checkpoint, output_folder
 from pannier.settings import SERVED_RUN
+from pannier.sinks.keyed import keyed_by
 from pannier.sinks.store import Store
 from pannier.sources.runs import load_run
 from pannier.sources.tables import stream_table
@@ -59,7 +60,8 @@ class UptakeTable:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, recommender: Recommender, horizon: timedelta):
-        self._store = Store(spark, f"{out_dir}/uptake", {"matches": _earliest})
+        by_cell = dict.fromkeys(("requests", "lines"), keyed_by("basket_key", "slot"))
+        self._store = Store(spark, f"{out_dir}/uptake", {"matches": _earliest}, by_cell)
         self._recommender, self._horizon = recommender, horizon
 
     def read(self) -> DataFrame:
@@ -85,11 +87,9 @@ class UptakeTable:
         self._store.compact_if_due()
 
     def _in_cells(self, table: str, arriving: DataFrame, cells: DataFrame) -> DataFrame:
-        """The stored and the arriving rows that lie in `cells`. Files of other times are not read."""
-        if not self._store.is_empty():
-            first, last = cells.agg(F.min("slot"), F.max("slot")).first()
-            arriving = arriving.unionByName(self._store.read(table).where(F.col("slot").between(first, last)))
-        return having_keys(arriving, cells)
+        """The arriving and the stored rows that lie in `cells`. Those of other cells are not read."""
+        arriving = having_keys(arriving, cells)
+        return arriving if self._store.is_empty() else arriving.unionByName(self._store.read(table, keys=cells))
 
 
 def _earliest(matches: DataFrame) -> DataFrame:

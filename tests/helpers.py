@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pannier.cli import find_jobs
 from pannier.session import arrow_schema, small_frame
-from pannier.settings import BLOCK_PAIRS, BROADCAST_BYTES, HOT_KEY_ROWS, WHOLE_FILE_BYTES, Limit
+from pannier.settings import BLOCK_PAIRS, BROADCAST_BYTES, HOT_KEY_ROWS, Limit
 from pannier.sources.tables import LINE_SCHEMA, SCHEMAS
 from pannier.streaming import results_sql
 
 JOBS = find_jobs()
 
-# Limits so low that a few dozen rows take the paths meant for huge catalogues, hot keys and huge files.
-TIGHT_LIMITS = {BROADCAST_BYTES: 900, HOT_KEY_ROWS: 10, BLOCK_PAIRS: 60, WHOLE_FILE_BYTES: 300}
+# Limits so low that a few dozen rows take the paths meant for huge catalogues and hot keys.
+TIGHT_LIMITS = {BROADCAST_BYTES: 900, HOT_KEY_ROWS: 10, BLOCK_PAIRS: 60}
 
 
 @contextmanager
@@ -101,6 +101,25 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counting_input(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list holds how many records each of its stages read from files."""
+    context, tracker, counts = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), []
+
+    def mark() -> int:
+        spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "mark")
+        spark.range(1, numPartitions=1).collect()
+        context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        return tracker.getJobInfo(*tracker.getJobIdsForGroup(group)).stageIds[0]
+
+    first = mark() + 1
+    yield counts
+    for stage in range(first, mark()):
+        if tracker.getStageInfo(stage):
+            counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows, in an order that depends on their values alone."""
     return _in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

@@ -9,7 +9,7 @@ from tests.helpers import JOBS, TIGHT_LIMITS, assert_matches_sql, configured, pl
 
 STATED = [name for name in JOBS if sql_of(name)]
 
-# Between them, these jobs take every path that only a huge catalogue, a hot key or a huge file leads to.
+# Between them, these jobs take every path that only a huge table or a hot key leads to.
 SIZE_DEPENDENT = [
     *("ingest_export", "audit_export_files", "stream_export_ingest", "product_spellings", "preprocess_lines"),
     *("rated_triplets", "refresh_ratings", "remove_holdout", "owner_habit_recommend", "bought_together_recommend"),

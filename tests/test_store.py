@@ -1,5 +1,6 @@
 """Commits: that they are all or nothing, how they fold, and that nothing of others is ever removed."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pannier.session import small_frame
 from pannier.sinks import store as store_module
+from pannier.sinks.paths import SharedPath
 from pannier.sinks.store import Store, latest_by, load_table, save_table
 from tests.helpers import rows_of
 
@@ -67,3 +69,25 @@ def test_compaction_bounds_the_live_commits_and_spares_a_large_base(spark, out_d
     assert reopened.live_commits()[0] == base and reopened.has("key 3")
     assert reopened.read("rows").count() == 100_000
     assert dict(reopened.read("rows").where("version > 0").collect()) == versions
+
+
+def test_a_restart_reads_few_manifests_however_long_the_history(spark, out_dir, monkeypatch):
+    Store(spark, out_dir).append({"a": spark.range(3)}, label="first")
+    manifests = Path(out_dir) / "_commits"
+    first = json.loads((manifests / "0000000000.json").read_text())
+    for number in range(1, 3000):
+        (manifests / f"{number:010d}.json").write_text(json.dumps(first | {"number": number}))
+
+    calls = []
+    for method in (SharedPath.exists, SharedPath.read_text):
+        monkeypatch.setattr(SharedPath, method.__name__, lambda path, method=method: calls.append(1) or method(path))
+    reopened = Store(spark, out_dir)
+    assert (reopened.next_number(), reopened.has("first"), reopened.read("a").count()) == (3000, True, 3)
+    assert len(calls) < 40
+
+
+def test_only_superseded_folders_of_the_same_run_expire(spark, out_dir):
+    earlier, store = Store(spark, out_dir), Store(spark, out_dir)
+    commits = [writer.replace({"a": spark.range(1)}) for writer in (earlier, earlier, store, store)]
+    store.expire()
+    assert [(Path(out_dir) / commit.folder).exists() for commit in commits] == [True, True, False, True]

@@ -5,17 +5,21 @@ from pathlib import Path
 
 import pytest
 
+from pannier.models.run import RUN_TABLES
 from pannier.operators.encoding import BASKET, PRODUCT
+from pannier.plans import serving
 from pannier.settings import BATCH_BYTES, SERVED_RUN
 from pannier.sinks import store
+from pannier.sinks.model_versions import ModelVersions
 from pannier.sinks.paths import SharedPath
+from pannier.sinks.registry import UnknownRunError
 from pannier.sinks.store import Store
 from pannier.sources.runs import load_run
 from pannier.streaming import answers, lines, results_sql, traffic, uptake
-from pannier.streaming.model_updates import ModelVersions, stream_model_updates
-from tests.awkward import awkward_tables
+from pannier.streaming.model_updates import stream_model_updates
+from tests.awkward import FEED_START, awkward_tables
 from tests.brute_force import Model, baskets_of
-from tests.helpers import add_rows, assert_matches_sql, assert_same_rows, configured, failing_call, rows_of
+from tests.helpers import add_rows, assert_matches_sql, assert_same_rows, configured, failing_call, line, rows_of
 
 ARRIVING = ("line_feed", "predict_requests", "export_files")
 EXACT_STREAMS = [
@@ -62,7 +66,8 @@ def test_stops_and_batch_boundaries_do_not_change_the_result(spark, tmp_path, ou
     assert_matches_sql(result, input_tables.data_dir, getattr(results_sql, job.__name__.upper()))
 
 
-def test_model_updates_publish_one_version_per_batch_and_keep_old_codes(spark, tmp_path, out_dir):
+def test_model_updates_publish_one_version_per_batch_and_keep_old_codes(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LIVE_COMMITS", 2)
     input_tables = Deliveries(tmp_path / "tables")
     with failing_call(Store, "compact_if_due"):
         stream_model_updates(spark, input_tables.deliver(), out_dir=out_dir)
@@ -85,6 +90,22 @@ def test_model_updates_publish_one_version_per_batch_and_keep_old_codes(spark, t
         assert len(codes) == len(dict(codes)) == len(set(dict(codes).values()))
 
 
+def test_a_batch_of_one_basket_is_learned_and_its_version_can_be_served(spark, small_dir, tmp_path, out_dir):
+    for table in RUN_TABLES:
+        (tmp_path / f"{table}.parquet").symlink_to(f"{small_dir}/{table}.parquet")
+    data_dir, old = str(tmp_path), Model.of(load_run(spark, small_dir, SERVED_RUN).factors().listed())
+    held = {"new": set(old.top("", 120)[::30])}
+    add_rows(data_dir, "line_feed", [(*line("new", "ann", product), FEED_START) for product in held["new"]])
+    add_rows(data_dir, "predict_requests", [(1, "new", 3, FEED_START)])
+
+    new = Model.of(stream_model_updates(spark, data_dir, out_dir=out_dir))
+    assert new.baskets["new"].any() and new.auc(held, {}) > new.biases_only().auc(held, {})
+    served = serving.answer_requests(spark, data_dir, run_id=f"{SERVED_RUN}.1", registry=out_dir)
+    assert [row.product_name for row in sorted(served.collect())] == new.top("new", 3)
+    with pytest.raises(UnknownRunError):
+        load_run(spark, data_dir, f"{SERVED_RUN}.2", out_dir)
+
+
 def test_model_updates_learn_new_baskets_without_forgetting_old_ones(spark, medium_dir):
     old = Model.of(load_run(spark, medium_dir, SERVED_RUN).factors().listed())
     new = Model.of(stream_model_updates(spark, medium_dir))
