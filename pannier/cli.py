@@ -74,6 +74,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
             "type": datetime.fromisoformat if value_type is datetime else value_type,
             "nargs": "+" if typing.get_origin(annotation) is Sequence else None,
         }
-    is_required = default is inspect.Parameter.empty
+    # Output in scratch space would be hard to find again once the command has ended.
+    is_required = default is inspect.Parameter.empty or name == "out_dir"
     hint = "default: %(default)s" if isinstance(default, (str, int, float, datetime)) else None
     command.add_argument(f"--{name.replace('_', '-')}", default=default, required=is_required, help=hint, **reading)

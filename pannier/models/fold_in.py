@@ -19,7 +19,7 @@ from pannier.session import checkpoint
 PENALTY = 0.01
 
 _RELATIVE_GAP = 1e-5
-_MAX_STEPS = 200
+MAX_STEPS = 200
 
 # A search is one row of numbers: the best loss so far, a bound on how far that is above the
 # minimum, the k features that gave it, and the k features to try next.
@@ -75,13 +75,15 @@ def _new_pairs(lines: DataFrame, run: Run, how: str) -> DataFrame:
 def _search_in_task(batches: Iterable[pa.RecordBatch], shard: Shard, penalty: float) -> Iterator[Columns]:
     for chunk in shard.chunks(batches):
         search = to_matrix(chunk["search"], _BEST + 2 * shard.k)
-        for _ in range(_MAX_STEPS):
+        for _ in range(MAX_STEPS):
             unfinished = np.flatnonzero(search[:, _GAP] >= _RELATIVE_GAP * search[:, _LOSS] + np.finfo(float).tiny)
             if not len(unfinished):
                 break
             baskets = chunk.take(unfinished)
             sums = _loss_sums(baskets, search[unfinished, -shard.k :], shard)
             search[unfinished] = _step(baskets, search[unfinished], sums, shard.size, penalty)
+        else:
+            raise RuntimeError(f"The features of some baskets did not converge in {MAX_STEPS} steps")
         yield {"basket_key": chunk["basket_key"], "n_products": chunk["n_products"], "search": from_matrix(search)}
 
 
@@ -99,15 +101,15 @@ def _search_across_tasks(baskets: DataFrame, catalogue: Catalogue, penalty: floa
             yield batch.drop_columns(["search", "sums"]).append_column("search", stepped)
 
     is_unfinished = F.col("search")[_GAP] >= _RELATIVE_GAP * F.col("search")[_LOSS] + float(np.finfo(float).tiny)
-    for _ in range(_MAX_STEPS):
+    for _ in range(MAX_STEPS):
         baskets = checkpoint(baskets)
         if baskets.where(is_unfinished).isEmpty():
-            break
+            return baskets
         summed = catalogue.annotate(
             baskets.where(is_unfinished), shard_sums, [Result("sums", "array<double>", element_sums)]
         )
         baskets = summed.mapInArrow(step, baskets.schema).union(baskets.where(~is_unfinished))
-    return baskets
+    raise RuntimeError(f"The features of some baskets did not converge in {MAX_STEPS} steps")
 
 
 def _loss_sums(baskets: pa.RecordBatch, features: np.ndarray, shard: Shard) -> np.ndarray:

@@ -24,7 +24,7 @@ _PARTITION_ROWS = 500_000
 _MIN_PARTITIONS = 8
 # Refinement ends when no more than this share of the baskets has a nearer centre than its own.
 _MISPLACED_SHARE = 0.01
-_MAX_REFINEMENTS = 100
+MAX_REFINEMENTS = 100
 _CENTRE_SCHEMA = "segment int, n_baskets bigint, centre array<double>"
 
 
@@ -80,7 +80,7 @@ def _best_centres(points: np.ndarray, weights: np.ndarray, n_centres: int, seed:
 def _refine(baskets: DataFrame, n_baskets: int, centres: np.ndarray) -> tuple[Column, list[tuple]]:
     """Lloyd's iteration. Returns a basket's segment, and the rows of `_CENTRE_SCHEMA` under that assignment."""
     previous, previous_segments = F.lit(-1), []
-    for _ in range(_MAX_REFINEMENTS):
+    for _ in range(MAX_REFINEMENTS):
         segment = _nearest(centres.copy())
         segments = (
             baskets.select("features", segment.alias("segment"), previous.alias("previous"))
@@ -98,14 +98,14 @@ def _refine(baskets: DataFrame, n_baskets: int, centres: np.ndarray) -> tuple[Co
         is_complete = len(previous_segments) == len(segments) and not (unused and spare_vectors)
         has_settled = sum(row.n_moved for row in segments) <= _MISPLACED_SHARE * n_baskets
         if is_complete and has_settled:
-            break
+            return previous, previous_segments
 
         previous, previous_segments = segment, [row[:3] for row in segments]
         for row in segments:
             centres[row.segment] = row.centre
         for index, vector in zip(unused, spare_vectors):
             centres[index] = vector
-    return previous, previous_segments
+    raise RuntimeError(f"The segments did not converge in {MAX_REFINEMENTS} steps")
 
 
 def _nearest(centres: np.ndarray) -> Column:

@@ -1,4 +1,8 @@
-"""AUC from a few drawn negatives per basket, for when scoring the whole catalogue costs too much."""
+"""AUC from a few drawn negatives per basket, for when scoring the whole catalogue costs too much.
+
+Products are numbered once, the trained ones first, and a basket draws numbers. Every shard of the catalogue makes
+the same draws and scores those that it holds, so the estimate does not depend on the shards.
+"""
 
 from functools import partial
 
@@ -10,78 +14,103 @@ from pyspark.sql import functions as F
 from pannier.functions.arrays import list_rows, list_sizes, list_values, to_lists, to_matrix
 from pannier.functions.draws import random_bits
 from pannier.operators.catalogue import Catalogue, Columns, Result, Shard, element_maxima
-from pannier.operators.standings import negatives, with_features
+from pannier.operators.numbering import number_rows
+from pannier.operators.standings import with_features
 from pannier.settings import SEED
 
+_LOOKED_UP = [Result("own_score", "array<double>", element_maxima), Result("taken", "array<bigint>", element_maxima)]
 _SAMPLED = [
-    Result("n_beaten", "double", F.sum),
+    Result("n_beaten", "bigint", F.sum),
     Result("is_above_lowest", "array<boolean>", element_maxima),
-    Result("n_untrained", "bigint", F.sum),
-    Result("n_negative", "bigint", F.sum),
+    Result("n_drawable", "bigint", F.max),
+    Result("n_negative", "bigint", F.max),
 ]
+_SCORES_AT_A_TIME = 2**20
 
 
 def sampled_basket_auc(
-    holdout: DataFrame, baskets: DataFrame, catalogue: Catalogue, n_draws: int, seed: int = SEED
+    holdout: DataFrame, baskets: DataFrame, products: DataFrame, n_draws: int, seed: int = SEED
 ) -> DataFrame:
     """An unbiased estimate of each basket's `auc` from `n_draws` of its negatives; null if it has none.
 
     Untrained negatives need no drawing: they tie at the bottom, so a product beats all of them or none.
     """
-    rows = with_features(holdout.drop("rating"), baskets)
-    rows = rows.withColumn("seed", random_bits(seed, "negatives", "basket_key"))
+    numbered = number_rows(products.withColumn("is_cold", F.isnull("bias")), ["is_cold", "product_id"], "number")
+    catalogue = Catalogue.of(numbered.selectExpr("number as product_id", "product", "features", "bias"))
+    sizes = {"n_trained": numbered.where("not is_cold").count(), "n_products": catalogue.size}
+
+    on_either_side = F.array_union("held_out", F.coalesce("products", F.array()))
+    rows = with_features(holdout.drop("rating"), baskets).withColumns(
+        {"products": on_either_side, "seed": random_bits(seed, "negatives", "basket_key")}
+    )
     if catalogue.is_sharded:
-        rows = catalogue.annotate(rows, _score_own, [Result("own_score", "array<double>", element_maxima)])
-    kernel = partial(_sample_rivals, n_draws=max(1, n_draws // catalogue.n_shards))
-    counted = catalogue.annotate(rows, kernel, _SAMPLED, ["held_out", "products", "features", "seed", "own_score"])
-    n_won = "n_beaten + size(array_remove(is_above_lowest, false)) * n_untrained"
-    return counted.selectExpr("basket_key", f"try_divide({n_won}, size(is_above_lowest) * n_negative) as auc")
+        rows = catalogue.annotate(rows, _look_up, _LOOKED_UP)
+    used_up = ["held_out", "products", "features", "seed", "own_score", "taken"]
+    counted = catalogue.annotate(rows, partial(_sample_rivals, n_draws=n_draws, **sizes), _SAMPLED, used_up)
+    of_drawn = f"n_beaten / {n_draws} * n_drawable"
+    of_untrained = "size(array_remove(is_above_lowest, false)) * (n_negative - n_drawable)"
+    auc = f"try_divide({of_drawn} + {of_untrained}, size(is_above_lowest) * n_negative) as auc"
+    return counted.selectExpr("basket_key", auc)
 
 
 def _chosen_scores(features: np.ndarray, columns: np.ndarray, shard: Shard) -> np.ndarray:
     """Each row's scores for its own few `columns`, at a cost that does not grow with the catalogue."""
-    scores = np.zeros(columns.shape)
+    scores = np.zeros((len(features), columns.shape[1]))
     for feature, factor in zip(features.T, shard.factors):
         scores += feature[:, None] * factor[columns]
     return scores + shard.bias[columns]
 
 
-def _score_own(chunk: pa.RecordBatch, shard: Shard) -> Columns:
+def _look_up(chunk: pa.RecordBatch, shard: Shard) -> Columns:
+    """The scores of the held-out products, and the numbers of all of a basket's products, as far as they are here."""
     rows, columns = shard.locate(chunk["held_out"])
     scores = _chosen_scores(to_matrix(chunk["features"], shard.k)[rows], columns[:, None], shard).ravel()
     scores[(columns < 0) | ~shard.is_trained[columns]] = -np.inf
-    return {"own_score": to_lists(scores, list_sizes(chunk["held_out"]))}
+    _, taken = shard.locate(chunk["products"])
+    return {
+        "own_score": to_lists(scores, list_sizes(chunk["held_out"])),
+        "taken": to_lists(np.where(taken < 0, -1, shard.ids[taken]), list_sizes(chunk["products"])),
+    }
 
 
-def _sample_rivals(chunk: pa.RecordBatch, shard: Shard, n_draws: int) -> Columns:
-    features, rows = to_matrix(chunk["features"], shard.k), list_rows(chunk["held_out"])
-    own = list_values((chunk if "own_score" in chunk.schema.names else _score_own(chunk, shard))["own_score"])
-    is_negative = negatives(chunk, shard)
-    is_drawable = is_negative & shard.is_trained
-    n_drawable = np.count_nonzero(is_drawable, axis=1)
+def _sample_rivals(chunk: pa.RecordBatch, shard: Shard, n_draws: int, n_trained: int, n_products: int) -> Columns:
+    found = chunk if "own_score" in chunk.schema.names else _look_up(chunk, shard)
+    features, baskets = to_matrix(chunk["features"], shard.k), np.arange(chunk.num_rows)
+    rows, own = list_rows(chunk["held_out"]), list_values(found["own_score"])
+    holders, taken = list_rows(found["taken"]), list_values(found["taken"])
 
-    # One draw from each of `n_draws` equal stretches of the basket's negatives.
+    # The trained products of all baskets are laid end to end. A draw counts free cells, and so skips the taken ones.
+    cells = np.sort((holders * n_trained + taken)[(taken >= 0) & (taken < n_trained)])
+    n_drawable = n_trained - np.bincount(cells // max(n_trained, 1), minlength=len(baskets))
     stretch = (np.arange(n_draws) + _fractions(chunk["seed"].to_numpy(), n_draws)) / n_draws
     picks = (np.cumsum(n_drawable) - n_drawable)[:, None] + (stretch * n_drawable[:, None]).astype(np.int64)
-    drawn = np.append(np.flatnonzero(is_drawable), 0)[picks] % shard.size
-    share_beaten = (_chosen_scores(features, drawn, shard)[rows] < own[:, None]).mean(axis=1)
-    n_beaten = share_beaten * n_drawable[rows]
+    drawn = picks + np.searchsorted(cells - np.arange(len(cells)), picks, "right") - baskets[:, None] * n_trained
 
-    # Only a product that beat none of its draws may be the lowest of all, so only it meets all products.
+    columns = np.searchsorted(shard.ids, drawn).clip(max=shard.size - 1)
+    is_here = (shard.ids[columns] == drawn) & (n_drawable > 0)[:, None]
+    n_beaten = (np.where(is_here, _chosen_scores(features, columns, shard), np.inf)[rows] < own[:, None]).sum(axis=1)
     is_above_lowest = n_beaten > 0
-    trained = np.flatnonzero(shard.is_trained)[None, :]
-    for pair in np.flatnonzero(~is_above_lowest & (own > -np.inf)):
-        is_above_lowest[pair] = (_chosen_scores(features[rows[[pair]]], trained, shard) < own[pair]).any()
-
-    n_negative = np.count_nonzero(is_negative, axis=1)
+    unsure = np.flatnonzero(~is_above_lowest & (own > -np.inf) & (n_trained < n_products))
+    is_above_lowest[unsure] = _beats_any(features[rows[unsure]], own[unsure], shard)
     return {
-        "n_beaten": np.bincount(rows, n_beaten, chunk.num_rows),
+        "n_beaten": np.bincount(rows, n_beaten, len(baskets)).astype(np.int64),
         "is_above_lowest": to_lists(is_above_lowest, list_sizes(chunk["held_out"])),
-        "n_untrained": n_negative - n_drawable,
-        "n_negative": n_negative,
+        "n_drawable": n_drawable,
+        "n_negative": n_products - np.bincount(holders[taken >= 0], minlength=len(baskets)),
     }
 
 
+def _beats_any(features: np.ndarray, own: np.ndarray, shard: Shard) -> np.ndarray:
+    """Whether each score is above that of some trained product. Most are after a few, so the search widens slowly."""
+    beats, start = np.zeros(len(own), bool), 0
+    while start < shard.size and not beats.all():
+        waiting = np.flatnonzero(~beats)
+        columns = np.arange(start, min(shard.size, 2 * start + 64, start + 1 + _SCORES_AT_A_TIME // len(waiting)))
+        is_lower = _chosen_scores(features[waiting], columns[None, :], shard) < own[waiting, None]
+        beats[waiting], start = (is_lower & shard.is_trained[columns]).any(axis=1), columns[-1] + 1
+    return beats
+
+
 def _fractions(seeds: np.ndarray, count: int) -> np.ndarray:
     """`count` uniform fractions for each 64-bit seed, by multiply-shift hashing."""
     multipliers = np.random.default_rng(0).integers(2**64, size=count, dtype=np.uint64) | np.uint64(1)

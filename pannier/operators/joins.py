@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds much of a table, and broadcasts of a measured size."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,17 +34,25 @@ class HotKeys:
         enough = min(limit, _SAMPLED_ROWS_PER_HOT_KEY)
         # The constant in last place is shared by all rows, so its count is the size of the sample.
         digests = ", ".join([*(f"xxhash64({column})" for column in columns), "0L"])
-        counts = (
-            rows.select(*columns)
-            .sample(enough / limit, SEED)
-            .selectExpr(f"posexplode(array({digests})) as (place, digest)")
-            .groupBy("place", "digest")
-            .count()
-            .where(f"count > {enough}")
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS * len(columns))
-        )
-        per_task = max((count for _, _, count in counts), default=0) / task_count(spark)
+        sample = rows.select(*columns).sample(enough / limit, SEED)
+        values = sample.selectExpr(f"posexplode(array({digests})) as (place, digest)")
+        return cls._of_counts(values.groupBy("place", "digest").count(), columns, enough)
+
+    @classmethod
+    def of_totals(cls, totals: Mapping[str, DataFrame], count: str) -> "HotKeys":
+        """Find the hot values without reading the rows, from a table per column with each value's `count`."""
+        first = next(iter(totals.values()))
+        counts = [
+            table.selectExpr(f"{place} as place", f"xxhash64({column}) as digest", f"{count} as count")
+            for place, (column, table) in enumerate(totals.items())
+        ]
+        of_all = first.selectExpr(f"{len(totals)} as place", "0L as digest", f"sum({count}) as count")
+        return cls._of_counts(union_all([*counts, of_all]), list(totals), HOT_KEY_ROWS.of(first.sparkSession))
+
+    @classmethod
+    def _of_counts(cls, counted: DataFrame, columns: Sequence[str], enough: int) -> "HotKeys":
+        counts = counted.where(f"count > {enough}").orderBy(F.desc("count")).take(MAX_HOT_KEYS * len(columns))
+        per_task = max((count for _, _, count in counts), default=0) / task_count(counted.sparkSession)
         threshold = max(enough, _HOT_SHARE * per_task)
         parts: dict[str, dict[int, int]] = {column: {} for column in columns}
         for place, digest, count in counts:

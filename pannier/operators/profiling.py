@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pannier.functions.text import fold_name
 from pannier.operators.joins import join_products, union_all
-from pannier.operators.lines import LINE_COLUMNS, PAIR, distinct_pairs, has_keys, usable
+from pannier.operators.lines import KEYS, LINE_COLUMNS, PAIR, distinct_pairs, has_keys, usable
 from pannier.session import checkpoint, small_frame
 
 # Sketches have 2**13 registers, for a standard error of about 1.1%.
@@ -15,33 +15,37 @@ _SKETCH_BITS = 13
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of defect counts for each named table of lines."""
+    """One row of defect counts for each named table of lines. Each is read once, into its distinct lines."""
     lines = union_all(table.select(F.lit(name).alias("source"), *LINE_COLUMNS) for name, table in tables.items())
 
     def per(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
         return rows.groupBy("source", *keys).agg(*(F.expr(f"{sql} as {name}") for name, sql in aggregates.items()))
 
-    of_rows = per(
-        per(lines, LINE_COLUMNS, copies="count(*)").withColumn("has_keys", has_keys()),
-        [],
-        n_rows="sum(copies)",
-        n_repeats="sum(copies - 1)",
-        n_null_key="sum(copies) filter (where not has_keys)",
-        n_null_selected="sum(copies) filter (where selected is null)",
-        n_null_time="sum(copies) filter (where created_at is null or updated_at is null)",
-        n_backwards="sum(copies) filter (where updated_at < created_at)",
+    row_counts = {
+        "n_rows": "sum(copies)",
+        "n_repeats": "sum(copies - 1)",
+        "n_null_key": "sum(copies) filter (where not has_keys)",
+        "n_null_selected": "sum(copies) filter (where selected is null)",
+        "n_null_time": "sum(copies) filter (where created_at is null or updated_at is null)",
+        "n_backwards": "sum(copies) filter (where updated_at < created_at)",
+    }
+    distinct = per(lines, LINE_COLUMNS, copies="count(*)").withColumn("has_keys", has_keys())
+    by_keys = checkpoint(per(distinct, KEYS, **row_counts, lowest="min(selected)", highest="max(selected)"))
+    of_rows = per(by_keys, [], **{name: f"sum({name})" for name in row_counts})
+    pairs = per(
+        usable(by_keys), PAIR, is_conflict="max(highest) != min(lowest)", first="min(owner_key)", last="max(owner_key)"
     )
-    pairs = per(usable(lines), PAIR, is_conflict="max(selected) != min(selected)")
-    baskets = per(pairs, ["basket_key"], n_conflicts="count_if(is_conflict)", n_products="count(*)")
-    shares = per(usable(lines), ["basket_key"], n_owners="count(distinct owner_key)")
-    owners = per(usable(lines), ["owner_key"], n_lines="count(*)")
-    of_baskets = per(baskets, [], n_conflicts="sum(n_conflicts)", n_single_baskets="count_if(n_products = 1)")
-    of_shares = per(shares, [], n_shared_baskets="count_if(n_owners > 1)")
+    baskets = per(
+        pairs, ["basket_key"], n_conflicts="count_if(is_conflict)", size="count(*)", is_shared="min(first) != max(last)"
+    )
+    owners = per(usable(by_keys), ["owner_key"], n_lines="sum(n_rows)")
+    basket_counts = {"n_shared_baskets": "count_if(is_shared)", "n_single_baskets": "count_if(size = 1)"}
+    of_baskets = per(baskets, [], n_conflicts="sum(n_conflicts)", **basket_counts)
     of_owners = per(owners, [], top_owner_lines="max(n_lines)")
 
     sources = small_frame(lines.sparkSession, zip(tables), "source string")
-    counts = [*of_rows.columns[1:], "n_conflicts", "n_shared_baskets", "n_single_baskets", "top_owner_lines"]
-    parts = union_all([sources, of_rows, of_baskets, of_shares, of_owners])
+    counts = [*row_counts, "n_conflicts", *basket_counts, "top_owner_lines"]
+    parts = union_all([sources, of_rows, of_baskets, of_owners])
     return per(parts, [], **{name: f"coalesce(max({name}), 0)" for name in counts})
 
 

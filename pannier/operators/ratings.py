@@ -73,9 +73,9 @@ class RatedSplit:
         return cls(train, test, checkpoint(rating_table(train)), hot)
 
     @classmethod
-    def drawn(cls, lines: DataFrame, seed: int = SEED) -> "RatedSplit":
+    def drawn(cls, lines: DataFrame, seed: int = SEED, hot: HotKeys | None = None) -> "RatedSplit":
         """From raw lines, by holding out one product of every basket."""
-        hot = HotKeys.of(lines, "basket_key", "owner_key")
+        hot = hot or HotKeys.of(lines, "basket_key", "owner_key")
         train, test = part_sides(checkpoint(hold_out_one(keep_preferred_by_basket(lines, hot).select(*KEYS), seed)))
         return cls(train, test, checkpoint(rating_table(train)), hot)
 

@@ -16,7 +16,7 @@ from pannier.functions.vectors import is_nonzero, unit_vector
 from pannier.operators.catalogue import Catalogue
 from pannier.operators.numbering import number_rows
 from pannier.operators.scoring import rank_rows, top_baskets, top_products
-from pannier.session import checkpoint, task_count
+from pannier.session import checkpoint, small_frame, task_count
 from pannier.settings import SEED
 
 log = logging.getLogger(__name__)
@@ -24,8 +24,11 @@ log = logging.getLogger(__name__)
 NEIGHBOURHOOD = 8192
 MAX_ORDERINGS = 64
 _FIRST_ORDERINGS = 2
+# Few baskets are still searched by several tasks, as long as each has enough to choose from.
+_FEW_PARTS, _SMALLEST_PART = 8, 64
 _PROBES = 200
 _SIGNATURE_BITS = 62
+_FOUND_SCHEMA = "basket_key string, nearest array<struct<negated:double,neighbor_key:string>>"
 
 
 def nearest_products(products: DataFrame, top_n: int) -> DataFrame:
@@ -46,14 +49,16 @@ def nearest_baskets(
     Sorting by which side of random hyperplanes a vector lies on brings similar ones together
     (Charikar, 2002). Each such ordering is cut into neighbourhoods of equal size, so that even a
     crowd of equal vectors makes no large task, and each neighbourhood is searched exhaustively.
-    Orderings are added until a sample of baskets, whose exact neighbours are known, reaches `recall`.
+    Orderings are added until a sample of baskets, whose exact neighbours are known, reaches `recall`;
+    it is an error if `MAX_ORDERINGS` do not.
     """
     directions = baskets.where(is_nonzero("features")).select("basket_key", unit_vector("features").alias("features"))
     points = checkpoint(directions)
     n_points = points.count()
-    n_parts = math.ceil(n_points / max(neighbourhood, 2 * top_n + 2))
-    if n_parts <= 1:
-        return _list_neighbours(_search_parts(points.withColumn("part", F.lit(0)), 1, top_n))
+    if n_points < 2:
+        return _list_neighbours(small_frame(points.sparkSession, [], _FOUND_SCHEMA))
+    part_size = min(neighbourhood, max(n_points / _FEW_PARTS, _SMALLEST_PART))
+    n_parts = math.ceil(n_points / max(part_size, 2 * top_n + 2))
 
     probes = checkpoint(points.orderBy(random_bits(seed, "probe", "basket_key"), "basket_key").limit(_PROBES))
     bars = checkpoint(_exact_bars(points, probes, top_n))
@@ -72,13 +77,14 @@ def nearest_baskets(
 
     n_orderings = _FIRST_ORDERINGS
     found = checkpoint(_merge_neighbours(search(range(n_orderings)), top_n))
-    while (reached := recall_of(found)) < recall and n_orderings < MAX_ORDERINGS:
+    while (reached := recall_of(found)) < recall:
+        if n_orderings >= MAX_ORDERINGS:
+            raise RuntimeError(f"{n_orderings} orderings reach a recall of only {reached:.3f}; widen the neighbourhood")
         # Each ordering finds about the same share of the neighbours that are still missing.
         needed = n_orderings * math.log(max(1 - recall, 1e-3)) / math.log(min(1 - reached, 0.99))
         further = range(n_orderings, min(max(math.ceil(needed), n_orderings) + 1, MAX_ORDERINGS))
         found, n_orderings = checkpoint(_merge_neighbours(found.union(search(further)), top_n)), further.stop
-    level = logging.INFO if reached >= recall else logging.WARNING
-    log.log(level, "%d orderings reach a recall of %.3f; the aim is %.3f", n_orderings, reached, recall)
+    log.info("%d orderings reach a recall of %.3f; the aim is %.3f", n_orderings, reached, recall)
     return _list_neighbours(found)
 
 
@@ -93,8 +99,7 @@ def _search_parts(points: DataFrame, n_parts: int, top_n: int) -> DataFrame:
     """Each point's `nearest` others in its `part`. Their cosines are negated, so that the best sorts first."""
     n_tasks = min(n_parts, 4 * task_count(points.sparkSession))
     parts = points.select("part", "basket_key", "features").repartitionById(n_tasks, "part").groupBy("part")
-    schema = "basket_key string, nearest array<struct<negated:double,neighbor_key:string>>"
-    found = parts.applyInArrow(lambda part: _search(part.sort_by("basket_key"), top_n), schema)
+    found = parts.applyInArrow(lambda part: _search(part.sort_by("basket_key"), top_n), _FOUND_SCHEMA)
     return found.withColumn("nearest", F.sort_array("nearest"))
 
 

@@ -2,11 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.operators.encoding import BASKET, PRODUCT, build_dictionaries, encode
-from pannier.operators.lines import count_unusable, keep_preferred_by_basket, usable
+from pannier.operators.encoding import BASKET, OWNER, PRODUCT, build_dictionaries, encode
+from pannier.operators.joins import HotKeys
+from pannier.operators.lines import has_keys, keep_preferred_by_basket, usable
 from pannier.operators.ratings import RatedSplit
 from pannier.operators.splits import hold_out_latest, hold_out_one, measure_sides, unite_sides, without_pairs
 from pannier.operators.triplets import draw_negatives, matrix_rows, shuffle
@@ -63,14 +64,17 @@ def build_training_set(
     """
     out_dir = output_folder(spark, out_dir)
     lines = read_table(spark, data_dir, "basket_lines")
-    n_ignored, dictionaries, split = side_by_side(
-        spark,
-        lambda: count_unusable(lines),
-        lambda: save_dictionaries(build_dictionaries(usable(lines)), out_dir, run_id),
-        lambda: RatedSplit.drawn(lines, seed),
+    # The scan for the dictionaries also counts the unusable lines, and their line counts show the hot keys.
+    unusable = Observation()
+    dictionaries = build_dictionaries(usable(lines.observe(unusable, F.count_if(~has_keys()).alias("n"))))
+    hot = HotKeys.of_totals({kind.value: dictionaries[kind] for kind in (BASKET, OWNER)}, "n_lines")
+    saved, split = side_by_side(
+        spark, lambda: save_dictionaries(dictionaries, out_dir, run_id), lambda: RatedSplit.drawn(lines, seed, hot)
     )
+    # A scan that leaves no rows is optimised away together with its observation.
+    n_ignored = lines.count() if saved[PRODUCT].isEmpty() else unusable.get["n"]
     log.info("Ignoring %d lines without a basket, owner or product", n_ignored)
-    encoded = encode(split.rated(), dictionaries, split.hot)
+    encoded = encode(split.rated(), saved, split.hot)
     triplets = encoded.select("basket_id", "product_id", "user_id", "is_test", "rating")
     return _save_sides(triplets, out_dir, "triplets", "is_test")
 

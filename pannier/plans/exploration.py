@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pannier.models.segments import segment_baskets
 from pannier.operators.cooccurrence import association_rules
 from pannier.operators.lines import basket_products, usable
-from pannier.operators.similarity import nearest_baskets, nearest_products
+from pannier.operators.similarity import NEIGHBOURHOOD, nearest_baskets, nearest_products
 from pannier.session import output_folder
 from pannier.settings import SEED, SERVED_RUN
 from pannier.sinks.store import save_table
@@ -29,11 +29,13 @@ def similar_baskets(
     *,
     top_n: int = 5,
     recall: float = 0.9,
+    neighbourhood: int = NEIGHBOURHOOD,
     run_id: str = SERVED_RUN,
     registry: str | None = None,
 ) -> DataFrame:
     """Find each basket's nearest baskets by cosine, searching until about `recall` of the true ones are found."""
-    return nearest_baskets(load_run(spark, data_dir, run_id, registry).trained_baskets(), top_n, recall=recall)
+    baskets = load_run(spark, data_dir, run_id, registry).trained_baskets()
+    return nearest_baskets(baskets, top_n, recall=recall, neighbourhood=neighbourhood)
 
 
 def basket_segments(

@@ -1,5 +1,6 @@
 """The Spark session and what jobs need from it: shared scratch space, threads and small frames."""
 
+import logging
 import operator
 import tempfile
 import uuid
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -44,7 +47,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: `out_dir`, or else a new folder in the shared scratch space."""
-    return out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    if not out_dir:
+        out_dir = f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+        log.info("No out_dir was given, so the output goes to scratch space: %s", out_dir)
+    return out_dir
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -28,10 +28,13 @@ def logged_products(log: DataFrame) -> DataFrame:
 
 
 def _with_objects(log: DataFrame) -> DataFrame:
-    """Add `is_readable` and the three objects, as maps of variants."""
-    # The JSON parser stops after the first value. Inside brackets, text that follows it is an error.
-    values = "cast(try_parse_json('[' || prediction || ',0]') as array<variant>) as _values"
-    document = "if(array_size(_values) = 2, _values[0], null)"
+    """Add `is_readable` and the three objects, as maps of variants. Of a repeated key, the last value counts."""
+    # The parser has no option of its own for this, and otherwise takes valid JSON for broken.
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value. Only one whole value lets it reach a seal that no text can foresee.
+    seal = "sha2(prediction, 256)"
+    values = f"""cast(try_parse_json('[' || prediction || ',"' || {seal} || '"]') as array<variant>) as _values"""
+    document = f"if(array_size(_values) = 2 and try_cast(get(_values, 1) as string) = {seal}, _values[0], null)"
     objects = (
         f"try_variant_get({document}, '$.{name}', 'map<string,variant>') as _{name}"
         for name in ("product_id", "product_name", "score")

@@ -16,7 +16,7 @@ def test_keyword_arguments_become_typed_options():
 
 def test_lists_and_flags():
     assert parse_call(["relevance_threshold_sweep", "tables", "--thresholds", "0", "0.5"])[2]["thresholds"] == [0, 0.5]
-    assert parse_call(["encode_requests", "tables", "--strict"])[2]["strict"] is True
+    assert parse_call(["encode_requests", "tables", "--strict", "--out-dir", "out"])[2]["strict"] is True
 
 
 def test_an_option_without_a_default_is_required(capsys):
@@ -25,6 +25,12 @@ def test_an_option_without_a_default_is_required(capsys):
     assert "--basket-key" in capsys.readouterr().err
 
 
+def test_a_job_that_writes_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        parse_call(["bpr_fit", "tables"])
+    assert "--out-dir" in capsys.readouterr().err
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         parse_call(["--help"])

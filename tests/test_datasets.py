@@ -6,17 +6,25 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pannier.operators.encoding import ALL_KINDS, decode
-from pannier.operators.joins import HotKeys
 from pannier.plans import datasets
 from pannier.plans.dictionaries_sql import PREPROCESS_LINES
+from pannier.plans.quality import profile_lines
 from pannier.plans.ratings_sql import RATED_TRIPLETS
 from pannier.plans.shared_sql import kept, rated
 from pannier.sinks.registry import load_dictionaries
 from pannier.sinks.store import load_table
 from tests.awkward import awkward_tables
 from tests.brute_force import baskets_of, is_within_chance
-from tests.helpers import add_rows, assert_matches_sql, assert_same_rows, query, rows_of
+from tests.helpers import (
+    TIGHT_LIMITS,
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    counting_input,
+    query,
+    rows_of,
+)
 
 
 def assert_one_even_draw_per_basket(data_dir, split, basket: str, order: str):
@@ -43,8 +51,9 @@ def test_training_set_is_rated_from_its_own_training_side(spark, tables, request
     data_dir = request.getfixturevalue(tables)
     with caplog.at_level(logging.INFO, "pannier"):
         triplets = datasets.build_training_set(spark, data_dir, out_dir=out_dir)
-    codes = [kind.code for kind in ALL_KINDS]
-    decoded = decode(triplets, load_dictionaries(spark, out_dir, "latest"), HotKeys.of(triplets, *codes))
+    decoded = triplets
+    for kind, codes in load_dictionaries(spark, out_dir, "latest").items():
+        decoded = decoded.join(codes.select(kind.value, kind.code), kind.code, "left")
 
     columns = "basket_key, owner_key, product, basket_id, user_id, product_id"
     encoded = f"SELECT {columns} FROM {kept(f'({PREPROCESS_LINES})')}"
@@ -59,6 +68,33 @@ def test_training_set_is_rated_from_its_own_training_side(spark, tables, request
     assert f"Wrote {len(baskets_of(data_dir))} rows with is_test=True" in caplog.text
 
 
+def test_the_first_two_triplets_of_each_side_are_shown(spark, small_dir, caplog):
+    with caplog.at_level(logging.INFO, "pannier"):
+        leading = datasets.shuffle_triplets(spark, small_dir).where("position < 2").collect()
+    shown = [message for message in caplog.messages if message.startswith("Leading triplet")]
+    assert len(leading) == 4 and sorted(shown) == sorted(f"Leading triplet: {row.asDict()}" for row in leading)
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "n_scans"),
+    [
+        (datasets.build_training_set, ["basket_lines"], 2),
+        (profile_lines, ["basket_lines", "test_lines", "line_feed"], 1),
+    ],
+)
+def test_lines_are_read_no_more_often_than_needed(spark, medium_dir, job, tables, n_scans):
+    n_lines = sum(query(medium_dir, f"SELECT count(*) FROM {table}")[0][0] for table in tables)
+    with counting_input(spark) as counts:
+        job(spark, medium_dir).count()
+    assert sum(count for count in counts if count >= n_lines) == n_scans * n_lines
+
+
+def test_hot_keys_do_not_change_the_training_set(spark, awkward_dir):
+    expected = rows_of(datasets.build_training_set(spark, awkward_dir))
+    with configured(spark, TIGHT_LIMITS):
+        assert rows_of(datasets.build_training_set(spark, awkward_dir)) == expected
+
+
 def test_shuffle_numbers_each_side_in_an_order_unrelated_to_its_rows(spark, medium_dir):
     shuffled = datasets.shuffle_triplets(spark, medium_dir)
     unshuffled = f"SELECT is_test, basket_key, product, rating FROM ({RATED_TRIPLETS})"

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from pannier.models.segments import segment_baskets
+from pannier.operators import similarity
 from pannier.operators.similarity import nearest_baskets
-from pannier.plans import evaluation, exploration, monitoring, quality
+from pannier.plans import evaluation, exploration, monitoring, quality, serving
 from pannier.plans.evaluation_sql import EXACT_AUC
 from pannier.plans.shared_sql import usable
 from pannier.session import small_frame
@@ -13,7 +14,7 @@ from pannier.settings import BROADCAST_BYTES, SERVED_RUN
 from pannier.sinks.store import load_table
 from pannier.sources.runs import load_run
 from tests.brute_force import Model
-from tests.helpers import TIGHT_LIMITS, assert_same_rows, configured, query
+from tests.helpers import TIGHT_LIMITS, assert_same_rows, configured, query, rows_of
 
 SETTINGS = [
     pytest.param("medium_dir", {}, id="typical"),
@@ -66,6 +67,33 @@ def test_sampled_auc_is_close_to_the_exact_auc(spark, tables, limits, request):
         assert estimate == (run_id, n_baskets, pytest.approx(auc, abs=0.001 + 0.1 / np.sqrt(n_baskets)))
 
 
+def test_sampled_auc_does_not_depend_on_the_broadcast_limit(spark, small_dir):
+    expected = rows_of(evaluation.sampled_auc(spark, small_dir, n_negatives=3))
+    with configured(spark, {BROADCAST_BYTES: 9_000}):
+        assert rows_of(evaluation.sampled_auc(spark, small_dir, n_negatives=3)) == expected
+
+
+def test_a_neighbour_search_that_misses_its_recall_fails(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_ORDERINGS", 3)
+    vectors = {f"b{number}": point for number, point in enumerate(np.random.default_rng(0).normal(size=(600, 20)))}
+    with pytest.raises(RuntimeError, match="recall of only"):
+        nearest_baskets(vector_frame(spark, vectors), 5, neighbourhood=20)
+
+
+@pytest.mark.parametrize(
+    ("job", "limit", "settings"),
+    [
+        (exploration.basket_segments, "segments.MAX_REFINEMENTS", {}),
+        (serving.fold_in_baskets, "fold_in.MAX_STEPS", {}),
+        (serving.fold_in_baskets, "fold_in.MAX_STEPS", TIGHT_LIMITS),
+    ],
+)
+def test_a_fit_that_does_not_converge_fails(spark, awkward_dir, monkeypatch, job, limit, settings):
+    monkeypatch.setattr(f"pannier.models.{limit}", 1)
+    with configured(spark, settings), pytest.raises(Exception, match="did not converge"):
+        job(spark, awkward_dir)
+
+
 def recall_of(neighbours, vectors: dict[str, np.ndarray]) -> float:
     """The share of rows that are as near as a true neighbour, after checking all that must hold exactly."""
     units = {key: vector / np.linalg.norm(vector) for key, vector in vectors.items() if vector.any()}
@@ -107,6 +135,15 @@ def test_few_baskets_have_few_neighbours(spark, n_baskets, n_rows):
     assert nearest_baskets(vector_frame(spark, vectors), 5).count() == n_rows
 
 
+def k_means_cost(points: np.ndarray, seed: int) -> float:
+    centres = np.random.default_rng(seed).choice(np.unique(points, axis=0), 10, replace=False)
+    for _ in range(30):
+        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+        nearest = distances.argmin(axis=1)
+        centres = np.array([points[nearest == index].mean(axis=0) for index in np.unique(nearest)])
+    return distances.min(axis=1).sum()
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_segments_are_a_settled_and_repeatable_clustering(spark, tables, request, out_dir):
     data_dir = request.getfixturevalue(tables)
@@ -120,6 +157,7 @@ def test_segments_are_a_settled_and_repeatable_clustering(spark, tables, request
     to_centres = ((points[:, None] - centres) ** 2).sum(axis=2)
     np.testing.assert_allclose(distances, to_centres[np.arange(len(points)), segments], atol=1e-9)
     assert np.mean(distances <= to_centres.min(axis=1) + 1e-9) >= 0.95
+    assert sum(distances) <= 1.5 * min(k_means_cost(points, seed) for seed in range(20))
     saved = sorted(load_table(spark, out_dir, "segment_centres").collect())
     np.testing.assert_allclose([row.centre for row in saved], centres, atol=1e-9)
     assert_same_rows(exploration.basket_segments(spark, data_dir), result)

@@ -1,9 +1,6 @@
 """The building blocks that the jobs rely on for balance and exactness."""
 
-import csv
-import io
-from datetime import UTC, datetime, timedelta
-from os import utime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +18,13 @@ from pannier.operators.numbering import number_rows
 from pannier.operators.scoring import top_products
 from pannier.operators.timeline import with_latest_event, with_next_event
 from pannier.session import small_frame
-from pannier.settings import BROADCAST_BYTES, HOT_KEY_ROWS, WHOLE_FILE_BYTES
-from pannier.sources.export import HEADER_NAMES, records_of_files, validate_records
-from pannier.sources.landing import landed_records, read_landing
+from pannier.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.helpers import assert_same_rows, configured, plan_of
 
 TIED_SCORES = st.sampled_from([-np.inf, -1.0, -0.0, 0.0, 2.0])
 NO_AUTOMATIC_HELP = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
 
 
-def export_text(products: list[str], line_end: str) -> str:
-    text = io.StringIO()
-    writer = csv.writer(text, lineterminator=line_end)
-    writer.writerows([HEADER_NAMES, *(("b1", "ann", product, "", "", "") for product in products)])
-    return text.getvalue()
-
-
 @given(
     arrays(float, st.sampled_from([(4, 30), (4, 1500), (4, 11_000)]), elements=TIED_SCORES),
     arrays(int, 4, elements=st.integers(-1, 40)),
@@ -63,27 +51,6 @@ def test_co_occurrence_is_whole_however_small_its_matrices(baskets, cells):
             assert counts[ord(left), ord(right)] == sum({left, right} <= basket for basket in baskets)
 
 
-@given(st.lists(st.text(' ,"\r\n\\aé\ufeff\U0001f9fa', min_size=1), min_size=30), st.sampled_from(["\n", "\r\n"]))
-@settings(max_examples=8, deadline=None)
-def test_any_product_name_survives_csv(spark, products, line_end):
-    file = ("lines.csv", datetime(2024, 1, 1), export_text(products, line_end))
-    files = small_frame(spark, [file], "file_name string, arrived_at timestamp_ntz, csv_text string")
-    validated = validate_records(records_of_files(files))
-    assert validated.select("product", "reason").collect() == [(product, None) for product in products]
-
-
-@pytest.mark.parametrize("whole_file_bytes", [1, 10**7])
-def test_a_file_read_in_pieces_or_whole_keeps_fields_that_span_them(spark, tmp_path, whole_file_bytes):
-    products = [f'{number} "a",\r\n\n' * (number % 7) + "é" for number in range(400)] + ['"\n' * 20_000]
-    arrived_at, path = datetime(2024, 11, 3, 4), tmp_path / "a+b 100%.csv"
-    path.write_bytes(("\ufeff\r\n" + export_text(products, "\r\n")).encode())
-    utime(path, (0, arrived_at.replace(tzinfo=UTC).timestamp()))
-    with configured(spark, {WHOLE_FILE_BYTES: whole_file_bytes, "spark.sql.files.maxPartitionBytes": 4000}):
-        validated = validate_records(landed_records(read_landing(spark, str(tmp_path))))
-        expected = [(path.name, arrived_at, product, None) for product in products]
-        assert_same_rows(validated.select("file_name", "arrived_at", "product", "reason"), expected)
-
-
 def test_numbers_are_consecutive_across_partitions(spark):
     rows = spark.range(5000).select((F.col("id") % 3 == 0).alias("side"), F.xxhash64("id").alias("value"))
     with configured(spark, NO_AUTOMATIC_HELP):
@@ -103,6 +70,12 @@ def test_a_hot_key_is_spread_and_the_join_is_unchanged(spark, how):
         assert joined.groupBy("key", F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4000
 
 
+def test_hot_keys_can_be_told_from_counts(spark):
+    totals = spark.range(1000).selectExpr("id as key", "if(id = 7, 5000, 10) as n")
+    with configured(spark, {HOT_KEY_ROWS: 1000}):
+        assert list(HotKeys.of_totals({"key": totals}, "n").parts["key"]) == [*spark.sql("select xxhash64(7L)").first()]
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     products = spark.range(100).selectExpr("repeat('x', 100) || id as product")
     for limit, is_small in ((20_000, True), (10_000, False)):

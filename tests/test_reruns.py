@@ -26,7 +26,15 @@ from pannier.sinks.store import Store, load_table
 from pannier.sources.export import REJECT_REASONS
 from pannier.sources.tables import read_all_lines
 from pannier.streaming.results_sql import STREAM_OWNER_RATINGS
-from tests.helpers import add_rows, assert_matches_sql, assert_same_rows, failing_call, line, rows_of
+from tests.helpers import JOBS, add_rows, assert_matches_sql, assert_same_rows, failing_call, line, rows_of
+
+WRITTEN_TABLES = {
+    "recommend_baskets": "recommendations",
+    "recommend_unseen": "unseen_recommendations",
+    "rating_lookup": "ratings",
+    "leave_last_out_split": "time_split",
+    "fold_in_baskets": "folded_baskets",
+}
 
 
 def test_ingesting_twice_stores_each_record_once_as_a_line_or_in_quarantine(spark, awkward_dir, out_dir):
@@ -88,6 +96,16 @@ def test_removed_lines_are_reported(spark, tmp_path, caplog):
     assert "Removed 2 held-out lines" in caplog.text
 
 
+@pytest.mark.parametrize("name", WRITTEN_TABLES)
+def test_a_job_leaves_its_result_in_a_table(spark, awkward_dir, out_dir, name, together):
+    def check(job: str) -> None:
+        result = JOBS[job](spark, awkward_dir, out_dir=out_dir)
+        assert_same_rows(load_table(spark, out_dir, WRITTEN_TABLES[job]).select(*result.columns), result)
+        assert result.count() > 0
+
+    together(check)
+
+
 def test_logging_runs_twice_logs_each_once(spark, awkward_dir, out_dir):
     tuning.log_runs(spark, awkward_dir, out_dir=out_dir)
     assert_matches_sql(tuning.log_runs(spark, awkward_dir, out_dir=out_dir), awkward_dir, LOG_RUNS)

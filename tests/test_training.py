@@ -1,7 +1,7 @@
 """The training jobs, end to end: the quality of what they fit, what they save, and how they resume."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +10,10 @@ import pytest
 from pannier.models.bpr import BprParams, BprTrainer
 from pannier.operators.encoding import ALL_KINDS, PRODUCT
 from pannier.operators.metrics import METRIC_NAMES
-from pannier.plans import serving, training
+from pannier.plans import evaluation, serving, training
 from pannier.plans.ingestion_sql import INGEST_EXPORT
-from pannier.plans.shared_sql import ALL_LINES, LINE
+from pannier.plans.ratings import PAST_RETRAININGS
+from pannier.plans.shared_sql import ALL_LINES, LINE, usable
 from pannier.settings import SERVED_RUN
 from pannier.sinks.export_table import ExportTable
 from pannier.sinks.registry import RunRegistry
@@ -20,7 +21,8 @@ from pannier.sinks.run_log import RunLog
 from pannier.sources.runs import load_run
 from tests.awkward import FEED_START
 from tests.brute_force import Model, baskets_of, count_hits
-from tests.helpers import assert_same_rows, failing_call, query, rows_of
+from tests.conftest import data_folder
+from tests.helpers import add_rows, assert_same_rows, failing_call, line, query, rows_of
 
 BRIEF = BprParams(max_iter=5)
 
@@ -85,6 +87,44 @@ def test_training_from_csv_leaves_one_run_despite_a_stop(spark, small_dir, out_d
     assert training.train_recommender(spark, small_dir).collect() == [row]
 
 
+def test_training_from_csv_beats_chance_and_logs_the_passes_and_times(spark, out_dir):
+    [row] = training.train_recommender(spark, data_folder("sf0.1"), out_dir=out_dir).collect()
+    assert row.n_baskets >= 2000 and row.auc > 0.5
+    [run] = RunLog(spark, out_dir).read().collect()
+    assert float(run.params["learning_rate"]) == row.learning_rate
+    assert run.metrics["Passes"] == int(run.params["max_iter"]) == 1000
+    assert run.metrics["Train s"] > 0 and run.metrics["Test s"] > 0
+
+
+def test_a_backtest_counts_each_month_and_beats_popularity(spark, medium_dir):
+    rows = sorted(evaluation.backtest_retraining(spark, medium_dir, cutoffs=PAST_RETRAININGS[-4:]).collect())
+    for row in rows:
+        counts = f"""
+            WITH dated AS (
+                SELECT basket_key, min(created_at) AS since FROM {usable("basket_lines")} GROUP BY basket_key, product
+            ),
+            marked AS (
+                SELECT basket_key, since < cutoff AS is_old, bool_or(is_old) OVER (PARTITION BY basket_key) AS is_known,
+                    since >= cutoff AND since < cutoff + INTERVAL 1 MONTH AS is_next
+                FROM dated, (SELECT TIMESTAMP '{row.cutoff}' AS cutoff)
+            )
+            SELECT count(*) FILTER (is_old), count(*) FILTER (is_next), count(*) FILTER (is_next AND is_known),
+                count(DISTINCT basket_key) FILTER (is_next AND is_known)
+            FROM marked"""
+        assert [row[1:5]] == query(medium_dir, counts)
+    model, baseline = np.average([row[5:] for row in rows], axis=0, weights=[row.n_baskets for row in rows])
+    assert model >= 1.3 * baseline
+
+
+def test_a_backtest_misses_new_products_and_leaves_out_new_baskets(spark, tmp_path):
+    cutoff, month_later = datetime(2024, 2, 15), datetime(2024, 3, 15)
+    later = [("b1", "tea", cutoff), ("b1", "new", cutoff), ("b3", "tea", cutoff), ("b2", "milk", month_later)]
+    lines = [line("b1", "ann", "milk"), line("b2", "ann", "tea"), line("b2", "ann", "tea", created=cutoff)]
+    add_rows(tmp_path, "basket_lines", lines + [line(key, "ann", name, created=time) for key, name, time in later])
+    result = evaluation.backtest_retraining(spark, str(tmp_path), cutoffs=[cutoff], params=BRIEF)
+    assert result.collect() == [(cutoff, 2, 3, 2, 1, 0.5, 0.5)]
+
+
 def test_retraining_serves_every_basket_better_than_popularity(spark, medium_dir):
     offers = training.monthly_retrain(spark, medium_dir).collect()
     train, test = baskets_of(medium_dir, ALL_LINES), baskets_of(medium_dir, "test_lines")

@@ -1,6 +1,6 @@
 """A few lines and a model of rank 2, with every result worked out by hand."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -11,8 +11,12 @@ from pannier.operators.lines import keep_preferred
 from pannier.operators.metrics import Holdout, mean_metrics
 from pannier.operators.ratings import RatedSplit
 from pannier.operators.requests import UnknownBasketError
+from pannier.plans.history import flatten_prediction_log
 from pannier.session import small_frame
-from tests.helpers import assert_same_rows, line, lines_frame, rows_of
+from pannier.streaming.answers import stream_model_rollover
+from pannier.streaming.traffic import stream_request_sessions
+from pannier.streaming.uptake import stream_uptake
+from tests.helpers import add_rows, assert_same_rows, line, lines_frame, rows_of
 
 LATER = datetime(2024, 2, 1)
 TRAIN = [
@@ -97,3 +101,59 @@ def test_one_basket_is_served(run, basket, top_n, products):
 def test_an_unknown_basket_is_an_error(run):
     with pytest.raises(UnknownBasketError, match="'B1'"):
         Recommender(run).recommend("B1")
+
+
+def test_both_shapes_of_logged_answer_are_read_and_broken_ones_are_not(spark, tmp_path):
+    # Made-up answers, the last three broken on purpose.
+    answers = {
+        "by id": '{"product_name": {"41": "milk", "7": "tea"}, "score": {"41": 1.5, "7": 2}}',
+        "by row": '{"product_id": {"0": 41.0}, "product_name": {"0": "milk"}, "score": {"0": 0.5}}',
+        "repeated key": '{"product_name": {"1": "tea", "1": "milk"}, "note": 1, "note": 2}',
+        "closes early": '{"product_name": {"1": "tea"}},0] junk',
+        "two values": '{"product_name": {"1": "tea"}},"x"',
+        "cut off": '{"product_name": {"1": "tea"}',
+    }
+    add_rows(tmp_path, "prediction_log", [(key, LATER, "b1", 5, answer) for key, answer in answers.items()])
+    assert rows_of(flatten_prediction_log(spark, str(tmp_path)).drop("logged_at", "basket_key")) == [
+        ("by id", 1, 7, "tea", 2.0),
+        ("by id", 2, 41, "milk", 1.5),
+        ("by row", 1, 41, "milk", 0.5),
+        ("repeated key", 1, 1, "milk", None),
+    ]
+
+
+def at(minutes: int, microseconds: int = 0) -> datetime:
+    return LATER + timedelta(minutes=minutes, microseconds=microseconds)
+
+
+def add_run(folder, run_id: str, products: list[str], ended_at: datetime) -> None:
+    """A saved run that knows basket b1 and offers it the products in this order."""
+    add_rows(folder, "basket_codes", [(run_id, "b1", 0)])
+    add_rows(folder, "basket_factors", [])
+    add_rows(folder, "product_codes", [(run_id, product, code) for code, product in enumerate(products)])
+    add_rows(folder, "product_factors", [(run_id, code, [0.0], -code) for code in range(len(products))])
+    add_rows(folder, "trial_results", [(run_id, "", "", 0, ended_at, ended_at, {}, {})])
+
+
+def test_a_pause_of_exactly_thirty_minutes_does_not_end_a_session(spark, tmp_path):
+    add_rows(tmp_path, "predict_requests", [(1, "b1", 2, at(0)), (2, "b1", None, at(30)), (3, "b1", 1, at(60, 1))])
+    sessions = stream_request_sessions(spark, str(tmp_path))
+    assert rows_of(sessions) == [("b1", at(0), at(30), 2, 5), ("b1", at(60, 1), at(60, 1), 1, 1)]
+
+
+def test_a_run_takes_over_at_the_moment_it_ends(spark, tmp_path):
+    add_run(tmp_path, "old", ["tea"], at(0))
+    add_run(tmp_path, "new", ["milk"], at(10))
+    times = [at(0, -1), at(0), at(10, -1), at(10)]
+    add_rows(tmp_path, "predict_requests", [(number, "b1", 1, time) for number, time in enumerate(times)])
+    answers = stream_model_rollover(spark, str(tmp_path)).select("request_id", "run_id", "product_name")
+    assert rows_of(answers) == [(0, None, None), (1, "old", "tea"), (2, "old", "tea"), (3, "new", "milk")]
+
+
+def test_an_offer_is_taken_after_the_request_and_within_the_hour(spark, tmp_path):
+    added = {"at once": at(20), "just after": at(20, 1), "on the hour": at(80), "too late": at(80, 1)}
+    add_run(tmp_path, "run", list(added), at(0))
+    add_rows(tmp_path, "predict_requests", [(1, "b1", None, at(20))])
+    add_rows(tmp_path, "line_feed", [(*line("b1", "ann", name, created=time), at(99)) for name, time in added.items()])
+    taken = stream_uptake(spark, str(tmp_path), run_id="run")
+    assert rows_of(taken) == [(1, 2, "b1", "just after", at(20, 1)), (1, 3, "b1", "on the hour", at(80))]
