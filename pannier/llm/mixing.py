@@ -107,8 +107,10 @@ def mix_sources(
     sources = _with_targets(weighed, plan)
 
     slots = _block_of_each_slot(_shard_counts(sources, plan), plan)
+    # The planner takes the slots for as few as the counts that they are exploded from, and would broadcast them.
     spans = (
-        slots.join(_blocks(layout, plan.block_words), ["stream", "block"])
+        slots.hint("merge")
+        .join(_blocks(layout, plan.block_words), ["stream", "block"])
         .withColumn("n_words", F.least("n_words", F.col("words_left") - F.col("place")))
         .where("n_words > 0")
         .drop("words_left")
@@ -215,11 +217,12 @@ def _shard_counts(sources: DataFrame, plan: MixPlan) -> DataFrame:
 def _block_of_each_slot(counts: DataFrame, plan: MixPlan) -> DataFrame:
     """One row per filled slot. A source's short last block ends each pass, so the words before a draw are known."""
     index, n_full_blocks = F.col("draw") % F.col("n_blocks"), F.expr(f"source_size div {plan.block_words}")
-    block = permuted(index, n_full_blocks, random_bits(plan.seed, "block order", "stream", "epoch"))
+    block = permuted(index, n_full_blocks, F.col("key"))
     return (
-        counts.repartition("stream", "shard")
+        counts.repartition(task_count(counts.sparkSession), "stream", "shard")
         .withColumn("draw", F.explode(F.sequence("first_draw", F.col("end_draw") - 1)))
         .withColumn("epoch", F.expr("draw div n_blocks"))
+        .withColumn("key", random_bits(plan.seed, "block order", "stream", "epoch"))
         .select(
             F.expr(f"shard + (draw - first_draw) div {plan.shard_blocks}").alias("shard"),
             random_bits(plan.seed, "slot order", "stream", "draw").alias("slot_order"),
