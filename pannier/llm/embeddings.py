@@ -7,39 +7,42 @@ and a spanning forest. A pair counts in the first filter that it shares.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pannier.functions.arrays import list_rows, list_values, to_matrix
+from pannier.functions.arrays import list_rows, list_sizes, list_values, to_matrix
 from pannier.llm.components import connected_components, smallest_connected, with_components
-from pannier.llm.frames import attach, having, salted_checkpoint, with_group_totals, with_results
+from pannier.llm.frames import attach, salted_checkpoint, whole_groups, with_group_totals, with_results
 from pannier.session import checkpoint
 from pannier.settings import SEED
 
+# The fewest and the most vectors of a crowded filter in one strip.
+TILE_SIDES = (256, 2048)
+
 _N_BLOCKS = 3
 _LEAST_BLOCK_LENGTH = 16
 _FILTERS_PER_VECTOR = 256
-_CAPS_PER_VECTOR = 2
-# Two vectors miss each other only if noise moves a score by twice this many of its standard deviations.
-_MARGIN_DEVIATIONS = 2.0
-_TILE_SIDES = (256, 2048)
+_CAPS_PER_VECTOR = 16
+_TINY_TILE = 8
 
 
 @dataclass(frozen=True)
 class ProductCode:
     """`n_words ** 3` directions: after a random rotation, one of `n_words` random words for each third of a vector.
 
-    A vector passes the filters whose cap it lies in. If it lies in none, or near the rim, the caps are widened for
-    it to a margin below its best direction, so that its close neighbours meet it wherever it is on the sphere.
+    A vector passes the filters whose cap it lies in. Where the code is sparse, the caps are widened for it until
+    they are `least_filters` and reach a `margin` below its best direction, so that its neighbours meet it there too.
     """
 
     n_words: int
     threshold: float
+    least_filters: int = 40
     seed: int = SEED
     _words: dict[int, np.ndarray] = field(default_factory=dict, repr=False)
 
@@ -57,24 +60,34 @@ class ProductCode:
             self._words[length] = words @ rotation.reshape(_N_BLOCKS, block_length, length)
         return self._words[length]
 
-    def cap_height(self, length: int, best_score: float) -> float:
-        spread = 1 / math.sqrt(_N_BLOCKS * self._block_length(length))
-        usual = -spread * NormalDist().inv_cdf(_CAPS_PER_VECTOR / self.n_words**_N_BLOCKS)
-        margin = _MARGIN_DEVIATIONS * spread * 2 * math.sqrt(1 - self.threshold)
-        return min(usual, best_score - margin - 1e-9)
+    def cap_height(self, length: int) -> float:
+        """The cosine above which a vector passes `_CAPS_PER_VECTOR` filters on average."""
+        return -self._spread(length) * NormalDist().inv_cdf(_CAPS_PER_VECTOR / self.n_words**_N_BLOCKS)
+
+    def margin(self, length: int) -> float:
+        """How far the gap between two directions' cosines shifts on average from a vector to its furthest neighbour."""
+        return self._spread(length) * math.sqrt(8 * (1 - self.threshold) / math.pi)
 
     def decode(self, vector: np.ndarray) -> np.ndarray:
         """The sorted numbers of all filters that a vector passes. Beginnings that cannot reach the cap are cut."""
         scores = self.words(len(vector)) @ _unit(np.asarray(vector, float))
-        best = scores.max(axis=1)
-        slack = best.sum() - self.cap_height(len(vector), best.sum())
+        best, least = scores.max(axis=1), self.least_filters
+        slack = max(best.sum() - self.cap_height(len(vector)), self.margin(len(vector)))
+
+        def within_reach(losses: np.ndarray) -> np.ndarray:
+            return np.flatnonzero(losses <= max(slack, np.sort(losses)[:least][-1]))
+
         filters, losses = np.zeros(1, np.int64), np.zeros(1)
         for block_losses in best[:, None] - scores:
-            words = np.flatnonzero(block_losses <= slack)
-            kept, added = np.nonzero(losses[:, None] + block_losses[words] <= slack)
-            filters, losses = filters[kept] * self.n_words + words[added], losses[kept] + block_losses[words[added]]
+            words = within_reach(block_losses)
+            losses = np.add.outer(losses, block_losses[words]).ravel()
+            kept = within_reach(losses)
+            filters, losses = np.add.outer(filters * self.n_words, words).ravel()[kept], losses[kept]
         return filters
 
+    def _spread(self, length: int) -> float:
+        return 1 / math.sqrt(_N_BLOCKS * self._block_length(length))
+
     @staticmethod
     def _block_length(length: int) -> int:
         return max(_LEAST_BLOCK_LENGTH, math.ceil(length / _N_BLOCKS))
@@ -126,27 +139,54 @@ def group_similar_vectors(
 def _compare_in_tiles(vectors: DataFrame, threshold: float) -> DataFrame:
     """Join vectors on their filters. A crowded filter is cut into strips, and each pair of strips is one tile."""
     bucket = ["label", "length", "filter"]
+    tile = ["filter", "label", "length", "first", "second"]
     passed = vectors.selectExpr("digest", "salt", "label", "size(vector) as length", "explode(filters) as filter")
-    shared = with_group_totals(passed, bucket, F.count("*").alias("n"), then=having("n > 1"))
-    side = F.least(F.greatest(8 * F.sqrt("n"), F.lit(_TILE_SIDES[0])), F.lit(_TILE_SIDES[1]))
+    totals = F.count("*").alias("n"), F.bit_xor(F.xxhash64("digest")).alias("members")
+
+    def needed(filters: DataFrame) -> DataFrame:
+        """A filter has no pair of its own if an earlier one has the very same members."""
+        is_first = F.col("filter") == F.min("filter").over(Window.partitionBy("members", "n"))
+        return filters.where("n > 1").withColumn("is_first", is_first).where("is_first")
 
-    def compare(key: tuple, tile: pa.Table) -> pa.Table:
-        *_, filter_number, first, second = (part.as_py() for part in key)
-        return _links_in_tile(tile, filter_number, first, second, threshold)
+    shared = with_group_totals(passed, bucket, *totals, then=needed)
+    side = F.least(F.greatest(8 * F.sqrt("n"), F.lit(TILE_SIDES[0])), F.lit(TILE_SIDES[1]))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles, starts in whole_groups(batches, tile):
+            for start, size in _promising_tiles(tiles["vector"], starts, threshold):
+                yield from _links_in_tile(tiles.slice(start, size), threshold).to_batches()
 
     return (
         shared.select("digest", "length", "filter", F.ceil(F.col("n") / side).alias("n_strips"))
         .join(vectors.drop("salt"), "digest")
+        .withColumn("filters", F.slice("filters", 1, F.array_position("filters", F.col("filter")).cast("int") - 1))
         .withColumn("strip", F.pmod(F.xxhash64("digest"), "n_strips"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)))
         .withColumns({"first": F.least("strip", "other"), "second": F.greatest("strip", "other")})
-        .groupBy(*bucket, "first", "second")
-        .applyInArrow(compare, "digest binary, id bigint, root bigint, n_links bigint")
+        .repartition(*tile)
+        .sortWithinPartitions(*tile)
+        .mapInArrow(compare, "digest binary, id bigint, root bigint, n_links bigint")
     )
 
 
-def _links_in_tile(tile: pa.Table, filter_number: int, first: int, second: int, threshold: float) -> pa.Table:
-    """For each linked vector of a tile, how many rows it links with there and one vector that it is connected to."""
+def _promising_tiles(vectors: pa.ChunkedArray, starts: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
+    """The start and size of each tile that may have a link. Most are tiny and have none, and are ruled out together."""
+    lengths, sizes = list_sizes(vectors), np.diff(starts, append=len(vectors))
+    padded = np.zeros((len(vectors), lengths.max()))
+    padded[np.arange(lengths.max()) < lengths[:, None]] = list_values(vectors)
+    units, tiles, is_promising = _unit(padded), np.repeat(np.arange(len(starts)), sizes), sizes > _TINY_TILE
+    for gap in range(1, _TINY_TILE):
+        is_near = np.einsum("ij,ij->i", units[gap:], units[:-gap]) >= threshold - 1e-9
+        is_promising[tiles[gap:][is_near]] = True
+    return zip(starts[is_promising], sizes[is_promising])
+
+
+def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """For each linked vector of a tile, how many rows it links with there and one vector that it is connected to.
+
+    `filters` holds each vector's earlier filters. Pairs that share one of those have been counted there.
+    """
+    first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
     strips, ids, copies = (tile[name].to_numpy() for name in ("strip", "id", "copies"))
     units = _unit(to_matrix(tile["vector"], len(tile["vector"][0])))
     left, right = np.flatnonzero(strips == first), np.flatnonzero(strips == second)
@@ -154,10 +194,9 @@ def _links_in_tile(tile: pa.Table, filter_number: int, first: int, second: int,
     if first == second:
         is_link = np.triu(is_link, 1)
     if is_link.any():
-        holders, filters = list_rows(tile["filters"]), list_values(tile["filters"])
-        earlier, columns = np.unique(filters[filters < filter_number], return_inverse=True)
+        earlier, columns = np.unique(list_values(tile["filters"]), return_inverse=True)
         passes = np.zeros((len(tile), len(earlier)), np.float32)
-        passes[holders[filters < filter_number], columns] = 1
+        passes[list_rows(tile["filters"]), columns] = 1
         is_link &= passes[left] @ passes[right].T == 0
 
     from_left, from_right = np.nonzero(is_link)

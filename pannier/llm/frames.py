@@ -7,7 +7,9 @@ name; all other columns pass through untouched, whatever they are called.
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,20 @@ def in_tables(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(waiting)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by `keys` as tables that cut no group, each with the rows at which its groups start."""
+    unfinished = []
+    for batch in filter(len, batches):
+        table = pa.Table.from_batches([*unfinished, batch])
+        differs = np.any([pc.not_equal(table[key][1:], table[key][:-1]) for key in keys], axis=0)
+        starts = np.flatnonzero(np.append(True, differs))
+        unfinished = table[starts[-1] :].to_batches()
+        if len(starts) > 1:
+            yield table[: starts[-1]], starts[:-1]
+    if unfinished:
+        yield pa.Table.from_batches(unfinished), np.zeros(1, int)
+
+
 def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column], how: str = "left") -> DataFrame:
     """Add the other columns of `results`, whose key columns are matched with expressions on `rows`, null with null."""
     name = _spare_name(rows)
