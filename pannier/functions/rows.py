@@ -19,7 +19,12 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def values_of(column: pa.Array) -> list:
-    """A column as Python values. A list of numbers or flags becomes a numpy array, with NaN for a null number."""
+    """A column as Python values. A list of numbers or flags becomes a numpy array, with NaN for a null number.
+
+    Spark lets text hold bytes that are not UTF-8. They become U+FFFD.
+    """
+    if pa.types.is_string(column.type):
+        return [data if data is None else data.decode(errors="replace") for data in column.cast("binary").to_pylist()]
     if not (pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type)):
         return column.to_pylist()
     values, bounds = column.values.to_numpy(zero_copy_only=False), itertools.pairwise(column.offsets.to_numpy())
