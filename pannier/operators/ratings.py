@@ -47,7 +47,7 @@ def rate_held_out_lines(kept: DataFrame, ratings: DataFrame, hot: HotKeys) -> Da
     A product that is new to its owner counts as bought once, and a new owner as having one basket;
     `basis` tells which case applied.
     """
-    owners = ratings.select("owner_key", "n_baskets").distinct()
+    owners = ratings.groupBy("owner_key").agg(F.max("n_baskets").alias("n_baskets"))
     rated = hot.join(kept, ratings.select(*RATING_KEY, "n_product"), RATING_KEY, "left")
     rated = hot.join(rated, owners, ["owner_key"], "left")
     basis = F.when(F.isnull("n_baskets"), "new_owner").when(F.isnull("n_product"), "new_product").otherwise("seen")

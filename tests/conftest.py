@@ -8,6 +8,12 @@ from pyspark.sql import SparkSession
 from pannier.session import build_session
 from tests.awkward import write_awkward_tables
 
+JVM_SETTINGS = {
+    # Thousands of tiny queries never repay the optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.stage.maxConsecutiveAttempts": "100",
+}
+
 _OUTCOME = pytest.StashKey[Future]()
 
 
@@ -22,9 +28,7 @@ def spark() -> Iterator[SparkSession]:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        # Thousands of tiny queries never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.stage.maxConsecutiveAttempts": "100",
+        **JVM_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and summer time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",

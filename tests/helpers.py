@@ -84,10 +84,8 @@ def sql_of(name: str) -> str | None:
 def connect(data_dir: Path | str, **results: DataFrame):
     """DuckDB with a view for each input table, and for each given result."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir) / f"{table}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     for name, result in results.items():
         connection.register(name, result.toArrow())
     return connection
