@@ -69,8 +69,8 @@ def prefix_trees(
     covers assistant texts only, and `n_conversations` weighs a shared node. Each conversation names its last node.
 
     A full tree is continued in a new one, and a conversation above `max_tokens` stays whole. A null role or text
-    is empty, null turn numbers come last, ties go by role and text, and a repeated row is a repeated turn. Rows
-    without a conv_id form one conversation. Other columns are ignored, and no rows give no trees.
+    is empty, null turn numbers come last, ties go by role and text, and a repeated row is a repeated turn. A
+    row without a conv_id is a conversation of its own. Other columns are ignored, and no rows give no trees.
     """
     encoder = Encoder(vocabulary)
 
@@ -109,10 +109,12 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _in_depth_first_order(turns: DataFrame) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
+    rows = turns.select(F.col("conv_id").cast("bigint"), F.struct(F.isnull("turn"), "turn", role, text).alias("row"))
     return (
-        turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id"))
-        .agg(in_order.alias("turns"))
+        rows.where("conv_id is not null")
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list("row")).alias("turns"))
+        .union(rows.where("conv_id is null").select("conv_id", F.array("row")))
         .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])))
         .repartitionByRange("path", "conv_id")
         .sortWithinPartitions("path", "conv_id")

@@ -32,11 +32,11 @@ WITH RECURSIVE texts AS (
     ) AS words
     FROM documents
 ),
+placed AS (SELECT id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 shingles AS (
     SELECT DISTINCT id, shingle FROM (
-        SELECT id, place, n_words,
-            string_agg(word, ' ') OVER (PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
-        FROM (SELECT id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+        SELECT id, place, n_words, string_agg(word, ' ') OVER five AS shingle
+        FROM placed WINDOW five AS (PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     ) WHERE place <= greatest(1, n_words - 4)
 ),
 items AS (SELECT id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (id) GROUP BY id),

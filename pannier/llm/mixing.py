@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pannier.functions.draws import random_bits, random_fraction, random_index
-from pannier.llm.frames import SPACE, WORD, attach
+from pannier.llm.frames import SPACE, WORD
 from pannier.session import checkpoint, task_count
 from pannier.settings import SEED
 
 _SWAPS = 32
-_TICKETS_PER_CELL = 1024
 
 
 @dataclass(frozen=True)
@@ -125,7 +124,7 @@ def cycled_weights(weights: Sequence[float]) -> Callable[[DataFrame], DataFrame]
         order = F.asc_nulls_last("source")
         ranged = sources.repartitionByRange(order).withColumns({"range": F.spark_partition_id(), "one": F.lit(1)})
         numbered = _with_offset(checkpoint(ranged), "one", order=[order])
-        return numbered.withColumn("weight", F.lit([float(weight) for weight in weights])[F.col("offset") % len(weights)])
+        return numbered.withColumn("weight", F.lit(list(map(float, weights)))[F.col("offset") % len(weights)])
 
     return weigh
 
@@ -190,13 +189,15 @@ def _shard_counts(sources: DataFrame, plan: MixPlan) -> DataFrame:
         .withColumn("draw", random_fraction(plan.seed, "ticket order", "stream"))
     )
     quotas = checkpoint(_with_offset(_in_ranges(quotas), "quota", order=["draw", "stream"]))
-    n_slots = quotas.agg(F.sum("quota")).first()[0] or 0
+    n_slots, n_sources = quotas.agg(F.coalesce(F.sum("quota"), F.lit(0)), F.count("*")).first()
 
-    cells = F.expr(f"explode(sequence(offset div {_TICKETS_PER_CELL}, (offset + quota - 1) div {_TICKETS_PER_CELL}))")
+    # Tickets find their owner through cells of equal width, whose number does not grow with the corpus.
+    width = n_slots // (n_sources + 4 * task_count(sources.sparkSession)) + 1
+    cells = F.expr(f"explode(sequence(offset div {width}, (offset + quota - 1) div {width}))")
     drawn = (
         sources.sparkSession.range(n_slots)
         .withColumn("ticket", random_index(max(n_slots, 1), plan.seed, "source of slot", "id"))
-        .selectExpr(f"id div {plan.shard_blocks} as shard", "ticket", f"ticket div {_TICKETS_PER_CELL} as cell")
+        .selectExpr(f"id div {plan.shard_blocks} as shard", "ticket", f"ticket div {width} as cell")
         .join(quotas.select("stream", "offset", "quota", cells.alias("cell")), "cell")
         .where("ticket >= offset and ticket < offset + quota")
         .groupBy("stream", "shard")

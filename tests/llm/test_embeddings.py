@@ -30,7 +30,8 @@ def test_list_decoding_finds_exactly_the_filters_above_the_cap():
 
 @pytest.mark.parametrize(("length", "n_vectors"), [(2, 100), (64, 10**4), (64, 10**8), (300, 10**6)])
 def test_pairs_right_at_the_threshold_share_one_of_few_filters(length, n_vectors):
-    code, (first, aside) = ProductCode.for_size(n_vectors, 0.98), unit(np.random.default_rng(0).normal(size=(2, 1000, length)))
+    code = ProductCode.for_size(n_vectors, 0.98)
+    first, aside = unit(np.random.default_rng(0).normal(size=(2, 1000, length)))
     second = 0.98 * first + math.sqrt(1 - 0.98**2) * unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
     lists = [(code.decode(a), code.decode(b)) for a, b in zip(first, second)]
     assert all(np.intersect1d(a, b).size for a, b in lists) and np.mean([len(a) for a, _ in lists]) < 60

@@ -1,25 +1,25 @@
 """The jobs whose result SQL can state, and the pipeline."""
 
-import duckdb
 import pytest
 
 import corpus_pipeline
 from pannier.llm import jobs, jobs_sql
-from tests.helpers import assert_same_rows, rows_of
+from pannier.llm.__main__ import main
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, mutated, prose
 from tests.test_lost_executors import losing_shuffle_output
 
 
 @pytest.mark.parametrize("name", ["group_embeddings", "group_documents", "strip_shared_lines"])
 def test_a_job_matches_its_sql_although_shuffle_output_is_lost(spark, medium_dir, name):
-    connection = duckdb.connect()
-    for table in ("documents", "embeddings"):
-        connection.execute(f"CREATE VIEW {table} AS FROM '{medium_dir}/{table}.parquet'")
-    expected = connection.sql(getattr(jobs_sql, name.upper()))
     with losing_shuffle_output(spark, n_losses=10):
-        result = getattr(jobs, name)(spark, medium_dir)
-        assert result.columns == list(expected.columns)
-        assert_same_rows(result, expected.fetchall())
+        assert_matches_sql(getattr(jobs, name)(spark, medium_dir), medium_dir, getattr(jobs_sql, name.upper()))
+
+
+def test_the_command_line_writes_the_result_of_a_job(spark, small_dir, out_dir, monkeypatch):
+    monkeypatch.setattr("pannier.llm.__main__.build_session", lambda: spark)
+    main(["screen_documents", small_dir, out_dir])
+    assert_same_rows(spark.read.parquet(out_dir), jobs.screen_documents(spark, small_dir))
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):

@@ -22,11 +22,12 @@ def by_brute_force(texts: list[str | None], choose) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("choose", "bits", "limit"), [(min, 16, 10**7), (max, 0.01, 10**7), (max, 16, 1)], ids=["first", "full", "joined"]
+    ("choose", "bits", "limit"), [(min, 16, 10**7), (max, 0.01, 10**7), (max, 16, 1)], ids=["first", "full", "folded"]
 )
 def test_the_result_equals_brute_force_whatever_the_filters(spark, choose, bits, limit):
     chance = random.Random(0)
-    pool = [FOOTER, f"\t{FOOTER.upper()} \r", "", "é" * 19, "é" * 20, "É" * 20, *(prose(5, seed) for seed in range(200))]
+    pool = [FOOTER, f"\t{FOOTER.upper()} \r", "", "é" * 19, "é" * 20, "É" * 20]
+    pool += [prose(5, seed) for seed in range(200)]
     texts = [*ODD_TEXTS, *("\n".join(chance.choices(pool, k=5)) for _ in range(100)), f"{FOOTER}\n" * 3000, FOOTER]
     texts += [f"{prose(9, 'only here')}\n" * 3] * 2
     with configured(spark, {BROADCAST_BYTES: limit}):

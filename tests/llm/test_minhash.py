@@ -35,7 +35,8 @@ def test_a_crowded_region_is_searched_deeper_than_a_sparse_one():
 
 def test_copies_chains_and_odd_texts_equal_brute_force(spark):
     words, long = prose(400, "chain").split(), prose(30_000, "long")
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", "a b c d", "a\tB\nc  d ", "a b c d e", long, mutated(long, 500, 0)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", "a b c d", "a\tB\nc  d ", "a b c d e"]
+    texts += [long, mutated(long, 500, 0)]
     texts += [" ".join(words[start : start + 100]) for start in range(0, 300, 10)]
     for seed in range(20):
         texts += [prose(44, seed), prose(34 - seed % 2, seed)]

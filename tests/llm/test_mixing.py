@@ -34,7 +34,8 @@ def test_capped_sources_hand_their_share_on_and_every_target_is_met(spark):
     assert len(report) == len(rows) + 3 and all(row.taken <= 2 * row.size for row in report)
     for source, target in targets.items():
         own = [row for row in report if row.source == source]
-        assert [(row.source_size, row.target) for row in own] == [(sum(r.size for r in own), pytest.approx(target))] * len(own)
+        assert {row.source_size for row in own} == {sum(row.size for row in own)}
+        assert all(row.target == pytest.approx(target) for row in own)
         assert sum(row.taken for row in own) == round(target)
 
     mixed, taken, texts = mix.documents(docs), Counter(), {row[0]: row[1] for row in rows}

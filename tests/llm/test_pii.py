@@ -4,7 +4,6 @@ import hashlib
 import re
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -82,8 +81,8 @@ def test_the_classifier_learns_shapes_on_which_all_labelers_abstain(spark):
 
 
 def test_the_job_reports_the_base_spans_and_leaves_plain_prose_alone(spark, medium_dir):
-    rows = locate_personal_data(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "documents"), "doc_id", "full")
-    for row in rows.collect():
+    docs = read_corpus_table(spark, medium_dir, "documents")
+    for row in locate_personal_data(spark, medium_dir).join(docs, "doc_id", "full").collect():
         spans = by_definition(row.text)
         listed = [":".join(map(str, span)) for span in spans]
         assert [row[f"n_{kind}"] for kind in BASE_KINDS] == [sum(span[0] == k for span in spans) for k in BASE_KINDS]
