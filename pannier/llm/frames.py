@@ -32,11 +32,18 @@ def utf8(text: str) -> Column:
 
 def with_results(rows: DataFrame, function: Callable[..., tuple], schema: str, *arguments: Column | str) -> DataFrame:
     """Add the columns of `schema`, which `function` computes from the `arguments` of each row."""
+    return with_batch_results(rows, lambda *columns: list(map(function, *columns)), schema, *arguments)
+
+
+def with_batch_results(
+    rows: DataFrame, function: Callable[..., list[tuple]], schema: str, *arguments: Column | str
+) -> DataFrame:
+    """As `with_results`, for a function that takes a list for each argument and returns a list of results."""
     limit_batches(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *map(values_of, columns))), pa.struct(fields))
+        return pa.array(function(*map(values_of, columns)), pa.struct(fields))
 
     # Marked so that the optimizer does not repeat the call for each field or filter that uses it.
     result = F.arrow_udf(apply, schema).asNondeterministic()(*arguments)

@@ -10,7 +10,7 @@ from pannier.llm.language import fit_languages, identify_languages
 from pannier.llm.line_dedup import dedup_lines
 from pannier.llm.minhash import NearDuplicates
 from pannier.llm.mixing import cycled_weights, mix_sources
-from pannier.llm.pieces import Vocabulary, decode_texts, encode_texts
+from pannier.llm.pieces import Vocabulary, encode_texts
 from pannier.llm.pii import find_personal_data, fit_span_classifier
 from pannier.llm.pii_labelers import BASE_KINDS
 from pannier.llm.quality import apply_cascade, order_rules
@@ -28,13 +28,8 @@ def tokenize_documents(spark: SparkSession, data_dir: str, *, model_path: str |
 
 def tokenize_and_check(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row: doc_id, n_tokens (0 for a null text), token_ids, and whether they make the `round_trip`."""
-    decoded = decode_texts(encode_texts(docs, vocabulary), vocabulary, into="decoded")
-    return decoded.select(
-        "doc_id",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        "token_ids",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint").alias("n_tokens")
+    return encode_texts(docs, vocabulary, verify=True).select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
 def format_conversations(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:

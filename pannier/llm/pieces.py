@@ -10,7 +10,7 @@ import os
 import re
 from array import array
 from collections import deque
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -21,15 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from pannier.llm.frames import with_results
+from pannier.llm.frames import with_batch_results, with_results
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
 _NO_PIECE = -1
 _BYTE_PENALTY = 10.0
-_CACHE_ENTRIES = 600_000
-_LONGEST_CACHED_WORD = 32
+_CACHE_ENTRIES = 400_000
+_REMEMBERED_CHARS = 5_000_000
 # No piece reaches from one of these stretches into the next, so each is encoded on its own.
 _WORDS = re.compile(r" *+[^ \n]+| +|\n")
 
@@ -119,17 +119,15 @@ class PieceAutomaton:
 
 
 class _Cache(dict):
-    """The results of a function for short arguments. When it is full, it starts anew."""
+    """The results of a function. When it is full, it starts anew."""
 
     def __init__(self, function: Callable):
         self._function = function
 
-    def __missing__(self, argument: str | int | tuple) -> object:
-        result = self._function(argument)
+    def __missing__(self, argument: object) -> object:
         if len(self) >= _CACHE_ENTRIES:
             self.clear()
-        if not (isinstance(argument, str) and len(argument) > _LONGEST_CACHED_WORD):
-            self[argument] = result
+        self[argument] = result = self._function(argument)
         return result
 
 
@@ -144,45 +142,69 @@ class Encoder:
         self._merge_scores = {piece: vocabulary.scores[i] for piece, i in ids.items()}
         self._path_scores = [0.0] * len(self._lengths) if vocabulary.is_bpe else vocabulary.scores
         self._byte_score = min(self._path_scores) - _BYTE_PENALTY
-        self._paths, self._steps, self._merges = map(_Cache, (self._best_path, self._is_step, self._list_merges))
+        self._steps, self._merges = _Cache(self._is_step), _Cache(self._list_merges)
+        self._paths: dict[str, bytes] = {}
+        self._n_remembered_chars = 0
 
     def __reduce__(self) -> tuple:
         return Encoder, (self.vocabulary,)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of exactly this text, with no space put before it."""
-        return np.frombuffer(b"".join(map(self._paths.__getitem__, _WORDS.findall(text))), np.int32)
-
-    def _best_path(self, word: str) -> bytes:
-        """The packed ids of a word's best segmentation. A character that no piece covers is spelt in bytes."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of several texts. Words that were met lately are not segmented again."""
+        if self._n_remembered_chars > _REMEMBERED_CHARS:
+            self._paths, self._n_remembered_chars = {}, 0
+        split = [_WORDS.findall(text) for text in texts]
+        new_words = sorted(set().union(*split).difference(self._paths))
+        self._paths.update(zip(new_words, self._best_paths(new_words)))
+        self._n_remembered_chars += sum(map(len, new_words))
+        return [np.frombuffer(b"".join(map(self._paths.__getitem__, words)), np.int32) for words in split]
+
+    def _best_paths(self, words: Iterable[str]) -> Iterator[bytes]:
+        """The best segmentation of each word. The pass over a word resumes where it parts from the word before.
+
+        For each position there is the automaton's state, the `best` score of a path to there, and its `last` piece.
+        """
         automaton, lengths, scores, is_step = self._automaton, self._lengths, self._path_scores, self._steps
         goto, longest, output_link = automaton.goto, automaton.longest, automaton.output_link
-        best, last, state = [0.0], [_NO_PIECE], 0
-        for character in word:
-            state = goto[state].get(character) or automaton.step(state, character)
-            score, choice = best[-1] + self._byte_score, _NO_PIECE
-            piece = longest[state]
-            while piece != _NO_PIECE:
-                start = -lengths[piece]
-                if best[start] + scores[piece] > score and is_step[last[start], piece]:
-                    score, choice = best[start] + scores[piece], piece
-                    # No score is above zero, so a path that has lost nothing cannot be bettered.
-                    if score == 0:
-                        break
-                piece = output_link[piece]
-            best.append(score)
-            last.append(choice)
-
-        path, end = array("i"), len(word)
+        states, best, last, previous = [0], [0.0], [_NO_PIECE], ""
+        for word in words:
+            n_shared = 0
+            for character, other in zip(word, previous):
+                if character != other:
+                    break
+                n_shared += 1
+            del states[n_shared + 1 :], best[n_shared + 1 :], last[n_shared + 1 :]
+
+            state, previous = states[-1], word
+            for character in word[n_shared:]:
+                state = goto[state].get(character) or automaton.step(state, character)
+                score, choice, piece = best[-1] + self._byte_score, _NO_PIECE, longest[state]
+                # No score is above zero, so a path that has lost nothing cannot be bettered.
+                while piece != _NO_PIECE and score < 0.0:
+                    start = len(best) - lengths[piece]
+                    if best[start] + scores[piece] > score and is_step[last[start], piece]:
+                        score, choice = best[start] + scores[piece], piece
+                    piece = output_link[piece]
+                states.append(state)
+                best.append(score)
+                last.append(choice)
+            yield self._trace_back(word, last)
+
+    def _trace_back(self, word: str, last: list[int]) -> bytes:
+        """The packed ids of the path to a word's end. A character that no piece covers is spelt in bytes."""
+        path, end = [], len(word)
         while end:
-            if last[end] == _NO_PIECE:
+            if (piece := last[end]) == _NO_PIECE:
                 end -= 1
-                path.extend(self.vocabulary.byte_ids[byte] for byte in reversed(word[end].encode()))
+                path += [self.vocabulary.byte_ids[byte] for byte in reversed(word[end].encode())]
             else:
-                path.append(last[end])
-                end -= lengths[last[end]]
-        path.reverse()
-        return path.tobytes()
+                path.append(piece)
+                end -= self._lengths[piece]
+        return array("i", path[::-1]).tobytes()
 
     def _is_step(self, pieces: tuple[int, int]) -> bool:
         """Whether a piece may follow another: under BPE, only if merging their characters gives just those two."""
@@ -211,24 +233,27 @@ class Encoder:
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "token_ids") -> DataFrame:
-    """Add each row's piece ids, without a shuffle. Repeated rows are encoded alike, and texts of any length whole.
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text", verify: bool = False) -> DataFrame:
+    """Add each row's `token_ids` and, with `verify`, whether decoding them makes the `round_trip`. Nothing is shuffled.
 
-    A null text gives null and an empty one no ids. The ids are those of the SentencePiece library, except
-    that a literal U+2581 is spelt in bytes instead of being taken for a space, so every text decodes exactly.
+    A null text gives null and an empty one no ids. Repeated rows are encoded alike, texts of any length whole, and
+    a tie goes to the longer last piece. The ids are those of the SentencePiece library, except that a literal U+2581
+    is spelt in bytes instead of being taken for a space, so that every text decodes exactly.
     """
     encoder = Encoder(vocabulary)
 
-    def encode(value: str | None) -> tuple:
-        return (None if value is None else encoder.encode(value and f" {value}"),)
+    def encode(texts: list[str | None]) -> list[tuple]:
+        encoded = encoder.encode_all(f" {value}" if value else "" for value in texts)
+        pairs = ((value, None if value is None else ids) for value, ids in zip(texts, encoded))
+        return [(ids, _decode(ids, vocabulary) == value) if verify else (ids,) for value, ids in pairs]
 
-    return with_results(docs, encode, f"`{into}` array<int>", text)
+    return with_batch_results(docs, encode, "token_ids array<int>" + (", round_trip boolean" if verify else ""), text)
 
 
-def decode_texts(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", into: str = "text") -> DataFrame:
+def decode_texts(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "token_ids", into: str = "text") -> DataFrame:
     """Add the text of each row's piece ids: null for null, nothing for a control id, U+FFFD for a broken one."""
+    return with_results(rows, lambda value: (_decode(value, vocabulary),), f"`{into}` string", ids)
 
-    def decode(value: np.ndarray | None) -> tuple:
-        return (None if value is None else vocabulary.spell(value).removeprefix(" "),)
 
-    return with_results(rows, decode, f"`{into}` string", ids)
+def _decode(ids: np.ndarray | None, vocabulary: Vocabulary) -> str | None:
+    return None if ids is None else vocabulary.spell(ids).removeprefix(" ")
