@@ -1,8 +1,9 @@
 """Removing lines that many documents share, with two Bloom filters to pick out the few that might repeat.
 
-A hash that the once-seen filter already holds enters the twice-seen filter. Both are cut into shards and sized
-from the number of lines, and all bits of a hash lie in one 64-bit word. The twice-seen filter is therefore a
-sparse table of words, which lines probe by a join. Those that pass are counted exactly, by SHA-256 of their key.
+A hash that the once-seen filter already holds enters the twice-seen filter. Both are sized from the number of
+lines and built in shards. The twice-seen filter is nearly empty, so it is folded onto itself until it is just large
+enough, and never above the broadcast limit. Lines probe it where they are read, and only those that pass are
+shuffled, to be counted exactly by the SHA-256 of their key. A fuller filter costs work but changes no result.
 """
 
 import hashlib
@@ -10,22 +11,24 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, groupby
 
 import numpy as np
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.rows import map_rows
 from pannier.llm.frames import attach, having, salted_checkpoint, utf8, with_group_totals, with_results
-from pannier.operators.joins import is_small
 from pannier.session import checkpoint, task_count
+from pannier.settings import BROADCAST_BYTES
 
-# The low bits of a hash choose four bits of a word, and the rest choose the word.
+# The low bits of a hash choose four bits of one 64-bit word, and the rest choose the word.
 _BIT_SHIFTS = (0, 6, 12, 18)
 _WORD_SHIFT = 24
 _HASHES_PER_FLUSH = 2**19
-_PACKET_SCHEMA = "shard int, hashes binary, repeats binary"
 
 
 def dedup_lines(
@@ -45,28 +48,14 @@ def dedup_lines(
     `keep_last`, however often it occurs there. `bits_per_line` sizes the filters and never changes the result.
 
     A null or empty text is one empty line and stays as it is. Repeated rows each count as a document, and all rows
-    with the chosen id keep the line. A null id is chosen only if there is no other.
+    with the chosen id keep the line. A null id is chosen only if there is no other. No rows give no rows.
     """
     if min_documents < 2:
         raise ValueError("A shared line is in at least two documents")
     row_keys = {"id": F.col(doc_id).cast("bigint"), "text_hash": F.xxhash64(text)}
     texts = docs.select(*(value.alias(name) for name, value in row_keys.items()), utf8(text).alias("data"))
-
-    def list_keys(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for *row_key, data in rows:
-            for digest, line_numbers in _keys_of(data, min_chars).items():
-                yield *row_key, _hash_of(digest), digest, line_numbers
-
-    def pack_hashes(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return _packets((_hash_of(digest) for (data,) in rows for digest in _keys_of(data, min_chars)), n_shards)
-
-    n_shards = task_count(docs.sparkSession)
-    packets = map_rows(texts.select("data"), pack_hashes, _PACKET_SCHEMA, batch_rows=n_shards)
-    keys = map_rows(texts, list_keys, "id bigint, text_hash bigint, hash bigint, digest binary, lines array<int>")
-    suspects = salted_checkpoint(TwiceSeen.of(packets, n_shards, bits_per_line).suspects(keys).drop("hash"))
-
     confirmed = with_group_totals(
-        suspects,
+        salted_checkpoint(TwiceSeen.of(texts, min_chars, bits_per_line).suspects(texts)),
         ["digest"],
         F.count("*").alias("n_documents"),
         (F.max if keep_last else F.min)("id").alias("keeper"),
@@ -84,61 +73,63 @@ def dedup_lines(
 
 @dataclass(frozen=True)
 class TwiceSeen:
-    """The Bloom filter of hashes seen more than once: of its `n_words` words, those that are not zero."""
+    """The Bloom filter of keys that several texts hold. It was built with `n_words` words and then folded."""
 
-    words: DataFrame
+    folded: Broadcast
     n_words: int
+    min_chars: int
 
     @classmethod
-    def of(cls, packets: DataFrame, n_shards: int, bits_per_hash: float) -> "TwiceSeen":
-        packets = checkpoint(packets)
+    def of(cls, texts: DataFrame, min_chars: int, bits_per_hash: float) -> "TwiceSeen":
+        spark = texts.sparkSession
+        n_shards = task_count(spark)
+
+        def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
+            return _packets((_hash_of(key) for (data,) in rows for key in _keys_of(data, min_chars)), n_shards)
+
+        packets = checkpoint(map_rows(texts.select("data"), pack, "shard int, hashes binary, repeats binary", n_shards))
         n_hashes = packets.agg(F.sum(F.octet_length("hashes") / 8)).first()[0] or 1
         shard_words = math.ceil(n_hashes * bits_per_hash / 64 / n_shards)
+        by_shard = packets.repartition("shard").sortWithinPartitions("shard")
+        fill = partial(_fill, n_shards=n_shards, shard_words=shard_words)
+        used = checkpoint(map_rows(by_shard, fill, "word bigint, bits bigint"))
 
-        def locate(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-            hashes = np.frombuffer(packed, np.int64)
-            masks = np.bitwise_or.reduce([1 << ((hashes >> shift) & 63) for shift in _BIT_SHIFTS])
-            return (hashes >> _WORD_SHIFT) // n_shards % shard_words, masks
-
-        def fill(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for shard, received in groupby(rows, key=lambda packet: packet[0]):
-                once, twice = np.zeros((2, shard_words), np.int64)
-                for _, hashes, repeats in received:
-                    places, masks = locate(hashes)
-                    was_seen = (once[places] & masks) == masks
-                    np.bitwise_or.at(twice, places[was_seen], masks[was_seen])
-                    np.bitwise_or.at(twice, *locate(repeats))
-                    np.bitwise_or.at(once, places, masks)
-                used = np.flatnonzero(twice)
-                yield from zip(used * n_shards + shard, twice[used])
+        folded = np.zeros(max(1, min(used.count(), BROADCAST_BYTES.of(spark) // 8)), np.int64)
+        merged = used.groupBy((F.col("word") % len(folded)).alias("word")).agg(F.bit_or("bits").alias("bits")).toArrow()
+        folded[merged["word"].to_numpy()] = merged["bits"].to_numpy()
+        return cls(spark.sparkContext.broadcast(folded), n_shards * shard_words, min_chars)
 
-        by_shard = packets.repartition("shard").sortWithinPartitions("shard")
-        return cls(checkpoint(map_rows(by_shard, fill, "word bigint, bits bigint")), n_shards * shard_words)
+    def suspects(self, texts: DataFrame) -> DataFrame:
+        """For each text, the digest and the line numbers of every key that passes the filter."""
 
-    def suspects(self, rows: DataFrame) -> DataFrame:
-        """The rows whose `hash` may have been seen twice. A filter too large to broadcast is probed in place."""
-        mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in _BIT_SHIFTS))
-        probes = rows.withColumn("word", F.shiftright("hash", _WORD_SHIFT) % self.n_words)
-        if is_small(self.words):
-            probed = probes.join(F.broadcast(self.words), "word")
-        else:
-            stored = salted_checkpoint(probes)
-            probed = with_group_totals(stored, ["word"], then=lambda asked: asked.join(self.words, "word"))
-        return probed.where(F.col("bits").bitwiseAND(mask) == mask).select(*rows.columns)
+        def probe(rows: Iterator[tuple]) -> Iterator[tuple]:
+            words = self.folded.value
+            for *row_key, data in rows:
+                keys = list(_keys_of(data, self.min_chars).items())
+                hashes = np.array([_hash_of(key) for key, _ in keys], np.int64)
+                lacking = _masks(hashes) & ~words[(hashes >> _WORD_SHIFT) % self.n_words % len(words)]
+                for key, line_numbers in map(keys.__getitem__, np.flatnonzero(lacking == 0)):
+                    yield *row_key, hashlib.sha256(key).digest(), line_numbers
+
+        return map_rows(texts, probe, "id bigint, text_hash bigint, digest binary, lines array<int>")
 
 
 def _keys_of(data: bytes, min_chars: int) -> dict[bytes, list[int]]:
-    """The line numbers of each long enough key of a text, by the key's digest."""
+    """The line numbers of each long enough key of a text."""
     found = defaultdict(list)
     for number, line in enumerate(data.lower().split(b"\n")):
         key = line.strip()
         if len(key) >= 4 * min_chars or len(key.decode(errors="replace")) >= min_chars:
-            found[hashlib.sha256(key).digest()].append(number)
+            found[key].append(number)
     return found
 
 
-def _hash_of(digest: bytes) -> int:
-    return int.from_bytes(digest[:8]) >> 1
+def _hash_of(key: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(key) >> 1
+
+
+def _masks(hashes: np.ndarray) -> np.ndarray:
+    return np.bitwise_or.reduce(1 << ((hashes[:, None] >> _BIT_SHIFTS) & 63), axis=1)
 
 
 def _packets(hashes: Iterator[int], n_shards: int) -> Iterator[tuple]:
@@ -151,6 +142,25 @@ def _packets(hashes: Iterator[int], n_shards: int) -> Iterator[tuple]:
             yield int(shards[own[0]]), distinct[own].tobytes(), distinct[own[counts[own] > 1]].tobytes()
 
 
+def _fill(packets: Iterator[tuple], n_shards: int, shard_words: int) -> Iterator[tuple]:
+    """Stream each shard's packets into its two filters, and give out the twice-seen words that are not zero."""
+
+    def locate(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+        hashes = np.frombuffer(packed, np.int64)
+        return (hashes >> _WORD_SHIFT) // n_shards % shard_words, _masks(hashes)
+
+    for shard, received in groupby(packets, key=lambda packet: packet[0]):
+        once, twice = np.zeros((2, shard_words), np.int64)
+        for _, hashes, repeats in received:
+            places, masks = locate(hashes)
+            was_seen = (once[places] & masks) == masks
+            np.bitwise_or.at(twice, places[was_seen], masks[was_seen])
+            np.bitwise_or.at(twice, *locate(repeats))
+            np.bitwise_or.at(once, places, masks)
+        used = np.flatnonzero(twice)
+        yield from zip(used * n_shards + shard, twice[used])
+
+
 def _without_lines(text: str | None, line_numbers: np.ndarray | None) -> tuple:
     if line_numbers is None:
         return text, (text or "").count("\n") + 1, 0
