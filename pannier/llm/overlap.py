@@ -13,21 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pannier.llm.frames import having, salted_checkpoint, with_group_totals
+from pannier.operators.joins import HotKeys
 from pannier.session import checkpoint
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Of the pairs of ids in two columns, those whose `sets` reach the Jaccard similarity."""
     ordered = pairs.select(F.greatest(*pairs.columns).alias("id"), F.least(*pairs.columns).alias("other"))
-    overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-    return (
-        ordered.where("id != other")
-        .distinct()
-        .join(sets.select("id", "shingles"), "id")
-        .join(sets.select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles")), "other")
-        .where(_is_enough(overlap, F.size("shingles"), F.size("other_shingles"), similarity))
-        .select("id", "other")
-    )
+    ordered = checkpoint(ordered.where("id != other").distinct())
+    if not ordered.count():
+        return ordered
+    hot, sets = HotKeys.of(ordered, "id", "other"), sets.select("id", "shingles")
+    both = hot.join(hot.join(ordered, sets, ["id"]), sets.toDF("other", "other_shingles"), ["other"])
+    sizes = map(F.size, (F.array_intersect("shingles", "other_shingles"), "shingles", "other_shingles"))
+    return both.where(_is_enough(*sizes, similarity)).select("id", "other")
 
 
 @dataclass(frozen=True)
@@ -81,13 +80,10 @@ class PrefixIndex:
         members = labelled.select(
             "shingle", F.col("component_id").alias("other_component"), F.struct("id", "size", "rest").alias("other")
         )
-        return (
-            labelled.join(bounds, "shingle")
-            .where((F.col("component_id") > F.col("other_component")) & self._may_meet("best"))
-            .join(members, ["shingle", "other_component"])
-            .where(self._may_meet("other"))
-            .select("id", F.col("other.id").alias("other"))
-        )
+        hot, is_later = HotKeys.of(labelled, "shingle"), F.col("component_id") > F.col("other_component")
+        probes = hot.join(labelled, bounds, ["shingle"]).where(is_later & self._may_meet("best"))
+        met = hot.join(members, probes, ["shingle", "other_component"]).where(self._may_meet("other"))
+        return met.select("id", F.col("other.id").alias("other"))
 
     def _may_meet(self, other: str) -> Column:
         return _is_enough(F.least("rest", f"{other}.rest"), F.col("size"), F.col(f"{other}.size"), self.similarity)
