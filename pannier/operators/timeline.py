@@ -10,7 +10,7 @@ from pannier.functions.times import slot_number
 from pannier.operators.joins import union_all
 from pannier.settings import DEFAULT_TOP_N
 
-_AS_OF_SLOT = timedelta(hours=1)
+_AS_OF_SLOT = timedelta(minutes=1)
 
 
 def with_latest_event(probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, event_at: str) -> DataFrame:
