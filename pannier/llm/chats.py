@@ -8,13 +8,16 @@ very common is spread over many tasks and trees.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.rows import map_rows
+from pannier.llm.frames import having, salted_checkpoint, with_group_totals
 from pannier.llm.pieces import Encoder, Vocabulary
+from pannier.session import checkpoint
 
 Turn = tuple[str, str]
 Interval = tuple[int, int]
@@ -33,6 +36,7 @@ TREE_SCHEMA = (
 )
 CONVERSATION_SCHEMA = "conv_id bigint, formatted string, turns array<struct<role:string,text:string>>, loss_text string"
 
+_CONVERSATIONS_AT_A_TIME = 500
 _ANY_MARKER = "|".join(map(re.escape, MARKERS))
 _NEEDS_ESCAPE = re.compile(rf"\\|(?={_ANY_MARKER}).")
 _ROLE_OF_MARKER = {opening: role for role, (opening, _) in ROLE_MARKERS.items()}
@@ -76,15 +80,14 @@ def prefix_trees(
 
     def grow(conversations: Iterator[tuple]) -> Iterator[tuple]:
         tree = _Tree()
-        for conv_id, roles, texts in conversations:
-            path = list(zip(roles, texts))
-            shared = tree.shared_turns(path)
-            added = [_FormattedTurn.of(turn, encoder) for turn in path[len(shared) :]]
-            is_too_long = added and tree.n_tokens + sum(len(turn.ids) for turn in added) > max_tokens
-            if tree.nodes and (not shared or is_too_long or len(tree.conversations) == max_conversations):
+        for conv_id, path in _formatted(conversations, encoder):
+            n_shared = tree.count_shared(path)
+            n_added = sum(len(turn.ids) for turn in path[n_shared:])
+            is_full = len(tree.conversations) == max_conversations or n_added and tree.n_tokens + n_added > max_tokens
+            if tree.nodes and (is_full or not n_shared):
                 yield tree.as_row()
-                tree, shared, added = _Tree(), [], shared + added
-            tree.add(conv_id, len(shared), added)
+                tree, n_shared = _Tree(), 0
+            tree.add(conv_id, path, n_shared)
         if tree.nodes:
             yield tree.as_row()
 
@@ -108,18 +111,31 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _in_depth_first_order(turns: DataFrame) -> DataFrame:
+    """One row per conversation. Only those that share their first turn with another have to be sorted."""
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("bigint"), F.struct(F.isnull("turn"), "turn", role, text).alias("row"))
-    return (
-        rows.where("conv_id is not null")
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("row")).alias("turns"))
+    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", role, text).alias("row")
+    rows = turns.select(F.col("conv_id").cast("bigint"), turn)
+    by_conversation = rows.where("conv_id is not null").groupBy("conv_id")
+
+    def digest(row: Column) -> Column:
+        return F.xxhash64(row["role"], row["text"])
+
+    first = F.min(F.struct("row.is_unnumbered", "row.turn", digest(F.col("row")).alias("digest")))["digest"]
+    starts = salted_checkpoint(by_conversation.agg(first.alias("first")))
+    sharing = with_group_totals(starts, ["first"], F.count("*").alias("n"), then=having("n > 1"))
+    sharing = checkpoint(sharing.select("conv_id"))
+
+    conversations = by_conversation.agg(F.sort_array(F.collect_list("row")).alias("turns"))
+    in_order = (
+        conversations.join(sharing, "conv_id", "left_semi")
         .union(rows.where("conv_id is null").select("conv_id", F.array("row")))
-        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"])))
+        .withColumn("path", F.transform("turns", digest))
         .repartitionByRange("path", "conv_id")
         .sortWithinPartitions("path", "conv_id")
-        .select("conv_id", "turns.role", "turns.text")
+        .drop("path")
     )
+    alone = conversations.join(sharing, "conv_id", "left_anti")
+    return in_order.union(alone).select("conv_id", "turns.role", "turns.text")
 
 
 @dataclass(frozen=True)
@@ -129,18 +145,26 @@ class _FormattedTurn:
     loss_mask: np.ndarray
 
     @classmethod
-    def of(cls, turn: Turn, encoder: Encoder) -> "_FormattedTurn":
-        role, text = turn
-        first_id = len(encoder.vocabulary.pieces)
+    def of(cls, turn: Turn, text_ids: np.ndarray, encoder: Encoder) -> "_FormattedTurn":
+        role, first_id = turn[0], len(encoder.vocabulary.pieces)
         *opening, closing = ([first_id + MARKERS.index(marker)] for marker in ROLE_MARKERS.get(role, OTHER_MARKERS))
         if role not in ROLE_MARKERS:
             opening.insert(1, encoder.encode(escape(role)))
-        ids = np.concatenate([*opening, encoder.encode(escape(text)), closing], dtype=np.int32)
+        ids = np.concatenate([*opening, text_ids, closing], dtype=np.int32)
         loss_mask = np.zeros(len(ids), bool)
         loss_mask[1:-1] = role == TRAINED_ROLE
         return cls(turn, ids, loss_mask)
 
 
+def _formatted(conversations: Iterator[tuple], encoder: Encoder) -> Iterator[tuple[int | None, list[_FormattedTurn]]]:
+    """Each conversation's turns as tokens. The distinct turns of many conversations are encoded together."""
+    for some in batched(conversations, _CONVERSATIONS_AT_A_TIME):
+        turns = list({turn for _, roles, texts in some for turn in zip(roles, texts)})
+        encoded = encoder.encode_all(escape(text) for _, text in turns)
+        formatted = {turn: _FormattedTurn.of(turn, ids, encoder) for turn, ids in zip(turns, encoded)}
+        yield from ((conv_id, [formatted[turn] for turn in zip(roles, texts)]) for conv_id, roles, texts in some)
+
+
 @dataclass
 class _Node:
     number: int
@@ -171,17 +195,12 @@ class _Tree:
     def n_tokens(self) -> int:
         return self.nodes[-1].span[1] if self.nodes else 0
 
-    def shared_turns(self, path: list[Turn]) -> list[_FormattedTurn]:
-        shared = []
-        for node, turn in zip(self.branch, path):
-            if node.content.turn != turn:
-                break
-            shared.append(node.content)
-        return shared
+    def count_shared(self, path: list[_FormattedTurn]) -> int:
+        return [*(node.content.turn == content.turn for node, content in zip(self.branch, path)), False].index(False)
 
-    def add(self, conv_id: int | None, n_shared: int, added: list[_FormattedTurn]) -> None:
+    def add(self, conv_id: int | None, path: list[_FormattedTurn], n_shared: int) -> None:
         del self.branch[n_shared:]
-        for content in added:
+        for content in path[n_shared:]:
             span = (self.n_tokens, self.n_tokens + len(content.ids))
             node = _Node(len(self.nodes), content, span, self.branch[-1].visible() if self.branch else [])
             self.nodes.append(node)
