@@ -3,7 +3,7 @@
 A filter is a direction, and a vector passes it if their cosine exceeds the height of a cap. The directions form
 a random product code, so all filters that a vector passes are listed from a few short sorted lists instead of by
 trying each. Vectors that share a filter are compared exactly, in tiles of bounded size that give out only counts
-and a spanning forest. A pair counts in the first filter that it shares.
+and a spanning forest. A pair counts in the fullest filter that it shares.
 """
 
 import math
@@ -13,23 +13,24 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.arrays import list_rows, list_sizes, list_values, to_matrix
 from pannier.llm.components import connected_components, smallest_connected, with_components
-from pannier.llm.frames import attach, salted_checkpoint, whole_groups, with_group_totals, with_results
-from pannier.session import checkpoint
+from pannier.llm.frames import attach, having, salted_checkpoint, whole_groups, with_group_totals, with_results
+from pannier.session import checkpoint, task_count
 from pannier.settings import SEED
 
 # The fewest and the most vectors of a crowded filter in one strip.
-TILE_SIDES = (256, 2048)
+TILE_SIDES = (64, 2048)
 
 _N_BLOCKS = 3
 _LEAST_BLOCK_LENGTH = 16
 _FILTERS_PER_VECTOR = 256
 _CAPS_PER_VECTOR = 16
 _TINY_TILE = 8
+_BUCKET = ["filter", "label", "length"]
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,8 @@ def group_similar_vectors(
     code, first_id = ProductCode.for_size(rows.count(), threshold), F.min("row_id").alias("id")
     distinct = usable.groupBy("digest", "label", "vector").agg(first_id, F.count("*").alias("copies"))
     decoded = with_results(distinct, lambda values: (code.decode(values),), "filters array<bigint>", "vector")
-    found = checkpoint(_compare_in_tiles(salted_checkpoint(decoded), threshold))
+    sharing = _with_shared_filters(salted_checkpoint(decoded.withColumn("length", F.size("vector"))))
+    found = checkpoint(_compare(_in_tiles(sharing), threshold))
 
     degrees = found.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
     members = with_group_totals(
@@ -136,37 +138,63 @@ def group_similar_vectors(
     return with_components(counted, components, vec_id)
 
 
-def _compare_in_tiles(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Join vectors on their filters. A crowded filter is cut into strips, and each pair of strips is one tile."""
-    bucket = ["label", "length", "filter"]
-    tile = ["filter", "label", "length", "first", "second"]
-    passed = vectors.selectExpr("digest", "salt", "label", "size(vector) as length", "explode(filters) as filter")
-    totals = F.count("*").alias("n"), F.bit_xor(F.xxhash64("digest")).alias("members")
+def _with_shared_filters(vectors: DataFrame) -> DataFrame:
+    """The vectors that share a filter, with just those `filters`, the fullest first. That one is a vector's `home`."""
+    passed = vectors.select("digest", "salt", "label", "length", F.explode("filters").alias("filter"))
+    ranked = (
+        with_group_totals(passed, _BUCKET, F.count("*").alias("n"), then=having("n > 1"))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("order"), "filter"))).alias("ranked"))
+        .selectExpr("digest", "ranked.filter as filters", "ranked[0] as home")
+    )
+    return salted_checkpoint(vectors.drop("filters").join(ranked, "digest"))
 
-    def needed(filters: DataFrame) -> DataFrame:
-        """A filter has no pair of its own if an earlier one has the very same members."""
-        is_first = F.col("filter") == F.min("filter").over(Window.partitionBy("members", "n"))
-        return filters.where("n > 1").withColumn("is_first", is_first).where("is_first")
 
-    shared = with_group_totals(passed, bucket, *totals, then=needed)
-    side = F.least(F.greatest(8 * F.sqrt("n"), F.lit(TILE_SIDES[0])), F.lit(TILE_SIDES[1]))
+def _in_tiles(vectors: DataFrame) -> DataFrame:
+    """Join vectors on their filters. A filter's members are cut into strips, and each pair of strips is one tile.
+
+    Members with the same home elsewhere have met there. The strips of the fullest such home come last and do not
+    meet each other, so a crowd is compared once and not again in each of its filters.
+    """
+    members = vectors.select("*", F.posexplode("filters").alias("place", "filter"))
+    one_tile_per_task = F.col("n") / math.sqrt(2 * task_count(vectors.sparkSession))
+    side = F.least(F.greatest(one_tile_per_task, F.lit(TILE_SIDES[0])), F.lit(TILE_SIDES[1]))
+    plans = (
+        members.groupBy(*_BUCKET, "home")
+        .agg(F.count("*").alias("n"), F.count_if(F.col("place") > 0).alias("n_met"))
+        .groupBy(*_BUCKET)
+        .agg(F.sum("n").alias("n"), F.min(F.struct("home", "n_met")).alias("fullest"))
+        .withColumn("n_open", F.ceil((F.col("n") - F.col("fullest.n_met")) / side))
+        .withColumn("n_closed", F.ceil(F.col("fullest.n_met") / side))
+        .where("n_open > 0")
+    )
+    has_met, draw = (F.col("home") == F.col("fullest.home")) & (F.col("place") > 0), F.xxhash64("digest")
+    placed = with_group_totals(members, _BUCKET, then=lambda filters: filters.join(plans, _BUCKET)).select(
+        "digest",
+        "filter",
+        "place",
+        F.when(has_met, F.col("n_open") + F.pmod(draw, "n_closed")).otherwise(F.pmod(draw, "n_open")).alias("strip"),
+        (F.col("n_open") + F.when(has_met, 0).otherwise(F.col("n_closed"))).alias("n_to_meet"),
+    )
+    return (
+        placed.join(vectors.drop("salt", "home"), "digest")
+        .withColumn("filters", F.slice("filters", 1, F.col("place")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_to_meet") - 1)))
+        .withColumns({"first": F.least("strip", "other"), "second": F.greatest("strip", "other")})
+        .drop("place", "other", "n_to_meet")
+    )
+
+
+def _compare(tiled: DataFrame, threshold: float) -> DataFrame:
+    tile = [*_BUCKET, "first", "second"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, starts in whole_groups(batches, tile):
             for start, size in _promising_tiles(tiles["vector"], starts, threshold):
                 yield from _links_in_tile(tiles.slice(start, size), threshold).to_batches()
 
-    return (
-        shared.select("digest", "length", "filter", F.ceil(F.col("n") / side).alias("n_strips"))
-        .join(vectors.drop("salt"), "digest")
-        .withColumn("filters", F.slice("filters", 1, F.array_position("filters", F.col("filter")).cast("int") - 1))
-        .withColumn("strip", F.pmod(F.xxhash64("digest"), "n_strips"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)))
-        .withColumns({"first": F.least("strip", "other"), "second": F.greatest("strip", "other")})
-        .repartition(*tile)
-        .sortWithinPartitions(*tile)
-        .mapInArrow(compare, "digest binary, id bigint, root bigint, n_links bigint")
-    )
+    in_order = tiled.repartition(*tile).sortWithinPartitions(*tile)
+    return in_order.mapInArrow(compare, "digest binary, id bigint, root bigint, n_links bigint")
 
 
 def _promising_tiles(vectors: pa.ChunkedArray, starts: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
@@ -184,7 +212,7 @@ def _promising_tiles(vectors: pa.ChunkedArray, starts: np.ndarray, threshold: fl
 def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector of a tile, how many rows it links with there and one vector that it is connected to.
 
-    `filters` holds each vector's earlier filters. Pairs that share one of those have been counted there.
+    `filters` holds each vector's fuller filters. Pairs that share one of those have been counted there.
     """
     first, second = tile["first"][0].as_py(), tile["second"][0].as_py()
     strips, ids, copies = (tile[name].to_numpy() for name in ("strip", "id", "copies"))
