@@ -8,7 +8,7 @@ import sys
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.llm.frames import read_corpus_table
+from pannier.llm.frames import read_documents
 from pannier.llm.jobs import SOURCE_WEIGHTS, tokenize_and_check
 from pannier.llm.language import fit_languages, identify_languages
 from pannier.llm.line_dedup import dedup_lines
@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`, through Parquet in the shared scratch space."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), output_folder(spark, None)
+    docs, folder = read_documents(spark, sf_dir), output_folder(spark, None)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")

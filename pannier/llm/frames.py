@@ -15,16 +15,27 @@ from pyspark.sql import functions as F
 
 from pannier.functions.rows import limit_batches, values_of
 from pannier.session import arrow_schema, checkpoint, task_count
+from pannier.sinks.paths import SharedPath
 
 # A word is a run of anything but ASCII white space, which is also where `bytes.split` cuts.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `documents`. A lone small file, which one task would read, is dealt to all cores."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    if len(docs.inputFiles()) == 1 and SharedPath(spark, f"{data_dir}/documents.parquet").size() <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def utf8(text: str) -> Column:
     """The bytes of a text column, with a null as no bytes."""
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
@@ -78,11 +89,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield pa.Table.from_batches(unfinished), np.zeros(1, int)
 
 
-def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column], how: str = "left") -> DataFrame:
+def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """Add the other columns of `results`, whose key columns are matched with expressions on `rows`, null with null."""
     name = _spare_name(rows)
     packed = results.select(F.struct(*results.columns).alias(name))
-    joined = rows.join(packed, [value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()], how)
+    joined = rows.join(packed, [value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()], "left")
     return _unpack(joined, name, [column for column in results.columns if column not in keys])
 
 

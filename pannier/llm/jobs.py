@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pannier.llm.chats import prefix_trees, read_conversations
 from pannier.llm.embeddings import group_similar_vectors
-from pannier.llm.frames import read_corpus_table, utf8
+from pannier.llm.frames import read_corpus_table, read_documents, utf8
 from pannier.llm.language import fit_languages, identify_languages
 from pannier.llm.line_dedup import dedup_lines
 from pannier.llm.minhash import NearDuplicates
@@ -15,6 +15,7 @@ from pannier.llm.pii import find_personal_data, fit_span_classifier
 from pannier.llm.pii_labelers import BASE_KINDS
 from pannier.llm.quality import apply_cascade, order_rules
 from pannier.llm.urls import ALLOW, BLOCK, judge_urls, listed_rules, mine_rules, path_of
+from pannier.operators.joins import HotKeys
 
 # Dealt in turn to the sources, in order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -23,7 +24,7 @@ URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK,
 
 def tokenize_documents(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Encode every document as piece ids, and check that they decode to its text."""
-    return tokenize_and_check(read_corpus_table(spark, data_dir, "documents"), Vocabulary.load(model_path))
+    return tokenize_and_check(read_documents(spark, data_dir), Vocabulary.load(model_path))
 
 
 def tokenize_and_check(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -53,7 +54,7 @@ def audit_formatting(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights, and report how many words the mix takes from each document."""
-    return mix_sources(read_corpus_table(spark, data_dir, "documents"), cycled_weights(SOURCE_WEIGHTS)).taken_words()
+    return mix_sources(read_documents(spark, data_dir), cycled_weights(SOURCE_WEIGHTS)).taken_words()
 
 
 def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column | str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return find_personal_data(docs, fit_span_classifier(docs)).select(
         "doc_id",
         *(F.expr(f"bigint(size(filter(spans, s -> s.is_base and s.kind = '{k}'))) as n_{k}") for k in BASE_KINDS),
@@ -73,7 +74,7 @@ def locate_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the quality rules, and report the counts behind the two basic ones."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words").alias("base_failed")
     return apply_cascade(docs, order_rules(docs), report=counts).select("doc_id", *counts, base_failed, "kept")
@@ -92,27 +93,27 @@ def filter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages, labels = (read_corpus_table(spark, data_dir, name) for name in ("pages", "labels"))
     shown = F.regexp_extract(path_of(F.col("url")), r"/([0-9]++)[^0-9]*+$", 1).try_cast("bigint")
-    labelled = pages.select("url", shown.alias("doc_id")).join(
-        labels.selectExpr("doc_id", "quality = 0 or toxic = 1 as is_bad"), "doc_id"
-    )
+    urls = pages.select("url", shown.alias("doc_id")).dropna()
+    verdicts = labels.selectExpr("doc_id", "quality = 0 or toxic = 1 as is_bad")
+    labelled = HotKeys.of(urls, "doc_id").join(urls, verdicts, ["doc_id"])
     judged = judge_urls(pages, listed_rules(spark, URL_RULES), mine_rules(labelled))
     return judged.selectExpr("page_id", "host", "path", "rule", "verdict", "array_join(mined_rule, ' ') as mined_rule")
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that are copies or near copies of each other, and keep the first of each group."""
-    return NearDuplicates.among(read_corpus_table(spark, data_dir, "documents")).report()
+    return NearDuplicates.among(read_documents(spark, data_dir)).report()
 
 
 def label_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from four fifths of the documents, and predict that of every document."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     model = fit_languages(docs.where("not held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
 def strip_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each line that three documents share only in the last of them, and report what is left of each text."""
-    stripped = dedup_lines(read_corpus_table(spark, data_dir, "documents"), keep_last=True)
+    stripped = dedup_lines(read_documents(spark, data_dir), keep_last=True)
     return stripped.select("doc_id", "n_lines", "n_dropped", F.sha2(utf8("text"), 256).alias("kept_sha256"))

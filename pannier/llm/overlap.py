@@ -44,6 +44,7 @@ class PrefixIndex:
     def of(cls, sets: DataFrame, similarity: Fraction) -> "PrefixIndex":
         """Index salted rows of (id, shingles)."""
         size = F.size("shingles").cast("bigint").alias("size")
+        # `variant` keeps apart the sets of rows that share an id.
         held = sets.select("id", "salt", size, F.hash("shingles").alias("variant"), "shingles")
         held = held.select("id", "salt", "size", "variant", F.explode("shingles").alias("shingle"))
         shared = with_group_totals(held, ["shingle"], F.count("*").alias("n"), then=having("n > 1"))
@@ -60,7 +61,7 @@ class PrefixIndex:
         entries = with_group_totals(
             salted_checkpoint(prefixes),
             ["shingle"],
-            F.min("size").alias("least_size"),
+            F.min(F.when(_may_be_smaller(similarity), F.col("size"))).alias("least_size"),
             F.min(F.struct(F.col("size") - F.col("rest"), "size", "id", "rest")).alias("hub"),
         )
         promising = entries.where(_is_enough(F.col("rest"), F.col("size"), F.col("least_size"), similarity))
@@ -74,14 +75,15 @@ class PrefixIndex:
         """Every pair that might be similar and that `components` does not connect yet."""
         labelled = self.entries.drop("hub").join(components, "id", "left")
         labelled = checkpoint(labelled.withColumn("component_id", F.coalesce("component_id", "id")))
-        bounds = labelled.groupBy("shingle", F.col("component_id").alias("other_component")).agg(
+        smaller = labelled.where(_may_be_smaller(self.similarity))
+        bounds = smaller.groupBy("shingle", F.col("component_id").alias("other_component")).agg(
             F.struct(F.min("size").alias("size"), F.max("rest").alias("rest")).alias("best")
         )
-        members = labelled.select(
+        members = smaller.select(
             "shingle", F.col("component_id").alias("other_component"), F.struct("id", "size", "rest").alias("other")
         )
-        hot, is_later = HotKeys.of(labelled, "shingle"), F.col("component_id") > F.col("other_component")
-        probes = hot.join(labelled, bounds, ["shingle"]).where(is_later & self._may_meet("best"))
+        hot, is_apart = HotKeys.of(labelled, "shingle"), F.col("component_id") != F.col("other_component")
+        probes = hot.join(labelled, bounds, ["shingle"]).where(is_apart & self._may_meet("best"))
         met = hot.join(members, probes, ["shingle", "other_component"]).where(self._may_meet("other"))
         return met.select("id", F.col("other.id").alias("other"))
 
@@ -89,6 +91,11 @@ class PrefixIndex:
         return _is_enough(F.least("rest", f"{other}.rest"), F.col("size"), F.col(f"{other}.size"), self.similarity)
 
 
+def _may_be_smaller(similarity: Fraction) -> Column:
+    """Whether an entry comes early enough for its set to be the smaller of a pair, which one of the two must be."""
+    return _is_enough(F.col("rest"), F.col("size"), F.col("size"), similarity)
+
+
 def _is_enough(overlap: Column, size: Column, other_size: Column, similarity: Fraction) -> Column:
     """Whether overlap / union reaches the similarity, in whole numbers."""
     top, bottom = similarity.as_integer_ratio()

@@ -36,6 +36,10 @@ def test_far_and_letterless_texts_are_rejected_and_short_or_long_ones_are_not(sp
     assert_clashing_columns_survive(result)
 
 
+def test_a_tie_goes_to_the_first_language_by_name(spark):
+    assert fit_languages(documents(spark, [(1, "kato", "zz"), (2, "kato", "yy")])).nearest("kato")[0] == "yy"
+
+
 @pytest.mark.parametrize("training", [[], [(1, "words without a language")]])
 def test_without_labelled_texts_nothing_is_determined(spark, training):
     result = identify_languages(documents(spark, [(1, "kato")]), fit_languages(documents(spark, training)))

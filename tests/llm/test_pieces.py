@@ -50,6 +50,11 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations(pieces, text):
     assert "".join(path) == text and sum(map(scores.get, path)) == pytest.approx(best)
 
 
+def test_a_tie_goes_to_the_longer_last_piece():
+    model = Vocabulary(["a", "aa"], [-1.5, -1.5], [], is_bpe=False)
+    assert Encoder(model).encode("aaa").tolist() == [0, 1]
+
+
 @given(st.lists(st.one_of(st.integers(259, 31_999), st.text(" \n\ta.=-é", max_size=20), st.text(max_size=3))))
 @settings(max_examples=1000, deadline=None)
 def test_a_bpe_model_gets_the_ids_of_the_library(encoder, library, parts):
@@ -68,6 +73,11 @@ def test_odd_texts_make_the_round_trip_without_a_shuffle(spark, vocabulary):
     assert encode_texts(documents(spark, []), vocabulary).collect() == []
 
 
+def test_bytes_that_are_not_text_are_replaced(spark, vocabulary):
+    broken = spark.sql("select cast(x'61ff62' as string) as text")
+    assert decode_texts(encode_texts(broken, vocabulary), vocabulary).first().text == "a\ufffdb"
+
+
 def test_control_and_broken_ids_decode_without_an_error(spark, vocabulary):
     rows = small_frame(spark, [([1, None, -5, 10**6, vocabulary.byte_ids[0xFF], 2],)], "token_ids array<int>")
     assert decode_texts(rows, vocabulary).first().text == "\ufffd" * 4

@@ -40,6 +40,12 @@ def test_the_longest_listed_rule_decides(spark):
     assert judge_urls(pages_of(spark, []), listed_rules(spark, {}), mined).collect() == []
 
 
+def test_block_wins_a_tie(spark):
+    listed = listed_rules(spark, {"org/": "allow"}).union(listed_rules(spark, {"org/": "block"}))
+    result = judge_urls(pages_of(spark, ["x://a.org/"]), listed, mine_rules(labelled(spark, [])))
+    assert rows_of(result.select("verdict")) == [("block",)]
+
+
 @pytest.mark.parametrize("limit", [10**7, 1])
 def test_only_frequent_confident_and_smallest_combinations_block(spark, limit):
     def pages(pattern: str, n_bad: int, n_good: int) -> list[tuple]:
