@@ -3,24 +3,25 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pannier.operators.joins import having_keys, key_set
+from pannier.operators.joins import key_set
 from pannier.operators.requests import distinct_requests, flatten_records
 from pannier.session import checkpoint
+from pannier.sinks.keyed import keyed_by
 from pannier.sinks.store import Store
 
+SEEN_IDS = {"seen_ids": keyed_by("request_id")}
+
 
 class PredictionLog:
     """One record per request under `<out_dir>/predictions`, however often it is delivered."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._store = Store(spark, f"{out_dir}/predictions")
+        self._store = Store(spark, f"{out_dir}/predictions", writers=SEEN_IDS)
 
     def answer_new(self, requests: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> None:
         """Have `answer` make the records of the requests that are not logged yet, and append them."""
-        self._store.append({"records": answer(unseen_requests(requests, self._store, "records"))})
-        self._store.compact_if_due()
+        append_once_per_request(self._store, "records", requests, answer)
 
     def read(self) -> DataFrame:
         return self._store.read("records")
@@ -29,15 +30,16 @@ class PredictionLog:
         return flatten_records(self.read())
 
 
-def unseen_requests(requests: DataFrame, store: Store, table: str) -> DataFrame:
-    """Each request once, without those whose `request_id` is in a stored table.
+def append_once_per_request(
+    store: Store, table: str, requests: DataFrame, make_rows: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append the rows made of the requests that a store has not seen, in one commit with their ids.
 
-    Of that table only the id column is read, only in files whose range of ids overlaps the batch's.
+    The store must have been opened with the writers `SEEN_IDS`, so that only the ids of the batch are read.
     """
     requests = checkpoint(distinct_requests(requests))
-    if store.is_empty():
-        return requests
-    lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
-    in_range = store.read(table).select("request_id").where(F.col("request_id").between(lowest, highest))
-    seen = having_keys(in_range, key_set(requests, "request_id"))
-    return checkpoint(requests.join(seen, "request_id", "left_anti"))
+    if not store.is_empty():
+        seen = store.read("seen_ids", keys=key_set(requests, "request_id"))
+        requests = checkpoint(requests.join(seen, "request_id", "left_anti"))
+    store.append({table: make_rows(requests), "seen_ids": requests.select("request_id")})
+    store.compact_if_due()

@@ -15,7 +15,7 @@ from pannier.operators.timeline import merge_sessions, request_sessions
 from pannier.session import output_folder
 from pannier.settings import SERVED_RUN
 from pannier.sinks.keyed import KeyedFiles
-from pannier.sinks.prediction_log import unseen_requests
+from pannier.sinks.prediction_log import SEEN_IDS, append_once_per_request
 from pannier.sinks.store import Fold, Store
 from pannier.sources.runs import load_run
 from pannier.sources.tables import stream_table
@@ -88,12 +88,10 @@ def _summarise_requests(
 ) -> DataFrame:
     """Merge the summary of each batch's new requests into a stored table, in one commit with their ids."""
     out_dir = output_folder(spark, out_dir)
-    store = Store(spark, f"{out_dir}/{name}", {"summary": merge})
+    store = Store(spark, f"{out_dir}/{name}", {"summary": merge}, SEEN_IDS)
 
     def absorb(batch: DataFrame, _: int) -> None:
-        requests = unseen_requests(batch, store, "counted")
-        store.append({"summary": summarise(requests), "counted": requests.select("request_id")})
-        store.compact_if_due()
+        append_once_per_request(store, "summary", batch, summarise)
 
     consume(stream_table(spark, data_dir, "predict_requests"), absorb, out_dir, name, interval)
     return store.read("summary")

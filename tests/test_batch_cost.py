@@ -11,6 +11,7 @@ from pannier.operators.encoding import BASKET, PRODUCT
 from pannier.session import small_frame
 from pannier.sinks import keyed, store
 from pannier.sinks.model_versions import ModelVersions
+from pannier.sinks.prediction_log import PredictionLog
 from pannier.sinks.rating_tables import RatingTable
 from pannier.sources.tables import SCHEMAS
 from pannier.streaming.model_updates import train_further
@@ -59,6 +60,15 @@ def test_answering(spark, run):
     assert 0 < sum(counts) < N_BASKETS / 10
 
 
+def test_recognising_an_old_request_that_is_delivered_again(spark, out_dir):
+    predictions = PredictionLog(spark, out_dir)
+    predictions.answer_new(per_basket(spark, "id as request_id"), lambda requests: requests)
+    with counting_input(spark) as counts:
+        predictions.answer_new(small_frame(spark, [(0,), (N_BASKETS,)], "request_id bigint"), lambda requests: requests)
+    assert 0 < sum(counts) < N_BASKETS / 10
+    assert predictions.read().count() == N_BASKETS + 1
+
+
 def test_updating_ratings_also_after_a_compaction(spark, out_dir, monkeypatch):
     table = RatingTable(spark, out_dir)
     table.start(all_lines(spark))
