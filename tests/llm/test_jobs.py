@@ -46,6 +46,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert [(row.doc_id, row.round_trip) for row in encoded] == [(row.doc_id, True) for row in mixed]
 
 
+def test_the_pipeline_gives_the_same_mix_although_shuffle_output_is_lost(spark, small_dir):
+    expected = sorted(corpus_pipeline.run(spark, small_dir).collect())
+    with losing_shuffle_output(spark):
+        assert sorted(corpus_pipeline.run(spark, small_dir).collect()) == expected
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
