@@ -6,6 +6,7 @@ to be small.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +14,10 @@ from pyspark.sql import functions as F
 
 from pannier.llm.frames import attach
 from pannier.operators.joins import HotKeys, is_small
-from pannier.session import checkpoint, task_count
+from pannier.session import checkpoint, small_frame, task_count
 
 ALLOW, BLOCK = "allow", "block"
 
-# The item that marks a bad page among its tokens. Tokens all hold a colon, so none equals it.
-_BAD = "bad"
-
 
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case; empty if there is no `://`."""
@@ -52,47 +50,39 @@ def mine_rules(
     min_support: float = 0.001,
     min_count: int = 10,
     min_confidence: float = 0.8,
-    max_tokens: int = 10,
+    tree_depth: int = 10,
     url: str = "url",
     is_bad: str = "is_bad",
 ) -> DataFrame:
-    """The smallest combinations of `tokens` that imply a bad page, with their `confidence` and `support`.
+    """All smallest combinations of `tokens` that imply a bad page, with their exact `confidence` and `support`.
 
-    A combination must occur on `min_count` bad pages, which must be `min_support` of all labelled pages. Since n
-    tokens have 2**n combinations, a URL takes part with its `max_tokens` frequent tokens that most suggest a bad
-    page. Rows with a null label are ignored, repeated rows count each time, and no rows give no rules.
+    A combination must occur on `min_count` bad pages, which must be `min_support` of all labelled pages.
+    `tree_depth` bounds the memory of FP-growth and never changes the result. Rows with a null label are ignored,
+    repeated rows count each time, and no rows give no rules.
     """
     pages = labelled.select(tokens_of(F.col(url)).alias("tokens"), F.col(is_bad).alias("is_bad"))
     pages = checkpoint(pages.where("is_bad is not null").withColumn("page", F.monotonically_increasing_id()))
     n_pages = pages.count()
-    least = max(min_count, min_support * n_pages)
-    held = pages.select("page", "is_bad", F.explode_outer("tokens").alias("token"))
-    frequent = checkpoint(
-        held.groupBy("token")
-        .agg(F.count("*").alias("n"), F.count_if("is_bad").alias("n_bad"))
-        .where(F.col("token").isNotNull() & (F.col("n_bad") >= least))
-    )
-    if frequent.isEmpty():
-        return frequent.selectExpr("token", "array(token) as tokens", "0d as confidence", "0d as support")
-
-    ranked = F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct(-F.col("n_bad") / F.col("n"), "token"))))
-    items = F.concat(F.slice(ranked["token"], 1, max_tokens), F.array_compact(F.array(F.when(F.col("is_bad"), _BAD))))
-    baskets = checkpoint(_look_up(held, frequent, "token", "left").groupBy("page", "is_bad").agg(items.alias("items")))
-    miner = FPGrowth(minSupport=(least - 1e-6) / n_pages, minConfidence=min_confidence)
-    implied = miner.setNumPartitions(task_count(labelled.sparkSession)).fit(baskets).associationRules
-
-    # The inverted index: each rule stands under its rarest token, so that few URLs have to be tried against it.
-    terms = implied.where(F.col("consequent")[0] == _BAD).select(
-        F.sort_array("antecedent").alias("tokens"), "confidence", "support", F.explode("antecedent").alias("token")
+    miner = _Miner(max(1, min_count, min_support * n_pages), min_confidence, tree_depth)
+
+    # Frequent tokens are numbered from rare to common, so a sorted combination begins with its rarest.
+    held = pages.select("page", "is_bad", F.explode("tokens").alias("name"))
+    frequent = _page_counts(held, "name").where(miner.is_frequent).orderBy("n", "name")
+    frequent = checkpoint(frequent.withColumn("token", F.monotonically_increasing_id()))
+    undecided = frequent.where(~miner.is_confident).select("name", "token")
+    baskets = _look_up(held, undecided, "name").groupBy("page", "is_bad")
+    baskets = checkpoint(baskets.agg(F.sort_array(F.collect_list("token")).alias("held")))
+
+    alone = frequent.where(miner.is_confident).select(F.array("token").alias("tokens"), "n", "n_bad")
+    terms = alone.unionByName(miner.smallest_rules(baskets)).select(
+        F.col("tokens").alias("numbers"), "n", "n_bad", F.explode("tokens").alias("token")
     )
-    rules = checkpoint(
-        _look_up(terms, frequent, "token")
-        .groupBy("tokens", "confidence", "support")
-        .agg(F.min(F.struct("n", "token"))["token"].alias("token"))
-        .select("token", "tokens", "confidence", "support")
+    return checkpoint(
+        _look_up(terms, frequent.select("token", "name"), "token")
+        .groupBy("numbers", "n", "n_bad")
+        .agg(F.min_by("name", "token").alias("token"), F.sort_array(F.collect_list("name")).alias("tokens"))
+        .selectExpr("token", "tokens", "n_bad / n as confidence", f"n_bad / {max(n_pages, 1)} as support")
     )
-    covered = _matches(rules.select(F.col("tokens").alias("held")), rules).where("tokens != held").select("held")
-    return checkpoint(rules.join(covered, F.col("tokens") == F.col("held"), "left_anti"))
 
 
 def judge_urls(
@@ -129,12 +119,84 @@ def judge_urls(
     return attach(pages, decisions, keys).withColumns(parts)
 
 
+@dataclass(frozen=True)
+class _Miner:
+    """The search for rules in baskets of (is_bad, held), where `held` is a page's sorted token numbers.
+
+    Since n tokens have 2**n combinations, FP-growth takes the first `depth` of each bad page. A frequent
+    combination that it misses is a shorter frequent one plus a later token of some long page, so these are added
+    until none is new (after Toivonen, Sampling Large Databases for Association Rules, 1996).
+    """
+
+    least: float
+    min_confidence: float
+    depth: int
+
+    @property
+    def is_frequent(self) -> Column:
+        return F.col("n_bad") >= self.least
+
+    @property
+    def is_confident(self) -> Column:
+        return F.col("n_bad") / F.col("n") >= self.min_confidence
+
+    def smallest_rules(self, baskets: DataFrame) -> DataFrame:
+        """Each combination of `tokens` that is a rule while none of its parts is, with its counts of pages."""
+        heads = baskets.where("is_bad").select(F.slice("held", 1, self.depth).alias("items"))
+        if (n_bad := heads.count()) < self.least:
+            return small_frame(baskets.sparkSession, [], "tokens array<bigint>, n bigint, n_bad bigint")
+        growth = FPGrowth(minSupport=(self.least - 1e-6) / n_bad, numPartitions=task_count(baskets.sparkSession))
+        grown = growth.fit(heads).freqItemsets.select(F.sort_array("items").alias("tokens"))
+
+        kinds = checkpoint(_page_counts(baskets, "held"))
+        singles = kinds.select(F.explode("held").alias("token")).select(F.array("token"))
+        long_kinds = kinds.where((F.col("n_bad") > 0) & (F.size("held") > self.depth))
+        known = new = self._frequent(grown.union(singles), kinds)
+        while not (long_kinds.isEmpty() or new.isEmpty()):
+            new = self._frequent(self._extended(new, known, long_kinds).subtract(known.select("tokens")), kinds)
+            known = known.unionByName(new)
+
+        rules = known.where(self.is_confident)
+        covered = _matches(rules.select(F.col("tokens").alias("held")), rules).where("tokens != held").select("held")
+        return rules.join(covered, F.col("tokens") == F.col("held"), "left_anti").drop("token")
+
+    def _frequent(self, combinations: DataFrame, kinds: DataFrame) -> DataFrame:
+        """Those combinations that prove frequent when they are counted on all tokens of all pages."""
+        index = checkpoint(combinations.distinct().withColumn("token", F.col("tokens")[0]))
+        totals = (F.sum(count).alias(count) for count in ("n", "n_bad"))
+        return checkpoint(_matches(kinds, index).groupBy("token", "tokens").agg(*totals).where(self.is_frequent))
+
+    def _extended(self, new: DataFrame, known: DataFrame, long_kinds: DataFrame) -> DataFrame:
+        """Each new combination that may still grow into a smallest rule, with one token from beyond the tree.
+
+        It may not if it or a part of it is a rule, or if one of its tokens rules out no good page.
+        """
+        n_good = F.col("n") - F.col("n_bad")
+        parts = new.withColumn("part", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
+        of_parts = known.select("tokens", n_good, self.is_confident).toDF("part", "n_good", "is_rule")
+        spent = parts.join(of_parts, "part").where(F.col("is_rule") | (F.col("n_good") == n_good)).select("tokens")
+        growing = checkpoint(new.where(~self.is_confident).join(spent, "tokens", "left_anti").select("token", "tokens"))
+        return (
+            _matches(long_kinds, growing)
+            .select("tokens", F.explode(F.slice("held", self.depth + 1, F.size("held"))).alias("later"))
+            .where(F.col("later") > F.array_max("tokens"))
+            .select(F.array_append("tokens", F.col("later")).alias("tokens"))
+        )
+
+
+def _page_counts(pages: DataFrame, key: str) -> DataFrame:
+    return pages.groupBy(key).agg(F.count("*").alias("n"), F.count_if("is_bad").alias("n_bad"))
+
+
 def _part(url: Column, number: int) -> Column:
     return F.coalesce(F.regexp_extract(url, r"://([^/?#]*)([^?#]*)([^#]*)", number), F.lit(""))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with each rule whose tokens are all among those `held` by the row."""
+    """Each row with each rule whose tokens are all among those `held` by the row.
+
+    `rules` is an inverted index: each stands under its rarest `token`, so that few rows are tried against it.
+    """
     tried = _look_up(rows.withColumn("token", F.explode("held")), rules, "token")
     return tried.where(F.size(F.array_except("tokens", "held")) == 0)
 

@@ -1,6 +1,8 @@
 """URL filters, on made-up addresses."""
 
+import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -68,9 +70,31 @@ def test_only_frequent_confident_and_smallest_combinations_block(spark, limit):
         assert dict(rows_of(result.select("url", "verdict"))) == verdicts
 
 
-def test_a_common_url_of_many_tokens_does_not_blow_up_the_search(spark):
+@pytest.mark.parametrize("tree_depth", [1, 3, 10])
+def test_the_rules_equal_those_of_trying_every_combination(spark, tree_depth):
+    chance, rows = random.Random(5), []
+    for _ in range(400):
+        held = set(chance.sample("abcdefghijkl", chance.randint(1, 12)))
+        rows.append((held, chance.random() < (0.95 if held >= set("abc") or held >= set("ijkl") else 0.1)))
+
+    expected = {}
+    for tokens in (frozenset(some) for size in range(1, 13) for some in combinations("abcdefghijkl", size)):
+        labels = [is_bad for held, is_bad in rows if tokens <= held]
+        if sum(labels) >= 10 and sum(labels) / len(labels) >= 0.8 and not any(rule < tokens for rule in expected):
+            name = " ".join(f"path:{token}" for token in sorted(tokens))
+            expected[tokens] = (name, sum(labels) / len(labels), sum(labels) / len(rows))
+    assert max(map(len, expected)) > 3
+
+    urls = [("x:///" + "/".join(sorted(held)), is_bad) for held, is_bad in rows]
+    mined = mine_rules(labelled(spark, urls), tree_depth=tree_depth)
+    assert_same_rows(mined.selectExpr("array_join(tokens, ' ')", "confidence", "support"), expected.values())
+
+
+@pytest.mark.parametrize(("n_good_copies", "n_rules"), [(0, 201), (30, 0)])
+def test_a_common_url_of_many_tokens_does_not_blow_up_the_search(spark, n_good_copies, n_rules):
     url = "http://spam.net/" + "/".join(map(str, range(200)))
-    assert mine_rules(labelled(spark, [(url, True)] * 30 + [("http://a.net/", False)] * 30)).count() == 10
+    rows = [(url, True)] * 30 + [(url, False)] * n_good_copies + [("http://a.net/", False)] * 30
+    assert mine_rules(labelled(spark, rows)).count() == n_rules
 
 
 def test_the_job_is_native_and_judges_every_page(spark, small_dir):
