@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pannier.functions.times import time_literal
 from pannier.operators.joins import HotKeys, union_all
 from pannier.operators.lines import KEYS, keep_preferred_by_basket
-from pannier.operators.splits import hold_out_one, part_sides, unite_sides
+from pannier.operators.splits import hold_out_one, unite_sides
 from pannier.session import checkpoint
 from pannier.settings import SEED
 
@@ -36,59 +36,57 @@ def rating_table(kept: DataFrame) -> DataFrame:
     return _with_rating(owner_product_counts(kept).join(owner_basket_counts(kept), "owner_key"))
 
 
-def rate_training_lines(kept: DataFrame, ratings: DataFrame, hot: HotKeys) -> DataFrame:
-    """Attach ratings to the lines that they were computed from."""
-    return hot.join(kept, ratings, RATING_KEY).withColumn("basis", F.lit("seen"))
-
-
-def rate_held_out_lines(kept: DataFrame, ratings: DataFrame, hot: HotKeys) -> DataFrame:
-    """Rate lines that had no part in `ratings`.
+@dataclass(frozen=True)
+class RatedSplit:
+    """The kept `lines` of a training and a test side, and `ratings` for both from the training side alone.
 
     A product that is new to its owner counts as bought once, and a new owner as having one basket;
     `basis` tells which case applied.
     """
-    owners = ratings.groupBy("owner_key").agg(F.max("n_baskets").alias("n_baskets"))
-    rated = hot.join(kept, ratings.select(*RATING_KEY, "n_product"), RATING_KEY, "left")
-    rated = hot.join(rated, owners, ["owner_key"], "left")
-    basis = F.when(F.isnull("n_baskets"), "new_owner").when(F.isnull("n_product"), "new_product").otherwise("seen")
-    filled = {count: F.coalesce(count, F.lit(1)) for count in ("n_product", "n_baskets")}
-    return _with_rating(rated.withColumns({"basis": basis, **filled}))
-
 
-@dataclass(frozen=True)
-class RatedSplit:
-    """The kept lines of a training and a test side, and the ratings of the training side alone."""
-
-    train: DataFrame
-    test: DataFrame
+    lines: DataFrame
     ratings: DataFrame
     hot: HotKeys
 
     @classmethod
-    def given(cls, train_lines: DataFrame, test_lines: DataFrame) -> "RatedSplit":
-        """From the raw lines of two sides, each cleaned on its own."""
+    def given(cls, train_lines: DataFrame, test_lines: DataFrame | None = None) -> "RatedSplit":
+        """From the raw lines of two sides, each cleaned on its own. The test side may be left out."""
+        test_lines = train_lines.limit(0) if test_lines is None else test_lines
         hot = HotKeys.of(train_lines.unionByName(test_lines), "basket_key", "owner_key")
-        train = checkpoint(keep_preferred_by_basket(train_lines, hot).select(*KEYS))
-        test = keep_preferred_by_basket(test_lines, hot).select(*KEYS)
-        return cls(train, test, checkpoint(rating_table(train)), hot)
+        sides = (_with_first_lines(keep_preferred_by_basket(side, hot)) for side in (train_lines, test_lines))
+        return cls._of(unite_sides(*sides), hot)
 
     @classmethod
     def drawn(cls, lines: DataFrame, seed: int = SEED, hot: HotKeys | None = None) -> "RatedSplit":
         """From raw lines, by holding out one product of every basket."""
         hot = hot or HotKeys.of(lines, "basket_key", "owner_key")
-        train, test = part_sides(checkpoint(hold_out_one(keep_preferred_by_basket(lines, hot).select(*KEYS), seed)))
-        return cls(train, test, checkpoint(rating_table(train)), hot)
+        return cls._of(_with_first_lines(hold_out_one(keep_preferred_by_basket(lines, hot), seed), "is_test"), hot)
 
-    def rated_test(self) -> DataFrame:
-        return rate_held_out_lines(self.test, self.ratings, self.hot)
+    @classmethod
+    def _of(cls, split: DataFrame, hot: HotKeys) -> "RatedSplit":
+        split = checkpoint(split)
+        return cls(split.drop("is_first"), checkpoint(_ratings_of_both_sides(split)), hot)
+
+    @property
+    def train(self) -> DataFrame:
+        return self.lines.where("not is_test").drop("is_test")
 
     def rated(self) -> DataFrame:
         """Both sides with `is_test`, the two counts, `rating` and `basis`."""
-        return unite_sides(rate_training_lines(self.train, self.ratings, self.hot), self.rated_test())
+        return self._rate(self.lines, self.ratings)
+
+    def rated_train(self) -> DataFrame:
+        return self._rate(self.train, self.ratings)
+
+    def rated_test(self) -> DataFrame:
+        return self._rate(self.lines.where("is_test").drop("is_test"), self.ratings.where("is_held_out"))
 
     def rating_range(self) -> tuple[float | None, float | None]:
         """The lowest and the highest training rating; None without training lines."""
-        return tuple(self.ratings.agg(F.min("rating"), F.max("rating")).first())
+        return tuple(self.ratings.where("basis = 'seen'").agg(F.min("rating"), F.max("rating")).first())
+
+    def _rate(self, lines: DataFrame, ratings: DataFrame) -> DataFrame:
+        return self.hot.join(lines, ratings.drop("is_held_out"), RATING_KEY)
 
 
 def ratings_at(kept: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
@@ -155,5 +153,35 @@ def compare_ratings(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _with_first_lines(kept: DataFrame, *sides: str) -> DataFrame:
+    """The keys of lines, with `is_first` on one line of each owner in each basket and side.
+
+    This needs no shuffle while the lines lie by basket, and lets baskets be counted later without regrouping them.
+    """
+    place = F.row_number().over(Window.partitionBy("basket_key", "owner_key", *sides).orderBy("product"))
+    return kept.select(*KEYS, *sides, (place == 1).alias("is_first"))
+
+
+def _ratings_of_both_sides(split: DataFrame) -> DataFrame:
+    """One row per owner and product of either side. An owner's window holds at most a row per catalogue product."""
+    return (
+        split.groupBy(*RATING_KEY)
+        .agg(
+            F.expr("count_if(not is_test) as n_product"),
+            F.expr("count_if(is_first and not is_test) as n_first"),
+            F.max("is_test").alias("is_held_out"),
+        )
+        .withColumn("n_baskets", F.sum("n_first").over(Window.partitionBy("owner_key")))
+        .selectExpr(
+            *RATING_KEY,
+            "is_held_out",
+            "case when n_baskets = 0 then 'new_owner' when n_product = 0 then 'new_product' else 'seen' end as basis",
+            "greatest(n_product, 1) as n_product",
+            "greatest(n_baskets, 1) as n_baskets",
+        )
+        .transform(_with_rating)
+    )
+
+
 def _with_rating(counts: DataFrame) -> DataFrame:
     return counts.withColumn("rating", F.expr("if(n_product > 0, n_product / n_baskets, null)"))

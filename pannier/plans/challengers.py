@@ -14,7 +14,7 @@ from pannier.operators.habits import usual_products
 from pannier.operators.joins import HotKeys
 from pannier.operators.lines import KEYS, basket_products, fingerprint, keep_preferred_by_basket, usable
 from pannier.operators.metrics import predicted_rating
-from pannier.operators.ratings import RatedSplit, rate_training_lines, rating_table
+from pannier.operators.ratings import RatedSplit, rating_table
 from pannier.operators.scoring import rank_rows, top_products
 from pannier.operators.standings import held_out_scores, holdout_baskets
 from pannier.session import checkpoint, output_folder, side_by_side
@@ -41,7 +41,7 @@ def fit_rating_model(spark: SparkSession, data_dir: str, *, out_dir: str | None
         lambda: build_dictionaries(usable(train.unionByName(test)), [BASKET, PRODUCT]),
         lambda: RatedSplit.given(train, test),
     )
-    factors = fit_ratings(rate_training_lines(split.train, split.ratings, split.hot))
+    factors = fit_ratings(split.rated_train())
     run_id = derive_run_id("ratings", split.train.agg(fingerprint(KEYS)).first()[0])
     run = RunRegistry(spark, output_folder(spark, out_dir)).publish(Run.of_factors(run_id, dictionaries, factors))
 
