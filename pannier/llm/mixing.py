@@ -49,8 +49,7 @@ class Mix:
         """Per input row: doc_id, size, source_size, target, and the words `taken`, repeats counted."""
         taken = self.spans.groupBy("stream", "offset", "size").agg(F.sum("n_words").alias("taken"))
         rows = self.layout.join(taken, ["stream", "offset", "size"], "left")
-        ranges = self.layout.select("stream", "range").distinct().join(self.sources, "stream")
-        return rows.join(ranges, ["stream", "range"]).select(
+        return rows.join(_per_range(self.sources, self.layout), ["stream", "range"]).select(
             "doc.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "stream.source"
         )
 
@@ -97,7 +96,7 @@ def mix_sources(
         F.struct(F.col(source).alias("source")).alias("stream"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
     ).withColumn("draw", random_fraction(plan.seed, "document order", "doc"))
-    sizes = checkpoint(_in_ranges(sizes))
+    sizes = checkpoint(_in_ranges(sizes, F.col("draw")))
     layout = checkpoint(_with_offset(sizes, "size", order=["draw", "doc"], within=["stream"]).drop("draw"))
 
     totals = sizes.groupBy("stream").agg(F.sum("size").alias("source_size"))
@@ -142,8 +141,13 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SWAPS)), index.cast("bigint"), swap_or_not)
 
 
-def _in_ranges(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("range", F.floor(F.col("draw") * 4 * task_count(rows.sparkSession)))
+def _in_ranges(rows: DataFrame, fraction: Column) -> DataFrame:
+    return rows.withColumn("range", F.floor(fraction * 4 * task_count(rows.sparkSession)))
+
+
+def _per_range(sources: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each source once for every `range` in which it has `rows`, so that a join with them stays spread."""
+    return rows.select("stream", "range").distinct().join(sources, "stream")
 
 
 def _with_offset(rows: DataFrame, amount: str, order: Sequence, within: Sequence[str] = ()) -> DataFrame:
@@ -188,7 +192,7 @@ def _shard_counts(sources: DataFrame, plan: MixPlan) -> DataFrame:
         .withColumn("quota", F.expr(f"(wanted div source_size) * n_blocks + ceil(wanted % source_size / {length})"))
         .withColumn("draw", random_fraction(plan.seed, "ticket order", "stream"))
     )
-    quotas = checkpoint(_with_offset(_in_ranges(quotas), "quota", order=["draw", "stream"]))
+    quotas = checkpoint(_with_offset(_in_ranges(quotas, F.col("draw")), "quota", order=["draw", "stream"]))
     n_slots, n_sources = quotas.agg(F.coalesce(F.sum("quota"), F.lit(0)), F.count("*")).first()
 
     # Tickets find their owner through cells of equal width, whose number does not grow with the corpus.
@@ -203,13 +207,15 @@ def _shard_counts(sources: DataFrame, plan: MixPlan) -> DataFrame:
         .groupBy("stream", "shard")
         .count()
     )
-    first_closing_shard = F.lit(math.ceil(n_slots / plan.shard_blocks)).cast("bigint")
-    closing = quotas.select("stream", first_closing_shard.alias("shard"), F.col("quota").alias("count"))
-    so_far = F.sum("count").over(Window.partitionBy("stream").orderBy("shard"))
+    n_shards = math.ceil(n_slots / plan.shard_blocks)
+    closing = quotas.selectExpr("stream", f"{n_shards}L as shard", "quota as count")
+    # A source's shards grow in number with the corpus, so they are added up in ranges rather than by one task.
+    counts = checkpoint(_in_ranges(drawn.unionByName(closing), F.col("shard") / (n_shards + 1)))
+    limits = _per_range(quotas.select("stream", "source_size", "wanted", "n_blocks", "quota"), counts)
     return (
-        drawn.unionByName(closing)
-        .withColumn("first_draw", so_far - F.col("count"))
-        .join(quotas.select("stream", "source_size", "wanted", "n_blocks", "quota"), "stream")
+        _with_offset(counts, "count", order=["shard"], within=["stream"])
+        .withColumnRenamed("offset", "first_draw")
+        .join(limits, ["stream", "range"])
         .withColumn("end_draw", F.least(F.col("first_draw") + F.col("count"), "quota"))
         .where("first_draw < end_draw")
     )
