@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pannier.functions.arrays import best_columns, slices, to_lists, to_matrix
-from pannier.functions.draws import random_bits
+from pannier.functions.draws import random_fraction
+from pannier.functions.halving import Halvings
 from pannier.functions.vectors import is_nonzero, unit_vector
 from pannier.operators.catalogue import Catalogue
-from pannier.operators.numbering import number_rows
 from pannier.operators.scoring import rank_rows, top_baskets, top_products
 from pannier.session import checkpoint, small_frame, task_count
 from pannier.settings import SEED
@@ -26,8 +26,14 @@ MAX_ORDERINGS = 64
 _FIRST_ORDERINGS = 2
 # Few baskets are still searched by several tasks, as long as each has enough to choose from.
 _FEW_PARTS, _SMALLEST_PART = 8, 64
+_PARTS_PER_TASK = 32
 _PROBES = 200
-_SIGNATURE_BITS = 62
+# The sample that neighbourhoods are laid out from: so many vectors for each, and at most so many numbers in all.
+_SAMPLED_PER_PART, _MOST_SAMPLED_NUMBERS = 64, 2**22
+_LARGEST_NUDGE = 1e-9
+# A row of cosines is folded to a sixteenth of its length before the best are picked.
+_FOLDS = 16
+_COSINES_PER_STRIPE = 2**18
 _FOUND_SCHEMA = "basket_key string, nearest array<struct<negated:double,neighbor_key:string>>"
 
 
@@ -46,48 +52,58 @@ def nearest_baskets(
 ) -> DataFrame:
     """Each basket's `top_n` nearest other baskets, approximately, with their true cosines.
 
-    Sorting by which side of random hyperplanes a vector lies on brings similar ones together
-    (Charikar, 2002). Each such ordering is cut into neighbourhoods of equal size, so that even a
-    crowd of equal vectors makes no large task, and each neighbourhood is searched exhaustively.
+    An *ordering* is a random tree of hyperplanes that halves the baskets again and again, down to
+    neighbourhoods of about `neighbourhood` or fewer, each of which is searched exhaustively. Even a crowd
+    of equal vectors is halved. The trees are fitted on a sample of at most 32 MiB, and every basket is placed.
     Orderings are added until a sample of baskets, whose exact neighbours are known, reaches `recall`;
     it is an error if `MAX_ORDERINGS` do not.
     """
     directions = baskets.where(is_nonzero("features")).select("basket_key", unit_vector("features").alias("features"))
-    points = checkpoint(directions)
+    points = checkpoint(directions.withColumn("nudge", random_fraction(seed, "nudge", "basket_key") * _LARGEST_NUDGE))
     n_points = points.count()
     if n_points < 2:
         return _list_neighbours(small_frame(points.sparkSession, [], _FOUND_SCHEMA))
-    part_size = min(neighbourhood, max(n_points / _FEW_PARTS, _SMALLEST_PART))
-    n_parts = math.ceil(n_points / max(part_size, 2 * top_n + 2))
+    part_size = max(min(neighbourhood, max(n_points / _FEW_PARTS, _SMALLEST_PART)), 4 * top_n + 4)
+    depth = max(math.ceil(math.log2(n_points / part_size)), 0)
 
-    probes = checkpoint(points.orderBy(random_bits(seed, "probe", "basket_key"), "basket_key").limit(_PROBES))
+    sample = _sample(points, n_points, max(_SAMPLED_PER_PART * 2**depth, 2 * _PROBES), seed)
+    depth = min(depth, max(sample.num_rows // 8, 1).bit_length() - 1)
+    probes = points.sparkSession.createDataFrame(sample[:_PROBES], points.schema)
     bars = checkpoint(_exact_bars(points, probes, top_n))
-    centre = np.mean([probe.features for probe in probes.collect()], axis=0)
 
     def search(orderings: range) -> DataFrame:
-        sign = partial(_sign, orderings=orderings, centre=centre, seed=seed)
-        signed = points.mapInArrow(sign, "basket_key string, features array<double>, ordering int, signature bigint")
-        placed = number_rows(signed, ["signature", "basket_key"], "place", within="ordering")
-        part = F.expr(f"int(ordering * {n_parts} + cast(place as decimal(19)) * {n_parts} div {n_points})")
-        return _search_parts(placed.withColumn("part", part), n_parts * len(orderings), top_n)
+        trees = {n: Halvings.fit(*_coordinates(sample), depth, np.random.default_rng([seed, n])) for n in orderings}
+        placed = points.mapInArrow(partial(_place, trees=trees), f"{points.schema.toDDL()}, part int")
+        return _search_parts(placed, len(trees) * 2**depth, partial(_search, top_n=top_n, size=part_size, seed=seed))
 
     def recall_of(found: DataFrame) -> float:
-        probed = _list_neighbours(found).join(F.broadcast(bars), "basket_key")
+        probed = _list_neighbours(found.join(F.broadcast(bars), "basket_key"), "bar")
         return probed.agg(F.expr("avg(int(similarity >= bar - 1e-9))")).first()[0]
 
+    def has_short_lists(found: DataFrame) -> bool:
+        return found.where(F.size("nearest") < min(top_n, n_points - 1)).count() > 0
+
     n_orderings = _FIRST_ORDERINGS
     found = checkpoint(_merge_neighbours(search(range(n_orderings)), top_n))
-    while (reached := recall_of(found)) < recall:
+    while (reached := recall_of(found)) < recall or has_short_lists(found):
         if n_orderings >= MAX_ORDERINGS:
             raise RuntimeError(f"{n_orderings} orderings reach a recall of only {reached:.3f}; widen the neighbourhood")
-        # Each ordering finds about the same share of the neighbours that are still missing.
-        needed = n_orderings * math.log(max(1 - recall, 1e-3)) / math.log(min(1 - reached, 0.99))
-        further = range(n_orderings, min(max(math.ceil(needed), n_orderings) + 1, MAX_ORDERINGS))
+        # Each ordering finds a slightly smaller share than the last of the neighbours that are still missing.
+        needed = 1.1 * n_orderings * math.log(max(1 - recall, 1e-3)) / math.log(np.clip(1 - reached, 1e-3, 0.99))
+        further = range(n_orderings, min(max(math.ceil(needed), n_orderings + 1), MAX_ORDERINGS))
         found, n_orderings = checkpoint(_merge_neighbours(found.union(search(further)), top_n)), further.stop
     log.info("%d orderings reach a recall of %.3f; the aim is %.3f", n_orderings, reached, recall)
     return _list_neighbours(found)
 
 
+def _sample(points: DataFrame, n_points: int, wanted: int, seed: int) -> pa.Table:
+    """About `wanted` points in random order, or as many as the limit on sampled numbers allows."""
+    wanted = min(wanted, _MOST_SAMPLED_NUMBERS // len(points.first().features))
+    drawn = points.withColumn("draw", random_fraction(seed, "sample", "basket_key"))
+    sample = drawn.where(F.col("draw") < wanted / n_points).toArrow()
+    return sample.sort_by([("draw", "ascending"), ("basket_key", "ascending")]).drop_columns("draw")
+
+
 def _exact_bars(points: DataFrame, probes: DataFrame, top_n: int) -> DataFrame:
     """For each probe the cosine of the last of its exact neighbours, from one scan of all points."""
     as_products = probes.select(F.col("basket_key").alias("product"), "features", F.lit(0.0).alias("bias"))
@@ -95,12 +111,11 @@ def _exact_bars(points: DataFrame, probes: DataFrame, top_n: int) -> DataFrame:
     return exact.groupBy(F.col("product_name").alias("basket_key")).agg(F.min("score").alias("bar"))
 
 
-def _search_parts(points: DataFrame, n_parts: int, top_n: int) -> DataFrame:
+def _search_parts(points: DataFrame, n_parts: int, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
     """Each point's `nearest` others in its `part`. Their cosines are negated, so that the best sorts first."""
-    n_tasks = min(n_parts, 4 * task_count(points.sparkSession))
-    parts = points.select("part", "basket_key", "features").repartitionById(n_tasks, "part").groupBy("part")
-    found = parts.applyInArrow(lambda part: _search(part.sort_by("basket_key"), top_n), _FOUND_SCHEMA)
-    return found.withColumn("nearest", F.sort_array("nearest"))
+    n_tasks = min(n_parts, max(task_count(points.sparkSession), n_parts // _PARTS_PER_TASK))
+    parts = points.repartitionById(n_tasks, "part").groupBy("part")
+    return parts.applyInArrow(lambda part: search(part), _FOUND_SCHEMA)
 
 
 def _merge_neighbours(found: DataFrame, top_n: int) -> DataFrame:
@@ -108,33 +123,57 @@ def _merge_neighbours(found: DataFrame, top_n: int) -> DataFrame:
     return found.groupBy("basket_key").agg(F.slice(F.sort_array(distinct), 1, top_n).alias("nearest"))
 
 
-def _list_neighbours(found: DataFrame) -> DataFrame:
-    entries = found.select("basket_key", F.posexplode("nearest").alias("place", "entry"))
-    return entries.selectExpr("basket_key", "place + 1 as rank", "entry.neighbor_key", "-entry.negated as similarity")
+def _list_neighbours(found: DataFrame, *kept: str) -> DataFrame:
+    entries = found.select("basket_key", *kept, F.posexplode("nearest").alias("place", "entry"))
+    listed = ["place + 1 as rank", "entry.neighbor_key", "-entry.negated as similarity"]
+    return entries.selectExpr("basket_key", *listed, *kept)
+
+
+def _coordinates(points: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return to_matrix(points["features"], len(points["features"][0])), points["nudge"].to_numpy()
+
+
+def _place(batches: Iterator[pa.RecordBatch], trees: dict[int, Halvings]) -> Iterator[pa.RecordBatch]:
+    """Each point once for every ordering, with the number of its `part` among those of all orderings."""
+    for batch in filter(len, batches):
+        vectors, nudges = _coordinates(batch)
+        for ordering, tree in trees.items():
+            parts = ordering * 2 ** len(tree.levels) + tree.cells(vectors, nudges)
+            yield batch.append_column("part", pa.array(parts, pa.int32()))
+
+
+def _search(part: pa.Table, top_n: int, size: float, seed: int) -> pa.Table:
+    """Search a part, which is first halved further if the sample was too coarse to bring it near `size`."""
+    part = part.sort_by("basket_key")
+    if part.num_rows < 2 * size:
+        return _search_exhaustively(part, top_n)
+    depth, random = int(math.log2(part.num_rows / size)), np.random.default_rng([seed, part["part"][0].as_py(), 1])
+    vectors, nudges = _coordinates(part)
+    cells = Halvings.fit(vectors, nudges, depth, random).cells(vectors, nudges)
+    return pa.concat_tables(_search_exhaustively(part.filter(cells == cell), top_n) for cell in np.unique(cells))
 
 
-def _sign(
-    batches: Iterator[pa.RecordBatch], orderings: range, centre: np.ndarray, seed: int
-) -> Iterator[pa.RecordBatch]:
-    """For each ordering, a number that spells out on which side of each hyperplane a vector lies."""
-    place_values = 1 << np.arange(_SIGNATURE_BITS)[::-1]
-    for batch in batches:
-        offsets = to_matrix(batch["features"], len(centre)) - centre
-        for ordering in orderings:
-            planes = np.random.default_rng([seed, ordering]).normal(size=(len(centre), _SIGNATURE_BITS))
-            # Read as a Gray code, consecutive numbers differ in one hyperplane only.
-            digits = np.logical_xor.accumulate(offsets @ planes > 0, axis=1)
-            numbered = batch.append_column("ordering", pa.array(np.full(len(offsets), ordering, np.int32)))
-            yield numbered.append_column("signature", pa.array(digits @ place_values))
+def _best_of_rows(cosines: np.ndarray, top_n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The (rows, columns) of each row's highest cosines. A row's length must be a multiple of `_FOLDS`."""
+    folded = cosines.reshape(len(cosines), _FOLDS, -1)
+    n_lanes = folded.shape[2]
+    if n_lanes <= 2 * top_n:
+        return best_columns(cosines, top_n)
+    # The best n cosines lie in the n lanes that have the highest maxima.
+    rows, lanes = best_columns(folded.max(axis=1), top_n)
+    rows, places = best_columns(folded[rows, :, lanes].reshape(len(cosines), top_n * _FOLDS), top_n)
+    return rows, places % _FOLDS * n_lanes + lanes[rows * top_n + places // _FOLDS]
 
 
-def _search(part: pa.Table, top_n: int) -> pa.Table:
-    vectors = to_matrix(part["features"], len(part["features"][0]))
+def _search_exhaustively(part: pa.Table, top_n: int) -> pa.Table:
+    vectors, _ = _coordinates(part)
+    others = np.ascontiguousarray(np.pad(vectors, [(0, -len(vectors) % _FOLDS), (0, 0)]).T)
     found = []
-    for stripe in slices(len(vectors), 32):
-        cosines = vectors[stripe] @ vectors.T
+    for stripe in slices(len(vectors), max(_COSINES_PER_STRIPE // len(vectors), 64)):
+        cosines = vectors[stripe] @ others
+        cosines[:, len(vectors) :] = -np.inf
         np.fill_diagonal(cosines[:, stripe], -np.inf)
-        rows, columns = best_columns(cosines, top_n)
+        rows, columns = _best_of_rows(cosines, top_n)
         found.append((rows + stripe.start, columns))
     rows, columns = np.hstack(found)
 
