@@ -5,6 +5,7 @@ have a name that no file system takes, so it lands under a digest, by which its
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -68,12 +69,24 @@ class Landing:
         return self.folder.names_matching("[_.]*.[cC][sS][vV]")
 
 
+def _unsplit_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark reads a file in one piece, whatever else it reads with it."""
+
+    def in_bytes(setting: str) -> int:
+        number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(setting).strip().lower()).groups()
+        return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+    return min(in_bytes("spark.sql.files.maxPartitionBytes"), in_bytes("spark.sql.files.openCostInBytes"))
+
+
 def _with_origin(lines: DataFrame) -> DataFrame:
+    # A file's size is known from the listing, so a scan for split files need not open the small ones.
+    is_large = F.col("_metadata.file_size") > _unsplit_bytes(lines.sparkSession)
     return lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.unix_micros("_metadata.file_modification_time").alias("stamp"),
         F.col("_metadata.file_block_start").alias("piece"),
-        F.expr("_metadata.file_block_length < _metadata.file_size").alias("is_split"),
+        (is_large & F.expr("_metadata.file_block_length < _metadata.file_size")).alias("is_split"),
         F.make_valid_utf8("value").alias("text"),
     )
 
