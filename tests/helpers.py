@@ -100,8 +100,8 @@ def plan_of(frame: DataFrame) -> str:
 
 
 @contextmanager
-def counting_input(spark: SparkSession) -> Iterator[list[int]]:
-    """After the block, the list holds how many records each of its stages read from files."""
+def counting_input(spark: SparkSession, *, shuffled: bool = False) -> Iterator[list[int]]:
+    """After the block, the list holds how many records each of its stages read from files, or else `shuffled`."""
     context, tracker, counts = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), []
 
     def mark() -> int:
@@ -115,7 +115,8 @@ def counting_input(spark: SparkSession) -> Iterator[list[int]]:
     yield counts
     for stage in range(first, mark()):
         if tracker.getStageInfo(stage):
-            counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
+            attempt = context.statusStore().lastStageAttempt(stage)
+            counts.append(attempt.shuffleWriteRecords() if shuffled else attempt.inputRecords())
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
