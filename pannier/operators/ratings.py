@@ -3,11 +3,12 @@
 Every function here takes deduplicated lines, as `keep_preferred` returns them.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pannier.functions.times import time_literal
@@ -15,7 +16,7 @@ from pannier.operators.joins import HotKeys, union_all
 from pannier.operators.lines import KEYS, keep_preferred_by_basket
 from pannier.operators.splits import hold_out_one, unite_sides
 from pannier.session import checkpoint
-from pannier.settings import SEED
+from pannier.settings import SEED, SNAPSHOT_ROWS
 
 RATING_KEY = ["owner_key", "product"]
 RATING_COLUMNS = [*RATING_KEY, "n_product", "n_baskets", "rating"]
@@ -92,18 +93,30 @@ class RatedSplit:
 def ratings_at(kept: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
     """The rating table at each `cutoff`, from the lines created before it.
 
-    Each group carries one counter per cutoff, so the lines are shuffled no more than for one table.
+    Lines are counted once, by the *period* between two cutoffs that they fall in. Those few counts grow into
+    a row per cutoff, so tasks are sized by the rows that they will put out and not by the bytes that they read.
     """
-    moments = [time_literal(cutoff) for cutoff in cutoffs]
+    spark, moments = kept.sparkSession, [time_literal(cutoff) for cutoff in sorted(cutoffs)]
+    period = sum(((F.col("created_at") >= moment).cast("int") for moment in moments), F.lit(0))
+    dated = kept.select(*KEYS, period.alias("period")).where(F.col("period") < len(moments))
+    place = F.row_number().over(Window.partitionBy("basket_key", "owner_key").orderBy("period", "product"))
+    additions = checkpoint(
+        dated.withColumn("is_first", place == 1)
+        .groupBy(*RATING_KEY, "period")
+        .agg(F.count("*").alias("n_product"), F.count_if("is_first").alias("n_baskets"))
+    )
+    n_rows = len(moments) * additions.agg(F.approx_count_distinct(F.xxhash64(*RATING_KEY))).first()[0]
+    n_tasks = max(math.ceil(n_rows / SNAPSHOT_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
 
-    def counts(name: str) -> Column:
-        return F.array(*(F.count_if(F.col("created_at") < moment) for moment in moments)).alias(name)
+    def totals(name: str, *keys: str) -> DataFrame:
+        """An owner has at most a row per catalogue product and period here, so none is hot."""
+        sums = (F.expr(f"sum(if(period <= {index}, {name}, 0))") for index in range(len(moments)))
+        by_owner = additions.where(F.col(name) > 0).repartition(n_tasks, "owner_key")
+        return by_owner.groupBy(*keys).agg(F.array(*sums).alias(name))
 
-    first_lines = kept.groupBy("owner_key", "basket_key").agg(F.min("created_at").alias("created_at"))
     history = (
-        kept.groupBy(*RATING_KEY)
-        .agg(counts("n_product"))
-        .join(first_lines.groupBy("owner_key").agg(counts("n_baskets")), "owner_key")
+        totals("n_product", *RATING_KEY)
+        .join(totals("n_baskets", "owner_key").hint("shuffle_hash"), "owner_key")
         .withColumn("cutoff", F.array(*moments))
         .select(*RATING_KEY, F.inline(F.arrays_zip("cutoff", "n_product", "n_baskets")))
     )

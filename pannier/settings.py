@@ -36,5 +36,8 @@ HOT_KEY_ROWS = Limit("spark.pannier.hotKeyRows", 40_000)
 # The number of (basket, product) pairs that a training task holds at a time.
 BLOCK_PAIRS = Limit("spark.pannier.blockPairs", 1_000_000)
 
+# The rows of rating snapshots that one task sorts and writes.
+SNAPSHOT_ROWS = Limit("spark.pannier.snapshotRows", 500_000)
+
 # The input that a stream takes on in one micro-batch.
 BATCH_BYTES = Limit("spark.pannier.batchBytes", 64 * 2**30)
