@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pannier.functions.arrays import from_matrix, on_grid, to_matrix
+from pannier.functions.arrays import from_matrix, on_grid, slices, to_matrix
 from pannier.functions.vectors import vector_sum
 from pannier.models.blocks import TrainingSet, starting_features
 from pannier.models.run import Factors
@@ -21,6 +21,9 @@ from pannier.operators.catalogue import Catalogue, Shard
 from pannier.session import checkpoint
 from pannier.settings import SEED
 
+# A basket's equations take k * k numbers, so a block is solved in chunks of baskets that have this many together.
+_NUMBERS_PER_CHUNK = 2**18
+
 
 @dataclass(frozen=True)
 class ImplicitParams:
@@ -77,8 +80,8 @@ def _moments(vectors: np.ndarray) -> np.ndarray:
 
 
 def _sum_by(groups: np.ndarray, members: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    """For each group, the sum of its members' rows of `values`."""
-    return np.column_stack([np.bincount(groups, column[members], n_groups) for column in values.T.copy()])
+    """For each group, the sum of its members' columns of `values`."""
+    return np.column_stack([np.bincount(groups, row[members], n_groups) for row in values])
 
 
 def _solve(of_partners: np.ndarray, of_all: np.ndarray, params: ImplicitParams) -> np.ndarray:
@@ -88,22 +91,34 @@ def _solve(of_partners: np.ndarray, of_all: np.ndarray, params: ImplicitParams)
     return np.linalg.solve(normal, (1 + params.alpha) * of_partners[:, :k, None])[:, :, 0]
 
 
-def _solve_baskets(block: pa.Table, shard: Shard, params: ImplicitParams, gram: np.ndarray | None) -> np.ndarray:
+def _solve_baskets(
+    block: pa.Table, shard: Shard, params: ImplicitParams, gram: np.ndarray | None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Chunk by chunk, the features of the block's baskets and the rows and columns of their pairs."""
     moments = _moments(shard.factors.T)
-    of_held = _sum_by(*shard.locate(block["products"]), moments, block.num_rows)
-    return _solve(of_held, moments.sum(axis=0) if gram is None else gram, params)
+    of_all, moments = moments.sum(axis=0) if gram is None else gram, moments.T.copy()
+    for chunk in slices(block.num_rows, max(_NUMBERS_PER_CHUNK // params.k**2, 1)):
+        products = block["products"][chunk]
+        rows, columns = shard.locate(products)
+        yield _solve(_sum_by(rows, columns, moments, len(products)), of_all, params), rows, columns
 
 
 def _list_baskets(block: pa.Table, shard: Shard, params: ImplicitParams, gram: np.ndarray | None) -> pa.Table:
-    features = from_matrix(_solve_baskets(block, shard, params, gram))
-    return pa.table({"basket_key": block["basket_key"], "features": features})
+    features = [from_matrix(features) for features, _, _ in _solve_baskets(block, shard, params, gram)]
+    return pa.table({"basket_key": block["basket_key"], "features": pa.chunked_array(features)})
 
 
 def _sum_moments(block: pa.Table, shard: Shard, params: ImplicitParams, gram: np.ndarray | None) -> pa.Table:
     """The moments of the block's baskets, summed per product and, under a null product, over all of them."""
-    moments = _moments(_solve_baskets(block, shard, params, gram))
-    rows, columns = shard.locate(block["products"])
-    sums = np.vstack([_sum_by(columns, rows, moments, shard.size), moments.sum(axis=0)])
+    n_moments = params.k * (params.k + 1)
+    of_products, of_all = np.zeros((n_moments, shard.size)), np.zeros(n_moments)
+    for features, rows, columns in _solve_baskets(block, shard, params, gram):
+        # Baskets are added one after another, so the sums do not depend on where the chunks end.
+        moments = _moments(features)
+        of_all = np.vstack([of_all, moments]).sum(axis=0)
+        for totals, moment in zip(of_products, moments.T.copy()):
+            np.add.at(totals, columns, moment[rows])
+    sums = np.vstack([of_products.T, of_all])
     names = pa.concat_arrays([shard.names, pa.nulls(1, shard.names.type)])
     return pa.table({"product": names, "moments": from_matrix(on_grid(sums))})
 

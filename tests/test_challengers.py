@@ -1,9 +1,14 @@
 """The other fitted models, against their objectives and against held-out lines."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from pannier.models import implicit
 from pannier.models.implicit import ImplicitParams
+from pannier.operators.catalogue import Shard
 from pannier.plans import challengers, serving
 from pannier.plans.ratings_sql import RATED_TRIPLETS
 from pannier.settings import BLOCK_PAIRS, BROADCAST_BYTES, SERVED_RUN
@@ -87,6 +92,20 @@ def test_implicit_model_offers_its_best_lacking_products_and_beats_popularity(sp
     assert count_hits(offered, test) >= 1.3 * count_hits(top_ten(Model.popularity(train)), test)
 
 
+def test_a_large_block_is_solved_in_little_memory_with_the_same_sums(monkeypatch):
+    chance, names, n_baskets = np.random.default_rng(0), [f"p{number}" for number in range(30)], 60_000
+    shard = Shard(pa.table({"product": names, "features": chance.random((30, 8)).tolist(), "bias": [0.0] * 30}), k=8)
+    block = pa.table({"products": [names[start : start + 3] for start in chance.integers(28, size=n_baskets)]})
+    tracemalloc.start()
+    sums = implicit._sum_moments(block, shard, ImplicitParams(), None)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * 2**20
+
+    monkeypatch.setattr(implicit, "_NUMBERS_PER_CHUNK", 64 * n_baskets)
+    assert sums == implicit._sum_moments(block, shard, ImplicitParams(), None)
+
+
 @pytest.mark.parametrize("limits", [{}, {BLOCK_PAIRS: 60, BROADCAST_BYTES: 1000}], ids=["whole", "sharded"])
 def test_implicit_model_approaches_a_stationary_point(spark, awkward_dir, out_dir, limits):
     params, baskets = ImplicitParams(k=2, iterations=12), baskets_of(awkward_dir)
