Shuffle each line once, by basket (profile_lines)

Symptom: profile_lines wrote and read 539 MB of shuffle for 74 MB of input.
Evidence: Nearly every line crossed four exchanges: by whole line (173 MB), by its three keys (145 MB), by pair (142 MB) and by basket (70 MB).
Fix: One shuffle by basket and one sort now give the repeats, conflicts and basket counts. Hot baskets, the null one included, still combine before finer shuffles, so they never meet in one task. The checkpoint moves ahead of the shuffle, so each table is still read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 815 -> 761 s, shuffle 5.75 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 5164 -> 2882 s, shuffle 36.27 -> 8.29 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 4.31 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 738 -> 202 MB; with hot keys, at 1 GB of input CPU 1085 -> 776 s, shuffle 5.40 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -82,6 +82,17 @@ class HotKeys:
             rows = rows.where(~is_hot).unionByName(shrink(rows.where(is_hot)))
         return rows.repartition(column)
 
+    def aggregate(self, rows: DataFrame, column: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply `summarise`, a chain of aggregations that all have `column` among their keys.
+
+        One shuffle by `column` serves the whole chain. The rows of hot values stay out of it: they are
+        combined and shuffled by each aggregation's own keys, so they never meet in one task.
+        """
+        if not self.parts[column]:
+            return summarise(rows.repartition(column))
+        is_hot = F.expr(self._is_hot(column))
+        return summarise(rows.where(~is_hot).repartition(column)).unionByName(summarise(rows.where(is_hot)))
+
     def _is_hot(self, column: str) -> str:
         return f"xxhash64({column}) in ({', '.join(f'{digest}L' for digest in self.parts[column])})"
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pannier.functions.text import fold_name
-from pannier.operators.joins import join_products, union_all
-from pannier.operators.lines import KEYS, LINE_COLUMNS, PAIR, distinct_pairs, has_keys, usable
+from pannier.operators.joins import HotKeys, join_products, union_all
+from pannier.operators.lines import LINE_COLUMNS, PAIR, distinct_pairs, has_keys, usable
 from pannier.session import checkpoint, small_frame
 
 # Sketches have 2**13 registers, for a standard error of about 1.1%.
@@ -15,38 +15,33 @@ _SKETCH_BITS = 13
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of defect counts for each named table of lines. Each is read once, into its distinct lines."""
-    lines = union_all(table.select(F.lit(name).alias("source"), *LINE_COLUMNS) for name, table in tables.items())
-
-    def per(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
-        return rows.groupBy("source", *keys).agg(*(F.expr(f"{sql} as {name}") for name, sql in aggregates.items()))
-
+    """One row of defect counts for each named table of lines. Each is read once, and shuffled once, by basket."""
+    lines = checkpoint(
+        union_all(table.select(F.lit(name).alias("source"), *LINE_COLUMNS) for name, table in tables.items())
+    )
     row_counts = {
-        "n_rows": "sum(copies)",
-        "n_repeats": "sum(copies - 1)",
-        "n_null_key": "sum(copies) filter (where not has_keys)",
-        "n_null_selected": "sum(copies) filter (where selected is null)",
-        "n_null_time": "sum(copies) filter (where created_at is null or updated_at is null)",
-        "n_backwards": "sum(copies) filter (where updated_at < created_at)",
+        "n_null_key": "count_if(not has_keys)",
+        "n_null_selected": "count_if(selected is null)",
+        "n_null_time": "count_if(created_at is null or updated_at is null)",
+        "n_backwards": "count_if(updated_at < created_at)",
     }
-    distinct = per(lines, LINE_COLUMNS, copies="count(*)").withColumn("has_keys", has_keys())
-    by_keys = checkpoint(per(distinct, KEYS, **row_counts, lowest="min(selected)", highest="max(selected)"))
-    of_rows = per(by_keys, [], **{name: f"sum({name})" for name in row_counts})
-    pairs = per(
-        usable(by_keys), PAIR, is_conflict="max(highest) != min(lowest)", first="min(owner_key)", last="max(owner_key)"
-    )
-    baskets = per(
-        pairs, ["basket_key"], n_conflicts="count_if(is_conflict)", size="count(*)", is_shared="min(first) != max(last)"
-    )
-    owners = per(usable(by_keys), ["owner_key"], n_lines="sum(n_rows)")
-    basket_counts = {"n_shared_baskets": "count_if(is_shared)", "n_single_baskets": "count_if(size = 1)"}
-    of_baskets = per(baskets, [], n_conflicts="sum(n_conflicts)", **basket_counts)
-    of_owners = per(owners, [], top_owner_lines="max(n_lines)")
+    of_rows = _per(lines.withColumn("has_keys", has_keys()), ["source"], n_rows="count(*)", **row_counts)
+
+    baskets = HotKeys.of(lines, "basket_key").aggregate(lines, "basket_key", _basket_defects)
+    basket_counts = {
+        "n_conflicts": "sum(n_conflicts) filter (where has_keys)",
+        "n_shared_baskets": "count_if(has_keys and is_shared)",
+        "n_single_baskets": "count_if(has_keys and size = 1)",
+    }
+    of_baskets = _per(baskets, ["source"], n_repeats="sum(n_repeats)", **basket_counts)
+
+    owners = _per(usable(lines), ["source", "owner_key"], n_lines="count(*)")
+    of_owners = _per(owners, ["source"], top_owner_lines="max(n_lines)")
 
     sources = small_frame(lines.sparkSession, zip(tables), "source string")
-    counts = [*row_counts, "n_conflicts", *basket_counts, "top_owner_lines"]
+    counts = ["n_rows", "n_repeats", *row_counts, *basket_counts, "top_owner_lines"]
     parts = union_all([sources, of_rows, of_baskets, of_owners])
-    return per(parts, [], **{name: f"coalesce(max({name}), 0)" for name in counts})
+    return _per(parts, ["source"], **{name: f"coalesce(max({name}), 0)" for name in counts})
 
 
 def spelling_groups(lines: DataFrame) -> DataFrame:
@@ -85,3 +80,31 @@ def product_reach(lines: DataFrame) -> DataFrame:
             *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
         )
     )
+
+
+def _basket_defects(lines: DataFrame) -> DataFrame:
+    """For each basket of each source, a row for its lines that have all keys and a row for its other lines."""
+    # The keys of a pair begin with those of its basket, so one sort serves both aggregations.
+    basket = ["basket_key", "source", "has_keys"]
+    # Unlike its columns, a struct that holds a null is counted by `count(distinct ...)`.
+    version = F.struct(*(column for column in LINE_COLUMNS if column not in PAIR))
+    pairs = _per(
+        lines.withColumns({"has_keys": has_keys(), "version": version}),
+        [*basket, "product"],
+        n_repeats="count(*) - count(distinct version)",
+        is_conflict="min(version.selected) != max(version.selected)",
+        first="min(version.owner_key)",
+        last="max(version.owner_key)",
+    )
+    return _per(
+        pairs,
+        basket,
+        n_repeats="sum(n_repeats)",
+        n_conflicts="count_if(is_conflict)",
+        size="count(*)",
+        is_shared="min(first) != max(last)",
+    )
+
+
+def _per(rows: DataFrame, keys: list[str], **aggregates: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} as {name}") for name, sql in aggregates.items()))
