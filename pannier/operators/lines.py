Stop rereading the feed and the starting table (merge_line_feed)

Symptom: merge_line_feed read 12.6 million rows to merge 3.1 million, and each further arrival day cost another scan of the whole feed.
Evidence: The filter on arrived_at skips nothing in Parquet, so each of 14 days read all 306,994 feed rows. To label the changes, the 2.5 million stored starting lines were read and shuffled twice and then joined.
Fix: The days still to merge are split into scratch folders in one scan, and each is upserted from its own, as one commit like before. The change is found in the pass that folds the stored commits, without the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 800 -> 739 s, shuffle 4.71 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 1.83 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 2705 -> 2480 s, shuffle 28.32 -> 17.84 GB, spill 0.00 -> 0.00 GB, read 24.33 -> 11.41 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 758 -> 622 s, shuffle 4.28 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 1.73 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -1,9 +1,9 @@
 """Cleaning of basket lines. A line puts a product on a basket, on behalf of an owner."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pannier.operators.joins import HotKeys
+from pannier.operators.joins import HotKeys, union_all
 
 KEYS = ["basket_key", "owner_key", "product"]
 PAIR = ["basket_key", "product"]
@@ -61,6 +61,26 @@ def keep_preferred_with(lines: DataFrame, **aggregates: Column) -> DataFrame:
     )
 
 
+def keep_preferred_with_change(start: DataFrame, later: DataFrame) -> DataFrame:
+    """The lines that `keep_preferred` keeps of both, with their `change`: inserted, updated or unchanged since `start`.
+
+    Both consist of batches that were deduplicated, `start` of a single one, so a pair has few lines.
+    """
+    lines = union_all(
+        rows.select(*LINE_COLUMNS, F.lit(is_start).alias("is_start"))
+        for rows, is_start in ((start, True), (later, False))
+    )
+    # In the order of `keep_preferred`, which then needs no shuffle or sort of its own. Only equal lines tie.
+    at_least_as_good = Window.partitionBy(*PAIR).orderBy(*map(F.desc_nulls_last, _PREFERRED_BY), "owner_key")
+    whole_pair = at_least_as_good.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    change = (
+        F.when(F.max("is_start").over(at_least_as_good), "unchanged")
+        .when(F.max("is_start").over(whole_pair), "updated")
+        .otherwise("inserted")
+    )
+    return keep_preferred(lines.select(*LINE_COLUMNS, change.alias("change")))
+
+
 def basket_products(pairs: DataFrame) -> DataFrame:
     """One row per basket with its distinct `products`.
 

@@ -1,15 +1,16 @@
 """Jobs that bring lines in: from CSV exports, and from the feed of later changes."""
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime, time, timedelta
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pannier.functions.times import time_literal
 from pannier.operators.joins import HotKeys
-from pannier.operators.lines import LINE_COLUMNS, PAIR, fingerprint, keep_preferred_with
+from pannier.operators.lines import LINE_COLUMNS, fingerprint, keep_preferred_with
 from pannier.session import checkpoint, output_folder, shared_folder
 from pannier.sinks.export_table import ExportTable
 from pannier.sinks.line_table import LineTable
@@ -94,13 +95,32 @@ def merge_line_feed(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     table.upsert(read_table(spark, data_dir, "basket_lines"), label="export")
 
     feed = read_table(spark, data_dir, "line_feed")
-    for day, digest in sorted(feed.groupBy(F.to_date("arrived_at")).agg(fingerprint(LINE_COLUMNS)).collect()):
-        midnight = time_literal(datetime.combine(day, time.min))
-        arrived = (F.col("arrived_at") >= midnight) & (F.col("arrived_at") < midnight + timedelta(days=1))
-        table.upsert(feed.where(arrived), label=f"{day} {digest}")
-        log.info("Merged the lines that arrived on %s", day)
-
-    line = F.struct(*LINE_COLUMNS)
-    start = table.read_start().select(*PAIR, line.alias("start"))
-    change = F.when(F.isnull("start"), "inserted").when(F.col("start") == line, "unchanged").otherwise("updated")
-    return table.read().join(start, PAIR, "left").select(*LINE_COLUMNS, change.alias("change"))
+    digests = feed.groupBy(F.to_date("arrived_at")).agg(fingerprint(LINE_COLUMNS)).collect()
+    labels = {day: f"{day} {digest}" for day, digest in digests}
+    days = [day for day in sorted(labels) if not table.has(labels[day])]
+    with _split_by_day(feed, days) as by_day:
+        for day in days:
+            table.upsert(by_day.where(_arrived_on(day)), label=labels[day])
+            log.info("Merged the lines that arrived on %s", day)
+
+    return table.read(with_change=True)
+
+
+@contextmanager
+def _split_by_day(feed: DataFrame, days: Sequence[date]) -> Iterator[DataFrame]:
+    """The feed with its `arrival_day`, such that picking each of `days` in turn costs one scan of it in all.
+
+    Spark pushes no filter on a zoneless time into Parquet, so several days are first copied to a scratch folder each.
+    """
+    spark, dated = feed.sparkSession, feed.withColumn("arrival_day", F.to_date("arrived_at")).drop("arrived_at")
+    if len(days) <= 1:
+        yield dated
+        return
+    with SharedPath(spark, shared_folder(spark)).new_folder("days", keep=False) as scratch:
+        path = (scratch / "lines").path
+        dated.where(_arrived_on(*days)).write.parquet(path, partitionBy="arrival_day")
+        yield spark.read.schema(dated.schema).parquet(path)
+
+
+def _arrived_on(*days: date) -> Column:
+    return F.col("arrival_day").isin([F.to_date(time_literal(datetime.combine(day, time.min))) for day in days])

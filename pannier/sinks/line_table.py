@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pannier.operators.lines import LINE_COLUMNS, keep_preferred, keep_preferred_with
+from pannier.operators.lines import LINE_COLUMNS, keep_preferred, keep_preferred_with, keep_preferred_with_change
 from pannier.sinks.store import Store
 
 
@@ -20,14 +20,23 @@ class LineTable:
         self._reduce = _keep_preferred_and_first_arrival if track_arrival else keep_preferred
         self._store = Store(spark, f"{out_dir}/lines", {"lines": self._reduce})
 
+    def has(self, label: str) -> bool:
+        """Whether `upsert` would skip a batch with this label."""
+        return self._store.has(label)
+
     def upsert(self, lines: DataFrame, label: str | None = None) -> None:
         """Insert new pairs and replace lines by better ones. A batch with a known `label` is skipped."""
         if label is None or not self._store.has(label):
             self._store.append({"lines": self._reduce(lines.selectExpr(*self._columns))}, label=label)
             self._store.compact_if_due()
 
-    def read(self) -> DataFrame:
-        return self._store.read("lines")
+    def read(self, *, with_change: bool = False) -> DataFrame:
+        """The table. With `with_change`, the pass that folds its commits also finds each line's `change`."""
+        if not with_change:
+            return self._store.read("lines")
+        start, unfolded = self.read_start(), Store(self._store.spark, self._store.path)
+        later = [commit for commit in self._store.live_commits() if commit.number > 0]
+        return keep_preferred_with_change(start, unfolded.read_commits("lines", later) if later else start.limit(0))
 
     def read_start(self) -> DataFrame:
         """The table as it was after its first batch."""
