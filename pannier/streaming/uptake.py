Match only the lines that a request is near (stream_uptake)

Symptom: stream_uptake wrote and read 169 MB of shuffle for 40 MB of input.
Evidence: Every line was doubled into two time slots and then shuffled for the cell lists (17 MB), the join with the offers (15 MB), the as-of lookup (36 MB) and the stored state (23 MB), whether or not its basket had a request at that time.
Fix: A line stays in its own slot, and a request looks in its slot and the next. So each line is stored once, and only those near a request go on to be matched. Tables written earlier can be resumed, and no broadcast is added.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 759 -> 527 s, shuffle 2.20 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 113 MB; at 6 GB of input CPU 2100 -> 1238 s, shuffle 13.26 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 419 -> 268 MB; with hot keys, at 1 GB of input CPU 744 -> 476 s, shuffle 2.15 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 138 -> 113 MB.

@@ -21,6 +21,7 @@ from pannier.sources.tables import stream_table
 from pannier.streaming.runner import consume
 
 _OFFER = ["request_id", "rank", "basket_key", "product_name"]
+_CELL = ["basket_key", "slot"]
 
 
 def stream_uptake(
@@ -56,11 +57,12 @@ class UptakeTable:
     """Taken offers under `<out_dir>/uptake`, with the requests and lines that later rows may still match.
 
     Time is cut into slots as long as `horizon`, so a line can only take offers of its own slot and
-    the one before. A batch is matched within just those cells of basket and slot that it touches.
+    the one before. Each row is stored in its own cell of basket and slot. A batch is matched within
+    just the cells that it touches, and a line that no request is near takes no part in that.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, recommender: Recommender, horizon: timedelta):
-        by_cell = dict.fromkeys(("requests", "lines"), keyed_by("basket_key", "slot"))
+        by_cell = dict.fromkeys(("requests", "lines"), keyed_by(*_CELL))
         self._store = Store(spark, f"{out_dir}/uptake", {"matches": _earliest}, by_cell)
         self._recommender, self._horizon = recommender, horizon
 
@@ -69,28 +71,39 @@ class UptakeTable:
 
     def absorb(self, requests: DataFrame, lines: DataFrame) -> None:
         requests = requests.select(*REQUEST_COLUMNS, slot_number(F.col("requested_at"), self._horizon).alias("slot"))
-        own_slot = slot_number(F.col("created_at"), self._horizon)
-        lines = lines.select(*PAIR, "created_at", F.explode(F.array(own_slot - 1, own_slot)).alias("slot"))
+        lines = lines.select(*PAIR, "created_at", slot_number(F.col("created_at"), self._horizon).alias("slot"))
 
-        touched = key_set(union_all([requests, lines]), "basket_key", "slot")
-        near_lines = checkpoint(self._in_cells("lines", lines, touched))
-        near_requests = self._in_cells("requests", requests, key_set(near_lines, "basket_key", "slot"))
+        affected = self._affected_requests(requests, lines)
+        near_lines = checkpoint(self._in_cells("lines", lines, key_set(_also_in_slot(affected, +1), *_CELL)))
+        near_requests = having_keys(affected, key_set(_also_in_slot(near_lines, -1), *_CELL))
         offers = rank_rows(self._recommender.rank(checkpoint(distinct_requests(near_requests))))
 
         keys = ["basket_key", "product_name"]
         additions = near_lines.withColumnsRenamed({"product": "product_name", "created_at": "added_at"})
-        nearly_taken = having_keys(offers, additions.select(*keys, "slot").distinct())
+        nearly_taken = having_keys(offers, _also_in_slot(additions, -1).select(*keys, "slot").distinct())
         candidates = checkpoint(nearly_taken.select(*_OFFER, "requested_at"))
         followed = with_next_event(candidates, additions, keys, "requested_at", "added_at")
         matches = followed.where(F.col("added_at") <= F.col("requested_at") + self._horizon).drop("requested_at")
         self._store.append({"requests": requests, "lines": lines, "matches": matches})
         self._store.compact_if_due()
 
+    def _affected_requests(self, requests: DataFrame, lines: DataFrame) -> DataFrame:
+        """The arriving requests, and the stored ones whose offers an arriving line may take."""
+        if self._store.is_empty():
+            return requests
+        stored = self._store.read("requests", keys=key_set(_also_in_slot(lines, -1), *_CELL))
+        return checkpoint(requests.unionByName(stored))
+
     def _in_cells(self, table: str, arriving: DataFrame, cells: DataFrame) -> DataFrame:
         """The arriving and the stored rows that lie in `cells`. Those of other cells are not read."""
         arriving = having_keys(arriving, cells)
         return arriving if self._store.is_empty() else arriving.unionByName(self._store.read(table, keys=cells))
 
 
+def _also_in_slot(rows: DataFrame, offset: int) -> DataFrame:
+    """Each row in its own `slot`, and again in the one that lies `offset` from it."""
+    return rows.withColumn("slot", F.explode(F.array("slot", F.col("slot") + offset)))
+
+
 def _earliest(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*_OFFER).agg(F.min("added_at").alias("added_at"))
