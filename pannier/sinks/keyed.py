Add a keyed table's hash bits after its shuffle (stream_uptake)

Symptom: Writing the keyed tables of baskets, requests and lines took 44 of the 106 MB that stream_uptake shuffled.
Evidence: Two hash columns were added to every row before the exchange. They do not compress, and they follow from the key that the row carries anyway.
Fix: The writer partitions by the same hash and adds the two columns afterwards. The stored layout stays as it is, also for the other jobs that write keyed tables.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 759 -> 527 s, shuffle 2.20 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 113 MB; at 6 GB of input CPU 2100 -> 1238 s, shuffle 13.26 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 419 -> 268 MB; with hot keys, at 1 GB of input CPU 744 -> 476 s, shuffle 2.15 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 138 -> 113 MB.

@@ -27,7 +27,9 @@ def keyed_by(*keys: str) -> Writer:
     """A writer for a table that is looked up by these columns, in this order."""
 
     def write(rows: DataFrame, path: str) -> None:
-        arranged = rows.withColumns(_leading_bits(keys)).repartition("_coarse").sortWithinPartitions("_fine", *keys)
+        # The bits do not compress, so they are added after the shuffle.
+        bits = _leading_bits(keys)
+        arranged = rows.repartition(bits["_coarse"]).withColumns(bits).sortWithinPartitions("_fine", *keys)
         arranged.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
 
     return write

@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from pannier.models.recommender import Recommender
 from pannier.models.run import Run
@@ -16,7 +16,7 @@ from pannier.sinks.rating_tables import RatingTable
 from pannier.sources.tables import SCHEMAS
 from pannier.streaming.model_updates import train_further
 from pannier.streaming.uptake import UptakeTable
-from tests.helpers import counting_input, line, lines_frame, rows_of
+from tests.helpers import counting_input, line, lines_frame, plan_of, rows_of
 
 N_BASKETS = 60_000
 START, RESET_CLOCK = datetime(2024, 1, 1), datetime(1970, 1, 1)
@@ -99,3 +99,12 @@ def test_training_further(spark, run, out_dir):
         versions.publish(train_further(versions, lines, passes=2), "first")
     assert 0 < sum(counts) < N_BASKETS / 10
     assert versions.load(1).codes(BASKET).where("basket_key = 'new'").first().basket_id == N_BASKETS
+
+
+def test_the_hash_bits_of_a_keyed_table_are_not_shuffled(spark, out_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: written.append(writer._df))
+    keyed.keyed_by("basket_key")(per_basket(spark, "basket_key"), out_dir)
+    _, shuffled = plan_of(*written).split("Exchange")
+    assert written[0].columns == ["basket_key", "_coarse", "_fine"]
+    assert "_coarse" not in shuffled and "_fine" not in shuffled
