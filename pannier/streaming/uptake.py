Keep hash tables out of the matching joins (stream_uptake)

Symptom: With 2.4 million requests in a local run, a task of stream_uptake held 85 MB, up from 61 MB before only near lines were matched.
Evidence: The shorter list of cells had come under the broadcast limit, though it grows with the batch. The join with the offers also held an aggregate that a semi join does not need.
Fix: Requests and offers meet the near lines in plain semi joins, with no broadcast and no distinct.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 759 -> 527 s, shuffle 2.20 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 113 MB; at 6 GB of input CPU 2100 -> 1238 s, shuffle 13.26 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 419 -> 268 MB; with hot keys, at 1 GB of input CPU 744 -> 476 s, shuffle 2.15 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 138 -> 113 MB.

@@ -75,12 +75,12 @@ class UptakeTable:
 
         affected = self._affected_requests(requests, lines)
         near_lines = checkpoint(self._in_cells("lines", lines, key_set(_also_in_slot(affected, +1), *_CELL)))
-        near_requests = having_keys(affected, key_set(_also_in_slot(near_lines, -1), *_CELL))
+        near_requests = having_keys(affected, _also_in_slot(near_lines, -1).select(*_CELL))
         offers = rank_rows(self._recommender.rank(checkpoint(distinct_requests(near_requests))))
 
         keys = ["basket_key", "product_name"]
         additions = near_lines.withColumnsRenamed({"product": "product_name", "created_at": "added_at"})
-        nearly_taken = having_keys(offers, _also_in_slot(additions, -1).select(*keys, "slot").distinct())
+        nearly_taken = having_keys(offers, _also_in_slot(additions, -1).select(*keys, "slot"))
         candidates = checkpoint(nearly_taken.select(*_OFFER, "requested_at"))
         followed = with_next_event(candidates, additions, keys, "requested_at", "added_at")
         matches = followed.where(F.col("added_at") <= F.col("requested_at") + self._horizon).drop("requested_at")

@@ -4,13 +4,13 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from pannier.session import small_frame
+from pannier.session import checkpoint, small_frame
 from pannier.settings import SERVED_RUN
 from pannier.sinks.keyed import keyed_by
 from pannier.sinks.store import Store
 from pannier.streaming.results_sql import STREAM_UPTAKE
 from pannier.streaming.uptake import stream_uptake
-from tests.helpers import add_rows, assert_matches_sql, counting_input, line, rows_of
+from tests.helpers import add_rows, assert_matches_sql, configured, counting_input, line, plan_of, rows_of
 
 NOON = datetime(2024, 7, 1, 12)
 
@@ -44,6 +44,22 @@ def test_lines_far_from_any_request_are_shuffled_only_to_be_stored_once(spark, d
     assert Store(spark, f"{out_dir}/uptake").read("lines").count() == len(lines)
 
 
+def test_requests_and_offers_meet_their_lines_without_a_hash_table(spark, data_dir, monkeypatch):
+    add_rows(data_dir, "line_feed", [added("b1", "milk", at(minutes)) for minutes in (10, 11)])
+    add_rows(data_dir, "predict_requests", [(1, "b1", None, at(0))])
+    plans = []
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr("pannier.streaming.uptake.checkpoint", record)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows_of(stream_uptake(spark, data_dir)) == [(1, 1, "b1", "milk", at(10))]
+    *_, of_requests, of_offers = plans
+    assert "Broadcast" not in of_requests and "HashAggregate" not in of_requests + of_offers
+
+
 @pytest.mark.parametrize("order", [("predict_requests", "line_feed"), ("line_feed", "predict_requests")])
 def test_odd_rows_match_across_slots_whichever_side_arrives_first(spark, data_dir, out_dir, order):
     arriving = {
